@@ -13,7 +13,7 @@ SECONDS_PER_HOUR = 3600
 
 
 def day_of(time: ColumnOrName) -> Column:
-    return column(time).cast("date")
+    return F.to_date(time)
 
 
 def week_of(time: ColumnOrName) -> Column:

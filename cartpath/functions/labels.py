@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartpath.functions.numbers import ColumnOrName, column
+from cartpath.functions.numbers import ColumnOrName
 
 # Price bands, cheapest first. A paid band includes its upper bound; the last one has none.
 FREE_BAND = "Free ($0)"
@@ -29,23 +29,22 @@ NO_CATEGORY = "Uncategorized"
 NO_BRAND = "Unknown"
 
 
-def bucket(value: ColumnOrName, buckets: Sequence[tuple[str, float | None]]) -> Column:
-    """The label of the first bucket whose upper bound `value` does not exceed; the last takes the rest."""
-    (first_label, first_bound), *middle, (last_label, _) = buckets
-    labelled = F.when(column(value) <= first_bound, first_label)
-    for label, bound in middle:
-        labelled = labelled.when(column(value) <= bound, label)
-    return labelled.otherwise(last_label)
+def bucket(name: str, buckets: Sequence[tuple[str, int | None]]) -> Column:
+    """The label of the first bucket whose upper bound a column does not exceed; the last takes the rest."""
+    *bounded, (last_label, _) = buckets
+    cases = " ".join(f"when {name} <= {bound} then '{label}'" for label, bound in bounded)
+    return F.expr(f"case {cases} else '{last_label}' end")
 
 
-def place_in(labels: Sequence[str], label: ColumnOrName) -> Column:
-    """The place of `label` in a fixed list, from 0."""
-    return (F.array_position(F.lit(list(labels)), column(label)) - 1).cast("int")
+def place_in(labels: Sequence[str], name: str) -> Column:
+    """The place of a column's value in a fixed list of labels, from 0."""
+    cases = " ".join(f"when '{label}' then {place}" for place, label in enumerate(labels))
+    return F.expr(f"case {name} {cases} end")
 
 
-def price_band(price: ColumnOrName = "price") -> Column:
+def price_band() -> Column:
     """Free items get a band of their own, so that they cannot distort the cheapest paid one."""
-    return F.when(column(price) == 0, FREE_BAND).otherwise(bucket(price, PAID_BANDS))
+    return F.when(F.expr("price = 0"), FREE_BAND).otherwise(bucket("price", PAID_BANDS))
 
 
 def band_order() -> Column:
@@ -53,13 +52,15 @@ def band_order() -> Column:
 
 
 def null_if_empty(text: ColumnOrName) -> Column:
-    return F.when(column(text) != "", column(text))
+    return F.nullif(text, F.lit(""))
 
 
 def taxonomy_levels() -> dict[str, Column]:
     """The first two levels of the dotted `category_code`."""
-    first, second = (F.split_part("category_code", F.lit("."), F.lit(level)) for level in (1, 2))
-    return {"category_l1": first, "category_l2": null_if_empty(second)}
+    return {
+        "category_l1": F.expr("substring_index(category_code, '.', 1)"),
+        "category_l2": F.expr("nullif(split_part(category_code, '.', 2), '')"),
+    }
 
 
 def category_label() -> Column:
@@ -70,11 +71,14 @@ def brand_label() -> Column:
     return F.coalesce("brand", F.lit(NO_BRAND)).alias("brand")
 
 
-def activity_segment(purchase_days: ColumnOrName, carts: ColumnOrName) -> Column:
+def activity_segment() -> Column:
+    """The segment of a row of the user rollup, by the furthest step that the user has taken."""
     viewer, carter, one_time_buyer, repeat_buyer = SEGMENTS
-    return (
-        F.when(column(purchase_days) >= REPEAT_PURCHASE_DAYS, repeat_buyer)
-        .when(column(purchase_days) > 0, one_time_buyer)
-        .when(column(carts) > 0, carter)
-        .otherwise(viewer)
+    return F.expr(
+        f"""case
+            when is_repeat_purchaser then '{repeat_buyer}'
+            when is_purchaser then '{one_time_buyer}'
+            when total_carts > 0 then '{carter}'
+            else '{viewer}'
+        end"""
     )

@@ -8,22 +8,19 @@ Unlike decimals they keep the aggregate on primitive types, and unlike integers
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartpath.functions.numbers import ColumnOrName, column
 
+def cents(amount: str) -> Column:
+    """A column of dollars as cents. An amount with a fraction of a cent keeps it."""
+    whole = f"rint({amount} * 100)"
+    return F.expr(f"if({whole} / 100 = {amount}, {whole}, {amount} * 100)")
 
-def cents(amount: ColumnOrName) -> Column:
-    """Dollars as cents. An amount with a fraction of a cent keeps it."""
-    scaled = column(amount) * 100
-    whole = F.rint(scaled)
-    return F.when(whole / 100 == column(amount), whole).otherwise(scaled)
 
-
-def money_sum(amount: ColumnOrName, where: Column | None = None) -> Column:
+def money_sum(amount: str, where: Column | None = None) -> Column:
     """Aggregate: the sum in dollars, 0 over no rows."""
     counted = cents(amount) if where is None else F.when(where, cents(amount))
     return F.coalesce(F.sum(counted), F.lit(0.0)) / 100
 
 
-def money_mean(amount: ColumnOrName) -> Column:
+def money_mean(amount: str) -> Column:
     """Aggregate: the mean in dollars, null over no rows."""
     return F.try_divide(F.sum(cents(amount)), F.count(amount) * 100)

@@ -14,8 +14,8 @@ def column(value: ColumnOrName) -> Column:
 
 
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
-    """`part` over `whole` as a double; null where `whole` is zero."""
-    return F.try_divide(column(part).cast("double"), whole)
+    """`part` over `whole`; null where `whole` is zero."""
+    return F.try_divide(part, whole)
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:

@@ -31,7 +31,7 @@ STEP_EVENTS = ("view_events", "cart_events", "purchase_events")
 
 
 def is_step(step: str) -> Column:
-    return F.col("event_type") == step
+    return F.expr(f"event_type = '{step}'")
 
 
 def step_counts(names: Sequence[str]) -> list[Column]:
@@ -56,4 +56,4 @@ def conversion_percents() -> dict[str, Column]:
 
 def is_abandoned() -> Column:
     """A pair that was carted and not then purchased. The log has no event for emptying a cart."""
-    return F.col("carted") & ~F.col("cart_to_purchase")
+    return F.expr("carted and not cart_to_purchase")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cartpath.functions.calendar import day_of, seconds_between
 from cartpath.functions.labels import price_band, taxonomy_levels
 from cartpath.functions.steps import CART, is_abandoned, is_step
-from cartpath.operators.sessions import pair_flags, pair_times
+from cartpath.operators.sessions import pair_times, with_pair_flags
 from cartpath.plans.tables import Tables
 from cartpath.schema import PAIR_KEY
 from cartpath.sources.scratch import materialize_with_totals, scratch_folder
@@ -51,7 +51,12 @@ class ScoredCarts:
     baseline_log_loss: float | None
 
 
-def score_carts(tables: Tables, *, train_before: date = date(2019, 11, 1)) -> ScoredCarts:
+def cart_abandonment_model(tables: Tables, *, train_before: date = date(2019, 11, 1)) -> DataFrame:
+    """The carts that `score_carts` scores. How well it did goes to the log."""
+    return score_carts(tables, train_before).carts
+
+
+def score_carts(tables: Tables, train_before: date) -> ScoredCarts:
     """Learn from the events before a day, and score every pair that is first carted on or after it."""
     is_training = day_of("first_cart_time") < train_before
     # Training must not see a purchase that happens after its period.
@@ -80,7 +85,7 @@ def score_carts(tables: Tables, *, train_before: date = date(2019, 11, 1)) -> Sc
 def cart_features(events: DataFrame) -> DataFrame:
     """One row per carted pair, with its outcome and with features known at its first cart."""
     cart = F.when(is_step(CART), F.struct("event_time", "price", "category_id", "category_code", "brand"))
-    pairs = events.groupBy(*PAIR_KEY).agg(*pair_times(), F.min(cart).alias("cart")).withColumns(pair_flags())
+    pairs = events.groupBy(*PAIR_KEY).agg(*pair_times(), F.min(cart).alias("cart")).transform(with_pair_flags)
     deliberation = F.when(F.col("view_to_cart"), seconds_between("first_view_time", "first_cart_time")).otherwise(0)
     features = {
         "price_band": price_band(),

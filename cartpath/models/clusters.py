@@ -5,6 +5,7 @@ random seed, and cluster `i` can be read as "what segment `i` becomes when the d
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +18,16 @@ from cartpath.sources.scratch import materialize
 # A user's point is ln(1 + x) of these counts, which tames their long tails.
 COUNTS = ("total_views", "total_carts", "total_purchases", "active_days")
 
+# A point with a smaller squared distance from a centre is that centre, up to rounding.
+_SAME_POINT = 1e-18
+
 Centres = dict[int, Sequence[float]]
 
 
-def user_behavior_clusters(tables: Tables, *, max_moving_share: float = 0.005) -> DataFrame:
+def user_behavior_clusters(tables: Tables, *, max_misplaced_share: float = 0.01) -> DataFrame:
     """Each user with their counts, their segment and one of four clusters.
 
-    Passes go on until at most `max_moving_share` of the users lie nearer to another cluster's mean.
+    Passes go on until at most `max_misplaced_share` of the users lie nearer to another cluster's mean.
     """
     users = tables[USER_METRICS].select("user_id", *COUNTS, "activity_segment")
     if not tables.is_stored(USER_METRICS):
@@ -33,22 +37,25 @@ def user_behavior_clusters(tables: Tables, *, max_moving_share: float = 0.005) -
 
     cluster = place_in(SEGMENTS, "activity_segment")
     centres, _ = _means(points, cluster, cluster)
-    while centres:
-        centres = _with_spare_centres(points, centres)
-        previous, cluster = cluster, _nearest(centres)["cluster_id"]
-        centres, moving_share = _means(points, cluster, previous)
-        if moving_share <= max_moving_share:
+    for passes_done in count():
+        if not centres:
+            break
+        nearest = _nearest(_with_spare_centres(points, centres))["cluster_id"]
+        centres, misplaced_share = _means(points, nearest, cluster)
+        # The segments themselves will not do: they can part users whose points are equal.
+        if passes_done and misplaced_share <= max_misplaced_share:
             break
+        cluster = nearest
     return users.withColumn("cluster_id", cluster)
 
 
 def _means(points: DataFrame, cluster: Column, previous: Column) -> tuple[Centres, float]:
     """The mean of each cluster, and the share of users that were in another one before."""
-    weight = F.col("n_users")
-    clusters = points.groupBy(cluster.alias("cluster_id")).agg(
-        F.array(*(F.sum(weight * F.log1p(name)) / F.sum(weight) for name in COUNTS)).alias("mean"),
-        F.sum(weight).alias("n_users"),
-        F.sum(weight * (cluster != previous).cast("int")).alias("n_moved"),
+    assigned = points.withColumns({"cluster_id": cluster, "previous_id": previous})
+    clusters = assigned.groupBy("cluster_id").agg(
+        F.array(*(F.expr(f"sum(n_users * log1p({name})) / sum(n_users)") for name in COUNTS)).alias("mean"),
+        F.expr("sum(n_users) as n_users"),
+        F.expr("sum(if(cluster_id = previous_id, 0, n_users)) as n_moved"),
     )
     found = clusters.collect()
     n_users = sum(row.n_users for row in found)
@@ -56,11 +63,12 @@ def _means(points: DataFrame, cluster: Column, previous: Column) -> tuple[Centre
 
 
 def _with_spare_centres(points: DataFrame, centres: Centres) -> Centres:
-    """Start each empty cluster at the point that is farthest from all others, if any is not a centre yet."""
+    """Start each empty cluster at the point that is farthest from all centres, if any is not a centre yet."""
     centres = dict(centres)
     for cluster_id in sorted(set(range(len(SEGMENTS))) - centres.keys()):
-        distance, point = points.agg(F.max(F.struct(_nearest(centres)["distance"], F.array(*map(F.log1p, COUNTS))))).first()[0]
-        if distance < 1e-18:
+        farthest = F.max(F.struct(_nearest(centres)["distance"], F.array(*map(F.log1p, COUNTS))))
+        distance, point = points.agg(farthest).first()[0]
+        if distance < _SAME_POINT:
             break
         centres[cluster_id] = point
     return centres
@@ -70,7 +78,7 @@ def _nearest(centres: Centres) -> Column:
     """The squared `distance` to the nearest centre, and its `cluster_id`."""
 
     def candidate(cluster_id: int, centre: Sequence[float]) -> Column:
-        distance = sum((F.log1p(name) - value) ** 2 for name, value in zip(COUNTS, centre, strict=True))
-        return F.struct(distance.alias("distance"), F.lit(cluster_id).alias("cluster_id"))
+        squares = (f"pow(log1p({name}) - {value:.17e}, 2)" for name, value in zip(COUNTS, centre, strict=True))
+        return F.expr(f"struct({' + '.join(squares)} as distance, {cluster_id} as cluster_id)")
 
     return F.array_min(F.array(*(candidate(*entry) for entry in centres.items())))

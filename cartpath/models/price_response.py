@@ -2,9 +2,11 @@
 
 All categories are fitted at once by Newton's method. Each pass is one distributed sum over the counts per
 category and price, so a category of any size is never gathered in one task.
+
+While fitting, the log-odds are `level + slope * (ln(price) - centre)`; centring keeps the two independent.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.functions.labels import category_label
@@ -17,8 +19,7 @@ MAX_PASSES = 100
 # Newton's method converges quadratically: after a step this small, the error is about its square.
 LAST_STEP = 1e-5
 
-# A category's fit is `level + gradient * (ln(price) - centre)`; centring keeps the two independent.
-_PARAMETERS = ("level", "gradient")
+_FIXED = ("category_code", "n_pairs", "n_converted", "centre")
 
 
 def price_conversion_model(tables: Tables, *, min_pairs: int = 200) -> DataFrame:
@@ -26,82 +27,76 @@ def price_conversion_model(tables: Tables, *, min_pairs: int = 200) -> DataFrame
 
     If price separates converted from unconverted pairs, no finite fit exists and both values are null.
     """
-    priced = tables.funnel.where(F.col("viewed") & (F.col("price") > 0))
-    cells = funnel_by(priced, category_label(), "price").select(
-        "category_code",
-        F.log("price").alias("log_price"),
-        F.col("viewing_sessions").alias("trials"),
-        F.col("view_to_purchase_sessions").alias("successes"),
+    cells = funnel_by(tables.funnel.where("viewed and price > 0"), category_label(), "price").selectExpr(
+        "category_code", "ln(price) as log_price", "viewing_sessions as trials", "view_to_purchase_sessions as successes"
     )
     cells = materialize(cells)
-    fits = _flat_fits(cells, min_pairs)
+    fits = _flat_fits(cells).where(F.col("n_pairs") >= min_pairs)
     for _ in range(MAX_PASSES):
         fits, totals = materialize_with_totals(fits, n_open=F.count_if("is_open"))
         if not totals["n_open"]:
-            intercept = (F.col("level") - F.col("gradient") * F.col("centre")).alias("intercept")
-            return fits.select("category_code", "n_pairs", "n_converted", intercept, F.col("gradient").alias("slope"))
-        fits = _improved(fits, cells)
+            intercept = "level - slope * centre as intercept"
+            return fits.selectExpr("category_code", "n_pairs", "n_converted", intercept, "slope")
+        fits = _stepped(_with_proposals(fits.where("is_open"), cells)).unionByName(fits.where("not is_open"))
     raise ArithmeticError(f"{totals['n_open']} categories have not converged after {MAX_PASSES} passes")
 
 
-def _flat_fits(cells: DataFrame, min_pairs: int) -> DataFrame:
-    """The starting point: each category's overall odds, at any price."""
-    converted = F.when(F.col("successes") > 0, F.col("log_price"))
-    unconverted = F.when(F.col("successes") < F.col("trials"), F.col("log_price"))
+def _flat_fits(cells: DataFrame) -> DataFrame:
+    """The starting point: each category's overall odds, at any price. It is open if a finite fit exists."""
+    converted = F.expr("if(successes > 0, log_price, null)")
+    unconverted = F.expr("if(successes < trials, log_price, null)")
     overlap = (F.min(converted) < F.max(unconverted)) & (F.max(converted) > F.min(unconverted))
     categories = cells.groupBy("category_code").agg(
-        F.sum("trials").alias("n_pairs"),
-        F.sum("successes").alias("n_converted"),
-        (F.sum(F.col("trials") * F.col("log_price")) / F.sum("trials")).alias("centre"),
-        F.coalesce(overlap, F.lit(False)).alias("is_open"),
+        F.expr("sum(trials) as n_pairs"),
+        F.expr("sum(successes) as n_converted"),
+        F.expr("sum(trials * log_price) / sum(trials) as centre"),
+        overlap.eqNullSafe(True).alias("is_open"),
+    )
+    return categories.selectExpr(
+        "*",
+        "if(is_open, ln(n_converted) - ln(n_pairs - n_converted), null) as level",
+        "if(is_open, double(0), null) as slope",
+        "double(0) as level_step",
+        "double(0) as slope_step",
+        "double('infinity') as best_loss",
+    )
+
+
+def _with_proposals(fits: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add the loss of each fit and the Newton step from there, which is null if the curvature has vanished."""
+    terms = cells.join(fits, "category_code").selectExpr(
+        "*",
+        "log_price - centre as x",
+        "level + slope * x as log_odds",
+        "exp(-abs(log_odds)) as tail",
+        "successes - trials * if(log_odds > 0, 1, tail) / (1 + tail) as residual",
+        "trials * tail / pow(1 + tail, 2) as weight",
+    )
+    sums = terms.groupBy(*fits.columns).agg(
+        F.expr("sum(trials * (greatest(log_odds, 0) + log1p(tail)) - successes * log_odds) as loss"),
+        F.expr("sum(residual) as r"),
+        F.expr("sum(residual * x) as rx"),
+        F.expr("sum(weight) as w"),
+        F.expr("sum(weight * x) as wx"),
+        F.expr("sum(weight * x * x) as wxx"),
     )
-    is_open = F.col("is_open")
-    return categories.where(F.col("n_pairs") >= min_pairs).withColumns(
-        {
-            "level": F.when(is_open, F.log("n_converted") - F.log(F.col("n_pairs") - F.col("n_converted"))),
-            "gradient": F.when(is_open, 0.0),
-            "level_step": F.lit(0.0),
-            "gradient_step": F.lit(0.0),
-            "best_loss": F.lit(float("inf")),
-        }
+    return sums.selectExpr(
+        "*",
+        "if(w * wxx > wx * wx, w * wxx - wx * wx, null) as determinant",
+        "(wxx * r - wx * rx) / determinant as level_proposal",
+        "(w * rx - wx * r) / determinant as slope_proposal",
     )
 
 
-def _improved(fits: DataFrame, cells: DataFrame) -> DataFrame:
-    """Take a Newton step in each open category or, where the last step overshot, take half of it back."""
-    proposals = _newton_proposals(cells.join(fits.where("is_open"), "category_code"))
-    is_better = F.col("loss") <= F.col("best_loss") * (1 + 1e-12)
-    is_accepted = is_better & F.col("level_proposal").isNotNull()
-
-    def if_open(name: str, accepted: Column, rejected: Column) -> Column:
-        return F.when(~F.col("is_open"), F.col(name)).when(is_accepted, accepted).otherwise(rejected)
-
-    changes = {}
-    for name in _PARAMETERS:
-        proposal, half_step = F.col(f"{name}_proposal"), F.col(f"{name}_step") / 2
-        changes[name] = if_open(name, F.col(name) + proposal, F.col(name) - half_step)
-        changes[f"{name}_step"] = if_open(f"{name}_step", proposal, half_step)
-    step_size = F.greatest(*(F.abs(f"{name}_proposal") for name in _PARAMETERS))
-    changes["best_loss"] = if_open("best_loss", F.col("loss"), F.col("best_loss"))
-    changes["is_open"] = if_open("is_open", step_size > LAST_STEP, F.lit(True))
-    return fits.join(proposals, "category_code", "left").withColumns(changes).select(*fits.columns)
-
-
-def _newton_proposals(cells: DataFrame) -> DataFrame:
-    """Per category, the loss of its current fit and the Newton step from there; null if there is none."""
-    x = F.col("log_price") - F.col("centre")
-    cells = cells.withColumns({"x": x, "log_odds": F.col("level") + F.col("gradient") * x})
-    x, log_odds, trials, successes = map(F.col, ("x", "log_odds", "trials", "successes"))
-    tail = F.exp(-F.abs(log_odds))
-    residual = successes - trials * F.when(log_odds > 0, 1.0).otherwise(tail) / (1 + tail)
-    weight = trials * tail / ((1 + tail) * (1 + tail))
-    loss = trials * (F.greatest(log_odds, F.lit(0.0)) + F.log1p(tail)) - successes * log_odds
-
-    r0, r1 = F.sum(residual), F.sum(residual * x)
-    w0, w1, w2 = F.sum(weight), F.sum(weight * x), F.sum(weight * x * x)
-    determinant = F.when(w0 * w2 > w1 * w1, w0 * w2 - w1 * w1)
-    return cells.groupBy("category_code").agg(
-        F.sum(loss).alias("loss"),
-        ((w2 * r0 - w1 * r1) / determinant).alias("level_proposal"),
-        ((w0 * r1 - w1 * r0) / determinant).alias("gradient_proposal"),
+def _stepped(fits: DataFrame) -> DataFrame:
+    """Take the proposed step or, where the last step overshot, take half of that one back."""
+    on_course = F.expr("loss <= best_loss * (1 + 1e-12) and determinant is not null")
+    return fits.withColumn("on_course", on_course).selectExpr(
+        *_FIXED,
+        f"not on_course or greatest(abs(level_proposal), abs(slope_proposal)) > {LAST_STEP} as is_open",
+        "level + if(on_course, level_proposal, -level_step / 2) as level",
+        "slope + if(on_course, slope_proposal, -slope_step / 2) as slope",
+        "if(on_course, level_proposal, level_step / 2) as level_step",
+        "if(on_course, slope_proposal, slope_step / 2) as slope_step",
+        "if(on_course, loss, best_loss) as best_loss",
     )

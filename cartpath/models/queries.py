@@ -18,7 +18,7 @@ def price_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_abandonment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of abandonment of every cart from November 2019 on, learned from the events before."""
-    return abandonment.score_carts(Tables.of_log(spark, data_dir)).carts
+    return abandonment.cart_abandonment_model(Tables.of_log(spark, data_dir))
 
 
 def user_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

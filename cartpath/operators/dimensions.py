@@ -19,14 +19,7 @@ def product_variants(traffic: DataFrame) -> DataFrame:
 
 def variant_preference() -> Column:
     """Sorts a product's canonical variant first: most events, then the smallest values, nulls last."""
-    return F.struct(
-        (-F.col("n_events")).alias("rarity"),
-        "category_id",
-        F.col("category_code").isNull().alias("lacks_code"),
-        "category_code",
-        F.col("brand").isNull().alias("lacks_brand"),
-        "brand",
-    )
+    return F.expr("struct(-n_events, category_id, category_code is null, category_code, brand is null, brand)")
 
 
 def product_profile(traffic: DataFrame) -> DataFrame:
@@ -34,29 +27,28 @@ def product_profile(traffic: DataFrame) -> DataFrame:
     variants = product_variants(traffic)
     products = variants.groupBy("product_id").agg(
         F.min(variant_preference()).alias("canonical"),
-        (F.sum("price_cents") / (F.sum("n_events") * 100)).alias("avg_price"),
-        F.min("min_price").alias("min_price"),
-        F.max("max_price").alias("max_price"),
-        day_of(F.min("first_seen")).alias("first_seen_date"),
-        day_of(F.max("last_seen")).alias("last_seen_date"),
-        *(F.sum(name).alias(name) for name in STEP_EVENTS),
-        (F.sum("revenue_cents") / 100).alias("revenue"),
+        F.expr("sum(price_cents) / (sum(n_events) * 100) as avg_price"),
+        F.expr("min(min_price) as min_price"),
+        F.expr("max(max_price) as max_price"),
+        F.expr("date(min(first_seen)) as first_seen_date"),
+        F.expr("date(max(last_seen)) as last_seen_date"),
+        *(F.expr(f"sum({name}) as {name}") for name in STEP_EVENTS),
+        F.expr("sum(revenue_cents) / 100 as revenue"),
     )
-    return products.withColumns({name: F.col("canonical")[name] for name in VARIANT}).drop("canonical")
+    return products.selectExpr("* except (canonical)", *(f"canonical.{name}" for name in VARIANT))
 
 
 def dim_product(traffic: DataFrame) -> DataFrame:
     """One row per product, under the category and brand that most of its events have."""
-    known = {"is_categorized": F.col("category_code").isNotNull(), "is_branded": F.col("brand").isNotNull()}
-    return product_profile(traffic).withColumns(known | taxonomy_levels()).select(*DIM_PRODUCT.columns)
+    known = {"is_categorized": F.isnotnull("category_code"), "is_branded": F.isnotnull("brand")}
+    return DIM_PRODUCT.select(product_profile(traffic).withColumns(known | taxonomy_levels()))
 
 
 def dim_category(products: DataFrame) -> DataFrame:
     """One row per category that is canonical for some product of the product dimension."""
-    return (
-        products.where(F.col("category_code").isNotNull())
+    categories = (
+        products.where("is_categorized")
         .groupBy("category_code")
         .agg(F.count("*").alias("n_products"), F.count_distinct("brand").alias("n_brands"))
-        .withColumns(taxonomy_levels())
-        .select(*DIM_CATEGORY.columns)
     )
+    return DIM_CATEGORY.select(categories.withColumns(taxonomy_levels()))

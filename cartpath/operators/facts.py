@@ -24,7 +24,7 @@ def with_derived_columns(events: DataFrame) -> DataFrame:
         "price_band": price_band(),
         **taxonomy_levels(),
     }
-    return events.select(*(derived[name].alias(name) if name in derived else name for name in FACT_EVENTS.columns))
+    return FACT_EVENTS.select(events.withColumns(derived))
 
 
 def fact_events(raw: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 # A `KeyFilter` has at most this many 64-bit words, whatever the number of keys. It passes about one foreign
 # key in a hundred at twenty million keys, and nearly all at a billion.
 FILTER_WORDS = 2**22
-_BIT_POSITION_OFFSETS = (32, 40, 48)
+
+# A key sets three bits of one word. Their places are read from its hash at these offsets.
+_BIT_OFFSETS = (32, 40, 48)
 
 
 class KeyFilter:
@@ -21,13 +23,11 @@ class KeyFilter:
     """
 
     def __init__(self, keys: DataFrame, key: Sequence[str], n_words: int = FILTER_WORDS):
-        digest = F.xxhash64(*key)
-        word = F.pmod(digest, F.lit(n_words))
-        positions = (F.shiftright(digest, offset).bitwiseAND(63).cast("int") for offset in _BIT_POSITION_OFFSETS)
-        single_bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), position) for position in positions)
-        bits = reduce(lambda left, right: left.bitwiseOR(right), single_bits)
-        self._words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-        self._passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+        digest = f"xxhash64({', '.join(key)})"
+        word = f"pmod({digest}, {n_words})"
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {offset}) & 63))" for offset in _BIT_OFFSETS)
+        self._words = F.broadcast(keys.groupBy(F.expr(f"{word} as _word")).agg(F.expr(f"bit_or({bits}) as _bits")))
+        self._passes = F.expr(f"{word} = _word and (_bits | {bits}) = _bits")
 
     def passing(self, rows: DataFrame) -> DataFrame:
         return rows.join(self._words, self._passes, "left_semi")
@@ -50,7 +50,7 @@ def side_by_side(*tables: DataFrame, key: Sequence[str] = ()) -> DataFrame:
 def join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join on `key`, nulls being equal. The key columns of the result are those of `rows`."""
     renamed = {name: f"_other_{name}" for name in key}
-    same_key = [F.col(name).eqNullSafe(F.col(other_name)) for name, other_name in renamed.items()]
+    same_key = F.expr(" and ".join(f"{name} <=> {other_name}" for name, other_name in renamed.items()))
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 

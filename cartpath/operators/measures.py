@@ -7,12 +7,27 @@ Both merge without loss: grouping gives rows with the same measure columns, whic
 A job that needs several groupings can therefore pass over the events once, at their common finest grain.
 """
 
+from collections.abc import Iterable, Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.functions.money import cents
-from cartpath.functions.numbers import ColumnOrName, total
-from cartpath.functions.steps import PURCHASE, STEP_EVENTS, STEPS, is_step
+from cartpath.functions.numbers import ColumnOrName
+
+# Each traffic measure, with its value for one event and the aggregate that merges values.
+_TRAFFIC = {
+    "n_events": ("1", "sum"),
+    "view_events": ("int(event_type = 'view')", "sum"),
+    "cart_events": ("int(event_type = 'cart')", "sum"),
+    "purchase_events": ("int(event_type = 'purchase')", "sum"),
+    "revenue_cents": ("if(event_type = 'purchase', cents, 0)", "sum"),
+    "price_cents": ("cents", "sum"),
+    "min_price": ("price", "min"),
+    "max_price": ("price", "max"),
+    "first_seen": ("event_time", "min"),
+    "last_seen": ("event_time", "max"),
+}
 
 # Each flag of a pair, with the column under which it is counted.
 PAIR_COUNTS = {
@@ -28,40 +43,28 @@ FUNNEL_MEASURES = ("n_pairs", *PAIR_COUNTS.values())
 
 def traffic_measures(facts: DataFrame) -> DataFrame:
     """Fact rows as traffic at the grain of one event."""
-    return facts.withColumns(
-        {
-            "n_events": F.lit(1),
-            **{name: is_step(step).cast("int") for step, name in zip(STEPS, STEP_EVENTS, strict=True)},
-            "revenue_cents": F.when(is_step(PURCHASE), cents("price")),
-            "price_cents": cents("price"),
-            "min_price": F.col("price"),
-            "max_price": F.col("price"),
-            "first_seen": F.col("event_time"),
-            "last_seen": F.col("event_time"),
-        }
-    )
-
-
-def traffic_by(traffic: DataFrame, *keys: ColumnOrName, **distinct: str) -> DataFrame:
+    measures = (f"{value} as {name}" for name, (value, _) in _TRAFFIC.items())
+    return facts.withColumn("cents", cents("price")).selectExpr("*", *measures)
+
+
+def traffic_by(traffic: DataFrame, key: ColumnOrName, *more_keys: ColumnOrName, **distinct: str) -> DataFrame:
     """Merge traffic to a coarser grain. Each keyword adds a count of the different values of a column."""
-    return traffic.groupBy(*keys).agg(
-        *(total(name).alias(name) for name in ("n_events", *STEP_EVENTS, "revenue_cents", "price_cents")),
-        (total("revenue_cents") / 100).alias("revenue"),
-        *(F.min(name).alias(name) for name in ("min_price", "first_seen")),
-        *(F.max(name).alias(name) for name in ("max_price", "last_seen")),
-        *(F.count_distinct(counted).alias(name) for name, counted in distinct.items()),
-    )
+    merged = [f"{merge}({name}) as {name}" for name, (_, merge) in _TRAFFIC.items()]
+    return _grouped(traffic, (key, *more_keys), [*merged, "sum(revenue_cents) / 100 as revenue"], distinct)
 
 
 def funnel_measures(pairs: DataFrame) -> DataFrame:
     """Pairs as a funnel at the grain of one pair."""
-    counts = {name: F.col(flag).cast("int") for flag, name in PAIR_COUNTS.items()}
-    return pairs.withColumns({"n_pairs": F.lit(1), **counts})
+    return pairs.selectExpr("*", "1 as n_pairs", *(f"int({flag}) as {name}" for flag, name in PAIR_COUNTS.items()))
 
 
 def funnel_by(funnel: DataFrame, *keys: ColumnOrName, **distinct: str) -> DataFrame:
     """Merge a funnel to a coarser grain. Each keyword adds a count of the different values of a column."""
-    return funnel.groupBy(*keys).agg(
-        *(total(name).alias(name) for name in FUNNEL_MEASURES),
-        *(F.count_distinct(counted).alias(name) for name, counted in distinct.items()),
-    )
+    return _grouped(funnel, keys, (f"coalesce(sum({name}), 0) as {name}" for name in FUNNEL_MEASURES), distinct)
+
+
+def _grouped(
+    rows: DataFrame, keys: Sequence[ColumnOrName], merged: Iterable[str], distinct: Mapping[str, str]
+) -> DataFrame:
+    counted = (f"count(distinct {column}) as {name}" for name, column in distinct.items())
+    return rows.groupBy(*keys).agg(*(F.expr(aggregate) for aggregate in (*merged, *counted)))

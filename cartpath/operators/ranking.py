@@ -50,8 +50,8 @@ def ranked(rows: DataFrame, measure: str, *, descending: bool, name: str, **summ
     """Rank all rows by one column. Ties share a rank and leave gaps; nulls come last.
 
     Each further keyword adds the sum of an expression over all rows of the same or a better rank.
+    `rows` is read more than once, so it should be a written table.
     """
-    rows = materialize(rows)
     order = F.desc_nulls_last("_level") if descending else F.asc_nulls_last("_level")
     sums = {"_reached": F.lit(1), **summed}
     levels = rows.groupBy(F.col(measure).alias("_level")).agg(

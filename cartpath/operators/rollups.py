@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from cartpath.functions.calendar import weekday_name
 from cartpath.functions.labels import REPEAT_PURCHASE_DAYS, activity_segment, band_order
-from cartpath.functions.money import money_sum
-from cartpath.functions.numbers import ratio, total
-from cartpath.functions.steps import STEP_COUNTS, STEP_EVENTS, conversion_rates, revenue, step_counts
+from cartpath.functions.numbers import ratio
+from cartpath.functions.steps import STEP_COUNTS, STEP_EVENTS, conversion_rates
 from cartpath.operators.measures import funnel_by, traffic_by
 from cartpath.schema import (
     BRAND_METRICS,
@@ -24,87 +23,78 @@ from cartpath.schema import (
     PRODUCT_METRICS,
     USER_METRICS,
 )
-from cartpath.sources.scratch import materialize_with_totals
 
 USER_STEP_COUNTS = ("total_views", "total_carts", "total_purchases")
 
 
 def daily_funnel(traffic: DataFrame, events: DataFrame) -> DataFrame:
     """One row per day with events. A session that crosses midnight counts on both days."""
-    return (
+    days = (
         traffic_by(traffic, "event_date")
         .withColumnsRenamed(dict(zip(STEP_EVENTS, STEP_COUNTS, strict=True)))
         .join(_distinct_per_day(events, "user_session", "n_sessions"), "event_date", "left")
         .join(_distinct_per_day(events, "user_id", "n_users"), "event_date", "left")
-        .withColumn("day_of_week", weekday_name("event_date"))
-        .select(*DAILY_FUNNEL.columns)
     )
+    return DAILY_FUNNEL.select(days.withColumn("day_of_week", weekday_name("event_date")))
 
 
 def product_metrics(products: DataFrame, funnel: DataFrame) -> DataFrame:
     """One row per product. `products` holds its canonical attributes, mean price and traffic."""
-    return _with_conversion(products, funnel, "product_id").select(*PRODUCT_METRICS.columns)
+    return PRODUCT_METRICS.select(_with_conversion(products, funnel, "product_id"))
 
 
 def category_metrics(traffic: DataFrame, funnel: DataFrame) -> DataFrame:
     """One row per known category. Its shares are of the categorised traffic, not of all traffic."""
-    categories, totals = materialize_with_totals(
-        _known_traffic(traffic, "category_code"), views=total("view_events"), cents=total("revenue_cents")
-    )
+    categories = _known_traffic(traffic, "category_code")
+    totals = categories.selectExpr("struct(sum(view_events) as views, sum(revenue_cents) as cents)").scalar()
     shares = {
-        "pct_of_total_views": ratio("view_events", F.lit(totals["views"])),
-        "pct_of_total_revenue": ratio("revenue_cents", F.lit(totals["cents"])),
+        "pct_of_total_views": ratio("view_events", "totals.views"),
+        "pct_of_total_revenue": ratio("revenue_cents", "totals.cents"),
     }
     categories = _with_conversion(categories, funnel, "category_code", n_products="product_id")
-    return categories.withColumns(shares).select(*CATEGORY_METRICS.columns)
+    return CATEGORY_METRICS.select(categories.withColumn("totals", totals).withColumns(shares))
 
 
 def brand_metrics(traffic: DataFrame, funnel: DataFrame) -> DataFrame:
     """One row per known brand. Spellings are not merged."""
     brands = _with_conversion(_known_traffic(traffic, "brand"), funnel, "brand", n_products="product_id")
-    return brands.select(*BRAND_METRICS.columns)
+    return BRAND_METRICS.select(brands)
 
 
 def price_band_metrics(traffic: DataFrame, funnel: DataFrame) -> DataFrame:
     """One row per price band with events. A product counts in every band that its price has been in."""
     bands = _with_conversion(traffic_by(traffic, "price_band", n_products="product_id"), funnel, "price_band")
-    derived = {"band_order": band_order(), "cart_abandonment_rate": 1 - F.col("cart_to_purchase_rate")}
-    return bands.withColumns(derived).select(*PRICE_BAND_METRICS.columns)
+    derived = {"band_order": band_order(), "cart_abandonment_rate": F.expr("1 - cart_to_purchase_rate")}
+    return PRICE_BAND_METRICS.select(bands.withColumns(derived))
 
 
-def user_metrics(facts: DataFrame) -> DataFrame:
+def user_metrics(traffic: DataFrame, events: DataFrame) -> DataFrame:
     """One row per user, with activity, spending and behavioural segment."""
-    days = facts.groupBy("user_id", "event_date").agg(
-        F.count("*").alias("total_events"), *step_counts(USER_STEP_COUNTS), revenue().alias("revenue")
-    )
+    days = traffic_by(traffic, "user_id", "event_date")
     users = days.groupBy("user_id").agg(
-        F.min("event_date").alias("first_seen_date"),
-        F.max("event_date").alias("last_seen_date"),
-        F.count("*").alias("active_days"),
-        F.count_if(F.col("total_purchases") > 0).alias("purchase_days"),
-        *(F.sum(name).alias(name) for name in ("total_events", *USER_STEP_COUNTS)),
-        money_sum("revenue").alias("total_revenue"),
+        F.expr("min(event_date) as first_seen_date"),
+        F.expr("max(event_date) as last_seen_date"),
+        F.expr("count(*) as active_days"),
+        F.expr("sum(n_events) as total_events"),
+        *(F.expr(f"sum({count}) as {name}") for count, name in zip(STEP_EVENTS, USER_STEP_COUNTS, strict=True)),
+        F.expr("sum(revenue_cents) / 100 as total_revenue"),
+        F.expr("bool_or(purchase_events > 0) as is_purchaser"),
+        F.expr(f"count_if(purchase_events > 0) >= {REPEAT_PURCHASE_DAYS} as is_repeat_purchaser"),
     )
-    visits = facts.select("user_id", "user_session").distinct()
+    visits = events.select("user_id", "user_session").distinct()
     sessions = visits.groupBy("user_id").agg(F.count("*").alias("total_sessions"))
-    derived = {
-        "is_purchaser": F.col("purchase_days") > 0,
-        "is_repeat_purchaser": F.col("purchase_days") >= REPEAT_PURCHASE_DAYS,
-        "activity_segment": activity_segment("purchase_days", "total_carts"),
-    }
-    return users.join(sessions, "user_id", "left").withColumns(derived).select(*USER_METRICS.columns)
+    users = users.join(sessions, "user_id", "left").withColumn("activity_segment", activity_segment())
+    return USER_METRICS.select(users)
 
 
 def _known_traffic(traffic: DataFrame, key: str) -> DataFrame:
-    known = traffic_by(traffic.where(F.col(key).isNotNull()), key)
-    return known.select(key, *STEP_EVENTS, "revenue_cents", "revenue")
+    return traffic_by(traffic.where(f"{key} is not null"), key)
 
 
 def _with_conversion(rows: DataFrame, funnel: DataFrame, key: str, **distinct: str) -> DataFrame:
     """Add the pair counts and conversion rates of each key. A key may have events but no pair."""
     counts = funnel_by(funnel, key, **distinct)
-    zeros = {name: F.coalesce(name, F.lit(0)) for name in counts.columns if name != key}
-    return rows.join(counts, key, "left").withColumns(zeros).withColumns(conversion_rates())
+    return rows.join(counts, key, "left").fillna(0, counts.columns[1:]).withColumns(conversion_rates())
 
 
 def _distinct_per_day(events: DataFrame, counted: str, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartpath.functions.calendar import day_of, seconds_between
 from cartpath.functions.labels import price_band
 from cartpath.functions.money import money_sum
-from cartpath.functions.steps import CONVERSIONS, STEP_COUNTS, STEPS, is_step, revenue, step_counts
+from cartpath.functions.steps import CONVERSIONS, STEP_COUNTS, STEPS, revenue, step_counts
 from cartpath.schema import PAIR_KEY, SESSION_PRODUCT_FUNNEL, SESSION_SUMMARY
 
 PAIR_ATTRIBUTES = ("user_id", "category_id", "category_code", "brand", "price")
@@ -24,8 +24,8 @@ def session_flags(events: DataFrame) -> DataFrame:
     Repeats do not change these columns of the session summary, so the log need not be deduplicated first.
     """
     return events.groupBy("user_session").agg(
-        (F.min("user_id") == F.max("user_id")).alias("is_valid_session"),
-        *(F.bool_or(is_step(step)).alias(f"has_{step}") for step in STEPS),
+        F.expr("min(user_id) = max(user_id) as is_valid_session"),
+        *(F.expr(f"bool_or(event_type = '{step}') as has_{step}") for step in STEPS),
     )
 
 
@@ -38,21 +38,25 @@ def session_summary(facts: DataFrame) -> DataFrame:
         *step_counts(STEP_COUNTS),
         revenue().alias("revenue"),
     )
-    sessions = per_user.groupBy("user_session").agg(
-        F.max(F.struct("session_end", "user_id"))["user_id"].alias("user_id"),
-        F.count("*").alias("n_distinct_users"),
+    sessions = per_user.groupBy("user_session").agg(*merged_session_parts(), F.count("*").alias("n_distinct_users"))
+    derived = {
+        "is_valid_session": F.expr("n_distinct_users = 1"),
+        "session_date": day_of("session_start"),
+        **{f"has_{step}": F.expr(f"{count} > 0") for step, count in zip(STEPS, STEP_COUNTS, strict=True)},
+    }
+    return SESSION_SUMMARY.select(sessions.withColumns(derived))
+
+
+def merged_session_parts() -> list[Column]:
+    """Aggregates over summaries of disjoint parts of a session: the owner, span and totals of the whole."""
+    return [
+        F.expr("max(struct(session_end, user_id)).user_id as user_id"),
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
+        seconds_between(F.min("session_start"), F.max("session_end")).alias("session_duration_s"),
         *(F.sum(name).alias(name) for name in ("n_events", *STEP_COUNTS)),
         money_sum("revenue").alias("revenue"),
-    )
-    derived = {
-        "is_valid_session": F.col("n_distinct_users") == 1,
-        "session_duration_s": seconds_between("session_start", "session_end"),
-        "session_date": day_of("session_start"),
-        **{f"has_{step}": F.col(count) > 0 for step, count in zip(STEPS, STEP_COUNTS, strict=True)},
-    }
-    return sessions.withColumns(derived).select(*SESSION_SUMMARY.columns)
+    ]
 
 
 def session_product_funnel(events: DataFrame) -> DataFrame:
@@ -61,25 +65,27 @@ def session_product_funnel(events: DataFrame) -> DataFrame:
     All aggregates are minima, so repeated events change nothing.
     """
     pairs = events.groupBy(*PAIR_KEY).agg(*(first_known(name) for name in PAIR_ATTRIBUTES), *pair_times())
-    return pairs.withColumns(pair_flags() | {"price_band": price_band()}).select(*SESSION_PRODUCT_FUNNEL.columns)
+    return SESSION_PRODUCT_FUNNEL.select(with_pair_flags(pairs).withColumn("price_band", price_band()))
 
 
 def pair_times() -> list[Column]:
     """Aggregates over the events of a pair: the first time of each step, and the pair's day."""
-    times = [F.min(F.when(is_step(step), F.col("event_time"))).alias(f"first_{step}_time") for step in STEPS]
-    return [*times, day_of(F.min("event_time")).alias("event_date")]
-
-
-def pair_flags() -> dict[str, Column]:
-    """The funnel flags that follow from a pair's first times. Later events of a step never count."""
-    viewed, carted, purchased = (F.col(time).isNotNull() for time in FIRST_TIMES)
-    ordered = {
-        flag: F.coalesce(F.col(later) >= F.col(earlier), F.lit(False)) for flag, (earlier, later) in CONVERSIONS.items()
-    }
-    reached = {"viewed": viewed, "carted": carted, "purchased": purchased}
-    return reached | ordered | {"purchased_without_cart": purchased & ~carted}
+    times = [F.expr(f"min(event_time) filter (where event_type = '{step}') as first_{step}_time") for step in STEPS]
+    return [*times, F.expr("date(min(event_time)) as event_date")]
+
+
+def with_pair_flags(pairs: DataFrame) -> DataFrame:
+    """Add the funnel flags that follow from the first times. Later events of a step never count."""
+    return pairs.selectExpr(
+        "*",
+        "first_view_time is not null as viewed",
+        "first_cart_time is not null as carted",
+        "first_purchase_time is not null as purchased",
+        *(f"({later} >= {earlier}) is true as {flag}" for flag, (earlier, later) in CONVERSIONS.items()),
+        "first_purchase_time is not null and first_cart_time is null as purchased_without_cart",
+    )
 
 
 def first_known(name: str) -> Column:
     """Aggregate: the earliest non-null value of a column, the smallest among simultaneous ones."""
-    return F.min(F.when(F.col(name).isNotNull(), F.struct("event_time", name)))[name].alias(name)
+    return F.expr(f"(min(struct(event_time, {name})) filter (where {name} is not null)).{name} as {name}")

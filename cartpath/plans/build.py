@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.plans.backfill import backfill_pairs
-from cartpath.plans.concurrency import concurrently
+from cartpath.plans.concurrency import concurrently, together
 from cartpath.plans.ingest import RAW_EVENTS, ingest_exports
 from cartpath.plans.tables import Tables, unfinished
 from cartpath.schema import (
@@ -29,7 +29,7 @@ from cartpath.schema import (
     Table,
 )
 from cartpath.sources.literals import literal_table
-from cartpath.sources.store import Load, TableStore
+from cartpath.sources.store import Load, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -50,13 +50,6 @@ RUN_LOG = Table(
     key=("run_started", "stage"),
 )
 
-# Each layer needs the one before it. Within a layer the chains run side by side, each in its own order.
-_LAYERS = (
-    [[FACT_EVENTS]],
-    [[DIM_PRODUCT, DIM_CATEGORY], [SESSION_SUMMARY], [SESSION_PRODUCT_FUNNEL]],
-    [[table] for table in ROLLUP_TABLES],
-)
-
 
 @dataclass(frozen=True, order=True)
 class StageReport:
@@ -70,17 +63,31 @@ class StageReport:
 
 
 def build_warehouse(store: TableStore, raw: DataFrame, months_per_pass: int | None = None) -> DataFrame:
-    """Build or finish the warehouse of a raw log, and return this run's rows of the run log."""
+    """Build or finish the warehouse of a raw log, and return this run's rows of the run log.
+
+    With `months_per_pass`, the funnel table is published in parts, which bounds the work that a stop can lose.
+    """
     started = datetime.now(UTC).replace(tzinfo=None)
     reports: list[StageReport] = []
 
-    def run_chain(chain: list[Table]) -> None:
-        for table in chain:
-            reports.append(_run_stage(store, raw, table, months_per_pass))
+    def run(table: Table, stored: Snapshot) -> None:
+        reports.append(_run_stage(store, stored, raw, table, months_per_pass))
+
+    def run_dimensions() -> None:
+        run(DIM_PRODUCT, with_facts)
+        run(DIM_CATEGORY, store.snapshot())
 
     try:
-        for chains in _LAYERS:
-            concurrently(store.spark, run_chain, chains)
+        run(FACT_EVENTS, store.snapshot())
+        with_facts = store.snapshot()
+        together(
+            store.spark,
+            lambda: run(SESSION_PRODUCT_FUNNEL, with_facts),
+            lambda: run(SESSION_SUMMARY, with_facts),
+            run_dimensions,
+        )
+        with_pairs = store.snapshot()
+        concurrently(store.spark, lambda table: run(table, with_pairs), ROLLUP_TABLES)
     finally:
         ledger = literal_table(store.spark, ((started, *astuple(report)) for report in sorted(reports)), RUN_LOG.ddl)
         with store.change() as draft:
@@ -110,15 +117,16 @@ def write_table(store: TableStore, tables: Tables, table: Table) -> Load:
     return load
 
 
-def _run_stage(store: TableStore, raw: DataFrame, table: Table, months_per_pass: int | None) -> StageReport:
+def _run_stage(
+    store: TableStore, stored: Snapshot, raw: DataFrame, table: Table, months_per_pass: int | None
+) -> StageReport:
     began = time.monotonic()
-    stored = store.snapshot()
     tables = Tables(raw, stored)
     rows_before = stored.read(table).count() if stored.has(table) else 0
     if table not in ROLLUP_TABLES and tables.is_stored(table):
         action, rows_after, counters = SKIPPED, rows_before, {}
     elif table == SESSION_PRODUCT_FUNNEL:
-        loads = _complete_pairs(store, months_per_pass)
+        loads = _complete_pairs(store, stored, months_per_pass)
         action = RESUMED if stored.has(table) else BUILT
         rows_after = rows_before + sum(load.n_rows for load in loads)
         counters = {"purchased_without_cart": sum(load.counters["purchased_without_cart"] for load in loads)}
@@ -126,16 +134,17 @@ def _run_stage(store: TableStore, raw: DataFrame, table: Table, months_per_pass:
         load = write_table(store, tables, table)
         action, rows_after, counters = BUILT, load.n_rows, load.counters
     stage, seconds = WAREHOUSE_TABLES.index(table) + 1, time.monotonic() - began
-    log.info("stage %d, %s: %s, from %d to %d rows in %.1f s", stage, table.name, action, rows_before, rows_after, seconds)
-    return StageReport(stage, table.name, action, rows_before, rows_after, seconds, counters)
+    report = StageReport(stage, table.name, action, rows_before, rows_after, seconds, counters)
+    log.info("stage %d, %s: %s, from %d to %d rows in %.1f s %s", *astuple(report))
+    return report
 
 
-def _complete_pairs(store: TableStore, months_per_pass: int | None) -> list[Load]:
+def _complete_pairs(store: TableStore, stored: Snapshot, months_per_pass: int | None) -> list[Load]:
     """The funnel table is published in parts, so it carries a mark until the last of them is in."""
     with store.change() as draft:
         draft.ensure(SESSION_PRODUCT_FUNNEL)
         draft.marks[unfinished(SESSION_PRODUCT_FUNNEL)] = True
-    loads = backfill_pairs(store, draft.read(FACT_EVENTS), draft.days(FACT_EVENTS), months_per_pass)
+    loads = backfill_pairs(store, stored.read(FACT_EVENTS), stored.days(FACT_EVENTS), months_per_pass)
     with store.change() as draft:
         del draft.marks[unfinished(SESSION_PRODUCT_FUNNEL)]
     return loads

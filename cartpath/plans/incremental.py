@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 _UPSERTED: dict[Table, Callable[[DataFrame], DataFrame]] = {
     schema.SESSION_SUMMARY: session_summary,
     SESSION_PRODUCT_FUNNEL: session_product_funnel,
-    USER_METRICS: user_metrics,
+    USER_METRICS: lambda facts: user_metrics(traffic_measures(facts), facts),
 }
 
 # Nearly every delivery touches the busiest products, brands and categories, so their tables are derived

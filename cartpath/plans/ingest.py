@@ -2,10 +2,11 @@
 
 import logging
 
-from cartpath.functions.numbers import total
+from pyspark.sql import functions as F
+
+from cartpath.plans.concurrency import together
 from cartpath.schema import EVENT_FIELDS, Field, Table, fields
-from cartpath.sources.exports import VERDICTS, accepted_events, file_audit, read_exports, rejected_lines
-from cartpath.sources.scratch import persisted
+from cartpath.sources.exports import ACCEPTED, VERDICTS, file_audit, read_exports, rejected_lines
 from cartpath.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -26,9 +27,15 @@ FILE_AUDIT = Table(
 
 
 def ingest_exports(store: TableStore, folder: str) -> None:
-    """Parse a folder of exports once, and publish its raw events, rejected lines and line counts together."""
-    with persisted(read_exports(store.spark, folder)) as lines, store.change() as draft:
-        accepted = draft.replace(RAW_EVENTS, accepted_events(lines))
-        rejected = draft.replace(REJECTED_LINES, rejected_lines(lines), n_lines=total("n_lines"))
-        draft.replace(FILE_AUDIT, file_audit(lines))
-    log.info("%s: %d lines accepted, %d rejected", folder, accepted.n_rows, rejected.counters["n_lines"])
+    """Parse a folder of exports once, and publish its raw events, rejected lines and line counts together.
+
+    Repeats, unknown event types and negative prices are accepted: cleaning is left to the warehouse.
+    """
+    with store.change() as draft:
+        lines = draft.split_off(RAW_EVENTS, read_exports(store.spark, folder), F.col("verdict") == ACCEPTED)
+        _, audit = together(
+            store.spark,
+            lambda: draft.replace(REJECTED_LINES, rejected_lines(lines)),
+            lambda: draft.replace(FILE_AUDIT, file_audit(lines), lines=F.max("n_lines"), accepted=F.max("n_accepted")),
+        )
+    log.info("%s: accepted %d of %d lines", folder, audit.counters["accepted"], audit.counters["lines"])

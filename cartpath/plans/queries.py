@@ -9,7 +9,7 @@ from cartpath.plans.ingest import RAW_EVENTS, ingest_exports
 from cartpath.plans.marts import export_marts
 from cartpath.plans.metrics import run_metrics
 from cartpath.plans.tables import Tables
-from cartpath.quality.reconciliation import table_totals
+from cartpath.quality.reconciliation import reconcile_rollups, table_totals
 from cartpath.sources.exports import file_audit, read_exports, unpack_exports
 from cartpath.sources.inputs import EVENT_FEED, EXPORT_LINES, STORE_EVENTS, read_input
 from cartpath.sources.scratch import scratch_folder
@@ -92,7 +92,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, merge the feed into all eleven tables, and return the rows and revenue of each."""
-    store = temporary_warehouse(spark, data_dir)
+    store = _warehouse(spark, data_dir)
     return table_totals(apply_deliveries(store, read_input(spark, data_dir, EVENT_FEED)).after)
 
 
@@ -113,16 +113,20 @@ def user_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, publish its public copy, and return the rows of each published table."""
-    return export_marts(temporary_warehouse(spark, data_dir), TableStore.temporary(spark)).drop("n_bytes")
+    return export_marts(_warehouse(spark, data_dir), TableStore.temporary(spark)).drop("n_bytes")
 
 
 def metric_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, run the dashboard's metrics on it, and return the rows of each."""
-    return run_metrics(temporary_warehouse(spark, data_dir).snapshot())
+    return run_metrics(_warehouse(spark, data_dir).snapshot())
 
 
-def temporary_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
-    """A full warehouse of the raw log that lasts as long as the application."""
+def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, then check its stored rollups against its fact table."""
+    return reconcile_rollups(_warehouse(spark, data_dir).snapshot())
+
+
+def _warehouse(spark: SparkSession, data_dir: str) -> TableStore:
     store = TableStore.temporary(spark)
     build_warehouse(store, read_input(spark, data_dir, STORE_EVENTS))
     return store

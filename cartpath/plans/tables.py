@@ -1,6 +1,5 @@
 """The warehouse as reports see it, whether it is stored or not."""
 
-import threading
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -10,7 +9,7 @@ from cartpath import schema
 from cartpath.operators import dimensions, rollups, sessions
 from cartpath.operators.facts import fact_events, normalized, with_derived_columns
 from cartpath.operators.measures import funnel_by, funnel_measures, traffic_by, traffic_measures
-from cartpath.plans.concurrency import concurrently
+from cartpath.plans.concurrency import together
 from cartpath.sources.inputs import STORE_EVENTS, read_input
 from cartpath.sources.scratch import materialize
 from cartpath.sources.store import Snapshot, TableStore
@@ -27,8 +26,6 @@ class Tables:
         self._raw = raw
         self._stored = stored
         self.spark = stored.spark if raw is None else raw.sparkSession
-        self._known: dict[schema.Table, DataFrame] = {}
-        self._locks = {table: threading.Lock() for table in schema.WAREHOUSE_TABLES}
 
     @classmethod
     def of_log(cls, spark: SparkSession, data_dir: str) -> "Tables":
@@ -39,10 +36,7 @@ class Tables:
         return cls(stored=TableStore(spark, location).snapshot())
 
     def __getitem__(self, table: schema.Table) -> DataFrame:
-        with self._locks[table]:
-            if table not in self._known:
-                self._known[table] = self._stored.read(table) if self.is_stored(table) else self.derive(table)
-            return self._known[table]
+        return self._stored.read(table) if self.is_stored(table) else self.derive(table)
 
     def is_stored(self, table: schema.Table) -> bool:
         """A table that a stopped build has begun but not finished does not count as stored."""
@@ -58,11 +52,11 @@ class Tables:
             raise LookupError("this needs events, but there is neither a raw log nor a stored fact table")
         return self._raw
 
-    @property
+    @cached_property
     def facts(self) -> DataFrame:
         return self[schema.FACT_EVENTS]
 
-    @property
+    @cached_property
     def pairs(self) -> DataFrame:
         return self[schema.SESSION_PRODUCT_FUNNEL]
 
@@ -91,11 +85,19 @@ class Tables:
     def funnel(self) -> DataFrame:
         return funnel_measures(self.pairs)
 
-    def preaggregated(self, *, traffic: Sequence[str], funnel: Sequence[str]) -> "Tables":
-        """Compute traffic and funnel once at the given grains, for several reports that need nothing finer."""
+    def preaggregated(self, *, traffic: Sequence[str] = (), funnel: Sequence[str] = ()) -> "Tables":
+        """The same tables for several reports that need traffic and funnel no finer than the given columns.
+
+        Over a raw log, each report would deduplicate it and build its pairs anew; this does both once.
+        """
+        if self._raw is None or self.is_stored(schema.FACT_EVENTS):
+            return self
         shared = Tables(self._raw, self._stored)
-        coarse = traffic_by(self.traffic, *traffic), funnel_by(self.funnel, *funnel)
-        shared.traffic, shared.funnel = concurrently(coarse[0].sparkSession, materialize, coarse)
+        shared.traffic, shared.funnel = together(
+            self.spark,
+            lambda: materialize(traffic_by(self.traffic, *traffic)) if traffic else self.traffic,
+            lambda: materialize(funnel_by(self.funnel, *funnel)) if funnel else self.funnel,
+        )
         return shared
 
 
@@ -124,5 +126,5 @@ _DERIVATIONS: dict[schema.Table, Callable[[Tables], DataFrame]] = {
     schema.CATEGORY_METRICS: lambda tables: rollups.category_metrics(tables.traffic, tables.funnel),
     schema.BRAND_METRICS: lambda tables: rollups.brand_metrics(tables.traffic, tables.funnel),
     schema.PRICE_BAND_METRICS: lambda tables: rollups.price_band_metrics(tables.traffic, tables.funnel),
-    schema.USER_METRICS: lambda tables: rollups.user_metrics(tables.facts),
+    schema.USER_METRICS: lambda tables: rollups.user_metrics(tables.traffic, tables.events),
 }

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartpath.plans.queries import temporary_warehouse
 from cartpath.plans.tables import Tables
 from cartpath.quality import conflicts, inspection, profile, reconciliation
 from cartpath.sources.inputs import STORE_EVENTS, read_input
@@ -42,8 +41,3 @@ def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of the raw rows in the fact, session and funnel tables."""
     return reconciliation.row_reconciliation(Tables.of_log(spark, data_dir))
-
-
-def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse, then check its stored rollups against its fact table."""
-    return reconciliation.reconcile_rollups(temporary_warehouse(spark, data_dir).snapshot())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartpath.functions.labels import category_label
 from cartpath.functions.money import cents
-from cartpath.functions.numbers import percent, rate_as_percent, ratio, rounded
+from cartpath.functions.numbers import percent, rate_as_percent, ratio, rounded, total
 from cartpath.functions.steps import RATES, STEP_EVENTS, conversion_rates
 from cartpath.operators.joins import stacked
 from cartpath.operators.measures import funnel_by
@@ -95,14 +95,16 @@ def category_share_gap(tables: Tables, *, min_views: int = 1000, limit: int = 15
 
 def category_revenue_contribution(tables: Tables) -> DataFrame:
     """All categories ranked by revenue, with their own and their cumulative share."""
-    categories = tables[CATEGORY_METRICS].select("category_code", "revenue", "pct_of_total_revenue")
-    all_cents = categories.agg(F.sum(cents("revenue"))).scalar()
+    categories, totals = materialize_with_totals(
+        tables[CATEGORY_METRICS].select("category_code", "revenue"), cents=total(cents("revenue"))
+    )
     ranks = ranked(categories, "revenue", descending=True, name="revenue_rank", cents_so_far=cents("revenue"))
     return displayed(
         ranks.orderBy("revenue_rank", "category_code"),
         "revenue_rank",
         *categories.columns,
-        rounded(percent("cents_so_far", all_cents)).alias("cumulative_revenue_pct"),
+        rounded(percent(cents("revenue"), F.lit(totals["cents"]))).alias("pct_of_total_revenue"),
+        rounded(percent("cents_so_far", F.lit(totals["cents"]))).alias("cumulative_revenue_pct"),
     )
 
 
@@ -124,7 +126,9 @@ def category_engagement_depth(tables: Tables, *, min_sessions: int = 1000, limit
 def funnel_weakness(tables: Tables, *, min_views: int = 1000, outliers: int = 10, limit: int = 15) -> DataFrame:
     """Whether the categories that cart least lose shoppers before the cart (discovery) or after it (checkout)."""
     categories = _busy(tables, min_views).select("category_code", "view_to_cart_rate", "cart_to_purchase_rate")
-    categories = ranked(categories, "cart_to_purchase_rate", descending=False, name="weakest_at_checkout_rank")
+    categories = ranked(
+        materialize(categories), "cart_to_purchase_rate", descending=False, name="weakest_at_checkout_rank"
+    )
     weakest_first = F.asc_nulls_last("view_to_cart_rate")
     weakest = first_rows(categories, (weakest_first, "category_code"), limit).withColumn(
         "weakest_at_discovery_rank", F.rank().over(Window.orderBy(weakest_first)).cast("bigint")

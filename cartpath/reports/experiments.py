@@ -8,7 +8,7 @@ from cartpath.functions.labels import category_label
 from cartpath.functions.money import money_mean, money_sum
 from cartpath.functions.numbers import ratio
 from cartpath.functions.steps import CONVERSIONS, revenue
-from cartpath.operators.sessions import first_known, pair_flags, pair_times
+from cartpath.operators.sessions import first_known, pair_times, with_pair_flags
 from cartpath.plans.tables import Tables
 from cartpath.schema import PAIR_KEY
 
@@ -25,7 +25,7 @@ def experiment_baselines(tables: Tables) -> DataFrame:
         tables.facts.where(F.col("user_session").isNotNull())
         .groupBy(*PAIR_KEY)
         .agg(first_known("category_code"), *pair_times(), F.count("*").alias("n_events"), revenue().alias("revenue"))
-        .withColumns(pair_flags())
+        .transform(with_pair_flags)
     )
     checkout_seconds = F.when(F.col("cart_to_purchase"), seconds_between(*CONVERSIONS["cart_to_purchase"]))
     visits = pairs.groupBy("user_session", category_label()).agg(

@@ -1,6 +1,7 @@
 """The product funnel for a slice of the shop: a category, a brand, a price band, a range of days."""
 
 from datetime import date
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,12 +47,12 @@ def saved_filter_funnels(tables: Tables, filters: DataFrame) -> DataFrame:
     three dimensions, and each filter finds its one slice of the cube by an equi-join.
     """
     cells = funnel_by(tables.funnel, "event_date", *DIMENSIONS)
+    slices = [("event_date", *named) for size in range(len(DIMENSIONS) + 1) for named in combinations(DIMENSIONS, size)]
     # In the cube and in a filter null means "any". An unknown value becomes "", which no filter asks for.
     cube = (
         cells.fillna("", list(DIMENSIONS))
-        .cube("event_date", *DIMENSIONS)
+        .groupingSets(slices, "event_date", *DIMENSIONS)
         .agg(*(F.sum(name).alias(name) for name in FUNNEL_MEASURES))
-        .where(F.col("event_date").isNotNull())
     )
     wanted = filters.select(
         "filter_id", "start_date", "end_date", *(null_if_empty(name).alias(f"wanted_{name}") for name in DIMENSIONS)
@@ -72,6 +73,7 @@ def dimension_funnel(tables: Tables, *, dimension: str, value: str) -> DataFrame
 
 def saved_dimension_funnels(tables: Tables, filters: DataFrame) -> DataFrame:
     """`dimension_funnel` for every category, brand and price band that some saved filter names."""
+    tables = tables.preaggregated(funnel=("product_id", *DIMENSIONS))
     named = filters.unpivot([], list(DIMENSIONS), "dimension", "dimension_value")
     wanted = named.where(F.col("dimension_value") != "").distinct()
     return _look_up(wanted, stacked(_rollup_rates(tables, dimension) for dimension in DIMENSIONS))
@@ -79,6 +81,7 @@ def saved_dimension_funnels(tables: Tables, filters: DataFrame) -> DataFrame:
 
 def filter_options(tables: Tables, *, min_views: int = 500, max_brands: int = 100) -> DataFrame:
     """The values worth offering in a filter: busy categories and brands by traffic, and all price bands."""
+    tables = tables.preaggregated(traffic=("category_code", "brand"))
 
     def busy(dimension: str) -> DataFrame:
         values = tables[DIMENSIONS[dimension]].where(F.col("view_events") >= min_views)

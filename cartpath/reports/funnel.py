@@ -17,6 +17,7 @@ from cartpath.operators.measures import funnel_by
 from cartpath.operators.ranking import first_rows, ranked
 from cartpath.plans.tables import Tables
 from cartpath.schema import DAILY_FUNNEL
+from cartpath.sources.scratch import materialize
 
 # The stages of the session funnel, with the column that counts each.
 STAGES = {"View": "viewing_sessions", "Cart": "cart_sessions", "Purchase": "purchase_sessions"}
@@ -100,7 +101,7 @@ def cart_abandonment_by_category(tables: Tables, *, min_carts: int = 500, limit:
     worst_first = F.desc("cart_abandonment_pct")
     categories = _abandonment_by(tables, category_label()).where(F.col("carting_session_products") >= min_carts)
     if limit is None:
-        worst = ranked(categories, "cart_abandonment_pct", descending=True, name="abandonment_rank")
+        worst = ranked(materialize(categories), "cart_abandonment_pct", descending=True, name="abandonment_rank")
     else:
         # Whatever outranks a listed category is listed too, so the list alone gives the overall ranks.
         rank = F.rank().over(Window.orderBy(worst_first)).cast("bigint")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.functions.numbers import ColumnOrName, column
-from cartpath.plans.concurrency import concurrently
+from cartpath.operators.dimensions import VARIANT
+from cartpath.plans.concurrency import together
 from cartpath.plans.tables import Tables
 from cartpath.reports.brands import brand_metrics
 from cartpath.reports.categories import category_share_gap, top_categories
@@ -23,6 +24,9 @@ Finding = tuple
 
 def insights_report(tables: Tables, *, per_kind: int = 3, review_list: int = 5) -> DataFrame:
     """Numbered findings: categories that under-earn or lose carts, the extreme price bands, a listing to review."""
+    tables = tables.preaggregated(
+        traffic=("product_id", *VARIANT, "price_band"), funnel=("product_id", "category_code", "price_band")
+    )
 
     def share_gaps() -> list[Finding]:
         figures = ("pct_of_total_views", "pct_of_total_revenue", "overall_conversion_pct")
@@ -53,6 +57,9 @@ def insights_report(tables: Tables, *, per_kind: int = 3, review_list: int = 5)
 
 def analyst_findings(tables: Tables) -> DataFrame:
     """The answers to five standing questions: worst drop-off, last week, top mover, top brand, top category."""
+    tables = tables.preaggregated(
+        traffic=("event_date", "category_code", "brand"), funnel=("product_id", "category_code", "brand")
+    )
     leader_figures = ("revenue", "overall_conversion_rate", "view_events")
 
     def worst_dropoff() -> list[Finding]:
@@ -81,7 +88,7 @@ def analyst_findings(tables: Tables) -> DataFrame:
 
 
 def _gather(tables: Tables, sources: Sequence[Callable[[], list[Finding]]]) -> list[Finding]:
-    return [finding for found in concurrently(tables.spark, lambda source: source(), sources) for finding in found]
+    return [finding for found in together(tables.spark, *sources) for finding in found]
 
 
 def _findings(kind: str, shortlist: DataFrame, subject: str, *figures: ColumnOrName) -> list[Finding]:

@@ -4,12 +4,13 @@ Lists that sort by a rate set a minimum volume, or a product viewed once and bou
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpath.functions.money import cents
-from cartpath.functions.numbers import percent, rounded, total
+from cartpath.functions.numbers import ColumnOrName, percent, rounded, total
 from cartpath.functions.steps import PURCHASE, STEP_EVENTS, is_step
 from cartpath.operators.joins import stacked
 from cartpath.operators.measures import traffic_by
@@ -17,6 +18,7 @@ from cartpath.operators.ranking import Distribution, first_rows, leaderboard
 from cartpath.plans.tables import Tables
 from cartpath.reports.display import chosen, displayed
 from cartpath.schema import DIM_PRODUCT, PRODUCT_METRICS
+from cartpath.sources.literals import literal_table
 from cartpath.sources.scratch import materialize, materialize_with_totals
 
 RANKINGS = {
@@ -35,7 +37,15 @@ QUADRANTS = {
 }
 
 _IDENTITY = ("product_id", "category_code", "brand")
-_CONVERSION_SHEET = (*_IDENTITY, "avg_price", "viewing_sessions", "purchasing_sessions", "overall_conversion_pct", "revenue")
+_AXES = ("viewing_sessions", "overall_conversion_rate")
+_CONVERSION_SHEET = (
+    *_IDENTITY,
+    "avg_price",
+    "viewing_sessions",
+    "purchasing_sessions",
+    "overall_conversion_pct",
+    "revenue",
+)
 
 
 def top_products(tables: Tables, *, by: str | None = None, limit: int = 25, min_sessions: int = 200) -> DataFrame:
@@ -63,28 +73,30 @@ def top_viewed_products(tables: Tables, *, limit: int = 25) -> DataFrame:
 def top_converting_products(tables: Tables, *, min_sessions: int = 200, limit: int = 25) -> DataFrame:
     """The products that turn the largest share of their viewing sessions into purchases."""
     products = _often_viewed(tables[PRODUCT_METRICS], min_sessions)
-    return displayed(first_rows(products, (F.desc("overall_conversion_rate"), "product_id"), limit), *_CONVERSION_SHEET)
+    leaders = _shortlist(tables, products, (F.desc("overall_conversion_rate"), "product_id"), limit)
+    return displayed(leaders, *_CONVERSION_SHEET)
 
 
 def high_view_low_conversion_products(
     tables: Tables, *, min_sessions: int = 200, traffic_tiles: int = 4, weakest_share: float = 0.25, limit: int = 30
 ) -> DataFrame:
     """Listings to review: in the top tile by traffic, yet among the weakest share by conversion."""
-    products = _often_viewed(tables[PRODUCT_METRICS], min_sessions)
-    spread = Distribution(products, ("viewing_sessions", "overall_conversion_rate"), "product_id")
+    products = _often_viewed(tables[PRODUCT_METRICS], min_sessions).select("product_id", *_AXES)
+    spread = Distribution(products, _AXES, "product_id")
     # A product's percent rank is at most the share exactly if its rate does not exceed this one.
     best_weak_rate = spread.value_at("overall_conversion_rate", math.floor((spread.size - 1) * weakest_share) + 1)
     suspects = spread.with_tiles(traffic_tiles, traffic_tile="viewing_sessions").where(
         (F.col("traffic_tile") == traffic_tiles) & (F.col("overall_conversion_rate") <= best_weak_rate)
     )
-    return displayed(first_rows(suspects, (F.desc("viewing_sessions"), "product_id"), limit), *_CONVERSION_SHEET)
+    busiest = _shortlist(tables, suspects, (F.desc("viewing_sessions"), "product_id"), limit)
+    return displayed(busiest, *_CONVERSION_SHEET)
 
 
 def carted_rarely_purchased(tables: Tables, *, min_carts: int = 100, limit: int = 30) -> DataFrame:
     """The products that shoppers want enough to cart, and then least often buy."""
     products = tables[PRODUCT_METRICS].where(F.col("carting_sessions") >= min_carts)
     weakest_first = (F.asc_nulls_last("cart_to_purchase_rate"), F.desc("carting_sessions"), "product_id")
-    weakest = first_rows(products, weakest_first, limit)
+    weakest = _shortlist(tables, products, weakest_first, limit)
     return displayed(
         weakest.withColumn("cart_abandonment_rate", 1 - F.col("cart_to_purchase_rate")),
         *_IDENTITY,
@@ -98,11 +110,10 @@ def carted_rarely_purchased(tables: Tables, *, min_carts: int = 100, limit: int
 
 def product_quadrants(tables: Tables, *, min_sessions: int = 50) -> DataFrame:
     """Label each product by whether its traffic and its conversion reach the median."""
-    measures = ("viewing_sessions", "overall_conversion_rate")
-    products = _often_viewed(tables[PRODUCT_METRICS], min_sessions).select(*_IDENTITY, *measures, "revenue")
-    spread = Distribution(products, measures, "product_id")
+    products = _often_viewed(tables[PRODUCT_METRICS], min_sessions).select(*_IDENTITY, *_AXES, "revenue")
+    spread = Distribution(products, _AXES, "product_id")
     # No value lies between the middle two, so reaching their mean is the same as reaching the upper one.
-    busy, converting = (F.col(name) >= spread.value_at(name, spread.size // 2 + 1) for name in measures)
+    busy, converting = (F.col(name) >= spread.value_at(name, spread.size // 2 + 1) for name in _AXES)
     labels = (F.when((busy == traffic) & (converting == rate), label) for (traffic, rate), label in QUADRANTS.items())
     return spread.rows.withColumn("quadrant", F.coalesce(*labels))
 
@@ -121,8 +132,10 @@ def product_lifecycle(tables: Tables, *, min_purchases: int = 20, limit: int = 2
     """For how long the most purchased products were on offer, as far as the log shows."""
     sales = _sales(tables).select("product_id", F.col("purchase_events").alias("total_purchases"))
     best_first = (F.desc("total_purchases"), "product_id")
-    leaders = first_rows(sales.where(F.col("total_purchases") >= min_purchases), best_first, limit)
-    return first_rows(tables[DIM_PRODUCT].join(leaders, "product_id"), best_first, limit).select(
+    picked = first_rows(sales.where(F.col("total_purchases") >= min_purchases), best_first, limit).collect()
+    leaders = literal_table(tables.spark, picked, "product_id bigint, total_purchases bigint")
+    products = tables[DIM_PRODUCT].where(F.col("product_id").isin([row.product_id for row in picked]))
+    return first_rows(products.join(leaders, "product_id"), best_first, limit).select(
         *_IDENTITY,
         "first_seen_date",
         "last_seen_date",
@@ -136,6 +149,15 @@ def _often_viewed(products: DataFrame, min_sessions: int) -> DataFrame:
     return products.where(F.col("viewing_sessions") >= max(min_sessions, 1))
 
 
+def _shortlist(tables: Tables, entrants: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
+    """The full rollup rows of the first `limit` entrants, in an order that rests on pair counts alone.
+
+    The products are picked first. Over a raw log, only their events then need to be deduplicated.
+    """
+    picked = [row.product_id for row in first_rows(entrants, order, limit).select("product_id").collect()]
+    return first_rows(tables[PRODUCT_METRICS].where(F.col("product_id").isin(picked)), order, limit)
+
+
 def _sales(tables: Tables) -> DataFrame:
     """Purchases and revenue of the products that were sold. Without a rollup, only purchases are read."""
     if tables.is_stored(PRODUCT_METRICS):

@@ -47,6 +47,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(field.ddl for field in self.fields)
 
+    def select(self, rows: DataFrame) -> DataFrame:
+        """Just the table's columns, in their declared order."""
+        return rows.selectExpr(*(f"`{name}`" for name in self.columns))
+
 
 # A "pair" is one product within one session. Rates are fractions from 0 to 1.
 DICTIONARY = {

@@ -40,7 +40,8 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     has_shape = fields.isNotNull() & (F.array_size(fields) == F.col("n_fields"))
     has_values = F.least(*(F.col(name).isNotNull() for name in REQUIRED_COLUMNS))
     verdict = F.when(has_shape & has_values, ACCEPTED).when(has_shape, BAD_VALUE).otherwise(WRONG_SHAPE)
-    return lines.withColumn("verdict", verdict).select(
+    # Filters stop at a generator. Pushed any further, one on the verdict would parse each line many times over.
+    return lines.withColumn("verdict", F.explode(F.array(verdict))).select(
         "file_name",
         "path",
         "verdict",
@@ -50,11 +51,6 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def accepted_events(lines: DataFrame) -> DataFrame:
-    """The accepted lines as a raw log. Repeats, unknown event types and negative prices stay."""
-    return lines.where(F.col("verdict") == ACCEPTED).select("file_name", *EVENT_COLUMNS)
-
-
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Each different rejected line of each file, with the reason and how often it occurs."""
     rejected = _count_lines(lines.where(F.col("verdict") != ACCEPTED), "verdict", "line_text")
@@ -66,7 +62,7 @@ def file_audit(lines: DataFrame) -> DataFrame:
     counts = _count_lines(lines, "verdict")
     twice = counts.withColumn("file_name", F.explode(F.array("file_name", F.lit(None))))
     total_row = literal_table(lines.sparkSession, [(None,)], "file_name string")
-    by_verdict = (total(F.when(F.col("verdict") == verdict, F.col("n_lines"))).alias(f"n_{verdict}") for verdict in VERDICTS)
+    by_verdict = (total(F.when(F.col("verdict") == kind, F.col("n_lines"))).alias(f"n_{kind}") for kind in VERDICTS)
     return stacked((twice, total_row)).groupBy("file_name").agg(total("n_lines").alias("n_lines"), *by_verdict)
 
 
@@ -115,16 +111,17 @@ def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _layouts(lines: DataFrame) -> DataFrame:
     """Per file: its header, its number of fields, and the index of each event column, -1 if absent."""
+    # A file has one name. Taking it with `collect_set` lets Spark aggregate by hashing instead of sorting.
     headers = (
         lines.where("in_first_split")
         .withColumn("read_order", F.monotonically_increasing_id())
-        .groupBy("path", "encoded_name")
-        .agg(F.min_by("line_text", "read_order").alias("header"))
+        .groupBy("path")
+        .agg(F.min_by("line_text", "read_order").alias("header"), F.collect_set("encoded_name").alias("file_names"))
         .withColumn("names", F.transform(split_fields(F.col("header")), as_text))
     )
     layouts = headers.select(
         "path",
-        F.url_decode("encoded_name").alias("file_name"),
+        F.url_decode(F.col("file_names")[0]).alias("file_name"),
         "header",
         F.array_size("names").alias("n_fields"),
         *((F.array_position("names", name) - 1).cast("int").alias(f"{name}_index") for name in EVENT_COLUMNS),

@@ -1,7 +1,7 @@
 """A folder of Parquet tables whose changes appear all at once.
 
-Overwriting Parquet in place leaves a broken table behind if the job stops halfway. Here every write goes to
-a new folder, and a small JSON manifest, written last, names the folders that make up each table:
+Overwriting Parquet in place leaves a broken table behind if the job stops halfway. Here Spark writes each
+result to a new folder, and a small JSON manifest, written last, names the folders that make up each table:
 
     <root>/<table>/load=<id>/[<day column>=<day>/]part-*.parquet
     <root>/_manifests/<number>.json
@@ -17,13 +17,13 @@ from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartpath.schema import Table
 from cartpath.sources import files
+from cartpath.sources.literals import literal_table
 from cartpath.sources.scratch import scratch_folder
 
 # The manifest lists a table's folders per day. A table without a day column has this one entry.
@@ -41,6 +41,8 @@ class Snapshot:
         self.root = root
         self.entries = dict(entries)
         self.marks = dict(marks)
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
+        self._opening = threading.Lock()
 
     def has(self, table: Table | str) -> bool:
         return _name(table) in self.entries
@@ -56,13 +58,15 @@ class Snapshot:
         return [f"{self.root}/{_name(table)}/{folder}" for day in sorted(wanted) for folder in by_day[day]]
 
     def read(self, table: Table | str, days: Collection[date] | None = None) -> DataFrame:
-        """Read a table. With `days`, the folders of other days are not even listed."""
-        entry = self._entry(table)
-        reader = self.spark.read.schema(entry["ddl"])
-        folders = self.folders(table, days)
-        if folders:
-            reader = reader.option("basePath", f"{self.root}/{_name(table)}")
-        return reader.parquet(*folders).select(*entry["columns"])
+        """Read a table, or only some days of it. Its files are listed once, however often it is read."""
+        entry, folders = self._entry(table), tuple(self.folders(table, days))
+        if not folders:
+            return literal_table(self.spark, [], entry["ddl"])
+        with self._opening:
+            if folders not in self._opened:
+                reader = self.spark.read.schema(entry["ddl"]).option("basePath", f"{self.root}/{_name(table)}")
+                self._opened[folders] = reader.parquet(*folders).selectExpr(*entry["columns"])
+            return self._opened[folders]
 
     def file_schemas(self, table: Table | str) -> list[list[tuple[str, str]]]:
         """The columns and types that the files of each folder really have, whatever the manifest says."""
@@ -76,7 +80,7 @@ class Snapshot:
 
 @dataclass
 class Load:
-    """What one write stored: its days, its row count and the aggregates that were observed on the way."""
+    """What one write stored: its rows, their number, and the aggregates that were observed on the way."""
 
     table: Table
     n_rows: int
@@ -87,7 +91,7 @@ class Load:
     def days(self) -> set[date]:
         return self._contents.days(self.table)
 
-    @cached_property
+    @property
     def rows(self) -> DataFrame:
         return self._contents.read(self.table)
 
@@ -117,9 +121,17 @@ class Draft(Snapshot):
         kept = self._entry(table)["folders"] | {day.isoformat(): [] for day in days}
         return self._write(table, rows, kept, counters)
 
+    def split_off(self, table: Table, rows: DataFrame, belongs: Column) -> DataFrame:
+        """Make the rows that belong the whole table, and return all of them, having computed `rows` only once."""
+        load, path = self._new_load(table)
+        rows = rows.withColumn("kept", belongs.cast("int"))
+        rows.write.partitionBy("kept").parquet(path)
+        kept = [f"{load}/{name}" for name in files.matching_names(self.spark, f"{path}/kept=1")]
+        self.entries[table.name] = _entry_for(table, {_ALL_DAYS: kept})
+        return self.spark.read.schema(rows.schema).parquet(path).drop("kept")
+
     def _write(self, table: Table, rows: DataFrame, kept: dict, counters: Mapping[str, Column]) -> Load:
-        load = f"load=x{uuid.uuid4().hex}"
-        path = f"{self.root}/{table.name}/{load}"
+        load, path = self._new_load(table)
         observed = _write_parquet(table, rows, path, {"n_rows": F.count("*"), **counters})
         if table.day_column:
             names = files.matching_names(self.spark, f"{path}/{table.day_column}=*")
@@ -131,6 +143,11 @@ class Draft(Snapshot):
         contents = Snapshot(self.spark, self.root, {table.name: _entry_for(table, added)}, {})
         return Load(table, observed.pop("n_rows"), observed, contents)
 
+    def _new_load(self, table: Table) -> tuple[str, str]:
+        # The letter keeps Spark from taking an id such as 12e45 for a number.
+        load = f"load=x{uuid.uuid4().hex}"
+        return load, f"{self.root}/{table.name}/{load}"
+
 
 class TableStore:
     """The tables under one root folder."""
@@ -192,13 +209,14 @@ class TableStore:
 
 def _write_parquet(table: Table, rows: DataFrame, path: str, counters: Mapping[str, Column]) -> dict:
     """Write `rows` in the table's layout and return the observed counters."""
-    rows = rows.select(*table.columns)
+    rows = table.select(rows)
     if rows.dtypes != table.dtypes:
         raise TypeError(f"{table.name} is declared as {table.dtypes}, not {rows.dtypes}")
     partition_columns = [table.day_column] if table.day_column else []
     if partition_columns:
         # Rebalancing gathers small days into few files and splits a large day over many tasks.
         rows = rows.hint("rebalance", *partition_columns)
+    # Observed in the last stage, where Spark counts a task once however often it is retried.
     observation = Observation()
     rows = rows.observe(observation, *(counter.alias(name) for name, counter in counters.items()))
     if table.sort_columns:

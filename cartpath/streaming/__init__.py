@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current from the live feed.
 
-An event may be resent, or arrive, weeks after it happened. A watermark would drop or double such events,
-and a state store without one would grow on the executors for ever. So these jobs keep their state in stored
-tables: a batch looks up only the days and keys that it touches, and writes only what it changes.
+An event may be resent, or arrive, weeks after it happened, and client clocks run ahead. A watermark would
+drop or double such events depending on where the batches end, so none is used. The session summary is a
+plain streaming aggregate. The other jobs take back what they published earlier, or must know rows that a
+batch load stored, so they look the keys and days that a batch touches up in their stored tables.
 """

@@ -10,9 +10,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartpath.functions.calendar import epoch_seconds
+from cartpath.functions.calendar import day_of, epoch_seconds
 from cartpath.functions.steps import CART, PURCHASE, is_step
 from cartpath.operators.joins import KeyFilter, join_on_key, stacked
+from cartpath.plans.concurrency import together
 from cartpath.schema import PAIR_KEY, Field, Table, fields
 from cartpath.sources.scratch import persisted
 from cartpath.sources.store import Draft, Snapshot, TableStore
@@ -29,7 +30,11 @@ _CART_FIELDS = (
     *fields("price"),
 )
 
-CART_SIGNALS = Table("cart_signals", fields("user_session product_id event_type event_time user_id price"))
+CART_SIGNALS = Table(
+    "cart_signals",
+    fields("user_session product_id event_type event_time user_id price event_date"),
+    day_column="event_date",
+)
 OPEN_CARTS = Table("open_carts", _CART_FIELDS, key=PAIR_KEY)
 CART_ALERTS = KeyedTable(
     "cart_alerts", (*_CART_FIELDS, Field("stands", "boolean", "False once the alert is withdrawn")), key=PAIR_KEY
@@ -43,19 +48,26 @@ def abandoned_carts(stored: Snapshot) -> DataFrame:
 
 def watch_batch(draft: Draft, batch: DataFrame) -> dict[str, int]:
     """Judge anew the carts that the batch touches and those still open."""
-    is_ignored = F.col("user_session").isNull() | is_late()
-    stored_clock = F.lit(draft.marks.get(_CLOCK_MARK)).cast("double")
-    ignored, clock = batch.agg(F.count_if(is_ignored), F.greatest(F.max(epoch_seconds("received_at")), stored_clock)).first()
+    is_ignored = F.isnull("user_session") | is_late()
+    heeded = batch.where(~is_ignored & (is_step(CART) | is_step(PURCHASE)))
+    latest = F.greatest(F.max(epoch_seconds("received_at")), F.lit(draft.marks.get(_CLOCK_MARK)))
+    signals, (ignored, clock) = together(
+        draft.spark,
+        lambda: draft.append(CART_SIGNALS, heeded.withColumn("event_date", day_of("event_time"))),
+        lambda: batch.agg(F.count_if(is_ignored), latest).first(),
+    )
     draft.marks[_CLOCK_MARK] = clock
-    signals = draft.append(CART_SIGNALS, batch.where(~is_ignored & (is_step(CART) | is_step(PURCHASE))))
 
     watched = KeyFilter(stacked((signals.rows, draft.read(OPEN_CARTS))), PAIR_KEY)
-    is_due = epoch_seconds("deadline") < F.lit(clock)
+    standing = CART_ALERTS.current(draft, among=watched).where("stands")
+    is_unbought, is_due = ~F.col("purchased"), epoch_seconds("deadline") < F.lit(clock)
     with persisted(judge_carts(watched.passing(draft.read(CART_SIGNALS)))) as carts:
-        previous = CART_ALERTS.current(draft, among=watched).where("stands")
-        changed = CART_ALERTS.upsert(draft, _changes(previous, carts.withColumn("stands", ~F.col("purchased") & is_due)))
-        still_open = draft.replace(OPEN_CARTS, carts.where(~F.col("purchased") & ~is_due))
-    return {"ignored_rows": ignored, "alerts_changed": changed.n_rows, "open_carts": still_open.n_rows}
+        changed, still_open = together(
+            draft.spark,
+            lambda: CART_ALERTS.upsert(draft, _changes(standing, carts.withColumn("stands", is_unbought & is_due))),
+            lambda: draft.replace(OPEN_CARTS, carts.where(is_unbought & ~is_due)),
+        )
+    return {"ignored_rows": ignored, "alerts_changed": changed.n_rows, "carts_left_open": still_open.n_rows}
 
 
 def settle_open_carts(store: TableStore) -> None:
@@ -74,17 +86,19 @@ def judge_carts(signals: DataFrame) -> DataFrame:
     slot for the window, however many events a pair has.
     """
     slot = F.floor(epoch_seconds("event_time") / WAIT.total_seconds())
-    purchase_time = F.when(is_step(PURCHASE), F.col("event_time"))
     slots = signals.groupBy(*PAIR_KEY, slot).agg(
-        F.min(F.when(is_step(CART), F.struct(F.col("event_time").alias("cart_time"), "user_id", "price"))).alias("cart"),
-        F.min(purchase_time).alias("first_purchase"),
-        F.max(purchase_time).alias("last_purchase"),
+        F.expr("min(struct(event_time as cart_time, user_id, price)) filter (where event_type = 'cart') as cart"),
+        F.expr("min(event_time) filter (where event_type = 'purchase') as first_purchase"),
+        F.expr("max(event_time) filter (where event_type = 'purchase') as last_purchase"),
+    )
+    in_time = "first_purchase between cart_time and deadline or last_purchase between cart_time and deadline"
+    return (
+        slots.withColumn("cart", F.min("cart").over(Window.partitionBy(*PAIR_KEY)))
+        .where("cart is not null")
+        .select("*", "cart.*", (F.col("cart.cart_time") + F.lit(WAIT)).alias("deadline"))
+        .groupBy(*OPEN_CARTS.columns)
+        .agg(F.expr(f"count_if({in_time}) > 0 as purchased"))
     )
-    slots = slots.withColumn("cart", F.min("cart").over(Window.partitionBy(*PAIR_KEY))).where(F.col("cart").isNotNull())
-    start, deadline = F.col("cart.cart_time"), F.col("cart.cart_time") + F.lit(WAIT)
-    in_time = F.col("first_purchase").between(start, deadline) | F.col("last_purchase").between(start, deadline)
-    carts = slots.groupBy(*PAIR_KEY, "cart").agg((F.count_if(in_time) > 0).alias("purchased"))
-    return carts.select(*PAIR_KEY, "cart.*", deadline.alias("deadline"), "purchased")
 
 
 def _changes(standing: DataFrame, verdicts: DataFrame) -> DataFrame:

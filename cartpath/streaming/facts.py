@@ -10,7 +10,7 @@ from cartpath.streaming.runner import FeedJob
 
 def ingest_batch(draft: Draft, batch: DataFrame) -> dict[str, int]:
     """If the store is a built warehouse, its other tables follow the new events in the same change."""
-    return {"rows_written": merge_deliveries(draft, batch).n_rows}
+    return {"rows_read": batch.count(), "rows_written": merge_deliveries(draft, batch).n_rows}
 
 
 FACT_INGEST = FeedJob("fact_ingest", ingest_batch, (FACT_EVENTS,))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartpath.functions.numbers import total
 from cartpath.operators.joins import KeyFilter, stacked
 from cartpath.operators.measures import PAIR_COUNTS
-from cartpath.operators.sessions import FIRST_TIMES, pair_flags, pair_times
+from cartpath.operators.sessions import FIRST_TIMES, pair_times, with_pair_flags
 from cartpath.schema import PAIR_KEY, Field, Table, fields
 from cartpath.sources.scratch import persisted
 from cartpath.sources.store import Draft
@@ -48,7 +48,7 @@ def _changed_pairs(draft: Draft, batch: DataFrame) -> DataFrame:
 
 
 def _as_counts(changes: DataFrame, state: str, sign: int) -> DataFrame:
-    pairs = changes.select(f"{state}.*").where(F.col("event_date").isNotNull()).withColumns(pair_flags())
+    pairs = changes.select(f"{state}.*").where(F.col("event_date").isNotNull()).transform(with_pair_flags)
     flagged = (F.when(F.col(flag), sign).alias(f"{flag}_pairs") for flag in PAIR_COUNTS)
     return pairs.select("event_date", F.lit(sign).alias("n_pairs"), *flagged)
 

@@ -8,11 +8,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartpath.functions.calendar import hour_of
+from cartpath.functions.calendar import day_of, hour_of
 from cartpath.functions.money import money_sum
 from cartpath.functions.numbers import total
 from cartpath.functions.steps import revenue, step_counts
 from cartpath.operators.joins import stacked
+from cartpath.plans.concurrency import together
 from cartpath.plans.incremental import insert_new_events
 from cartpath.schema import FACT_EVENTS, Field, Table, fields
 from cartpath.sources.inputs import EVENT_FEED
@@ -31,15 +32,25 @@ HOURLY_FUNNEL = Table(
     ),
     key=("hour_start",),
 )
-LATE_DELIVERIES = replace(EVENT_FEED, name="late_deliveries")
+LATE_DELIVERIES = Table(
+    "late_deliveries",
+    (*EVENT_FEED.fields, Field("received_date", "date")),
+    key=EVENT_FEED.key,
+    day_column="received_date",
+)
 
 # What has been counted. Only on-time deliveries are looked up here, so a batch reads just its last days.
 COUNTED_EVENTS = replace(FACT_EVENTS, name="hourly_counted_events", sort_columns=())
 
 
 def count_batch(draft: Draft, batch: DataFrame) -> dict[str, int]:
-    late = draft.append(LATE_DELIVERIES, batch.where(is_late()))
-    new = insert_new_events(draft, COUNTED_EVENTS, batch.where(~is_late()))
+    """Add the events that have not been counted yet, and the number of late rows, to their hours."""
+    batch = batch.withColumn("received_date", day_of("received_at"))
+    late, new = together(
+        draft.spark,
+        lambda: draft.append(LATE_DELIVERIES, batch.where(is_late())),
+        lambda: insert_new_events(draft, COUNTED_EVENTS, batch.where(~is_late())),
+    )
     hour = hour_of("event_time").alias("hour_start")
     increments = (
         new.rows.groupBy(hour).agg(*step_counts(_COUNTS), revenue().alias("revenue")),

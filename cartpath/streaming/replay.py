@@ -1,6 +1,6 @@
 """Play a stored feed back as a stream, to fill a live table from history or to try a job out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.functions.calendar import epoch_seconds
@@ -11,17 +11,25 @@ from cartpath.streaming.runner import FeedJob, start_job
 
 
 def replay(job: FeedJob, store: TableStore, feed: DataFrame, n_batches: int = 3) -> None:
-    """Deliver `feed` in order of arrival, in about equal batches. The job stops and resumes between them."""
+    """Deliver `feed` in order of arrival, in about equal batches. The job stops after the first, and resumes."""
     spark = store.spark
-    waiting, inbox = f"{scratch_folder(spark, 'feed')}/batches", scratch_folder(spark, "inbox")
+    scratch = scratch_folder(spark, "replay")
+    waiting, inbox = f"{scratch}/waiting", f"{scratch}/delivered"
+    feed.withColumn("batch", _batch_number(feed, n_batches)).write.partitionBy("batch").parquet(waiting)
+
+    batches = files.matching_names(spark, f"{waiting}/batch=*")
+    for run in (batches[:1], batches[1:]):
+        query = start_job(job, store, f"{inbox}-*", every="0 seconds", checkpoint=f"{scratch}/checkpoint")
+        try:
+            for name in run:
+                files.move(spark, f"{waiting}/{name}", f"{inbox}-{name.removeprefix('batch=')}")
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+
+def _batch_number(feed: DataFrame, n_batches: int) -> Column:
     arrival = epoch_seconds("received_at")
     shares = [number / n_batches for number in range(1, n_batches)]
     bounds = feed.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
-    batch = sum(((arrival > bound).cast("int") for bound in bounds), F.lit(0))
-    feed.withColumn("batch", F.format_string("%06d", batch)).write.partitionBy("batch").parquet(waiting)
-
-    with store.change() as draft:
-        draft.ensure(*job.tables)
-    for name in files.matching_names(spark, f"{waiting}/batch=*"):
-        files.move(spark, f"{waiting}/{name}", f"{inbox}/{name.replace('=', '-')}")
-        start_job(job, store, f"{inbox}/*").awaitTermination()
+    return F.format_string("%06d", sum(((arrival > bound).cast("int") for bound in bounds), F.lit(0)))

@@ -1,6 +1,7 @@
 """Run a job on the feed so that every batch takes effect exactly once."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
@@ -9,34 +10,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartpath.schema import Field, Table
+from cartpath.plans.compaction import compact_days
+from cartpath.schema import Table
 from cartpath.sources.inputs import EVENT_FEED
-from cartpath.sources.literals import literal_table
-from cartpath.sources.store import Draft, TableStore
+from cartpath.sources.store import Draft, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
 # A delivery that arrives longer than this after its event is late.
 MAX_DELAY = timedelta(hours=24)
 
-BATCH_LOG = Table(
-    "batch_log",
-    (
-        Field("job", "string"),
-        Field("batch_id", "bigint"),
-        Field("rows_read", "bigint"),
-        Field("counters", "map<string,bigint>", "What the job did with the batch, such as rows_written"),
-    ),
-)
-
 
 @dataclass(frozen=True)
 class FeedJob:
-    """`apply` makes one batch's changes in a draft and returns counts for the batch log."""
+    """`apply` makes one batch's changes to the job's `tables` in a draft, and returns counts of what it did.
+
+    The batches are those of the feed itself, or of the stream that `prepare` makes of it.
+    """
 
     name: str
     apply: Callable[[Draft, DataFrame], Mapping[str, int]]
     tables: tuple[Table, ...]
+    prepare: Callable[[DataFrame], DataFrame] = lambda feed: feed
+
+    def totals(self, stored: Snapshot) -> Counter[str]:
+        """The number of `batches` applied so far, and the sums of their counts."""
+        return Counter(stored.marks.get(f"totals:{self.name}"))
 
 
 def is_late() -> Column:
@@ -45,35 +44,47 @@ def is_late() -> Column:
 
 
 def start_job(
-    job: FeedJob, store: TableStore, inbox: str, *, every: str | None = None, max_files_per_batch: int | None = None
+    job: FeedJob,
+    store: TableStore,
+    inbox: str,
+    *,
+    every: str | None = None,
+    max_files_per_batch: int | None = None,
+    checkpoint: str | None = None,
 ) -> StreamingQuery:
     """Start or resume a job on the Parquet files that arrive in `inbox`, a folder or a glob of folders.
 
-    With `every`, such as "5 minutes", it keeps running; without, it stops once it has caught up.
+    With `every`, such as "5 minutes", it keeps running; without, it stops once it has caught up. Which files
+    it has seen is kept in `checkpoint`, by default within the store.
     """
     with store.change() as draft:
-        draft.ensure(*job.tables, BATCH_LOG)
+        draft.ensure(*job.tables)
     reader = store.spark.readStream.schema(EVENT_FEED.ddl)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return (
-        reader.parquet(inbox)
-        .writeStream.foreachBatch(lambda batch, batch_id: apply_once(job, store, batch, batch_id))
-        .option("checkpointLocation", f"{store.root}/_checkpoints/{job.name}")
+        job.prepare(reader.parquet(inbox))
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: _apply_once(job, store, batch, batch_id))
+        .option("checkpointLocation", checkpoint or f"{store.root}/_checkpoints/{job.name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
 
 
-def apply_once(job: FeedJob, store: TableStore, batch: DataFrame, batch_id: int) -> None:
+def _apply_once(job: FeedJob, store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Publish a batch's changes together with its id, so that the batch is skipped if Spark repeats it."""
     this_batch = [store.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id]
-    mark = f"last_batch:{job.name}"
+    last_batch = f"last_batch:{job.name}"
     with store.change() as draft:
-        if draft.marks.get(mark) == this_batch:
+        if draft.marks.get(last_batch) == this_batch:
+            # Spark's own state advances only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
             log.info("%s: batch %d was already applied", job.name, batch_id)
             return
-        entry = (job.name, batch_id, batch.count(), dict(job.apply(draft, batch)))
-        draft.append(BATCH_LOG, literal_table(store.spark, [entry], BATCH_LOG.ddl))
-        draft.marks[mark] = this_batch
-    log.info("%s: batch %d read %d rows %s", *entry)
+        counts = job.apply(draft, batch)
+        for table in job.tables:
+            compact_days(draft, table)
+        draft.marks[last_batch] = this_batch
+        draft.marks[f"totals:{job.name}"] = job.totals(draft) + Counter(counts, batches=1)
+    log.info("%s: batch %d %s", job.name, batch_id, counts)

@@ -1,17 +1,19 @@
-"""A live summary of every session. Events may arrive in any order, and no pause ends a session."""
+"""A live summary of every session, kept in Spark's state store.
 
-from dataclasses import replace
+Events may arrive in any order and no pause ends a session, so there is no watermark: the state holds one
+key per event and one row per session, and a batch touches only its own. Use the RocksDB state store.
+"""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.functions.calendar import seconds_between
-from cartpath.functions.money import money_sum
-from cartpath.functions.steps import STEP_COUNTS
-from cartpath.operators.joins import KeyFilter, stacked
-from cartpath.operators.sessions import session_summary
-from cartpath.plans.incremental import insert_new_events
-from cartpath.schema import FACT_EVENTS, fields
+from cartpath.functions.steps import STEP_COUNTS, revenue, step_counts
+from cartpath.operators.facts import normalized
+from cartpath.schema import EVENT_COLUMNS, fields
 from cartpath.sources.store import Draft
 from cartpath.streaming.keyed import KeyedTable
 from cartpath.streaming.runner import FeedJob
@@ -24,27 +26,40 @@ LIVE_SESSIONS = KeyedTable(
     ),
     key=("user_session",),
 )
-SUMMARISED_EVENTS = replace(FACT_EVENTS, name="live_session_events", sort_columns=())
-
-
-def summarise_batch(draft: Draft, batch: DataFrame) -> dict[str, int]:
-    """Summarise the new events alone and merge that into the stored summaries; old events are not read again."""
-    new = insert_new_events(draft, SUMMARISED_EVENTS, batch)
-    additions = session_summary(new.rows).withColumn("is_changed", F.lit(True))
-    previous = LIVE_SESSIONS.current(draft, among=KeyFilter(new.rows, LIVE_SESSIONS.key))
-    has_one_user = F.bool_and("is_valid_session") & (F.min("user_id") == F.max("user_id"))
-    merged = stacked((previous, additions)).groupBy("user_session").agg(
-        F.max(F.struct("session_end", "user_id"))["user_id"].alias("user_id"),
-        has_one_user.alias("is_valid_session"),
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        seconds_between(F.min("session_start"), F.max("session_end")).alias("session_duration_s"),
-        *(F.sum(name).alias(name) for name in ("n_events", *STEP_COUNTS)),
-        money_sum("revenue").alias("revenue"),
-        F.bool_or("is_changed").alias("is_changed"),
+
+
+def running_summaries(feed: DataFrame) -> DataFrame:
+    """The stream of session summaries; each batch holds those that it changed."""
+    return (
+        _first_deliveries(feed)
+        .groupBy("user_session")
+        .agg(
+            F.expr("max(struct(event_time, user_id)).user_id as user_id"),
+            F.expr("min(user_id) = max(user_id) as is_valid_session"),
+            F.min("event_time").alias("session_start"),
+            F.max("event_time").alias("session_end"),
+            F.count("*").alias("n_events"),
+            *step_counts(STEP_COUNTS),
+            revenue().alias("revenue"),
+        )
+        .withColumn("session_duration_s", seconds_between("session_start", "session_end"))
     )
-    written = LIVE_SESSIONS.upsert(draft, merged.where("is_changed"))
-    return {"new_events": new.n_rows, "sessions_changed": written.n_rows}
 
 
-SESSION_SUMMARIES = FeedJob("session_summary", summarise_batch, (LIVE_SESSIONS.table, SUMMARISED_EVENTS))
+def store_summaries(draft: Draft, changed: DataFrame) -> dict[str, int]:
+    return {"sessions_changed": LIVE_SESSIONS.upsert(draft, changed).n_rows}
+
+
+def _first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each event once. On a stream Spark shuffles every copy, so a flood of them is thinned out beforehand."""
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    # State keys are compared as bytes; adding zero turns a price of -0.0 into 0.0.
+    events = normalized(feed).withColumn("price", F.col("price") + 0.0).select(*EVENT_COLUMNS)
+    return events.mapInArrow(without_copies, events.schema).dropDuplicates()
+
+
+SESSION_SUMMARIES = FeedJob("session_summary", store_summaries, (LIVE_SESSIONS.table,), prepare=running_summaries)
