@@ -59,6 +59,7 @@ _REPORTS = (
     prices.price_band_metrics,
     prices.price_band_performance,
     prices.price_band_share,
+    prices.price_band_browsing,
     prices.category_price_band,
     prices.price_conversion_for_category,
     prices.price_deciles,
@@ -78,6 +79,8 @@ _REPORTS = (
     trends.category_monthly_trend,
     trends.category_movers,
     experiments.experiment_baselines,
+    experiments.experiment_sample_sizes,
+    experiments.order_values,
     insights.insights_report,
     insights.analyst_findings,
     conflicts.product_attribute_conflicts,

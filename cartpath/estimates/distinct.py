@@ -22,21 +22,21 @@ WHOLE_LOG = "all"
 
 def cardinality_profile(raw: DataFrame) -> DataFrame:
     """Per month and for the whole log: how many rows have a value in each column, and how many different ones."""
-    months = normalized(raw).groupBy(month_of("event_time").alias("month")).agg(
-        F.array(
-            *(
-                F.struct(F.lit(name).alias("column_name"), F.count(name).alias("n_rows"), _sketch(name).alias("sketch"))
-                for name in PROFILED_COLUMNS
-            )
-        ).alias("columns")
-    )
+    columns = [
+        F.struct(F.lit(name).alias("column_name"), F.count(name).alias("n_rows"), _sketch(name).alias("sketch"))
+        for name in PROFILED_COLUMNS
+    ]
+    months = normalized(raw).groupBy(month_of("event_time").alias("month")).agg(F.array(columns).alias("columns"))
     periods = F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit(WHOLE_LOG)))
     sketches = months.withColumn("period", periods).select("period", F.inline("columns"))
-    always = literal_table(raw.sparkSession, ((WHOLE_LOG, name) for name in PROFILED_COLUMNS), "period string, column_name string")
+    always_listed = [(WHOLE_LOG, name) for name in PROFILED_COLUMNS]
     return (
-        stacked((sketches, always))
+        stacked((sketches, literal_table(raw.sparkSession, always_listed, "period string, column_name string")))
         .groupBy("period", "column_name")
-        .agg(total("n_rows").alias("non_null_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"))
+        .agg(
+            total("n_rows").alias("non_null_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
     )
 
 

@@ -26,7 +26,15 @@ from cartpath.sources.scratch import materialize_with_totals, scratch_folder
 
 log = logging.getLogger(__name__)
 
-CATEGORICAL_FEATURES = ("product_id", "category_id", "category_code", "category_l1", "brand", "price_band", "was_viewed")
+CATEGORICAL_FEATURES = (
+    "product_id",
+    "category_id",
+    "category_code",
+    "category_l1",
+    "brand",
+    "price_band",
+    "was_viewed",
+)
 NUMERIC_FEATURES = ("log_price", "log_deliberation")
 N_WEIGHTS = 2**16
 MAX_ITERATIONS = 25
@@ -78,7 +86,7 @@ def score_carts(tables: Tables, train_before: date) -> ScoredCarts:
         baseline=_log_loss(share),
     )
     area = None if losses["model"] is None else _area_under_roc(scored)
-    log.info("area under ROC %s; log loss %s, against %s for the training share", area, losses["model"], losses["baseline"])
+    log.info("area under ROC %s; log loss %s, against a baseline of %s", area, losses["model"], losses["baseline"])
     return ScoredCarts(scored, area, losses["model"], losses["baseline"])
 
 

@@ -16,8 +16,8 @@ from cartpath.plans.tables import Tables
 from cartpath.sources.literals import literal_table
 from cartpath.sources.scratch import materialize, materialize_with_totals
 
-# Up to this many states the chain's equations, at most 18 MB, are solved directly; beyond it by iteration.
-MAX_DIRECT_STATES = 1500
+# Up to this many states the chain's equations, at most 8 MB, are solved directly; beyond it by iteration.
+MAX_DIRECT_STATES = 1000
 
 # Iteration ends when a journey from any state is still under way with no more than this probability.
 TOLERANCE = 1e-13
@@ -62,7 +62,9 @@ def journey_moves(facts: DataFrame) -> DataFrame:
     views = steps.where(~F.col("is_purchase") & F.col("bought_at").isNull())
     target = F.when(~F.col("next.is_purchase"), F.col("next.category_code")).alias("target")
     return views.groupBy("category_code", target).agg(
-        F.sum("count").alias("n_views"), F.count("*").alias("n_onward"), F.count_if("next.is_purchase").alias("n_bought")
+        F.sum("count").alias("n_views"),
+        F.count("*").alias("n_onward"),
+        F.count_if("next.is_purchase").alias("n_bought"),
     )
 
 
@@ -76,7 +78,8 @@ def _solve_directly(states: DataFrame, switches: DataFrame) -> DataFrame:
     constants = np.array([(state.n_bought, state.n_moves) for state in known], dtype=float).reshape(-1, 2)
     solution = np.linalg.solve(equations, constants)
     rows = zip(index, solution[:, 0].clip(0, 1).tolist(), solution[:, 1].tolist(), strict=True)
-    return literal_table(states.sparkSession, rows, "category_code string, purchase_probability double, expected_moves double")
+    ddl = "category_code string, purchase_probability double, expected_moves double"
+    return literal_table(states.sparkSession, rows, ddl)
 
 
 def _solve_by_iteration(states: DataFrame, switches: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ def _solve_by_iteration(states: DataFrame, switches: DataFrame) -> DataFrame:
     while under_way > TOLERANCE:
         onward = chances.join(values.withColumnRenamed("category_code", "target"), "target")
         onward = onward.select("category_code", *((F.col("chance") * F.col(name)).alias(name) for name in unknowns))
-        values = stacked((at_once, onward)).groupBy("category_code").agg(*(F.sum(name).alias(name) for name in unknowns))
+        values = stacked((at_once, onward)).groupBy("category_code").sum(*unknowns).toDF(*at_once.columns)
         values, totals = materialize_with_totals(values, under_way=F.max("under_way"))
         under_way = totals["under_way"]
     return values.drop("under_way")

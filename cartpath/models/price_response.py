@@ -28,7 +28,10 @@ def price_conversion_model(tables: Tables, *, min_pairs: int = 200) -> DataFrame
     If price separates converted from unconverted pairs, no finite fit exists and both values are null.
     """
     cells = funnel_by(tables.funnel.where("viewed and price > 0"), category_label(), "price").selectExpr(
-        "category_code", "ln(price) as log_price", "viewing_sessions as trials", "view_to_purchase_sessions as successes"
+        "category_code",
+        "ln(price) as log_price",
+        "viewing_sessions as trials",
+        "view_to_purchase_sessions as successes",
     )
     cells = materialize(cells)
     fits = _flat_fits(cells).where(F.col("n_pairs") >= min_pairs)

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartpath.functions.calendar import day_of
 from cartpath.functions.labels import taxonomy_levels
 from cartpath.functions.steps import STEP_EVENTS
 from cartpath.operators.measures import traffic_by

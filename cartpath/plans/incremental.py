@@ -87,10 +87,9 @@ class Merge:
         active = self.new.rows.groupBy("user_id").agg(F.count("*").alias("new_events"))
         before = self.before.read(USER_METRICS).select("user_id", F.col("activity_segment").alias("previous_segment"))
         users = active.join(self.after.read(USER_METRICS), "user_id").join(before, "user_id", "left")
-        totals = ("active_days", "total_sessions", "total_events", "total_revenue")
-        return users.select(
-            "user_id", "new_events", "first_seen_date", "last_seen_date", *totals, "previous_segment", "activity_segment"
-        )
+        days = ("first_seen_date", "last_seen_date", "active_days")
+        totals = ("total_sessions", "total_events", "total_revenue")
+        return users.select("user_id", "new_events", *days, *totals, "previous_segment", "activity_segment")
 
 
 def apply_deliveries(store: TableStore, deliveries: DataFrame) -> Merge:

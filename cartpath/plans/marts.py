@@ -87,7 +87,8 @@ class Marts:
         return self._stored.read("cloud_new_vs_returning_weekly").orderBy("week_start")
 
     def user_segments(self) -> DataFrame:
-        return self._stored.read("cloud_user_segments").orderBy(F.desc("total_revenue_from_segment"), "activity_segment")
+        segments = self._stored.read("cloud_user_segments")
+        return segments.orderBy(F.desc("total_revenue_from_segment"), "activity_segment")
 
     def repeat_purchase(self) -> DataFrame:
         return self._stored.read("cloud_repeat_purchase_summary")

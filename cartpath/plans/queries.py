@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartpath import schema
 from cartpath.plans.build import build_from_exports, build_warehouse, write_table
 from cartpath.plans.incremental import Merge, apply_deliveries
-from cartpath.plans.ingest import RAW_EVENTS, ingest_exports
+from cartpath.plans.ingest import RAW_EVENTS, REJECTED_LINES, ingest_exports
 from cartpath.plans.marts import export_marts
 from cartpath.plans.metrics import run_metrics
 from cartpath.plans.tables import Tables
@@ -73,9 +73,12 @@ def agg_user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports, setting broken lines aside, and return the accepted events."""
-    store = TableStore.temporary(spark)
-    ingest_exports(store, _export_folder(spark, data_dir))
-    return store.read(RAW_EVENTS)
+    return _ingested(spark, data_dir).read(RAW_EVENTS)
+
+
+def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV exports, and return the lines that were set aside, each with its file and the reason."""
+    return _ingested(spark, data_dir).read(REJECTED_LINES)
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +145,12 @@ def _export_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def _ingested(spark: SparkSession, data_dir: str) -> TableStore:
+    store = TableStore.temporary(spark)
+    ingest_exports(store, _export_folder(spark, data_dir))
+    return store
+
+
 def _merged(spark: SparkSession, data_dir: str, table: schema.Table) -> Merge:
     """Store the facts and one more table of the raw log, then apply the feed to them."""
     store = TableStore.temporary(spark)

@@ -1 +1 @@
-select * exclude (has_shape, is_accepted) from export_verdicts where is_accepted
+select * exclude (line_text, has_shape, is_accepted) from export_verdicts where is_accepted

@@ -1,6 +1,7 @@
 with texts as (
     select
         file_name,
+        l.line_text,
         (len(l.fields) = len(h.fields)) is true as has_shape,
         l.fields[list_position(h.fields, 'event_time')] as event_time,
         l.fields[list_position(h.fields, 'event_type')] as event_type,

@@ -61,7 +61,8 @@ def daily_continuity(raw: DataFrame) -> DataFrame:
     eve_of_next = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
     calendar = days.withColumn("until", eve_of_next).withColumn("event_date", F.explode(F.sequence("day", "until")))
     is_gap = F.col("event_date") > F.col("day")
-    return calendar.select("event_date", F.when(is_gap, 0).otherwise(F.col("count")).alias("n_rows"), is_gap.alias("is_gap"))
+    n_rows = F.when(is_gap, 0).otherwise(F.col("count"))
+    return calendar.select("event_date", n_rows.alias("n_rows"), is_gap.alias("is_gap"))
 
 
 def category_sample(raw: DataFrame, *, limit: int = 20) -> DataFrame:

@@ -28,6 +28,11 @@ def profile_daily_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.daily_continuity(read_input(spark, data_dir, STORE_EVENTS))
 
 
+def profile_category_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty category codes, to show what the taxonomy looks like."""
+    return profile.category_sample(read_input(spark, data_dir, STORE_EVENTS))
+
+
 def product_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products logged under more than one category or brand."""
     return conflicts.product_attribute_conflicts(Tables.of_log(spark, data_dir))

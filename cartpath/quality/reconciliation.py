@@ -115,9 +115,8 @@ def _fact_sums(stored: Snapshot) -> DataFrame:
 
 def _own_sums(stored: Snapshot, table: Table) -> DataFrame:
     *counts, amount = SUMMED_COLUMNS[table]
-    values = (*map(total, counts), money_sum(amount))
     rows = stored.read(table)
-    sums = rows.agg(F.count("*").alias("n_rows"), *(value.alias(name) for value, name in zip(values, SUMS, strict=True)))
+    sums = rows.agg(F.count("*"), *map(total, counts), money_sum(amount)).toDF("n_rows", *SUMS)
     return side_by_side(sums, rows.select(*table.key).distinct().agg(F.count("*").alias("n_keys")))
 
 

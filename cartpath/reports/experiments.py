@@ -1,13 +1,16 @@
 """What to expect of the control group, before an experiment on ranking or checkout is run."""
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpath.functions.calendar import seconds_between
 from cartpath.functions.labels import category_label
 from cartpath.functions.money import money_mean, money_sum
-from cartpath.functions.numbers import ratio
-from cartpath.functions.steps import CONVERSIONS, revenue
+from cartpath.functions.numbers import percent, ratio
+from cartpath.functions.steps import CONVERSIONS, PURCHASE, is_step, revenue
+from cartpath.operators.measures import funnel_by, traffic_by
 from cartpath.operators.sessions import first_known, pair_times, with_pair_flags
 from cartpath.plans.tables import Tables
 from cartpath.schema import PAIR_KEY
@@ -36,7 +39,8 @@ def experiment_baselines(tables: Tables) -> DataFrame:
     )
     # However long a session is, it has only one row per category here.
     session = Window.partitionBy("user_session")
-    visits = visits.withColumns({"bounced": F.sum("n_events").over(session) == 1, "depth": F.sum("viewed").over(session)})
+    whole = {"bounced": F.sum("n_events").over(session) == 1, "depth": F.sum("viewed").over(session)}
+    visits = visits.withColumns(whole)
     return visits.groupBy("category_code").agg(
         ratio(F.sum("view_to_purchase"), F.sum("viewed")).alias("view_to_purchase_rate"),
         ratio(F.sum("cart_to_purchase"), F.sum("carted")).alias("cart_to_purchase_rate"),
@@ -46,3 +50,61 @@ def experiment_baselines(tables: Tables) -> DataFrame:
         ratio(F.count_if("bounced"), F.count("*")).alias("bounce_rate"),
         F.avg("depth").alias("avg_session_depth"),
     )
+
+
+def order_values(tables: Tables) -> DataFrame:
+    """Per category, the orders that contain it, with their mean value and size across all categories.
+
+    The log has no order ids, so an order is what one user purchases within one session.
+    """
+    purchases = tables.traffic.where(is_step(PURCHASE) & F.isnotnull("user_session"))
+    parts = traffic_by(purchases, "user_session", "user_id", category_label())
+    order = Window.partitionBy("user_session", "user_id")
+    whole = {"order_cents": F.sum("revenue_cents").over(order), "order_items": F.sum("purchase_events").over(order)}
+    return (
+        parts.withColumns(whole)
+        .groupBy("category_code")
+        .agg(
+            F.count("*").alias("n_orders"),
+            (F.avg("order_cents") / 100).alias("avg_order_value"),
+            F.avg("order_items").alias("avg_items_per_order"),
+            percent(F.sum("revenue_cents"), F.sum("order_cents")).alias("own_share_of_order_pct"),
+        )
+    )
+
+
+def experiment_sample_sizes(
+    tables: Tables, *, lift: float = 0.05, significance: float = 0.05, power: float = 0.8, min_users: int = 100
+) -> DataFrame:
+    """Per category and primary metric, the users that each arm needs to show a relative `lift`.
+
+    Users are assigned to arms, but conversion is counted in pairs, and one user's pairs resemble each other.
+    The variance therefore comes from the delta method over users; `design_effect` is its ratio to the
+    variance that independent pairs would have. Events without a session token are left out.
+    """
+    normal = NormalDist()
+    z = normal.inv_cdf(1 - significance / 2) + normal.inv_cdf(power)
+    users = funnel_by(tables.funnel.where(F.isnotnull("user_session")), category_label(), "user_id").selectExpr(
+        "category_code",
+        """stack(
+            2,
+            'view_to_purchase', double(viewing_sessions), double(view_to_purchase_sessions),
+            'cart_to_purchase', double(carting_sessions), double(cart_to_purchase_sessions)
+        ) as (metric, trials, successes)""",
+    )
+    trials, successes, n_users = F.col("trials"), F.col("successes"), F.count("*")
+    rate = F.sum(successes) / F.sum(trials)
+    scatter = F.sum(successes**2) - 2 * rate * F.sum(successes * trials) + rate**2 * F.sum(trials**2)
+    variance = ratio(F.greatest(scatter, F.lit(0)) * n_users, (n_users - 1) * F.sum(trials) ** 2)
+    return (
+        users.where(trials > 0)
+        .groupBy("category_code", "metric")
+        .agg(
+            n_users.alias("n_users"),
+            rate.alias("baseline_rate"),
+            F.sqrt(variance).alias("standard_error"),
+            ratio(variance * F.sum(trials), rate * (1 - rate)).alias("design_effect"),
+            F.ceil(ratio(2 * z**2 * variance * n_users, (lift * rate) ** 2)).alias("users_per_arm"),
+        )
+        .where(F.col("n_users") >= min_users)
+    )

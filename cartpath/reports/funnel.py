@@ -23,7 +23,13 @@ from cartpath.sources.scratch import materialize
 STAGES = {"View": "viewing_sessions", "Cart": "cart_sessions", "Purchase": "purchase_sessions"}
 
 # Session depths by the highest number of viewed products in each.
-DEPTH_BUCKETS = (("1 product", 1), ("2-3 products", 3), ("4-6 products", 6), ("7-10 products", 10), ("11+ products", None))
+DEPTH_BUCKETS = (
+    ("1 product", 1),
+    ("2-3 products", 3),
+    ("4-6 products", 6),
+    ("7-10 products", 10),
+    ("11+ products", None),
+)
 
 
 def overview_kpis(tables: Tables) -> DataFrame:

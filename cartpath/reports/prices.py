@@ -11,7 +11,7 @@ from cartpath.operators.measures import funnel_by
 from cartpath.operators.ranking import Distribution
 from cartpath.plans.tables import Tables
 from cartpath.reports.display import displayed
-from cartpath.schema import PRICE_BAND_METRICS, PRODUCT_METRICS
+from cartpath.schema import CATEGORY_METRICS, PRICE_BAND_METRICS, PRODUCT_METRICS
 from cartpath.sources.scratch import materialize
 
 
@@ -38,13 +38,42 @@ def price_band_share(tables: Tables) -> DataFrame:
     )
 
 
+def price_band_browsing(tables: Tables) -> DataFrame:
+    """Whether dear products are compared for longer, or lost at checkout: session depth beside abandonment.
+
+    A session counts for every band in which it viewed a product. Events without a session token are left out.
+    """
+    visits = funnel_by(tables.funnel.where(F.isnotnull("user_session")), "user_session", "price_band")
+    viewed = F.col("viewing_sessions") > 0
+    carts = F.sum("carting_sessions")
+    return (
+        visits.withColumn("depth", F.sum("viewing_sessions").over(Window.partitionBy("user_session")))
+        .groupBy("price_band")
+        .agg(
+            F.count_if(viewed).alias("n_sessions"),
+            F.avg(F.when(viewed, F.col("depth"))).alias("avg_session_depth"),
+            F.avg(F.when(viewed, F.col("viewing_sessions"))).alias("avg_products_in_band"),
+            percent(carts - F.sum("cart_to_purchase_sessions"), carts).alias("cart_abandonment_pct"),
+        )
+        .orderBy(band_order())
+    )
+
+
 def category_price_band(tables: Tables, *, min_sessions: int = 200) -> DataFrame:
     """Conversion by price band within every category, which compares like with like."""
     return _band_conversion(tables.funnel, min_sessions).orderBy("category_code", band_order())
 
 
-def price_conversion_for_category(tables: Tables, *, category_code: str, min_sessions: int = 20) -> DataFrame:
-    """Conversion by price band within one category. `NO_CATEGORY` selects the pairs that have none."""
+def price_conversion_for_category(
+    tables: Tables, *, category_code: str | None = None, min_sessions: int = 20
+) -> DataFrame:
+    """Conversion by price band within one category, by default the most viewed one.
+
+    `NO_CATEGORY` selects the pairs that have none.
+    """
+    if category_code is None:
+        busiest = tables[CATEGORY_METRICS].orderBy(F.desc("view_events"), "category_code").select("category_code")
+        (category_code,) = busiest.first() or (NO_CATEGORY,)
     wanted = F.col("category_code") == category_code
     if category_code == NO_CATEGORY:
         wanted |= F.col("category_code").isNull()
@@ -54,9 +83,10 @@ def price_conversion_for_category(tables: Tables, *, category_code: str, min_ses
 def price_deciles(tables: Tables, *, min_sessions: int = 50) -> DataFrame:
     """Mean product conversion by tenth of product price: a check that does not depend on the fixed bands."""
     products = tables[PRODUCT_METRICS].where(F.col("viewing_sessions") >= min_sessions)
-    spread = Distribution(products.select("product_id", "avg_price", "overall_conversion_rate"), ["avg_price"], "product_id")
+    products = products.select("product_id", "avg_price", "overall_conversion_rate")
     return (
-        spread.with_tiles(10, price_decile="avg_price")
+        Distribution(products, ["avg_price"], "product_id")
+        .with_tiles(10, price_decile="avg_price")
         .groupBy("price_decile")
         .agg(
             rounded(F.min("avg_price")).alias("min_price_in_decile"),

@@ -118,6 +118,11 @@ def product_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_lifecycle(Tables.of_log(spark, data_dir))
 
 
+def category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full rollup rows of the categories with at least 500 views."""
+    return categories.category_metrics(Tables.of_log(spark, data_dir))
+
+
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel rates, revenue and shares of the busy categories."""
     return categories.category_performance(Tables.of_log(spark, data_dir))
@@ -158,6 +163,11 @@ def taxonomy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxonomy.taxonomy_rollup(Tables.of_log(spark, data_dir))
 
 
+def brand_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full rollup rows of the 30 brands with most revenue."""
+    return brands.brand_metrics(Tables.of_log(spark, data_dir))
+
+
 def brand_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and funnel rates of the 25 brands with most revenue."""
     return brands.brand_performance(Tables.of_log(spark, data_dir))
@@ -178,11 +188,21 @@ def price_band_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_band_share(Tables.of_log(spark, data_dir))
 
 
+def price_band_browsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session depth beside cart abandonment in each price band."""
+    return prices.price_band_browsing(Tables.of_log(spark, data_dir))
+
+
 def category_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion by price band within every category."""
     return prices.category_price_band(Tables.of_log(spark, data_dir))
 
 
+def price_conversion_for_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion by price band within the most viewed category."""
+    return prices.price_conversion_for_category(Tables.of_log(spark, data_dir))
+
+
 def price_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion by tenth of product price."""
     return prices.price_deciles(Tables.of_log(spark, data_dir))
@@ -273,6 +293,16 @@ def experiment_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.experiment_baselines(Tables.of_log(spark, data_dir))
 
 
+def experiment_sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users that an experiment in each category needs to show a lift of 5%."""
+    return experiments.experiment_sample_sizes(Tables.of_log(spark, data_dir))
+
+
+def order_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean value and size of the orders that contain each category."""
+    return experiments.order_values(Tables.of_log(spark, data_dir))
+
+
 def insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered findings about categories, price bands and products."""
     grain = ("product_id", "category_code", "price_band")

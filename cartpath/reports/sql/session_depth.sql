@@ -1,5 +1,8 @@
 with depths as (
-    select count(*) as depth, max(purchased::int) as bought from session_product_funnel where viewed group by user_session
+    select count(*) as depth, max(purchased::int) as bought
+    from session_product_funnel
+    where viewed
+    group by user_session
 )
 select
     ['1 product', '2-3 products', '4-6 products', '7-10 products', '11+ products'][

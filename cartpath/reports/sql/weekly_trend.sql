@@ -12,7 +12,8 @@ with weeks as (
 select
     this.* exclude (rate),
     earlier.revenue as prev_week_revenue,
-    round((100 * this.revenue / nullif(earlier.revenue, 0) - 100)::decimal(38, 10), 2)::double as revenue_wow_change_pct,
+    round((100 * this.revenue / nullif(earlier.revenue, 0) - 100)::decimal(38, 10), 2)::double
+        as revenue_wow_change_pct,
     this.rate as purchase_rate_of_views_pct,
     earlier.rate as prev_purchase_rate_pct
 from weeks this

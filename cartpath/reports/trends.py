@@ -70,13 +70,14 @@ def hour_of_day(tables: Tables) -> DataFrame:
 
 def day_of_week(tables: Tables) -> DataFrame:
     """The mean day for each weekday. Days without events are outages, not quiet days, and do not count."""
+    purchase_rate = percent(F.sum("n_purchases"), F.sum("n_views"))
     return (
         tables[DAILY_FUNNEL]
         .groupBy("day_of_week")
         .agg(
             *(rounded(F.avg(name), 0).alias(f"avg_{name.removeprefix('n_')}") for name in STEP_COUNTS),
             rounded(money_mean("revenue")).alias("avg_revenue"),
-            rounded(percent(F.sum("n_purchases"), F.sum("n_views")), RATE_DIGITS).alias("avg_purchase_rate_of_views_pct"),
+            rounded(purchase_rate, RATE_DIGITS).alias("avg_purchase_rate_of_views_pct"),
         )
         .orderBy(F.desc("avg_revenue"), "day_of_week")
     )
@@ -112,9 +113,8 @@ def category_movers(
         raise ValueError("the two months must differ")
     names = [f"{label}_conversion_pct" for label in _month_labels(months)]
     rates = _category_months(tables.traffic.where(month_of("event_date").isin(months)), min_views)
-    categories = rates.groupBy("category_code").agg(
-        *(F.max(F.when(F.col("month") == month, F.col("conversion_pct"))).alias(name) for month, name in zip(months, names))
-    )
+    in_month = (F.max(F.when(F.col("month") == month, F.col("conversion_pct"))) for month in months)
+    categories = rates.groupBy("category_code").agg(*in_month).toDF("category_code", *names)
     change = F.col(names[1]) - F.col(names[0])
     return first_rows(categories.where(change.isNotNull()), (F.abs(change).desc(), "category_code"), limit).select(
         "category_code",
