@@ -14,9 +14,18 @@ from cartpath.functions.money import money_sum
 from cartpath.functions.steps import CONVERSIONS, STEP_COUNTS, STEPS, revenue, step_counts
 from cartpath.schema import PAIR_KEY, SESSION_PRODUCT_FUNNEL, SESSION_SUMMARY
 
-PAIR_ATTRIBUTES = ("user_id", "category_id", "category_code", "brand", "price")
 FIRST_TIMES = tuple(f"first_{step}_time" for step in STEPS)
 
+# Each attribute of a pair, with the column that says when it was seen. Only merging needs those times.
+PAIR_ATTRIBUTES = {
+    "user_id": "first_event_time",
+    "category_id": "first_event_time",
+    "category_code": "first_category_time",
+    "brand": "first_brand_time",
+    "price": "first_event_time",
+}
+ATTRIBUTE_TIMES = tuple(dict.fromkeys(PAIR_ATTRIBUTES.values()))
+
 
 def session_flags(events: DataFrame) -> DataFrame:
     """Per session, whether it has a single user and which steps it reached.
@@ -64,10 +73,26 @@ def session_product_funnel(events: DataFrame) -> DataFrame:
 
     All aggregates are minima, so repeated events change nothing.
     """
-    pairs = events.groupBy(*PAIR_KEY).agg(*(first_known(name) for name in PAIR_ATTRIBUTES), *pair_times())
+    pairs = events.groupBy(*PAIR_KEY).agg(
+        *(first_known(name) for name in PAIR_ATTRIBUTES),
+        *pair_times(),
+        F.expr("min(event_time) as first_event_time"),
+        F.expr("min(event_time) filter (where category_code is not null) as first_category_time"),
+        F.expr("min(event_time) filter (where brand is not null) as first_brand_time"),
+    )
     return SESSION_PRODUCT_FUNNEL.select(with_pair_flags(pairs).withColumn("price_band", price_band()))
 
 
+def merged_pairs(parts: DataFrame, *more_aggregates: Column) -> DataFrame:
+    """Combine the rows that several funnel tables have for a pair into the row that all their events would give."""
+    pairs = parts.groupBy(*PAIR_KEY).agg(
+        *(first_known(name, seen_at) for name, seen_at in PAIR_ATTRIBUTES.items()),
+        *(F.min(name).alias(name) for name in (*FIRST_TIMES, *ATTRIBUTE_TIMES, "event_date")),
+        *more_aggregates,
+    )
+    return with_pair_flags(pairs).withColumn("price_band", price_band())
+
+
 def pair_times() -> list[Column]:
     """Aggregates over the events of a pair: the first time of each step, and the pair's day."""
     times = [F.expr(f"min(event_time) filter (where event_type = '{step}') as first_{step}_time") for step in STEPS]
@@ -86,6 +111,6 @@ def with_pair_flags(pairs: DataFrame) -> DataFrame:
     )
 
 
-def first_known(name: str) -> Column:
+def first_known(name: str, time: str = "event_time") -> Column:
     """Aggregate: the earliest non-null value of a column, the smallest among simultaneous ones."""
-    return F.expr(f"(min(struct(event_time, {name})) filter (where {name} is not null)).{name} as {name}")
+    return F.expr(f"(min(struct({time}, {name})) filter (where {name} is not null)).{name} as {name}")

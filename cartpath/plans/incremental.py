@@ -1,12 +1,11 @@
 """Bring a stored warehouse up to date with new, late and resent deliveries.
 
-The result always equals a full build over everything delivered so far. Days, sessions, pairs and users
-that a new event touches are computed again from the facts rather than patched, because a late event can
-move a first time, undo a conversion or fall on a day that was already counted.
+The result always equals a full build over everything delivered so far. Days, sessions and users that a new
+event touches are computed again from the facts rather than patched, because their counts of different
+users, days and sessions do not add up.
 """
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,27 +13,16 @@ from pyspark.sql import functions as F
 
 from cartpath import schema
 from cartpath.functions.calendar import day_of
-from cartpath.functions.steps import CONVERSIONS
 from cartpath.operators.facts import days_with_events, new_events
-from cartpath.operators.joins import KeyFilter, join_on_key, side_by_side
-from cartpath.operators.measures import traffic_measures
-from cartpath.operators.rollups import daily_funnel, user_metrics
-from cartpath.operators.sessions import FIRST_TIMES, session_product_funnel, session_summary
-from cartpath.plans.concurrency import concurrently
-from cartpath.plans.tables import Tables, unfinished
-from cartpath.schema import DAILY_FUNNEL, FACT_EVENTS, PAIR_KEY, SESSION_PRODUCT_FUNNEL, USER_METRICS, Table
-from cartpath.sources.scratch import materialize
+from cartpath.operators.joins import KeyFilter, side_by_side
+from cartpath.plans.concurrency import concurrently, together
+from cartpath.plans.funnel_upsert import upsert_pairs
+from cartpath.plans.tables import Tables, require_finished
+from cartpath.schema import DAILY_FUNNEL, FACT_EVENTS, SESSION_PRODUCT_FUNNEL, SESSION_SUMMARY, USER_METRICS, Table
 from cartpath.sources.store import Draft, Load, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
-# The large tables, whose rows each follow from the facts of one key, and how they do.
-_UPSERTED: dict[Table, Callable[[DataFrame], DataFrame]] = {
-    schema.SESSION_SUMMARY: session_summary,
-    SESSION_PRODUCT_FUNNEL: session_product_funnel,
-    USER_METRICS: lambda facts: user_metrics(traffic_measures(facts), facts),
-}
-
 # Nearly every delivery touches the busiest products, brands and categories, so their tables are derived
 # anew, in these two steps.
 _REDERIVED = (
@@ -67,21 +55,6 @@ class Merge:
             key=["event_date"],
         ).fillna(0)
 
-    def changed_pairs(self) -> DataFrame:
-        """The pairs that are new, or whose first times or day changed."""
-        state = F.struct(*FIRST_TIMES, "event_date")
-        touched = KeyFilter(self.new.rows, PAIR_KEY)
-        before, after = (touched.passing(tables.read(SESSION_PRODUCT_FUNNEL)) for tables in (self.before, self.after))
-        pairs = join_on_key(after, before.select(*PAIR_KEY, state.alias("previous")), PAIR_KEY, "left")
-        return pairs.where(~state.eqNullSafe(F.col("previous"))).select(
-            *PAIR_KEY,
-            F.when(F.col("previous").isNull(), "inserted").otherwise("updated").alias("change_kind"),
-            *FIRST_TIMES,
-            *CONVERSIONS,
-            "event_date",
-            F.col("previous.event_date").alias("previous_event_date"),
-        )
-
     def changed_users(self) -> DataFrame:
         """The users with new events, and the segment that each was in before."""
         active = self.new.rows.groupBy("user_id").agg(F.count("*").alias("new_events"))
@@ -105,23 +78,22 @@ def apply_deliveries(store: TableStore, deliveries: DataFrame) -> Merge:
 
 def merge_deliveries(draft: Draft, deliveries: DataFrame) -> Load:
     """`apply_deliveries` as part of a larger change. Returns the events that were new."""
-    if draft.marks.get(unfinished(SESSION_PRODUCT_FUNNEL)):
-        raise RuntimeError(f"finish the build of {draft.root} before merging into it")
+    require_finished(draft)
+    if not draft.has(FACT_EVENTS) and any(map(draft.has, schema.WAREHOUSE_TABLES)):
+        raise LookupError(f"{draft.root} holds no fact table to tell new events by")
     new = insert_new_events(draft, FACT_EVENTS, deliveries)
     log.info("%d new events on %d days", new.n_rows, len(new.days))
     if not new.n_rows:
         return new
 
-    def update(table: Table) -> None:
-        if table == DAILY_FUNNEL:
-            _refresh_days(draft, new)
-        elif table in _UPSERTED:
-            _upsert(draft, table, new)
-        else:
-            draft.replace(table, Tables(stored=draft).derive(table))
-
-    for step in ((DAILY_FUNNEL, *_UPSERTED), *_REDERIVED):
-        concurrently(draft.spark, update, filter(draft.has, step))
+    updates = {
+        SESSION_PRODUCT_FUNNEL: lambda: upsert_pairs(draft, new.rows),
+        SESSION_SUMMARY: lambda: _refresh_keys(draft, SESSION_SUMMARY, new),
+        USER_METRICS: lambda: _refresh_keys(draft, USER_METRICS, new),
+        DAILY_FUNNEL: lambda: _refresh_days(draft, new),
+    }
+    together(draft.spark, *(update for table, update in updates.items() if draft.has(table)))
+    _rederive(draft)
     return new
 
 
@@ -132,22 +104,21 @@ def insert_new_events(draft: Draft, facts: Table, deliveries: DataFrame) -> Load
 
 
 def _refresh_days(draft: Draft, new: Load) -> None:
-    facts = draft.read(FACT_EVENTS, new.days)
+    fresh = Tables.of_facts(draft.read(FACT_EVENTS, new.days))[DAILY_FUNNEL]
     untouched = draft.read(DAILY_FUNNEL).where(~F.col("event_date").isin(sorted(new.days)))
-    draft.replace(DAILY_FUNNEL, untouched.unionByName(daily_funnel(traffic_measures(facts), facts)))
+    draft.replace(DAILY_FUNNEL, untouched.unionByName(fresh))
 
 
-def _upsert(draft: Draft, table: Table, new: Load) -> None:
+def _refresh_keys(draft: Draft, table: Table, new: Load) -> None:
     """Swap the rows of the touched keys. The few other keys that pass the filter come out as they were."""
     touched = KeyFilter(new.rows, table.key)
-    fresh = _UPSERTED[table](touched.passing(draft.read(FACT_EVENTS)))
-    if not table.day_column:
-        draft.replace(table, touched.others(draft.read(table)).unionByName(fresh))
-        return
-
-    # Rewrite only the days that gain or lose a row. A row that moves to an earlier day does both.
-    fresh = materialize(fresh)
-    versions = touched.passing(draft.read(table)).unionByName(fresh).groupBy(*table.columns).count()
-    days = {day for (day,) in versions.where(F.col("count") == 1).select(table.day_column).distinct().collect()}
-    rows = touched.others(draft.read(table, days)).unionByName(fresh.where(F.col(table.day_column).isin(sorted(days))))
-    draft.replace_days(table, rows, days | (new.days - draft.days(table)))
+    fresh = Tables.of_facts(touched.passing(draft.read(FACT_EVENTS)))[table]
+    draft.replace(table, touched.others(draft.read(table)).unionByName(fresh))
+
+
+def _rederive(draft: Draft) -> None:
+    def rederive(table: Table) -> None:
+        draft.replace(table, Tables(stored=draft).derive(table))
+
+    for step in _REDERIVED:
+        concurrently(draft.spark, rederive, filter(draft.has, step))

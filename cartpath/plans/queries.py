@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartpath import schema
+from cartpath.operators.sessions import ATTRIBUTE_TIMES
 from cartpath.plans.build import build_from_exports, build_warehouse, write_table
+from cartpath.plans.funnel_upsert import upsert_pairs
 from cartpath.plans.incremental import Merge, apply_deliveries
 from cartpath.plans.ingest import RAW_EVENTS, REJECTED_LINES, ingest_exports
 from cartpath.plans.marts import export_marts
@@ -38,7 +40,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product within each session, with the steps that it took."""
-    return _written(spark, data_dir, schema.SESSION_PRODUCT_FUNNEL)
+    return _written(spark, data_dir, schema.SESSION_PRODUCT_FUNNEL).drop(*ATTRIBUTE_TIMES)
 
 
 def agg_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +108,10 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored funnel table, and return the pairs whose funnel changed."""
-    return _merged(spark, data_dir, schema.SESSION_PRODUCT_FUNNEL).changed_pairs()
+    store = TableStore.temporary(spark)
+    write_table(store, Tables.of_log(spark, data_dir), schema.SESSION_PRODUCT_FUNNEL)
+    with store.change() as draft:
+        return upsert_pairs(draft, read_input(spark, data_dir, EVENT_FEED))
 
 
 def user_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

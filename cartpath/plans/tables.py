@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cartpath import schema
+from cartpath.functions.steps import CART, PURCHASE, is_step
 from cartpath.operators import dimensions, rollups, sessions
 from cartpath.operators.facts import fact_events, normalized, with_derived_columns
 from cartpath.operators.measures import funnel_by, funnel_measures, traffic_by, traffic_measures
@@ -35,6 +36,13 @@ class Tables:
     def of_warehouse(cls, spark: SparkSession, location: str) -> "Tables":
         return cls(stored=TableStore(spark, location).snapshot())
 
+    @classmethod
+    def of_facts(cls, facts: DataFrame) -> "Tables":
+        """The tables that follow from some rows of a fact table, which need no cleaning."""
+        tables = cls(raw=facts)
+        tables.facts = tables.events = facts
+        return tables
+
     def __getitem__(self, table: schema.Table) -> DataFrame:
         return self._stored.read(table) if self.is_stored(table) else self.derive(table)
 
@@ -85,6 +93,13 @@ class Tables:
     def funnel(self) -> DataFrame:
         return funnel_measures(self.pairs)
 
+    @cached_property
+    def checkout_funnel(self) -> DataFrame:
+        """A funnel that is good only for carts and their purchases. Over a raw log it skips all other events."""
+        if self.is_stored(schema.SESSION_PRODUCT_FUNNEL):
+            return self.funnel
+        return funnel_measures(sessions.session_product_funnel(self.events.where(is_step(CART) | is_step(PURCHASE))))
+
     def preaggregated(self, *, traffic: Sequence[str] = (), funnel: Sequence[str] = ()) -> "Tables":
         """The same tables for several reports that need traffic and funnel no finer than the given columns.
 
@@ -106,6 +121,12 @@ def unfinished(table: schema.Table) -> str:
     return f"unfinished:{table.name}"
 
 
+def require_finished(stored: Snapshot) -> None:
+    """Refuse to go on if a stopped build has left the funnel table partial."""
+    if stored.marks.get(unfinished(schema.SESSION_PRODUCT_FUNNEL)):
+        raise RuntimeError(f"finish the build of {stored.root} first")
+
+
 def _product_metrics(tables: Tables) -> DataFrame:
     if tables.is_stored(schema.DIM_PRODUCT):
         attributes = tables[schema.DIM_PRODUCT].select("product_id", "category_code", "brand", "avg_price")

@@ -43,7 +43,7 @@ def overview_kpis(tables: Tables) -> DataFrame:
         F.min("event_date").alias("start_date"),
         F.max("event_date").alias("end_date"),
     )
-    return side_by_side(users, traffic, _session_counts(tables), _abandonment_by(tables)).select(
+    return side_by_side(users, traffic, _session_counts(tables), _abandonment_by(tables.checkout_funnel)).select(
         "total_users",
         "total_sessions",
         *traffic.columns,
@@ -94,18 +94,18 @@ def product_funnel(tables: Tables) -> DataFrame:
 
 def cart_abandonment(tables: Tables) -> DataFrame:
     """How many carted products were not then purchased in the same session."""
-    return _abandonment_by(tables).transform(_round_abandonment)
+    return _abandonment_by(tables.checkout_funnel).transform(_round_abandonment)
 
 
 def cart_abandonment_by_price_band(tables: Tables) -> DataFrame:
     """Cart abandonment by the band of the price that a pair was first seen with."""
-    return _abandonment_by(tables, "price_band").orderBy(band_order()).transform(_round_abandonment)
+    return _abandonment_by(tables.funnel, "price_band").orderBy(band_order()).transform(_round_abandonment)
 
 
 def cart_abandonment_by_category(tables: Tables, *, min_carts: int = 500, limit: int | None = 20) -> DataFrame:
     """The categories that lose the largest share of their carts, among those with enough carts to tell."""
     worst_first = F.desc("cart_abandonment_pct")
-    categories = _abandonment_by(tables, category_label()).where(F.col("carting_session_products") >= min_carts)
+    categories = _abandonment_by(tables.funnel, category_label()).where(F.col("carting_session_products") >= min_carts)
     if limit is None:
         worst = ranked(materialize(categories), "cart_abandonment_pct", descending=True, name="abandonment_rank")
     else:
@@ -146,8 +146,8 @@ def _session_percents() -> dict[str, Column]:
     }
 
 
-def _abandonment_by(tables: Tables, *keys: ColumnOrName) -> DataFrame:
-    counts = funnel_by(tables.funnel, *keys)
+def _abandonment_by(funnel: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    counts = funnel_by(funnel, *keys)
     abandoned = F.col("carting_sessions") - F.col("cart_to_purchase_sessions")
     return counts.select(
         *counts.columns[: len(keys)],

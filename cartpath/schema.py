@@ -104,6 +104,9 @@ DICTIONARY = {
         Field("first_view_time", "timestamp_ntz", "Earliest view of the pair"),
         Field("first_cart_time", "timestamp_ntz", "Earliest cart of the pair"),
         Field("first_purchase_time", "timestamp_ntz", "Earliest purchase of the pair"),
+        Field("first_event_time", "timestamp_ntz", "Earliest event of the pair, of any type"),
+        Field("first_category_time", "timestamp_ntz", "Earliest event of the pair that has a category_code"),
+        Field("first_brand_time", "timestamp_ntz", "Earliest event of the pair that has a brand"),
         Field("viewed", "boolean", "The pair has a view"),
         Field("carted", "boolean", "The pair has a cart"),
         Field("purchased", "boolean", "The pair has a purchase"),
@@ -186,7 +189,8 @@ SESSION_PRODUCT_FUNNEL = Table(
     fields(
         """user_session product_id user_id category_id category_code brand price price_band
         first_view_time first_cart_time first_purchase_time viewed carted purchased
-        view_to_cart cart_to_purchase view_to_purchase purchased_without_cart event_date"""
+        view_to_cart cart_to_purchase view_to_purchase purchased_without_cart event_date
+        first_event_time first_category_time first_brand_time"""
     ),
     key=PAIR_KEY,
     day_column="event_date",

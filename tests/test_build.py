@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from cartpath import definitions
+from cartpath.operators.sessions import ATTRIBUTE_TIMES
 from cartpath.plans import backfill
 from cartpath.plans.build import RUN_LOG, build_warehouse, write_table
+from cartpath.plans.funnel_upsert import upsert_pairs
 from cartpath.plans.incremental import apply_deliveries
 from cartpath.plans.tables import Tables
-from cartpath.schema import BASE_TABLES, FACT_EVENTS, SESSION_PRODUCT_FUNNEL, WAREHOUSE_TABLES
+from cartpath.schema import BASE_TABLES, DAILY_FUNNEL, FACT_EVENTS, SESSION_PRODUCT_FUNNEL, WAREHOUSE_TABLES
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.shops import event, log_of, random_events, write_shop
 
@@ -22,7 +24,7 @@ NOVEMBER = date(2019, 11, 1)
 def assert_is_warehouse_of(store, events, tmp_path):
     data_dir = write_shop(tmp_path, events)
     for table in WAREHOUSE_TABLES:
-        assert_matches_sql(store.read(table), data_dir, definitions.statement(table.name))
+        assert_matches_sql(store.read(table).drop(*ATTRIBUTE_TIMES), data_dir, definitions.statement(table.name))
 
 
 def test_the_run_log_accounts_for_every_stage(sample_warehouse, sample_dir):
@@ -98,14 +100,39 @@ def test_merging_equals_a_full_build_and_merging_again_changes_nothing(store, tm
     assert apply_deliveries(store, deliveries).after.entries == merge.after.entries
 
 
+def upsert(store, events):
+    with store.change() as draft:
+        draft.ensure(SESSION_PRODUCT_FUNNEL)
+        return upsert_pairs(draft, log_of(store.spark, events))
+
+
+def test_pairs_upserted_in_any_order_equal_a_full_build(store):
+    shuffled = random.Random(0).sample(EVENTS, len(EVENTS))
+    for first in range(3):
+        upsert(store, shuffled[first::3])
+    assert_same_rows(store.read(SESSION_PRODUCT_FUNNEL), Tables(log_of(store.spark, EVENTS)).pairs)
+
+    complete = store.snapshot()
+    assert upsert(store, EVENTS).isEmpty()
+    assert store.snapshot().entries == complete.entries
+
+
 def test_a_late_event_moves_a_pair_to_an_earlier_day_and_undoes_its_conversion(store):
-    tables = Tables(log_of(store.spark, [event("10-02 09:00", "view"), event("10-02 09:05", "cart")]))
-    for table in (FACT_EVENTS, SESSION_PRODUCT_FUNNEL):
-        write_table(store, tables, table)
+    bystander = event("11-01 09:00", "view", product_id=2)
+    upsert(store, [event("10-02 09:00", "view"), event("10-02 09:05", "cart"), bystander])
+    untouched = store.snapshot().folders(SESSION_PRODUCT_FUNNEL, [NOVEMBER])
 
-    merge = apply_deliveries(store, log_of(store.spark, [event("10-01 23:00", "cart", price=99.0)]))
+    changes = upsert(store, [event("10-01 23:00", "cart", price=99.0)])
 
-    changes = merge.changed_pairs().select("change_kind", "view_to_cart", "event_date", "previous_event_date")
+    changes = changes.select("change_kind", "view_to_cart", "event_date", "previous_event_date")
     assert_same_rows(changes, [("updated", False, date(2019, 10, 1), date(2019, 10, 2))])
     stored = store.read(SESSION_PRODUCT_FUNNEL).select("event_date", "price_band")
-    assert_same_rows(stored, [(date(2019, 10, 1), "$50-100")])
+    assert_same_rows(stored, [(date(2019, 10, 1), "$50-100"), (NOVEMBER, "$0-25")])
+    assert store.snapshot().folders(SESSION_PRODUCT_FUNNEL, [NOVEMBER]) == untouched
+
+
+def test_rollups_are_not_merged_into_without_their_facts(store):
+    raw = log_of(store.spark, [event("10-02 09:00", "view")])
+    write_table(store, Tables(raw), DAILY_FUNNEL)
+    with pytest.raises(LookupError, match="no fact table"):
+        apply_deliveries(store, raw)
