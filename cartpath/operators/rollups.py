@@ -46,10 +46,12 @@ def product_metrics(products: DataFrame, funnel: DataFrame) -> DataFrame:
 def category_metrics(traffic: DataFrame, funnel: DataFrame) -> DataFrame:
     """One row per known category. Its shares are of the categorised traffic, not of all traffic."""
     categories = _known_traffic(traffic, "category_code")
-    totals = categories.selectExpr("struct(sum(view_events) as views, sum(revenue_cents) as cents)").scalar()
+    # Summing all the columns that the table has lets the totals reuse its shuffle instead of scanning again.
+    sums = (f"sum({name}) as {name}" for name in (*STEP_EVENTS, "revenue_cents"))
+    totals = categories.selectExpr(f"struct({', '.join(sums)})").scalar()
     shares = {
-        "pct_of_total_views": ratio("view_events", "totals.views"),
-        "pct_of_total_revenue": ratio("revenue_cents", "totals.cents"),
+        "pct_of_total_views": ratio("view_events", "totals.view_events"),
+        "pct_of_total_revenue": ratio("revenue_cents", "totals.revenue_cents"),
     }
     categories = _with_conversion(categories, funnel, "category_code", n_products="product_id")
     return CATEGORY_METRICS.select(categories.withColumn("totals", totals).withColumns(shares))

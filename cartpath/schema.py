@@ -21,14 +21,16 @@ class Field:
 class Table:
     """A table's columns, unique key and physical layout.
 
-    A table with a `day_column` is stored as one folder per day. `sort_columns` order the rows within
-    each file, so that Parquet statistics can skip most of it in a lookup by those columns.
+    A table with a `day_column` is stored as one folder per day, whose files each hold a range of the
+    `file_columns`. `sort_columns` order the rows within each file, so that Parquet statistics can skip most
+    of it in a lookup by those columns.
     """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     day_column: str | None = None
+    file_columns: tuple[str, ...] = ()
     sort_columns: tuple[str, ...] = ()
 
     @classmethod
@@ -161,6 +163,9 @@ FACT_EVENTS = Table(
     ),
     key=EVENT_COLUMNS,
     day_column="event_date",
+    # With a user's day in one file, tasks can combine sessions, pairs and users before they shuffle them.
+    # The further columns split a user who would fill more than a file.
+    file_columns=("user_id", "event_time", "product_id"),
     sort_columns=("product_id",),
 )
 DIM_PRODUCT = Table(

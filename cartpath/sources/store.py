@@ -213,7 +213,9 @@ def _write_parquet(table: Table, rows: DataFrame, path: str, counters: Mapping[s
     if rows.dtypes != table.dtypes:
         raise TypeError(f"{table.name} is declared as {table.dtypes}, not {rows.dtypes}")
     partition_columns = [table.day_column] if table.day_column else []
-    if partition_columns:
+    if table.file_columns:
+        rows = rows.repartitionByRange(*partition_columns, *table.file_columns)
+    elif partition_columns:
         # Rebalancing gathers small days into few files and splits a large day over many tasks.
         rows = rows.hint("rebalance", *partition_columns)
     # Observed in the last stage, where Spark counts a task once however often it is retried.

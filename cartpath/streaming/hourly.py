@@ -40,7 +40,7 @@ LATE_DELIVERIES = Table(
 )
 
 # What has been counted. Only on-time deliveries are looked up here, so a batch reads just its last days.
-COUNTED_EVENTS = replace(FACT_EVENTS, name="hourly_counted_events", sort_columns=())
+COUNTED_EVENTS = replace(FACT_EVENTS, name="hourly_counted_events", file_columns=(), sort_columns=())
 
 
 def count_batch(draft: Draft, batch: DataFrame) -> dict[str, int]:

@@ -41,7 +41,7 @@ def test_the_run_log_accounts_for_every_stage(sample_warehouse, sample_dir):
 
 @pytest.mark.parametrize("table", [FACT_EVENTS, SESSION_PRODUCT_FUNNEL], ids=lambda table: table.name)
 def test_large_tables_are_stored_by_day_and_sorted_for_lookups(sample_warehouse, table):
-    (path,) = sample_warehouse.read(table, [date(2019, 11, 29)]).inputFiles()
+    path, *_ = sample_warehouse.read(table, [date(2019, 11, 29)]).inputFiles()
     rows = pq.ParquetFile(path.removeprefix("file://")).read(list(table.sort_columns))
     assert "event_date=2019-11-29" in path
     assert rows == rows.sort_by([(name, "ascending") for name in table.sort_columns], null_placement="at_start")
