@@ -87,9 +87,15 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from the feed files that arrive in a folder."""
-    store = TableStore(spark, options.warehouse)
-    limits = {"every": options.every, "max_files_per_batch": options.max_files_per_batch}
-    start_job(STREAM_JOBS[options.job], store, options.inbox, **limits).awaitTermination()
+    query = start_job(
+        STREAM_JOBS[options.job],
+        TableStore(spark, options.warehouse),
+        options.inbox,
+        every=options.every,
+        max_files_per_batch=options.max_files_per_batch,
+        state_partitions=options.state_partitions,
+    )
+    query.awaitTermination()
 
 
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -171,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", help="such as '5 minutes'; by default the job stops once it has caught up")
     stream.add_argument("--max-files-per-batch", type=int)
+    stream.add_argument("--state-partitions", type=int, help="fixed at the first start; by default the number of cores")
 
     command("reconcile", _reconcile, "--warehouse")
     command("metrics", _metrics, "--warehouse")

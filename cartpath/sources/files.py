@@ -1,6 +1,8 @@
 """Small files and folders on any file system that the cluster can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,3 +64,15 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new, uniquely named folder that is removed when the block ends."""
+    path = create_temporary_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

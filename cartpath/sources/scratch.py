@@ -33,10 +33,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets several steps share one computation, and tells the planner the true size,
     so that it broadcasts the result only if it is small.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
@@ -47,9 +44,12 @@ def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFram
 
 
 @contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block. What a lost executor held is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a job which runs for months leaves nothing behind."""
+    with files.temporary_folder(rows.sparkSession, shared_folder(rows.sparkSession), "cartpath-rows") as folder:
+        yield _written(rows, folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/data")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")

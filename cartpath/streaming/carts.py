@@ -15,7 +15,7 @@ from cartpath.functions.steps import CART, PURCHASE, is_step
 from cartpath.operators.joins import KeyFilter, join_on_key, stacked
 from cartpath.plans.concurrency import together
 from cartpath.schema import PAIR_KEY, Field, Table, fields
-from cartpath.sources.scratch import persisted
+from cartpath.sources.scratch import materialized
 from cartpath.sources.store import Draft, Snapshot, TableStore
 from cartpath.streaming.keyed import KeyedTable
 from cartpath.streaming.runner import FeedJob, is_late
@@ -61,7 +61,7 @@ def watch_batch(draft: Draft, batch: DataFrame) -> dict[str, int]:
     watched = KeyFilter(stacked((signals.rows, draft.read(OPEN_CARTS))), PAIR_KEY)
     standing = CART_ALERTS.current(draft, among=watched).where("stands")
     is_unbought, is_due = ~F.col("purchased"), epoch_seconds("deadline") < F.lit(clock)
-    with persisted(judge_carts(watched.passing(draft.read(CART_SIGNALS)))) as carts:
+    with materialized(judge_carts(watched.passing(draft.read(CART_SIGNALS)))) as carts:
         changed, still_open = together(
             draft.spark,
             lambda: CART_ALERTS.upsert(draft, _changes(standing, carts.withColumn("stands", is_unbought & is_due))),

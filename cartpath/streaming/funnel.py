@@ -12,7 +12,7 @@ from cartpath.operators.joins import KeyFilter, stacked
 from cartpath.operators.measures import PAIR_COUNTS
 from cartpath.operators.sessions import FIRST_TIMES, pair_times, with_pair_flags
 from cartpath.schema import PAIR_KEY, Field, Table, fields
-from cartpath.sources.scratch import persisted
+from cartpath.sources.scratch import materialized
 from cartpath.sources.store import Draft
 from cartpath.streaming.keyed import KeyedTable
 from cartpath.streaming.runner import FeedJob
@@ -27,7 +27,7 @@ LIVE_DAILY_FUNNEL = Table(
 
 
 def advance_funnel(draft: Draft, batch: DataFrame) -> dict[str, int]:
-    with persisted(_changed_pairs(draft, batch)) as changes:
+    with materialized(_changed_pairs(draft, batch)) as changes:
         written = LIVE_PAIRS.upsert(draft, changes.select(*PAIR_KEY, "after.*"))
         corrections = _as_counts(changes, "before", sign=-1), _as_counts(changes, "after", sign=1)
         days = stacked((draft.read(LIVE_DAILY_FUNNEL), *corrections)).groupBy("event_date")

@@ -2,11 +2,12 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,13 +26,13 @@ MAX_DELAY = timedelta(hours=24)
 class FeedJob:
     """`apply` makes one batch's changes to the job's `tables` in a draft, and returns counts of what it did.
 
-    The batches are those of the feed itself, or of the stream that `prepare` makes of it.
+    The batches are those of the feed itself, or of the stateful stream that `prepare` makes of it.
     """
 
     name: str
     apply: Callable[[Draft, DataFrame], Mapping[str, int]]
     tables: tuple[Table, ...]
-    prepare: Callable[[DataFrame], DataFrame] = lambda feed: feed
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def totals(self, stored: Snapshot) -> Counter[str]:
         """The number of `batches` applied so far, and the sums of their counts."""
@@ -51,25 +52,43 @@ def start_job(
     every: str | None = None,
     max_files_per_batch: int | None = None,
     checkpoint: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start or resume a job on the Parquet files that arrive in `inbox`, a folder or a glob of folders.
 
     With `every`, such as "5 minutes", it keeps running; without, it stops once it has caught up. Which files
-    it has seen is kept in `checkpoint`, by default within the store.
+    it has seen is kept in `checkpoint`, by default within the store. Spark never resizes a stream's state and
+    saves every part of it with each batch, so `state_partitions` is by default only the number of cores.
     """
     with store.change() as draft:
         draft.ensure(*job.tables)
     reader = store.spark.readStream.schema(EVENT_FEED.ddl)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return (
-        job.prepare(reader.parquet(inbox))
-        .writeStream.outputMode("update")
+    feed = reader.parquet(inbox)
+    stream = job.prepare(feed) if job.prepare else feed
+    writer = (
+        stream.writeStream.outputMode("update")
         .foreachBatch(lambda batch, batch_id: _apply_once(job, store, batch, batch_id))
         .option("checkpointLocation", checkpoint or f"{store.root}/_checkpoints/{job.name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start()
     )
+    if not job.prepare:
+        return writer.start()
+    with _shuffle_partitions(store.spark, state_partitions or store.spark.sparkContext.defaultParallelism):
+        return writer.start()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so the change need not outlast that."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def _apply_once(job: FeedJob, store: TableStore, batch: DataFrame, batch_id: int) -> None:
