@@ -129,9 +129,9 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the folders of replaced and unfinished writes."""
-    for folder in TableStore(spark, options.warehouse).unused_folders():
-        print(folder)
+    """List the files and folders that the stored tables no longer need."""
+    for path in TableStore(spark, options.warehouse).unused_paths():
+        print(path)
 
 
 def _keyword(report: Callable[..., DataFrame], setting: str) -> tuple[str, object]:

@@ -22,7 +22,6 @@ PRICE_BANDS = (FREE_BAND, *(label for label, _ in PAID_BANDS))
 
 # Behavioural segments, from the least to the most engaged.
 SEGMENTS = ("Viewer only", "Cart, no purchase", "One-time buyer", "Repeat buyer")
-REPEAT_PURCHASE_DAYS = 2
 
 # What reports show for a missing category or brand.
 NO_CATEGORY = "Uncategorized"

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A `KeyFilter` has at most this many 64-bit words, whatever the number of keys. It passes about one foreign
-# key in a hundred at twenty million keys, and nearly all at a billion.
-FILTER_WORDS = 2**22
+# key in a hundred at five million keys, and nearly all at a hundred million.
+FILTER_WORDS = 2**20
 
 # A key sets three bits of one word. Their places are read from its hash at these offsets.
 _BIT_OFFSETS = (32, 40, 48)

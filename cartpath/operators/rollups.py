@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.functions.calendar import weekday_name
-from cartpath.functions.labels import REPEAT_PURCHASE_DAYS, activity_segment, band_order
+from cartpath.functions.labels import activity_segment, band_order
 from cartpath.functions.numbers import ratio
 from cartpath.functions.steps import STEP_COUNTS, STEP_EVENTS, conversion_rates
 from cartpath.operators.measures import funnel_by, traffic_by
@@ -29,11 +29,13 @@ USER_STEP_COUNTS = ("total_views", "total_carts", "total_purchases")
 
 def daily_funnel(traffic: DataFrame, events: DataFrame) -> DataFrame:
     """One row per day with events. A session that crosses midnight counts on both days."""
+    in_sessions = events.where("user_session is not null")
     days = (
         traffic_by(traffic, "event_date")
         .withColumnsRenamed(dict(zip(STEP_EVENTS, STEP_COUNTS, strict=True)))
-        .join(_distinct_per_day(events, "user_session", "n_sessions"), "event_date", "left")
-        .join(_distinct_per_day(events, "user_id", "n_users"), "event_date", "left")
+        .join(_distinct_count(in_sessions, "user_session", per="event_date", name="n_sessions"), "event_date", "left")
+        .join(_distinct_count(events, "user_id", per="event_date", name="n_users"), "event_date", "left")
+        .fillna({"n_sessions": 0})
     )
     return DAILY_FUNNEL.select(days.withColumn("day_of_week", weekday_name("event_date")))
 
@@ -72,21 +74,20 @@ def price_band_metrics(traffic: DataFrame, funnel: DataFrame) -> DataFrame:
 
 def user_metrics(traffic: DataFrame, events: DataFrame) -> DataFrame:
     """One row per user, with activity, spending and behavioural segment."""
-    days = traffic_by(traffic, "user_id", "event_date")
-    users = days.groupBy("user_id").agg(
+    purchased = "filter (where purchase_events > 0)"
+    users = traffic.groupBy("user_id").agg(
         F.expr("min(event_date) as first_seen_date"),
         F.expr("max(event_date) as last_seen_date"),
-        F.expr("count(*) as active_days"),
         F.expr("sum(n_events) as total_events"),
         *(F.expr(f"sum({count}) as {name}") for count, name in zip(STEP_EVENTS, USER_STEP_COUNTS, strict=True)),
         F.expr("sum(revenue_cents) / 100 as total_revenue"),
-        F.expr("bool_or(purchase_events > 0) as is_purchaser"),
-        F.expr(f"count_if(purchase_events > 0) >= {REPEAT_PURCHASE_DAYS} as is_repeat_purchaser"),
+        F.expr("sum(purchase_events) > 0 as is_purchaser"),
+        F.expr(f"(min(event_date) {purchased} < max(event_date) {purchased}) is true as is_repeat_purchaser"),
     )
-    visits = events.select("user_id", "user_session").distinct()
-    sessions = visits.groupBy("user_id").agg(F.count("*").alias("total_sessions"))
-    users = users.join(sessions, "user_id", "left").withColumn("activity_segment", activity_segment())
-    return USER_METRICS.select(users)
+    days = _distinct_count(events, "event_date", per="user_id", name="active_days")
+    sessions = _distinct_count(events, "user_session", per="user_id", name="total_sessions")
+    users = users.join(days, "user_id", "left").join(sessions, "user_id", "left")
+    return USER_METRICS.select(users.withColumn("activity_segment", activity_segment()))
 
 
 def _known_traffic(traffic: DataFrame, key: str) -> DataFrame:
@@ -99,6 +100,6 @@ def _with_conversion(rows: DataFrame, funnel: DataFrame, key: str, **distinct: s
     return rows.join(counts, key, "left").fillna(0, counts.columns[1:]).withColumns(conversion_rates())
 
 
-def _distinct_per_day(events: DataFrame, counted: str, name: str) -> DataFrame:
-    """One narrow pass per distinct count; several in one aggregate would multiply every input row."""
-    return events.select("event_date", counted).distinct().groupBy("event_date").agg(F.count(counted).alias(name))
+def _distinct_count(events: DataFrame, counted: str, *, per: str, name: str) -> DataFrame:
+    """The different values, null being one. Several such counts in one aggregate would multiply every input row."""
+    return events.select(per, counted).distinct().groupBy(per).agg(F.count("*").alias(name))

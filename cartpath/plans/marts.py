@@ -15,7 +15,7 @@ from cartpath import schema
 from cartpath.functions.labels import band_order
 from cartpath.plans.concurrency import concurrently
 from cartpath.plans.tables import Tables
-from cartpath.reports import funnel, prices, retention, trends, users
+from cartpath.reports import funnel, insights, prices, retention, trends, users
 from cartpath.sources import files
 from cartpath.sources.literals import literal_table
 from cartpath.sources.store import TableStore
@@ -103,3 +103,10 @@ class Marts:
     def price_conversion_for_category(self, *, category_code: str) -> DataFrame:
         cells = self._stored.read("cloud_category_price_band").where(F.col("category_code") == category_code)
         return cells.drop("category_code").orderBy(band_order())
+
+    def insights_report(self) -> DataFrame:
+        worst_abandonment = self.cart_abandonment_by_category(limit=insights.CATEGORIES_PER_KIND)
+        return insights.insights_from(self.tables, worst_abandonment)
+
+    def analyst_findings(self) -> DataFrame:
+        return insights.analyst_findings_from(self.tables, self.funnel_stages(), self.category_movers(limit=1))

@@ -7,6 +7,7 @@ from cartpath.functions.numbers import total
 from cartpath.functions.steps import PURCHASE, is_step
 from cartpath.operators.components import connected_components
 from cartpath.operators.dimensions import VARIANT, product_variants, variant_preference
+from cartpath.operators.joins import KeyFilter
 from cartpath.operators.measures import traffic_by
 from cartpath.plans.tables import Tables
 from cartpath.sources.scratch import materialize
@@ -33,7 +34,8 @@ def linked_user_groups(tables: Tables) -> DataFrame:
     visits = tables.events.where(F.col("user_session").isNotNull()).select("user_session", "user_id")
     extremes = visits.groupBy("user_session").agg(F.min("user_id").alias("hub"), F.max("user_id").alias("largest"))
     shared = materialize(extremes.where(F.col("hub") != F.col("largest")).drop("largest"))
-    links = visits.join(shared, "user_session").select("user_id", "hub")
+    sharers = KeyFilter(shared, ["user_session"]).passing(visits).distinct()
+    links = sharers.join(shared, "user_session").select("user_id", "hub")
     members = connected_components(links).toDF("user_id", "group_id")
 
     sessions = shared.groupBy(F.col("hub").alias("user_id")).agg(F.count("*").alias("shared_sessions"))

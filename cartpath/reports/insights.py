@@ -1,11 +1,10 @@
 """The few figures that a written summary of the shop is made of, picked from the heads of the other reports."""
 
-from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartpath.functions.numbers import ColumnOrName, column
 from cartpath.operators.dimensions import VARIANT
 from cartpath.plans.concurrency import together
 from cartpath.plans.tables import Tables
@@ -17,40 +16,37 @@ from cartpath.reports.products import high_view_low_conversion_products
 from cartpath.reports.trends import category_movers, weekly_trend
 from cartpath.sources.literals import literal_table
 
+CATEGORIES_PER_KIND = 3
+REVIEW_LIST_LENGTH = 5
+
 # A finding is its kind, its subject and this many figures.
 N_FIGURES = 3
 Finding = tuple
 
 
-def insights_report(tables: Tables, *, per_kind: int = 3, review_list: int = 5) -> DataFrame:
+def insights_report(tables: Tables) -> DataFrame:
     """Numbered findings: categories that under-earn or lose carts, the extreme price bands, a listing to review."""
     tables = tables.preaggregated(
         traffic=("product_id", *VARIANT, "price_band"), funnel=("product_id", "category_code", "price_band")
     )
-
-    def share_gaps() -> list[Finding]:
-        figures = ("pct_of_total_views", "pct_of_total_revenue", "overall_conversion_pct")
-        return _findings("share_gap", category_share_gap(tables, limit=per_kind), "category_code", *figures)
-
-    def abandonment() -> list[Finding]:
-        worst = cart_abandonment_by_category(tables, limit=per_kind)
-        return _findings("abandonment", worst, "category_code", "cart_abandonment_pct", "carting_session_products")
-
-    def extreme_bands() -> list[Finding]:
-        rates = price_band_metrics(tables).select("price_band", "overall_conversion_rate").dropna().collect()
-        extremes = {"best_band": max, "worst_band": min} if rates else {}
-        picked = {kind: pick(rates, key=lambda band: band.overall_conversion_rate) for kind, pick in extremes.items()}
-        return [(kind, band, rate * 100, None, None) for kind, (band, rate) in picked.items()]
-
-    def listing_review() -> list[Finding]:
-        suspects = high_view_low_conversion_products(tables, limit=review_list)
-        listed = _findings("listing_review", suspects, "product_id", "viewing_sessions", "overall_conversion_pct")
-        return [(*first[:-1], float(len(listed))) for first in listed[:1]]
-
-    findings = _gather(tables, (share_gaps, abandonment, extreme_bands, listing_review))
+    return insights_from(tables, cart_abandonment_by_category(tables, limit=CATEGORIES_PER_KIND))
+
+
+def insights_from(rollups: Tables, worst_abandonment: DataFrame) -> DataFrame:
+    """`insights_report`, given the one short list that the rollups cannot provide."""
+    gaps = category_share_gap(rollups, limit=CATEGORIES_PER_KIND)
+    gap_figures = ("pct_of_total_views", "pct_of_total_revenue", "overall_conversion_pct")
+    cart_figures = ("cart_abandonment_pct", "carting_session_products")
+    found = together(
+        rollups.spark,
+        lambda: _findings("share_gap", gaps, "category_code", *gap_figures),
+        lambda: _findings("abandonment", worst_abandonment, "category_code", *cart_figures),
+        lambda: _extreme_bands(rollups),
+        lambda: _listing_review(rollups),
+    )
     return literal_table(
-        tables.spark,
-        ((number, *finding) for number, finding in enumerate(findings, start=1)),
+        rollups.spark,
+        ((number, *finding) for number, finding in enumerate(chain(*found), start=1)),
         "insight_no int, kind string, subject string, metric_1 double, metric_2 double, metric_3 double",
     )
 
@@ -60,39 +56,44 @@ def analyst_findings(tables: Tables) -> DataFrame:
     tables = tables.preaggregated(
         traffic=("event_date", "category_code", "brand"), funnel=("product_id", "category_code", "brand")
     )
-    leader_figures = ("revenue", "overall_conversion_rate", "view_events")
-
-    def worst_dropoff() -> list[Finding]:
-        worst = funnel_stages(tables).orderBy(F.coalesce("drop_off_pct", F.lit(0)).desc(), "stage_order").limit(1)
-        return _findings("worst_dropoff", worst, "stage", "drop_off_pct", "sessions")
+    return analyst_findings_from(tables, funnel_stages(tables), category_movers(tables, limit=1))
 
-    def last_week_change() -> list[Finding]:
-        latest = weekly_trend(tables).orderBy(F.desc("week_start")).limit(1)
-        figures = ("revenue_wow_change_pct", "purchase_rate_of_views_pct", "prev_purchase_rate_pct")
-        return _findings("last_week_change", latest, "week_start", *figures)
 
-    def top_mover() -> list[Finding]:
-        mover = category_movers(tables, limit=1)
-        return _findings("top_mover", mover, *mover.columns)
-
-    def top_brand() -> list[Finding]:
-        return _findings("top_brand", brand_metrics(tables, limit=1), "brand", *leader_figures)
+def analyst_findings_from(rollups: Tables, stages: DataFrame, top_mover: DataFrame) -> DataFrame:
+    """`analyst_findings`, given the two short lists that the rollups cannot provide."""
+    worst_stage = stages.orderBy(F.coalesce("drop_off_pct", F.lit(0)).desc(), "stage_order").limit(1)
+    last_week = weekly_trend(rollups).orderBy(F.desc("week_start")).limit(1)
+    top_brand, top_category = brand_metrics(rollups, limit=1), top_categories(rollups, by="revenue", limit=1)
+    week_figures = ("revenue_wow_change_pct", "purchase_rate_of_views_pct", "prev_purchase_rate_pct")
+    leader_figures = ("revenue", "overall_conversion_rate", "view_events")
+    found = together(
+        rollups.spark,
+        lambda: _findings("worst_dropoff", worst_stage, "stage", "drop_off_pct", "sessions"),
+        lambda: _findings("last_week_change", last_week, "week_start", *week_figures),
+        lambda: _findings("top_mover", top_mover, *top_mover.columns),
+        lambda: _findings("top_brand", top_brand, "brand", *leader_figures),
+        lambda: _findings("top_category", top_category, "category_code", *leader_figures),
+    )
+    ddl = "finding string, subject string, value_1 double, value_2 double, value_3 double"
+    return literal_table(rollups.spark, chain(*found), ddl)
 
-    def top_category() -> list[Finding]:
-        leader = top_categories(tables, by="revenue", limit=1)
-        return _findings("top_category", leader, "category_code", *leader_figures)
 
-    findings = _gather(tables, (worst_dropoff, last_week_change, top_mover, top_brand, top_category))
-    ddl = "finding string, subject string, value_1 double, value_2 double, value_3 double"
-    return literal_table(tables.spark, findings, ddl)
+def _extreme_bands(rollups: Tables) -> list[Finding]:
+    """Of bands that convert alike, the cheaper one is named."""
+    bands = price_band_metrics(rollups).select("price_band", "overall_conversion_rate").dropna().collect()
+    extremes = {"best_band": max, "worst_band": min} if bands else {}
+    picked = {kind: pick(bands, key=lambda band: band.overall_conversion_rate) for kind, pick in extremes.items()}
+    return [(kind, band, rate * 100, None, None) for kind, (band, rate) in picked.items()]
 
 
-def _gather(tables: Tables, sources: Sequence[Callable[[], list[Finding]]]) -> list[Finding]:
-    return [finding for found in together(tables.spark, *sources) for finding in found]
+def _listing_review(rollups: Tables) -> list[Finding]:
+    """The first product to review. Its last figure is the length of the list."""
+    suspects = high_view_low_conversion_products(rollups, limit=REVIEW_LIST_LENGTH)
+    listed = _findings("listing_review", suspects, "product_id", "viewing_sessions", "overall_conversion_pct")
+    return [(*first[:-1], float(len(listed))) for first in listed[:1]]
 
 
-def _findings(kind: str, shortlist: DataFrame, subject: str, *figures: ColumnOrName) -> list[Finding]:
+def _findings(kind: str, shortlist: DataFrame, subject: str, *figures: str) -> list[Finding]:
     """One finding for each row of a short, ordered list."""
-    padded = [*map(column, figures), *[F.lit(None)] * (N_FIGURES - len(figures))]
-    rows = shortlist.select(F.col(subject).cast("string"), *(figure.cast("double") for figure in padded)).collect()
-    return [(kind, *row) for row in rows]
+    rows = shortlist.selectExpr(f"string({subject})", *(f"double({figure})" for figure in figures)).collect()
+    return [(kind, *row, *[None] * (N_FIGURES - len(figures))) for row in rows]

@@ -187,8 +187,8 @@ class TableStore:
             }
             files.create_text(self.spark, f"{self.root}/_manifests/{number + 1:012}.json", json.dumps(manifest))
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, for a retention job to clear while no job runs."""
+    def unused_paths(self) -> list[str]:
+        """Replaced or unfinished writes and earlier manifests, for a retention job to clear while no job runs."""
         snapshot = self.snapshot()
         used = {folder for name in snapshot.entries for folder in snapshot.folders(name)}
 
@@ -196,7 +196,8 @@ class TableStore:
             return [f"{folder}/{name}" for name in files.matching_names(self.spark, f"{folder}/{pattern}")]
 
         loads = [load for table in children(self.root, "[a-z]*") for load in children(table, "load=*")]
-        return [folder for load in loads for folder in children(load, "*=*") or [load] if folder not in used]
+        folders = [folder for load in loads for folder in children(load, "*=*") or [load] if folder not in used]
+        return folders + children(f"{self.root}/_manifests", "[0-9]*.json")[:-1]
 
     def _latest(self) -> tuple[int, Snapshot]:
         names = files.matching_names(self.spark, f"{self.root}/_manifests/[0-9]*.json", last=1)

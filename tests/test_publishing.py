@@ -11,7 +11,7 @@ from cartpath import schema
 from cartpath.plans.marts import COPIED_TABLES, PERSONAL_COLUMNS, RESULTS, Marts, export_marts
 from cartpath.plans.metrics import Metric, run_metrics, run_sql
 from cartpath.quality.reconciliation import ReconciliationError, reconcile_rollups
-from cartpath.reports import brands, filters, funnel, prices, products, retention, trends, users
+from cartpath.reports import brands, filters, funnel, insights, prices, products, retention, trends, users
 from cartpath.sources.store import TableStore
 from tests.compare import assert_same_rows
 
@@ -63,6 +63,8 @@ def test_the_export_answers_like_the_warehouse_and_without_it(spark, warehouse,
         users.user_segments,
         users.repeat_purchase,
         trends.category_movers,
+        insights.insights_report,
+        insights.analyst_findings,
     )
     for report in precomputed:
         assert_same_rows(getattr(marts, report.__name__)(), report(sample_tables))

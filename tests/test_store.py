@@ -1,5 +1,6 @@
 import tempfile
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from cartpath.plans.compaction import compact_days
 from cartpath.schema import Field, Table
 from cartpath.sources.literals import literal_table
-from cartpath.sources.scratch import CHECKPOINT_SETTING, materialize
+from cartpath.sources.scratch import CHECKPOINT_SETTING, materialize, materialized
 from tests.compare import assert_same_rows
 
 MONDAY, TUESDAY = date(2019, 10, 7), date(2019, 10, 8)
@@ -32,7 +33,7 @@ def test_a_failed_change_publishes_nothing(stocked):
         raise InterruptedError
     assert_same_rows(stocked.read(SALES), [(MONDAY, 1), (TUESDAY, 2)])
     assert stocked.snapshot().marks == {}
-    assert stocked.unused_folders() == draft.folders(SALES)
+    assert stocked.unused_paths() == draft.folders(SALES)
 
 
 def test_replacing_a_day_leaves_other_days_and_earlier_readers_alone(stocked):
@@ -43,6 +44,7 @@ def test_replacing_a_day_leaves_other_days_and_earlier_readers_alone(stocked):
     assert stocked.snapshot().folders(SALES, [MONDAY]) == before.folders(SALES, [MONDAY])
     assert_same_rows(stocked.read(SALES), [(MONDAY, 1), (TUESDAY, 7)])
     assert_same_rows(before.read(SALES), [(MONDAY, 1), (TUESDAY, 2)])
+    assert stocked.unused_paths() == [*before.folders(SALES, [TUESDAY]), f"{stocked.root}/_manifests/000000000001.json"]
 
 
 def test_two_changes_to_one_table_do_not_overwrite_each_other(stocked):
@@ -73,3 +75,10 @@ def test_compaction_rewrites_only_scattered_days(stocked):
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     folder = spark.conf.get(CHECKPOINT_SETTING, tempfile.gettempdir())
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_result_kept_for_a_block_is_gone_after_it(spark):
+    with materialized(spark.range(3)) as rows:
+        paths = [Path(path.removeprefix("file://")) for path in rows.inputFiles()]
+        assert paths and all(path.exists() for path in paths)
+    assert not any(path.exists() for path in paths)
