@@ -14,12 +14,14 @@ from cartpath.plans.backfill import backfill_missing_days
 from cartpath.plans.build import build_from_exports, build_warehouse
 from cartpath.plans.incremental import apply_deliveries
 from cartpath.plans.ingest import FILE_AUDIT, RAW_EVENTS, ingest_exports
-from cartpath.plans.marts import export_marts
+from cartpath.plans.marts import RESULTS, Marts, export_marts
 from cartpath.plans.metrics import run_metrics, run_sql
 from cartpath.plans.tables import Tables
 from cartpath.quality.inspection import inspect_log
 from cartpath.quality.reconciliation import reconcile_rollups
 from cartpath.session import start_session
+from cartpath.sources import files
+from cartpath.sources.exports import EXPORT_FILES
 from cartpath.sources.inputs import EVENT_FEED, STORE_EVENTS, read_parquet
 from cartpath.sources.store import TableStore
 from cartpath.streaming.carts import ABANDONED_CARTS
@@ -54,7 +56,7 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         raw = read_parquet(spark, options.log, STORE_EVENTS)
     else:
         parsed = TableStore.temporary(spark)
-        ingest_exports(parsed, options.exports)
+        ingest_exports(parsed, _exports(spark, options))
         raw = parsed.read(RAW_EVENTS)
     return inspect_log(raw, TableStore(spark, options.report))
 
@@ -62,7 +64,7 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load CSV exports as a raw event table, setting broken lines aside."""
     store = TableStore(spark, options.warehouse)
-    ingest_exports(store, options.exports)
+    ingest_exports(store, _exports(spark, options))
     return store.read(FILE_AUDIT).orderBy("file_name")
 
 
@@ -71,18 +73,18 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     store = TableStore(spark, options.warehouse)
     if options.log:
         return build_warehouse(store, read_parquet(spark, options.log, STORE_EVENTS), options.months_per_pass)
-    return build_from_exports(store, options.exports, options.months_per_pass)
+    return build_from_exports(store, _exports(spark, options), options.months_per_pass)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Add the days that the funnel table lacks."""
-    return backfill_missing_days(TableStore(spark, options.warehouse))
+    return backfill_missing_days(_existing_store(spark, options))
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge new, late and resent deliveries into all tables."""
     deliveries = read_parquet(spark, options.feed, EVENT_FEED)
-    return apply_deliveries(TableStore(spark, options.warehouse), deliveries).daily_ledger()
+    return apply_deliveries(_existing_store(spark, options), deliveries).daily_ledger().orderBy("event_date")
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -100,49 +102,72 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Check the stored rollups against the fact table, and fail if one differs."""
-    return reconcile_rollups(TableStore(spark, options.warehouse).snapshot())
+    return reconcile_rollups(_existing_store(spark, options).snapshot())
 
 
 def _metrics(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the dashboard's metrics, as the check after a build."""
-    return run_metrics(TableStore(spark, options.warehouse).snapshot())
+    return run_metrics(_existing_store(spark, options).snapshot())
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish a small copy of the warehouse that names no user or session."""
-    return export_marts(TableStore(spark, options.warehouse), TableStore(spark, options.to))
+    return export_marts(_existing_store(spark, options), TableStore(spark, options.to))
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run one analysis on a warehouse, or straight on a raw log."""
+    """Run one analysis on a warehouse or its public export, or straight on a raw log."""
     if not (options.warehouse or options.log):
         raise SystemExit("give --warehouse, --log or both")
     raw = read_parquet(spark, options.log, STORE_EVENTS) if options.log else None
-    stored = TableStore(spark, options.warehouse).snapshot() if options.warehouse else None
-    report = REPORTS[options.name]
-    return report(Tables(raw, stored), **dict(_keyword(report, setting) for setting in options.set))
+    stored = _existing_store(spark, options).snapshot() if options.warehouse else None
+    if stored and all(map(stored.has, RESULTS)) and hasattr(Marts, options.name):
+        report, source = getattr(Marts, options.name), Marts(spark, options.warehouse)
+    else:
+        report, source = REPORTS[options.name], Tables(raw, stored)
+    return report(source, **_keywords(report, options.set))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a Spark SQL statement over the stored tables."""
-    return run_sql(TableStore(spark, options.warehouse).snapshot(), options.statement)
+    return run_sql(_existing_store(spark, options).snapshot(), options.statement)
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the files and folders that the stored tables no longer need."""
-    for path in TableStore(spark, options.warehouse).unused_paths():
+    for path in _existing_store(spark, options).unused_paths():
         print(path)
 
 
-def _keyword(report: Callable[..., DataFrame], setting: str) -> tuple[str, object]:
-    """Turn `name=value` into a keyword argument of the type that the report declares."""
-    name, _, text = setting.partition("=")
-    keywords = inspect.getfullargspec(report).kwonlyargs
-    if name not in keywords:
-        raise SystemExit(f"{report.__name__} takes {', '.join(keywords) or 'no parameters'}, not {name}")
-    declared = typing.get_type_hints(report)[name]
-    kind, *_ = typing.get_args(declared) or (declared,)
-    return name, date.fromisoformat(text) if kind is date else kind(text)
+def _existing_store(spark: SparkSession, options: argparse.Namespace) -> TableStore:
+    store = TableStore(spark, options.warehouse)
+    if not store.snapshot().entries:
+        raise SystemExit(f"{options.warehouse} holds no tables")
+    return store
+
+
+def _exports(spark: SparkSession, options: argparse.Namespace) -> str:
+    """A mistyped folder would otherwise give a finished, empty warehouse, which further builds then keep."""
+    if not files.matching_names(spark, f"{options.exports}/{EXPORT_FILES}", last=1):
+        raise SystemExit(f"{options.exports} holds no CSV files")
+    return options.exports
+
+
+def _keywords(report: Callable[..., DataFrame], settings: Sequence[str]) -> dict[str, object]:
+    """Turn each `name=value` into a keyword argument of the type that the report declares."""
+    texts = dict(setting.partition("=")[::2] for setting in settings)
+    signature, types = inspect.getfullargspec(report), typing.get_type_hints(report)
+    if unknown := [name for name in texts if name not in signature.kwonlyargs]:
+        known = ", ".join(signature.kwonlyargs) or "no parameters"
+        raise SystemExit(f"{report.__name__} takes {known}, not {', '.join(unknown)}")
+    if missing := [name for name in signature.kwonlyargs if name not in texts | (signature.kwonlydefaults or {})]:
+        raise SystemExit(f"{report.__name__} needs {', '.join(missing)}")
+
+    def value(name: str) -> object:
+        kind, *_ = typing.get_args(types[name]) or (types[name],)
+        return date.fromisoformat(texts[name]) if kind is date else kind(texts[name])
+
+    return {name: value(name) for name in texts}
 
 
 def _parser() -> argparse.ArgumentParser:

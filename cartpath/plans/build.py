@@ -133,7 +133,7 @@ def _run_stage(
     else:
         load = write_table(store, tables, table)
         action, rows_after, counters = BUILT, load.n_rows, load.counters
-    stage, seconds = WAREHOUSE_TABLES.index(table) + 1, time.monotonic() - began
+    stage, seconds = WAREHOUSE_TABLES.index(table) + 1, round(time.monotonic() - began, 3)
     report = StageReport(stage, table.name, action, rows_before, rows_after, seconds, counters)
     log.info("stage %d, %s: %s, from %d to %d rows in %.1f s %s", *astuple(report))
     return report

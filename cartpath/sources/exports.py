@@ -19,6 +19,7 @@ from cartpath.sources.scratch import materialize_with_totals
 ACCEPTED, WRONG_SHAPE, BAD_VALUE = VERDICTS = ("accepted", "wrong_shape", "bad_value")
 
 REQUIRED_COLUMNS = ("event_time", "event_type", "product_id", "category_id", "price", "user_id")
+EXPORT_FILES = "*.csv*"
 LINES_PER_PART = 500_000
 MAX_BROADCAST_FILES = 200_000
 
@@ -99,7 +100,7 @@ def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
         lines = spark.read.schema("line_text string, export string, part bigint").text(folder, lineSep="\n")
         encoded_name = F.coalesce("export", F.lit(""))
     else:
-        lines = spark.read.schema("line_text string").text(folder, pathGlobFilter="*.csv*")
+        lines = spark.read.schema("line_text string").text(folder, pathGlobFilter=EXPORT_FILES)
         encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return lines.select(
         "line_text",

@@ -104,6 +104,10 @@ class Draft(Snapshot):
         for table in tables:
             self.entries.setdefault(table.name, _entry_for(table, {}))
 
+    def empty(self, table: Table) -> None:
+        """Leave a table without rows."""
+        self.entries[table.name] = _entry_for(table, {})
+
     def clear(self) -> None:
         """Start over from a store without tables."""
         self.entries.clear()

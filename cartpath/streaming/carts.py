@@ -73,9 +73,9 @@ def watch_batch(draft: Draft, batch: DataFrame) -> dict[str, int]:
 def settle_open_carts(store: TableStore) -> None:
     """At the end of the stream no purchase can come any more, so every open cart becomes an alert."""
     with store.change() as draft:
-        if draft.folders(OPEN_CARTS):
-            CART_ALERTS.upsert(draft, draft.read(OPEN_CARTS).withColumn("stands", F.lit(True)))
-            draft.replace(OPEN_CARTS, draft.read(OPEN_CARTS).limit(0))
+        alerts = abandoned_carts(draft).unionByName(draft.read(OPEN_CARTS))
+        CART_ALERTS.replace(draft, alerts.withColumn("stands", F.lit(True)))
+        draft.empty(OPEN_CARTS)
 
 
 def judge_carts(signals: DataFrame) -> DataFrame:

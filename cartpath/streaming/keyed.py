@@ -31,8 +31,12 @@ class KeyedTable:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("revision")))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "revision")
 
+    def replace(self, draft: Draft, rows: DataFrame) -> Load:
+        """Make `rows`, at most one per key, the whole table."""
+        return draft.replace(self.table, rows.withColumn("revision", F.lit(0)))
+
     def upsert(self, draft: Draft, rows: DataFrame) -> Load:
         """Insert or replace rows, at most one per key."""
         if len(draft.folders(self.table)) >= self.max_revisions:
-            draft.replace(self.table, self.current(draft).withColumn("revision", F.lit(0)))
+            self.replace(draft, self.current(draft))
         return draft.append(self.table, rows.withColumn("revision", F.lit(len(draft.folders(self.table)))))

@@ -28,6 +28,10 @@ def test_from_exports_to_a_report(spark, exports, tmp_path, capsys):
     main(["report", "filtered_funnel", warehouse, *conditions, f"--output={tmp_path}/funnel"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/funnel"), [(1, 1, 1, 100.0, 100.0, 100.0)])
 
+    main(["export", warehouse, f"--to={tmp_path}/public"])
+    main(["report", "user_segments", f"--warehouse={tmp_path}/public"])
+    assert "One-time buyer" in capsys.readouterr().out
+
 
 def test_the_inspection_page_shows_figures_columns_types_and_codes(exports, tmp_path):
     main(["inspect", exports, f"--report={tmp_path}/report"])
@@ -36,6 +40,15 @@ def test_the_inspection_page_shows_figures_columns_types_and_codes(exports, tmp_
     assert rows | {"| home.lamps |"} <= set(page.read_text().splitlines())
 
 
-def test_a_parameter_that_the_report_lacks_is_refused(tmp_path):
-    with pytest.raises(SystemExit, match="takes limit, not size"):
-        main(["report", "rfm_segments", f"--warehouse={tmp_path}", "--set", "size=3"])
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        ("report rfm_segments --log={0}/store_events.parquet --set size=3", "takes limit, not size"),
+        ("report dimension_funnel --log={0}/store_events.parquet --set dimension=brand", "needs value"),
+        ("report macro_funnel --warehouse={0}", "holds no tables"),
+        ("build --exports={0} --warehouse={0}/warehouse", "holds no CSV files"),
+    ],
+)
+def test_mistakes_are_refused(empty_dir, arguments, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        main(arguments.format(empty_dir).split())
