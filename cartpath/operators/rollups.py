@@ -29,13 +29,11 @@ USER_STEP_COUNTS = ("total_views", "total_carts", "total_purchases")
 
 def daily_funnel(traffic: DataFrame, events: DataFrame) -> DataFrame:
     """One row per day with events. A session that crosses midnight counts on both days."""
-    in_sessions = events.where("user_session is not null")
     days = (
         traffic_by(traffic, "event_date")
         .withColumnsRenamed(dict(zip(STEP_EVENTS, STEP_COUNTS, strict=True)))
-        .join(_distinct_count(in_sessions, "user_session", per="event_date", name="n_sessions"), "event_date", "left")
+        .join(_distinct_count(events, "user_session", per="event_date", name="n_sessions"), "event_date", "left")
         .join(_distinct_count(events, "user_id", per="event_date", name="n_users"), "event_date", "left")
-        .fillna({"n_sessions": 0})
     )
     return DAILY_FUNNEL.select(days.withColumn("day_of_week", weekday_name("event_date")))
 
@@ -72,8 +70,8 @@ def price_band_metrics(traffic: DataFrame, funnel: DataFrame) -> DataFrame:
     return PRICE_BAND_METRICS.select(bands.withColumns(derived))
 
 
-def user_metrics(traffic: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per user, with activity, spending and behavioural segment."""
+def user_metrics(traffic: DataFrame, events: DataFrame, visits: DataFrame) -> DataFrame:
+    """One row per user, with activity, spending and segment. `visits` has one row per user and session."""
     purchased = "filter (where purchase_events > 0)"
     users = traffic.groupBy("user_id").agg(
         F.expr("min(event_date) as first_seen_date"),
@@ -85,7 +83,7 @@ def user_metrics(traffic: DataFrame, events: DataFrame) -> DataFrame:
         F.expr(f"(min(event_date) {purchased} < max(event_date) {purchased}) is true as is_repeat_purchaser"),
     )
     days = _distinct_count(events, "event_date", per="user_id", name="active_days")
-    sessions = _distinct_count(events, "user_session", per="user_id", name="total_sessions")
+    sessions = visits.groupBy("user_id").agg(F.count("*").alias("total_sessions"))
     users = users.join(days, "user_id", "left").join(sessions, "user_id", "left")
     return USER_METRICS.select(users.withColumn("activity_segment", activity_segment()))
 
@@ -101,5 +99,5 @@ def _with_conversion(rows: DataFrame, funnel: DataFrame, key: str, **distinct: s
 
 
 def _distinct_count(events: DataFrame, counted: str, *, per: str, name: str) -> DataFrame:
-    """The different values, null being one. Several such counts in one aggregate would multiply every input row."""
-    return events.select(per, counted).distinct().groupBy(per).agg(F.count("*").alias(name))
+    """One narrow pass per distinct count; several in one aggregate would multiply every input row."""
+    return events.select(per, counted).distinct().groupBy(per).agg(F.count(counted).alias(name))

@@ -9,6 +9,7 @@ from cartpath import schema
 from cartpath.functions.steps import CART, PURCHASE, is_step
 from cartpath.operators import dimensions, rollups, sessions
 from cartpath.operators.facts import fact_events, normalized, with_derived_columns
+from cartpath.operators.joins import KeyFilter
 from cartpath.operators.measures import funnel_by, funnel_measures, traffic_by, traffic_measures
 from cartpath.plans.concurrency import together
 from cartpath.sources.inputs import STORE_EVENTS, read_input
@@ -85,6 +86,16 @@ class Tables:
             return self[schema.USER_METRICS].select("user_id")
         return self.events.select("user_id").distinct()
 
+    @cached_property
+    def visits(self) -> DataFrame:
+        """Each user with each of their sessions. A stored summary knows these, except for the few shared ones."""
+        visits = self.events.select("user_id", "user_session")
+        if not self.is_stored(schema.SESSION_SUMMARY):
+            return visits.distinct()
+        summary = self[schema.SESSION_SUMMARY]
+        shared = KeyFilter(summary.where("not is_valid_session"), ["user_session"])
+        return shared.others(summary.select(*visits.columns)).unionByName(shared.passing(visits).distinct())
+
     @cached_property
     def traffic(self) -> DataFrame:
         return traffic_measures(self.facts)
@@ -147,5 +158,5 @@ _DERIVATIONS: dict[schema.Table, Callable[[Tables], DataFrame]] = {
     schema.CATEGORY_METRICS: lambda tables: rollups.category_metrics(tables.traffic, tables.funnel),
     schema.BRAND_METRICS: lambda tables: rollups.brand_metrics(tables.traffic, tables.funnel),
     schema.PRICE_BAND_METRICS: lambda tables: rollups.price_band_metrics(tables.traffic, tables.funnel),
-    schema.USER_METRICS: lambda tables: rollups.user_metrics(tables.traffic, tables.events),
+    schema.USER_METRICS: lambda tables: rollups.user_metrics(tables.traffic, tables.events, tables.visits),
 }

@@ -73,7 +73,7 @@ def category_sample(raw: DataFrame, *, limit: int = 20) -> DataFrame:
 def log_summary(raw: DataFrame, columns: DataFrame) -> DataFrame:
     """Size, span, cardinalities, gaps in the data, repeats, prices and daily volume in one row.
 
-    `columns` is the log's `column_profile`. Repeats are judged without `category_code`, which only names
+    `columns` is the log's `column_profile`. Repeats are found without `category_code`, which only names
     the `category_id`.
     """
     events = normalized(raw)

@@ -21,7 +21,7 @@ _FLAGS = ("viewed", "carted", "view_to_purchase", "cart_to_purchase")
 def experiment_baselines(tables: Tables) -> DataFrame:
     """Per category, the primary (conversion), secondary (speed, revenue) and guardrail (bounce, depth) metrics.
 
-    Guardrails judge the sessions that touched the category as a whole, across categories. Events without a
+    Guardrails cover the sessions that touched the category as a whole, across categories. Events without a
     session token are left out.
     """
     pairs = (

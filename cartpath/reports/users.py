@@ -37,7 +37,7 @@ def repeat_purchase(tables: Tables) -> DataFrame:
     if tables.is_stored(USER_METRICS):
         buyers = tables[USER_METRICS].where("is_purchaser")
     else:
-        buyers = user_metrics(tables.traffic.where(is_step(PURCHASE)), tables.events)
+        buyers = user_metrics(tables.traffic.where(is_step(PURCHASE)), tables.events, tables.visits)
     return buyers.groupBy("is_repeat_purchaser").agg(
         F.count("*").alias("n_purchasers"),
         _share_of_all_groups(F.count("*")).alias("pct_of_purchasers"),

@@ -47,7 +47,7 @@ def abandoned_carts(stored: Snapshot) -> DataFrame:
 
 
 def watch_batch(draft: Draft, batch: DataFrame) -> dict[str, int]:
-    """Judge anew the carts that the batch touches and those still open."""
+    """Look again at the carts that the batch touches and those still open."""
     is_ignored = F.isnull("user_session") | is_late()
     heeded = batch.where(~is_ignored & (is_step(CART) | is_step(PURCHASE)))
     latest = F.greatest(F.max(epoch_seconds("received_at")), F.lit(draft.marks.get(_CLOCK_MARK)))
@@ -61,7 +61,7 @@ def watch_batch(draft: Draft, batch: DataFrame) -> dict[str, int]:
     watched = KeyFilter(stacked((signals.rows, draft.read(OPEN_CARTS))), PAIR_KEY)
     standing = CART_ALERTS.current(draft, among=watched).where("stands")
     is_unbought, is_due = ~F.col("purchased"), epoch_seconds("deadline") < F.lit(clock)
-    with materialized(judge_carts(watched.passing(draft.read(CART_SIGNALS)))) as carts:
+    with materialized(cart_outcomes(watched.passing(draft.read(CART_SIGNALS)))) as carts:
         changed, still_open = together(
             draft.spark,
             lambda: CART_ALERTS.upsert(draft, _changes(standing, carts.withColumn("stands", is_unbought & is_due))),
@@ -78,7 +78,7 @@ def settle_open_carts(store: TableStore) -> None:
         draft.empty(OPEN_CARTS)
 
 
-def judge_carts(signals: DataFrame) -> DataFrame:
+def cart_outcomes(signals: DataFrame) -> DataFrame:
     """The first cart of each pair, and whether it was `purchased` by its deadline.
 
     Time is cut into slots as long as the wait. A wait then covers the end of one slot and the start of the
