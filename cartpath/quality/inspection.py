@@ -6,10 +6,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartpath.plans.concurrency import concurrently
+from cartpath.plans.concurrency import together
 from cartpath.quality import profile
 from cartpath.schema import Table
 from cartpath.sources import files
+from cartpath.sources.scratch import materialize
 from cartpath.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -23,18 +24,19 @@ def inspect_log(raw: DataFrame, report: TableStore) -> DataFrame:
 
     The store's mark `page` names the latest page.
     """
-    profiles = {
-        "column_profile": profile.column_profile,
-        "event_types": profile.event_type_profile,
-        "category_sample": profile.category_sample,
-    }
 
     def write(name: str, rows: DataFrame) -> DataFrame:
         return draft.replace(Table.shaped_like(name, rows), rows).rows
 
     with report.change() as draft:
-        columns, types, sample = concurrently(report.spark, lambda name: write(name, profiles[name](raw)), profiles)
-        summary = write("log_summary", profile.log_summary(raw, columns))
+        figures, columns, types, sample = together(
+            report.spark,
+            lambda: materialize(profile.row_profile(raw)),
+            lambda: write("column_profile", profile.column_profile(raw)),
+            lambda: write("event_types", profile.event_type_profile(raw)),
+            lambda: write("category_sample", profile.category_sample(raw)),
+        )
+        summary = write("log_summary", profile.log_summary(figures, columns))
         draft.marks["page"] = f"inspection-{datetime.now(UTC):%Y%m%d-%H%M%S-%f}.md"
         path = f"{report.root}/{draft.marks['page']}"
         files.create_text(report.spark, path, _page(summary, columns, types, sample))

@@ -70,13 +70,19 @@ def category_sample(raw: DataFrame, *, limit: int = 20) -> DataFrame:
     return normalized(raw).select("category_code").dropna().distinct().orderBy("category_code").limit(limit)
 
 
-def log_summary(raw: DataFrame, columns: DataFrame) -> DataFrame:
-    """Size, span, cardinalities, gaps in the data, repeats, prices and daily volume in one row.
+def row_profile(raw: DataFrame) -> DataFrame:
+    """Size, span, prices, daily volume, different rows and shared sessions in one row.
 
-    `columns` is the log's `column_profile`. Repeats are found without `category_code`, which only names
-    the `category_id`.
+    Rows are told apart without `category_code`, which only names the `category_id`.
     """
     events = normalized(raw)
+    different = events.select(*EVENT_COLUMNS).drop("category_code").distinct().agg(F.count("*").alias("different_rows"))
+    shared = session_flags(events).agg(F.count_if(~F.col("is_valid_session")).alias("sessions_with_multiple_users"))
+    return side_by_side(_volume_and_prices(events), different, shared)
+
+
+def log_summary(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """A log's `row_profile` and the main figures of its `column_profile` in one row."""
 
     def figure(column: str, name: str) -> Column:
         return F.max(F.when(F.col("column_name") == column, F.col(name)))
@@ -85,9 +91,7 @@ def log_summary(raw: DataFrame, columns: DataFrame) -> DataFrame:
         *(figure(column, "distinct_values").alias(name) for column, name in _CARDINALITIES.items()),
         *(figure(column, "null_rows").alias(f"null_{column}") for column in ("category_code", "brand")),
     )
-    different = events.select(*EVENT_COLUMNS).drop("category_code").distinct().agg(F.count("*").alias("different_rows"))
-    shared = session_flags(events).agg(F.count_if(~F.col("is_valid_session")).alias("sessions_with_multiple_users"))
-    return side_by_side(_volume_and_prices(events), values, different, shared).select(
+    return side_by_side(rows, values).select(
         "total_rows",
         "min_event_time",
         "max_event_time",

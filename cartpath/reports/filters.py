@@ -58,6 +58,8 @@ def saved_filter_funnels(tables: Tables, filters: DataFrame) -> DataFrame:
         "filter_id", "start_date", "end_date", *(null_if_empty(name).alias(f"wanted_{name}") for name in DIMENSIONS)
     )
     same_slice = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in DIMENSIONS]
+    # While the filters are few, Catalyst applies this before the cube is summed and shuffled.
+    cube = cube.join(wanted, same_slice, "left_semi")
     days = wanted.join(cube, [*same_slice, _within(F.col("start_date"), F.col("end_date"))], "left")
     return funnel_by(days, "filter_id").select("filter_id", *_funnel_figures())
 

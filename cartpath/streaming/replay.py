@@ -1,4 +1,4 @@
-"""Play a stored feed back as a stream, to fill a live table from history or to try a job out."""
+"""Play a stored feed back as a stream, to see what a job would have made of it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

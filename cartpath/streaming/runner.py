@@ -93,10 +93,13 @@ def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
 
 def _apply_once(job: FeedJob, store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Publish a batch's changes together with its id, so that the batch is skipped if Spark repeats it."""
-    this_batch = [store.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id]
+    stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
     last_batch = f"last_batch:{job.name}"
     with store.change() as draft:
-        if draft.marks.get(last_batch) == this_batch:
+        last_stream_id, last_batch_id = draft.marks.get(last_batch, (stream_id, None))
+        if job.prepare and last_stream_id != stream_id:
+            raise RuntimeError(f"{job.name} needs the checkpoint that its tables in {store.root} were made with")
+        if (last_stream_id, last_batch_id) == (stream_id, batch_id):
             # Spark's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             log.info("%s: batch %d was already applied", job.name, batch_id)
@@ -104,6 +107,6 @@ def _apply_once(job: FeedJob, store: TableStore, batch: DataFrame, batch_id: int
         counts = job.apply(draft, batch)
         for table in job.tables:
             compact_days(draft, table)
-        draft.marks[last_batch] = this_batch
+        draft.marks[last_batch] = [stream_id, batch_id]
         draft.marks[f"totals:{job.name}"] = job.totals(draft) + Counter(counts, batches=1)
     log.info("%s: batch %d %s", job.name, batch_id, counts)

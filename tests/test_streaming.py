@@ -90,6 +90,13 @@ def test_shuffled_batches_and_crashes_change_nothing(name, store, deliver, tmp_p
     assert Counter(counts, batches=3).items() <= job.totals(store.snapshot()).items()
 
 
+def test_summaries_are_not_overwritten_by_a_stream_that_lacks_their_state(store, deliver, tmp_path):
+    deliver(sessions.SESSION_SUMMARIES, DELIVERIES[:5])
+    forgetful = start_job(sessions.SESSION_SUMMARIES, store, f"{tmp_path}/inbox", checkpoint=f"{tmp_path}/another")
+    with pytest.raises(StreamingQueryException, match="needs the checkpoint"):
+        forgetful.awaitTermination()
+
+
 def test_late_deliveries_go_to_the_side_table(store, deliver):
     view = event("12-01 09:30", "view")
     at_the_limit, too_late = arrived("12-02 09:30", view), arrived("12-02 09:30:00.001", view)
