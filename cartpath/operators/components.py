@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartpath.sources.scratch import materialize
+from cartpath.sources.scratch import Workspace, materialize
 
 EDGES_PER_CHUNK = 2_000_000
 
@@ -26,30 +26,36 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = links.where(F.col("node") != F.col("parent"))
-    while True:
-        links = materialize(_collapse_locally(links.distinct(), edges_per_chunk))
-        if _are_stars(links):
-            break
-        links = _small_star(materialize(_large_star(links)))
-    centres = links.select(F.col("parent").alias("node"), "parent").distinct()
-    return links.unionByName(centres).withColumnRenamed("parent", "component")
+    with Workspace() as workspace:
+        previous: tuple[DataFrame, ...] = ()
+        while True:
+            links = workspace.write(_collapse_locally(links.distinct(), edges_per_chunk))
+            workspace.release(*previous)
+            if _are_stars(links):
+                break
+            # Written out, so that a join with them is either a broadcast or a plain shuffle that can split a hub.
+            grandparents = workspace.write(_smallest_parents(links))
+            lifted = workspace.write(_large_star(links, grandparents))
+            parents = workspace.write(_smallest_parents(lifted))
+            previous, links = (links, grandparents, lifted, parents), _small_star(lifted, parents)
+        centres = links.select(F.col("parent").alias("node"), "parent").distinct()
+        return materialize(links.unionByName(centres).withColumnRenamed("parent", "component"))
 
 
 def _smallest_parents(links: DataFrame) -> DataFrame:
-    """Written out, so that a join with it is either a broadcast or a plain shuffle that can split a hub."""
-    return materialize(links.groupBy("node").agg(F.min("parent").alias("smallest")))
+    return links.groupBy("node").agg(F.min("parent").alias("smallest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, smallest_parents: DataFrame) -> DataFrame:
     """Move each link from a parent on to the smallest parent of that parent."""
-    grandparents = _smallest_parents(links).withColumnRenamed("node", "parent")
+    grandparents = smallest_parents.withColumnRenamed("node", "parent")
     return links.join(grandparents, "parent", "left").select("node", F.coalesce("smallest", "parent").alias("parent"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, smallest_parents: DataFrame) -> DataFrame:
     """Link each node, and all its other parents, to its smallest parent."""
     moved = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    return links.join(_smallest_parents(links), "node").select(moved.alias("node"), F.col("smallest").alias("parent"))
+    return links.join(smallest_parents, "node").select(moved.alias("node"), F.col("smallest").alias("parent"))
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -6,6 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartpath.functions.numbers import ColumnOrName
+from cartpath.sources.scratch import Workspace, materialize_with_totals
+
+# The most that `lookup_table` broadcasts, and what it allows for each row besides its values.
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_ROW = 48
+
 # A `KeyFilter` has at most this many 64-bit words, whatever the number of keys. It passes about one foreign
 # key in a hundred at five million keys, and nearly all at a hundred million.
 FILTER_WORDS = 2**20
@@ -57,3 +64,32 @@ def join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str)
 def absent_from(rows: DataFrame, large: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key a much larger table lacks. Of that table only the likely matches are shuffled."""
     return join_on_key(rows, KeyFilter(rows, key).passing(large.select(*key)), key, "left_anti")
+
+
+def lookup_table(rows: DataFrame, workspace: Workspace | None = None) -> DataFrame:
+    """Write flat rows that a much larger table will be joined with, and measure them.
+
+    They are broadcast if they fit `MAX_BROADCAST_BYTES`, which spares the larger table its shuffle.
+    Beyond that the join shuffles both sides and gives the same rows.
+    """
+    widths = (
+        F.coalesce(F.octet_length(name), F.lit(0)) + 8 if kind in ("string", "binary") else F.lit(8)
+        for name, kind in rows.dtypes
+    )
+    write = workspace.write_with_totals if workspace else materialize_with_totals
+    table, totals = write(rows, n_bytes=F.sum(sum(widths, F.lit(_BYTES_PER_ROW))))
+    return F.broadcast(table) if (totals["n_bytes"] or 0) <= MAX_BROADCAST_BYTES else table
+
+
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], spread: ColumnOrName, how: str = "inner"
+) -> DataFrame:
+    """`join_on_key` with a table of one row per key, where a single key may hold much of `rows`.
+
+    The rows of a key are dealt over all partitions by `spread`, and its row of `per_key` follows them to just
+    the salts in use. `rows` is read twice, so it should be a written table.
+    """
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(4 * n_salts)))
+    copies = join_on_key(salted.select(*key, "_salt").distinct(), per_key, key, "inner")
+    return join_on_key(salted, copies, (*key, "_salt"), how).drop("_salt")

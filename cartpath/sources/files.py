@@ -26,28 +26,42 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system's scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode()
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a new file that appears whole or not at all."""
     folder, name = path.rsplit("/", 1)
     unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
     file_system, location = _locate(spark, unfinished)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, unfinished, path)
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_bytes(spark, path, text.encode())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder; never onto an existing one."""
     file_system, destination = _locate(spark, target)

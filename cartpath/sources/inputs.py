@@ -1,6 +1,7 @@
 """The typed inputs. A data folder holds each as a Parquet file or folder called `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cartpath.schema import EVENT_FIELDS, Field, Table, fields
 
@@ -33,3 +34,12 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{table.name}.parquet", table)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
+    """The Parquet files that arrive at `path`, at most `max_files` to a batch.
+
+    By default Spark silently skips a file that is dated a week before the newest. Here none is too old.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "1000000d")
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)

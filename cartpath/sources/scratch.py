@@ -1,8 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,14 +11,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a single machine may go without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return f"file://{tempfile.gettempdir()}"
+    """The folder that the session names for checkpoints or, failing that, its warehouse, which executors share too."""
+    return (
+        spark.conf.get(CHECKPOINT_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -38,9 +35,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, also evaluating the given aggregates over all rows in the same pass."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
-    return written, observation.get
+    observed, observation = _observed(rows, totals)
+    return materialize(observed), observation.get
 
 
 @contextmanager
@@ -50,6 +46,34 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, folder)
 
 
+class Workspace(ExitStack):
+    """The intermediate tables of one job. Each is removed when it is released, at the latest when the block ends."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._scopes: dict[DataFrame, ExitStack] = {}
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        scope = self.enter_context(ExitStack())
+        table = scope.enter_context(materialized(rows))
+        self._scopes[table] = scope
+        return table
+
+    def write_with_totals(self, rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+        observed, observation = _observed(rows, totals)
+        return self.write(observed), observation.get
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables of this workspace that nothing will read again, such as those of a loop's previous pass."""
+        for table in tables:
+            self._scopes.pop(table).close()
+
+
+def _observed(rows: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *(total.alias(name) for name, total in totals.items())), observation
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/data")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
