@@ -31,6 +31,13 @@ def hour_of(time: ColumnOrName) -> Column:
     return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
+def days_covered(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """Aggregate: the days that lie from some row's `first` to its `last`, both included. Null spans are ignored."""
+    span = F.when(column(first).isNotNull(), F.array(F.unix_date(day_of(first)), F.unix_date(day_of(last))))
+    numbers = F.flatten(F.transform(F.collect_set(span), lambda ends: F.sequence(ends[0], ends[1])))
+    return F.transform(F.array_distinct(numbers), lambda number: F.date_from_unix_date(number))
+
+
 def weekday_name(day: ColumnOrName) -> Column:
     return F.date_format(day, "EEEE")
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cartpath.functions.calendar import day_of
 from cartpath.functions.labels import null_if_empty, price_band, taxonomy_levels
-from cartpath.operators.joins import absent_from
 from cartpath.schema import EVENT_COLUMNS, FACT_EVENTS
 
 
@@ -35,11 +34,5 @@ def fact_events(raw: DataFrame) -> DataFrame:
     return with_derived_columns(normalized(raw).select(*EVENT_COLUMNS).distinct())
 
 
-def new_events(deliveries: DataFrame, known: DataFrame) -> DataFrame:
-    """The events among raw `deliveries` that the fact rows `known` lack, as fact rows."""
-    offered = normalized(deliveries).select(*EVENT_COLUMNS).distinct()
-    return with_derived_columns(absent_from(offered, known, EVENT_COLUMNS))
-
-
 def days_with_events(events: DataFrame) -> set[date]:
     return {day for (day,) in events.select(day_of("event_time")).distinct().collect()}

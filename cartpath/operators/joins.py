@@ -3,44 +3,44 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.functions.numbers import ColumnOrName
 from cartpath.sources.scratch import Workspace, materialize_with_totals
 
-# The most that `lookup_table` broadcasts, and what it allows for each row besides its values.
+# The most that is broadcast here, and what is allowed for each row besides its values.
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ROW = 48
 
-# A `KeyFilter` has at most this many 64-bit words, whatever the number of keys. It passes about one foreign
-# key in a hundred at five million keys, and nearly all at a hundred million.
-FILTER_WORDS = 2**20
 
-# A key sets three bits of one word. Their places are read from its hash at these offsets.
-_BIT_OFFSETS = (32, 40, 48)
+class Keys:
+    """Written `rows` whose keys pick their part of a much larger table, exactly and with nulls being equal.
 
-
-class KeyFilter:
-    """Splits a table, without shuffling it, into the rows that may have one of some keys and the rest.
-
-    An incremental job needs a sliver of a huge table, but its keys may be too many to broadcast. They are
-    folded into a blocked Bloom filter of bounded size instead. Every given key passes, along with a few
-    others. All rows of one key, in whatever table, get the same answer, so groups stay whole.
+    The keys are measured as they are written. If they fit `MAX_BROADCAST_BYTES` they are broadcast, so the larger
+    table is not shuffled; otherwise both sides are. Further keywords are aggregates to evaluate as `totals`.
     """
 
-    def __init__(self, keys: DataFrame, key: Sequence[str], n_words: int = FILTER_WORDS):
-        digest = f"xxhash64({', '.join(key)})"
-        word = f"pmod({digest}, {n_words})"
-        bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {offset}) & 63))" for offset in _BIT_OFFSETS)
-        self._words = F.broadcast(keys.groupBy(F.expr(f"{word} as _word")).agg(F.expr(f"bit_or({bits}) as _bits")))
-        self._passes = F.expr(f"{word} = _word and (_bits | {bits}) = _bits")
+    def __init__(self, rows: DataFrame, key: Sequence[str], workspace: Workspace | None = None, **totals: Column):
+        self._key = key
+        self.rows, self.totals, fits = _measured(rows, key, workspace, totals)
+        self._keys = F.broadcast(self.rows.select(*key)) if fits else self.rows.select(*key)
 
-    def passing(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._words, self._passes, "left_semi")
+    def matching(self, rows: DataFrame) -> DataFrame:
+        return join_on_key(rows, self._keys, self._key, "left_semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._words, self._passes, "left_anti")
+        return join_on_key(rows, self._keys, self._key, "left_anti")
+
+    def absent_from(self, large: DataFrame) -> DataFrame:
+        """Those of `rows` whose key the larger table lacks."""
+        return join_on_key(self.rows, self.matching(large.select(*self._key)), self._key, "left_anti")
+
+
+def lookup_table(rows: DataFrame, workspace: Workspace | None = None) -> DataFrame:
+    """Write flat rows that a much larger table will be joined with. Like `Keys`, they are broadcast if they fit."""
+    table, _, fits = _measured(rows, rows.columns, workspace, {})
+    return F.broadcast(table) if fits else table
 
 
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:
@@ -61,26 +61,6 @@ def join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str)
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def absent_from(rows: DataFrame, large: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key a much larger table lacks. Of that table only the likely matches are shuffled."""
-    return join_on_key(rows, KeyFilter(rows, key).passing(large.select(*key)), key, "left_anti")
-
-
-def lookup_table(rows: DataFrame, workspace: Workspace | None = None) -> DataFrame:
-    """Write flat rows that a much larger table will be joined with, and measure them.
-
-    They are broadcast if they fit `MAX_BROADCAST_BYTES`, which spares the larger table its shuffle.
-    Beyond that the join shuffles both sides and gives the same rows.
-    """
-    widths = (
-        F.coalesce(F.octet_length(name), F.lit(0)) + 8 if kind in ("string", "binary") else F.lit(8)
-        for name, kind in rows.dtypes
-    )
-    write = workspace.write_with_totals if workspace else materialize_with_totals
-    table, totals = write(rows, n_bytes=F.sum(sum(widths, F.lit(_BYTES_PER_ROW))))
-    return F.broadcast(table) if (totals["n_bytes"] or 0) <= MAX_BROADCAST_BYTES else table
-
-
 def salted_join(
     rows: DataFrame, per_key: DataFrame, key: Sequence[str], spread: ColumnOrName, how: str = "inner"
 ) -> DataFrame:
@@ -89,7 +69,21 @@ def salted_join(
     The rows of a key are dealt over all partitions by `spread`, and its row of `per_key` follows them to just
     the salts in use. `rows` is read twice, so it should be a written table.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(4 * n_salts)))
+    n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(n_salts)))
     copies = join_on_key(salted.select(*key, "_salt").distinct(), per_key, key, "inner")
     return join_on_key(salted, copies, (*key, "_salt"), how).drop("_salt")
+
+
+def _measured(
+    rows: DataFrame, columns: Sequence[str], workspace: Workspace | None, totals: dict[str, Column]
+) -> tuple[DataFrame, dict, bool]:
+    """The written rows, their totals, and whether the given columns of them may be broadcast."""
+    widths = (
+        f"8 + ifnull(octet_length(`{name}`), 0)" if kind in ("string", "binary") else "8"
+        for name, kind in rows.dtypes
+        if name in columns
+    )
+    write = workspace.write_with_totals if workspace else materialize_with_totals
+    table, totals = write(rows, n_bytes=F.expr(f"sum({_BYTES_PER_ROW}L + {' + '.join(widths)})"), **totals)
+    return table, totals, (totals["n_bytes"] or 0) <= MAX_BROADCAST_BYTES

@@ -7,13 +7,15 @@ Both sides of every join here are already one row per key, so a dominant product
 absorbed by partial aggregation before it could weigh on one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.functions.calendar import weekday_name
 from cartpath.functions.labels import activity_segment, band_order
+from cartpath.functions.money import money_sum
 from cartpath.functions.numbers import ratio
 from cartpath.functions.steps import STEP_COUNTS, STEP_EVENTS, conversion_rates
+from cartpath.operators.joins import stacked
 from cartpath.operators.measures import funnel_by, traffic_by
 from cartpath.schema import (
     BRAND_METRICS,
@@ -88,6 +90,36 @@ def user_metrics(traffic: DataFrame, events: DataFrame, visits: DataFrame) -> Da
     return USER_METRICS.select(users.withColumn("activity_segment", activity_segment()))
 
 
+def merged_users(stored: DataFrame, days: DataFrame, visits: DataFrame, *more_aggregates: Column) -> DataFrame:
+    """Add new events to `stored` rows of the user rollup.
+
+    `days` is their traffic by user and date, with the user's `earlier_purchases` of that date, which is null if the
+    user had no event on it. `visits` has those of their users and sessions that had not been seen together.
+    """
+    known = stored.withColumn("purchase_days", F.expr("int(is_purchaser) + int(is_repeat_purchaser)"))
+    added = days.withColumnsRenamed(dict(zip(STEP_EVENTS, USER_STEP_COUNTS, strict=True))).selectExpr(
+        "user_id",
+        "event_date as first_seen_date",
+        "event_date as last_seen_date",
+        "int(earlier_purchases is null) as active_days",
+        "int(total_purchases > 0 and ifnull(earlier_purchases, 0) = 0) as purchase_days",
+        "n_events as total_events",
+        *USER_STEP_COUNTS,
+        "revenue as total_revenue",
+    )
+    parts = stacked((known, added, visits.selectExpr("user_id", "1 as total_sessions")))
+    users = parts.groupBy("user_id").agg(
+        F.min("first_seen_date").alias("first_seen_date"),
+        F.max("last_seen_date").alias("last_seen_date"),
+        *(F.sum(name).alias(name) for name in ("active_days", "total_sessions", "total_events", *USER_STEP_COUNTS)),
+        money_sum("total_revenue").alias("total_revenue"),
+        F.expr("sum(purchase_days) > 0 as is_purchaser"),
+        F.expr("sum(purchase_days) > 1 as is_repeat_purchaser"),
+        *more_aggregates,
+    )
+    return users.withColumn("activity_segment", activity_segment())
+
+
 def _known_traffic(traffic: DataFrame, key: str) -> DataFrame:
     return traffic_by(traffic.where(f"{key} is not null"), key)
 

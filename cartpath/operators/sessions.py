@@ -40,20 +40,30 @@ def session_flags(events: DataFrame) -> DataFrame:
 
 def session_summary(facts: DataFrame) -> DataFrame:
     """One row per session. Its owner is the user of its latest event; with several users it is invalid."""
-    per_user = facts.groupBy("user_session", "user_id").agg(
+    return SESSION_SUMMARY.select(merged_sessions(session_visits(facts).withColumn("n_distinct_users", F.lit(1))))
+
+
+def session_visits(facts: DataFrame) -> DataFrame:
+    """The span and totals of each user's part of each session."""
+    return facts.groupBy("user_session", "user_id").agg(
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),
         F.count("*").alias("n_events"),
         *step_counts(STEP_COUNTS),
         revenue().alias("revenue"),
     )
-    sessions = per_user.groupBy("user_session").agg(*merged_session_parts(), F.count("*").alias("n_distinct_users"))
+
+
+def merged_sessions(parts: DataFrame, *more_aggregates: Column) -> DataFrame:
+    """The summaries of sessions from those of disjoint parts, whose `n_distinct_users` count each user once."""
+    n_users = F.sum("n_distinct_users").alias("n_distinct_users")
+    sessions = parts.groupBy("user_session").agg(*merged_session_parts(), n_users, *more_aggregates)
     derived = {
         "is_valid_session": F.expr("n_distinct_users = 1"),
         "session_date": day_of("session_start"),
         **{f"has_{step}": F.expr(f"{count} > 0") for step, count in zip(STEPS, STEP_COUNTS, strict=True)},
     }
-    return SESSION_SUMMARY.select(sessions.withColumns(derived))
+    return sessions.withColumns(derived)
 
 
 def merged_session_parts() -> list[Column]:

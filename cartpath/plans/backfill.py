@@ -7,12 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartpath.functions.calendar import day_of
 from cartpath.operators.facts import days_with_events
-from cartpath.operators.joins import KeyFilter
+from cartpath.operators.joins import Keys
 from cartpath.operators.sessions import session_product_funnel
 from cartpath.plans.tables import Tables
-from cartpath.schema import FACT_EVENTS, PAIR_KEY, SESSION_PRODUCT_FUNNEL
-from cartpath.sources.store import Load, TableStore
+from cartpath.schema import FACT_EVENTS, PRODUCT_FUNNEL, SESSION_PRODUCT_FUNNEL, SESSION_SUMMARY
+from cartpath.sources.scratch import Workspace
+from cartpath.sources.store import Load, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -36,29 +38,55 @@ def backfill_pairs(
 ) -> list[Load]:
     """Build the pairs of those `event_days` that the stored table does not cover; stored days are not touched.
 
-    By default one pass builds all missing days. Smaller passes read the events once each, but each is
+    By default one pass builds all missing days. Each smaller pass reads only the events of its own days, and is
     published on its own, which bounds the work that a stop can lose.
     """
-    missing = set(event_days) - store.snapshot().days(SESSION_PRODUCT_FUNNEL)
-    loads = []
-    for days in _passes(missing, months_per_pass):
-        pairs = session_product_funnel(events) if len(days) == len(event_days) else pairs_begun_on(events, days)
-        with store.change() as draft:
-            without_cart = F.count_if("purchased_without_cart")
-            loads.append(draft.replace_days(SESSION_PRODUCT_FUNNEL, pairs, days, purchased_without_cart=without_cart))
-        log.info("added %d pairs on %d days from %s to %s", loads[-1].n_rows, len(days), days[0], days[-1])
-    return loads
-
-
-def pairs_begun_on(events: DataFrame, days: list[date]) -> DataFrame:
-    """The pairs whose earliest event lies on one of `days`, with their events of later days included.
-
-    Only pairs with an event on those days reach the shuffle. They bring their events of all days, since an
-    earlier one means that the pair belongs to that earlier day.
-    """
-    on_those_days = F.col("event_date").isin(days)
-    candidates = KeyFilter(events.where(on_those_days), PAIR_KEY).passing(events)
-    return session_product_funnel(candidates).where(on_those_days)
+    stored = store.snapshot()
+    passes = list(_passes(set(event_days) - stored.days(SESSION_PRODUCT_FUNNEL), months_per_pass))
+    if [len(days) for days in passes] in ([], [len(event_days)]):
+        return [_publish(store, session_product_funnel(events), days) for days in passes]
+
+    with Workspace() as workspace:
+        # Only the few sessions that cross a midnight need events of other days. Their pairs are built once.
+        # Spark moves these joins below the aggregate only as broadcasts, so no crawler is shuffled whole.
+        missing = [day for days in passes for day in days]
+        overnight = Keys(_overnight_sessions(stored, events, missing), ["user_session"], workspace)
+        lasting = workspace.write(_begun_on(overnight.matching(session_product_funnel(events)), missing))
+        return [
+            _publish(store, pairs_within(events, days, overnight).unionByName(_begun_on(lasting, days)), days)
+            for days in passes
+        ]
+
+
+def pairs_within(events: DataFrame, days: list[date], overnight: Keys) -> DataFrame:
+    """The pairs of the sessions that begin and end on one of `days`."""
+    return overnight.others(session_product_funnel(_begun_on(events, days)))
+
+
+def _overnight_sessions(stored: Snapshot, events: DataFrame, days: list[date]) -> DataFrame:
+    """The tokens of the sessions that span several days, one of `days` among them."""
+    if stored.has(SESSION_SUMMARY):
+        sessions = stored.read(SESSION_SUMMARY)
+    else:
+        span = F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end")
+        sessions = events.groupBy("user_session").agg(*span)
+    first, last = day_of("session_start"), day_of("session_end")
+    spans_one = F.exists(F.lit(days), lambda day: day.between(first, last))
+    return sessions.where((first < last) & spans_one).select("user_session")
+
+
+def _begun_on(rows: DataFrame, days: list[date]) -> DataFrame:
+    return rows.where(F.col("event_date").isin(days))
+
+
+def _publish(store: TableStore, pairs: DataFrame, days: list[date]) -> Load:
+    with store.change() as draft:
+        without_cart = F.count_if("purchased_without_cart")
+        load = draft.replace_days(SESSION_PRODUCT_FUNNEL, pairs, days, purchased_without_cart=without_cart)
+        # Its counts lack these pairs. The next build or merge derives it anew.
+        draft.drop(PRODUCT_FUNNEL)
+    log.info("added %d pairs on %d days from %s to %s", load.n_rows, len(days), days[0], days[-1])
+    return load
 
 
 def _passes(days: set[date], months_per_pass: int | None) -> Iterator[list[date]]:

@@ -2,7 +2,8 @@
 
 Each stage reads the stored result of the stages before it and is published on its own. A further run
 skips the finished base tables (stages 1 to 5), completes a partial funnel table, and always replaces the
-rollups (stages 6 to 11), which are cheap and whose definitions change most often.
+rollups (stages 6 to 11), which are cheap and whose definitions change most often. The four rollups of the
+assortment share one pass over the events and one over the pairs, whose results are stored beside them.
 """
 
 import logging
@@ -15,15 +16,18 @@ from pyspark.sql import functions as F
 
 from cartpath.plans.backfill import backfill_pairs
 from cartpath.plans.concurrency import concurrently, together
-from cartpath.plans.ingest import RAW_EVENTS, ingest_exports
+from cartpath.plans.ingest import RAW_EVENTS, ingest_exports, unread_exports
 from cartpath.plans.tables import Tables, unfinished
 from cartpath.schema import (
     DIM_CATEGORY,
     DIM_PRODUCT,
     FACT_EVENTS,
+    PRODUCT_FUNNEL,
+    PRODUCT_TRAFFIC,
     ROLLUP_TABLES,
     SESSION_PRODUCT_FUNNEL,
     SESSION_SUMMARY,
+    SHARED_VISITS,
     WAREHOUSE_TABLES,
     Field,
     Table,
@@ -73,19 +77,28 @@ def build_warehouse(store: TableStore, raw: DataFrame, months_per_pass: int | No
     def run(table: Table, stored: Snapshot) -> None:
         reports.append(_run_stage(store, stored, raw, table, months_per_pass))
 
+    def with_partial(partial: Table, anew: bool = False) -> Snapshot:
+        stored = store.snapshot()
+        if anew or not stored.has(partial):
+            write_table(store, Tables(raw, stored), partial)
+        return store.snapshot()
+
+    def run_pairs() -> None:
+        run(SESSION_PRODUCT_FUNNEL, with_facts)
+        with_partial(PRODUCT_FUNNEL, anew=True)
+
+    def run_sessions() -> None:
+        run(SESSION_SUMMARY, with_facts)
+        with_partial(SHARED_VISITS)
+
     def run_dimensions() -> None:
-        run(DIM_PRODUCT, with_facts)
+        run(DIM_PRODUCT, with_partial(PRODUCT_TRAFFIC, anew=True))
         run(DIM_CATEGORY, store.snapshot())
 
     try:
         run(FACT_EVENTS, store.snapshot())
         with_facts = store.snapshot()
-        together(
-            store.spark,
-            lambda: run(SESSION_PRODUCT_FUNNEL, with_facts),
-            lambda: run(SESSION_SUMMARY, with_facts),
-            run_dimensions,
-        )
+        together(store.spark, run_pairs, run_sessions, run_dimensions)
         with_pairs = store.snapshot()
         concurrently(store.spark, lambda table: run(table, with_pairs), ROLLUP_TABLES)
     finally:
@@ -99,6 +112,8 @@ def build_from_exports(store: TableStore, folder: str, months_per_pass: int | No
     """`build_warehouse` from a folder of CSV exports. A restart does not read the exports again."""
     if not store.snapshot().has(RAW_EVENTS):
         ingest_exports(store, folder)
+    elif waiting := unread_exports(store.snapshot(), folder):
+        log.warning("a build does not load further exports; append these: %s", ", ".join(waiting))
     return build_warehouse(store, store.read(RAW_EVENTS), months_per_pass)
 
 

@@ -16,3 +16,9 @@ def compact_days(draft: Draft, table: Table, max_folders: int = MAX_FOLDERS_PER_
     if scattered:
         draft.replace_days(table, draft.read(table, scattered), scattered)
     return scattered
+
+
+def compact(draft: Draft, table: Table, max_folders: int = MAX_FOLDERS_PER_DAY) -> None:
+    """The same for a table without days, which is written anew as a whole."""
+    if len(draft.folders(table)) > max_folders:
+        draft.replace(table, draft.read(table))

@@ -4,47 +4,48 @@ A stored pair is made of minima and knows when each was reached, so it merges wi
 earlier events are not read again, and an event that it has already seen changes nothing.
 """
 
-import logging
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.functions.steps import CONVERSIONS
 from cartpath.operators.facts import normalized
-from cartpath.operators.joins import KeyFilter, stacked
+from cartpath.operators.joins import Keys, stacked
+from cartpath.operators.measures import FUNNEL_MEASURES, funnel_by, funnel_measures
 from cartpath.operators.sessions import FIRST_TIMES, merged_pairs, session_product_funnel
 from cartpath.plans.tables import require_finished
-from cartpath.schema import PAIR_KEY, SESSION_PRODUCT_FUNNEL
-from cartpath.sources.scratch import materialize_with_totals
+from cartpath.plans.upserts import replace_rows, stored_rows
+from cartpath.schema import PAIR_KEY, PRODUCT_FUNNEL, SESSION_PRODUCT_FUNNEL
+from cartpath.sources.scratch import Workspace
 from cartpath.sources.store import Draft
 
-log = logging.getLogger(__name__)
 
-
-def upsert_pairs(draft: Draft, deliveries: DataFrame) -> DataFrame:
+def upsert_pairs(
+    draft: Draft, deliveries: DataFrame, workspace: Workspace | None = None, days: Collection[date] | None = None
+) -> DataFrame:
     """Merge raw events into the funnel table, and return the pairs that are new or whose funnel changed.
 
-    Only the days that gain or lose a row are rewritten. A pair that moves to an earlier day does both.
+    If it is known on which `days` their stored pairs can lie, no others are searched. The result lasts as long
+    as `workspace`, by default as long as the application.
     """
     table = SESSION_PRODUCT_FUNNEL
     require_finished(draft)
-    touched = KeyFilter(deliveries, PAIR_KEY)
-    row = F.struct(*table.columns)
-    stored = touched.passing(draft.read(table)).withColumn("previous", row)
-    parts = stacked((stored, session_product_funnel(normalized(deliveries))))
-
-    is_changed = ~row.eqNullSafe(F.col("previous"))
-    pairs, changed = materialize_with_totals(
-        merged_pairs(parts, F.max("previous").alias("previous")),
-        n_pairs=F.count_if(is_changed),
-        new_days=F.collect_set(F.when(is_changed, F.col("event_date"))),
-        old_days=F.collect_set(F.when(is_changed, F.col("previous.event_date"))),
-    )
-    if days := sorted({*changed["new_days"], *changed["old_days"]}):
-        rewritten = table.select(pairs.where(F.col("event_date").isin(days)))
-        draft.replace_days(table, touched.others(draft.read(table, days)).unionByName(rewritten), days)
-    log.info("%d pairs changed on %d days", changed["n_pairs"], len(days))
-    return _funnel_changes(pairs)
+    offered = Keys(session_product_funnel(normalized(deliveries)), PAIR_KEY, workspace)
+    parts = stacked((stored_rows(draft, table, offered, days), offered.rows))
+    changed = replace_rows(draft, table, merged_pairs(parts, F.max("previous").alias("previous")), workspace)
+    if draft.has(PRODUCT_FUNNEL) and not changed.isEmpty():
+        draft.replace(PRODUCT_FUNNEL, _corrected(draft.read(PRODUCT_FUNNEL), changed))
+    return _funnel_changes(changed)
+
+
+def _corrected(funnel: DataFrame, changed: DataFrame) -> DataFrame:
+    """Take the changed pairs out of the counts as they were, and put them back in as they are."""
+    before = funnel_measures(changed.where("previous is not null").select("previous.*"))
+    taken_back = before.withColumns({name: -F.col(name) for name in FUNNEL_MEASURES})
+    parts = (PRODUCT_FUNNEL.select(part) for part in (funnel, taken_back, funnel_measures(changed)))
+    return funnel_by(stacked(parts), *PRODUCT_FUNNEL.key).where("n_pairs > 0")
 
 
 def _funnel_changes(pairs: DataFrame) -> DataFrame:

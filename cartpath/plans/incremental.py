@@ -1,8 +1,8 @@
 """Bring a stored warehouse up to date with new, late and resent deliveries.
 
-The result always equals a full build over everything delivered so far. Days, sessions and users that a new
-event touches are computed again from the facts rather than patched, because their counts of different
-users, days and sessions do not add up.
+The result always equals a full build over everything delivered so far, yet only the facts of the delivered
+days are read. Sessions, pairs and users are found by their keys, merged with their new events, and rewritten
+on just the days that hold them. The tables about the assortment follow from two partial results per product.
 """
 
 import logging
@@ -12,24 +12,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartpath import schema
-from cartpath.functions.calendar import day_of
-from cartpath.operators.facts import days_with_events, new_events
-from cartpath.operators.joins import KeyFilter, side_by_side
+from cartpath.functions.calendar import day_of, days_covered
+from cartpath.operators.facts import fact_events
+from cartpath.operators.joins import Keys, join_on_key, side_by_side, stacked
+from cartpath.operators.measures import traffic_by, traffic_measures
+from cartpath.operators.rollups import merged_users
+from cartpath.operators.sessions import merged_sessions, session_visits
+from cartpath.plans.compaction import compact
 from cartpath.plans.concurrency import concurrently, together
 from cartpath.plans.funnel_upsert import upsert_pairs
 from cartpath.plans.tables import Tables, require_finished
-from cartpath.schema import DAILY_FUNNEL, FACT_EVENTS, SESSION_PRODUCT_FUNNEL, SESSION_SUMMARY, USER_METRICS, Table
+from cartpath.plans.upserts import replace_rows, stored_rows
+from cartpath.schema import (
+    DAILY_FUNNEL,
+    EVENT_COLUMNS,
+    FACT_EVENTS,
+    PRODUCT_FUNNEL,
+    PRODUCT_TRAFFIC,
+    SESSION_PRODUCT_FUNNEL,
+    SESSION_SUMMARY,
+    SHARED_VISITS,
+    USER_METRICS,
+    Table,
+)
+from cartpath.sources.scratch import Workspace
 from cartpath.sources.store import Draft, Load, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
 # Nearly every delivery touches the busiest products, brands and categories, so their tables are derived
-# anew, in these two steps.
+# anew from the partial results, in these two steps.
 _REDERIVED = (
     (schema.DIM_PRODUCT, schema.CATEGORY_METRICS, schema.BRAND_METRICS, schema.PRICE_BAND_METRICS),
     (schema.DIM_CATEGORY, schema.PRODUCT_METRICS),
 )
 
+# What a merge into each table relies on. A full build stores all of it; any other store gets it at its first merge.
+_NEEDED_BESIDE = {
+    USER_METRICS: SESSION_SUMMARY,
+    SESSION_SUMMARY: SHARED_VISITS,
+    schema.DIM_PRODUCT: PRODUCT_TRAFFIC,
+    SESSION_PRODUCT_FUNNEL: PRODUCT_FUNNEL,
+}
+
 
 @dataclass
 class Merge:
@@ -81,18 +106,25 @@ def merge_deliveries(draft: Draft, deliveries: DataFrame) -> Load:
     require_finished(draft)
     if not draft.has(FACT_EVENTS) and any(map(draft.has, schema.WAREHOUSE_TABLES)):
         raise LookupError(f"{draft.root} holds no fact table to tell new events by")
+    for table, needed in _NEEDED_BESIDE.items():
+        if draft.has(table) and not draft.has(needed):
+            draft.replace(needed, Tables(stored=draft).derive(needed))
+    before = draft.copy()
     new = insert_new_events(draft, FACT_EVENTS, deliveries)
     log.info("%d new events on %d days", new.n_rows, len(new.days))
     if not new.n_rows:
         return new
 
-    updates = {
-        SESSION_PRODUCT_FUNNEL: lambda: upsert_pairs(draft, new.rows),
-        SESSION_SUMMARY: lambda: _refresh_keys(draft, SESSION_SUMMARY, new),
-        USER_METRICS: lambda: _refresh_keys(draft, USER_METRICS, new),
-        DAILY_FUNNEL: lambda: _refresh_days(draft, new),
-    }
-    together(draft.spark, *(update for table, update in updates.items() if draft.has(table)))
+    with Workspace() as workspace:
+        sessions = _TouchedSessions(before, new, workspace) if draft.has(SESSION_SUMMARY) else None
+        updates = {
+            SESSION_PRODUCT_FUNNEL: lambda: upsert_pairs(draft, new.rows, workspace, sessions and sessions.stored_days),
+            SESSION_SUMMARY: lambda: _merge_sessions(draft, sessions, workspace),
+            USER_METRICS: lambda: _merge_users(draft, before, new, sessions, workspace),
+            DAILY_FUNNEL: lambda: _refresh_days(draft, new),
+            PRODUCT_TRAFFIC: lambda: _merge_traffic(draft, new),
+        }
+        together(draft.spark, *(update for table, update in updates.items() if draft.has(table)))
     _rederive(draft)
     return new
 
@@ -100,7 +132,49 @@ def merge_deliveries(draft: Draft, deliveries: DataFrame) -> Load:
 def insert_new_events(draft: Draft, facts: Table, deliveries: DataFrame) -> Load:
     """Append the events that a fact table lacks. A copy has the same day, so only those days are searched."""
     draft.ensure(facts)
-    return draft.append(facts, new_events(deliveries, draft.read(facts, days_with_events(deliveries))))
+    with Workspace() as workspace:
+        offered = Keys(fact_events(deliveries), EVENT_COLUMNS, workspace, days=F.collect_set("event_date"))
+        return draft.append(facts, offered.absent_from(draft.read(facts, offered.totals["days"])))
+
+
+class _TouchedSessions:
+    """The sessions with new events: their `stored` summaries, the `stored_days` that these span, and the `visits`
+    that the new events make up, each of which `is_new` unless that user was in that session before."""
+
+    def __init__(self, before: Snapshot, new: Load, workspace: Workspace):
+        visits = workspace.write(session_visits(new.rows))
+        tokens = Keys(visits.select("user_session").distinct(), ["user_session"], workspace)
+        self.stored, totals = workspace.write_with_totals(
+            stored_rows(before, SESSION_SUMMARY, tokens), days=days_covered("session_start", "session_end")
+        )
+        self.stored_days = totals["days"]
+        self.sole_users = SHARED_VISITS.select(self.stored.where("is_valid_session"))
+        known = self.sole_users.union(tokens.matching(before.read(SHARED_VISITS))).withColumn("is_new", F.lit(False))
+        self.visits = workspace.write(join_on_key(visits, known, SHARED_VISITS.key, "left").fillna(True, ["is_new"]))
+
+
+def _merge_sessions(draft: Draft, touched: _TouchedSessions, workspace: Workspace) -> None:
+    parts = stacked((touched.stored, touched.visits.withColumn("n_distinct_users", F.col("is_new").cast("int"))))
+    changed = replace_rows(draft, SESSION_SUMMARY, merged_sessions(parts, F.max("previous").alias("previous")), workspace)
+
+    unlisted = touched.sole_users.union(SHARED_VISITS.select(touched.visits.where("is_new")))
+    shared = changed.where("not is_valid_session").select("user_session")
+    draft.append(SHARED_VISITS, join_on_key(unlisted, shared, ["user_session"], "left_semi"))
+    compact(draft, SHARED_VISITS)
+
+
+def _merge_users(draft: Draft, before: Snapshot, new: Load, sessions: _TouchedSessions, workspace: Workspace) -> None:
+    user_day = ("user_id", "event_date")
+    active = Keys(traffic_by(traffic_measures(new.rows), *user_day), ["user_id"], workspace)
+    earlier = traffic_by(traffic_measures(before.read(FACT_EVENTS, new.days)), *user_day)
+    earlier = active.matching(earlier.selectExpr(*user_day, "purchase_events as earlier_purchases"))
+    users = merged_users(
+        stored_rows(before, USER_METRICS, active),
+        active.rows.join(earlier, list(user_day), "left"),
+        sessions.visits.where("is_new"),
+        F.max("previous").alias("previous"),
+    )
+    replace_rows(draft, USER_METRICS, users, workspace)
 
 
 def _refresh_days(draft: Draft, new: Load) -> None:
@@ -109,11 +183,9 @@ def _refresh_days(draft: Draft, new: Load) -> None:
     draft.replace(DAILY_FUNNEL, untouched.unionByName(fresh))
 
 
-def _refresh_keys(draft: Draft, table: Table, new: Load) -> None:
-    """Swap the rows of the touched keys. The few other keys that pass the filter come out as they were."""
-    touched = KeyFilter(new.rows, table.key)
-    fresh = Tables.of_facts(touched.passing(draft.read(FACT_EVENTS)))[table]
-    draft.replace(table, touched.others(draft.read(table)).unionByName(fresh))
+def _merge_traffic(draft: Draft, new: Load) -> None:
+    parts = stacked((draft.read(PRODUCT_TRAFFIC), PRODUCT_TRAFFIC.select(traffic_measures(new.rows))))
+    draft.replace(PRODUCT_TRAFFIC, traffic_by(parts, *PRODUCT_TRAFFIC.key))
 
 
 def _rederive(draft: Draft) -> None:

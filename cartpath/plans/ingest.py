@@ -1,13 +1,15 @@
 """Load CSV exports into a store, accounting for every line."""
 
 import logging
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.plans.concurrency import together
-from cartpath.schema import EVENT_FIELDS, Field, Table, fields
-from cartpath.sources.exports import ACCEPTED, VERDICTS, file_audit, read_exports, rejected_lines
-from cartpath.sources.store import TableStore
+from cartpath.schema import EVENT_FIELDS, FACT_EVENTS, Field, Table, fields
+from cartpath.sources.exports import ACCEPTED, VERDICTS, export_names, file_audit, read_exports, rejected_lines
+from cartpath.sources.store import Draft, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +27,9 @@ FILE_AUDIT = Table(
     key=("file_name",),
 )
 
+# The names of all files that have been read, including those without a line.
+_READ_FILES = "exports_read"
+
 
 def ingest_exports(store: TableStore, folder: str) -> None:
     """Parse a folder of exports once, and publish its raw events, rejected lines and line counts together.
@@ -32,10 +37,36 @@ def ingest_exports(store: TableStore, folder: str) -> None:
     Repeats, unknown event types and negative prices are accepted: cleaning is left to the warehouse.
     """
     with store.change() as draft:
-        lines = draft.split_off(RAW_EVENTS, read_exports(store.spark, folder), F.col("verdict") == ACCEPTED)
-        _, audit = together(
-            store.spark,
-            lambda: draft.replace(REJECTED_LINES, rejected_lines(lines)),
-            lambda: draft.replace(FILE_AUDIT, file_audit(lines), lines=F.max("n_lines"), accepted=F.max("n_accepted")),
-        )
-    log.info("%s: accepted %d of %d lines", folder, audit.counters["accepted"], audit.counters["lines"])
+        if draft.has(FACT_EVENTS):
+            raise ValueError(f"{store.root} is a warehouse already; append the exports to it")
+        for table in (RAW_EVENTS, REJECTED_LINES, FILE_AUDIT):
+            draft.empty(table)
+        draft.marks[_READ_FILES] = []
+        add_exports(draft, folder, export_names(store.spark, folder))
+
+
+def add_exports(draft: Draft, folder: str, names: Sequence[str]) -> DataFrame:
+    """Parse the named exports, and no others, into the three tables of `ingest_exports`. Returns their events."""
+    draft.ensure(FILE_AUDIT)
+    is_accepted = F.col("verdict") == ACCEPTED
+    lines = draft.split_off(RAW_EVENTS, read_exports(draft.spark, folder, names), is_accepted)
+    audit = file_audit(lines)
+    if draft.folders(FILE_AUDIT):
+        audit = audit.unionByName(draft.read(FILE_AUDIT)).groupBy("file_name").sum().toDF(*audit.columns)
+    _, audit = together(
+        draft.spark,
+        lambda: draft.append(REJECTED_LINES, rejected_lines(lines)),
+        lambda: draft.replace(FILE_AUDIT, audit, lines=F.max("n_lines"), accepted=F.max("n_accepted")),
+    )
+    draft.marks[_READ_FILES] = sorted([*read_export_names(draft), *names])
+    log.info("%s: accepted %d of %d lines so far", folder, audit.counters["accepted"], audit.counters["lines"])
+    return RAW_EVENTS.select(lines.where(is_accepted))
+
+
+def read_export_names(stored: Snapshot) -> list[str]:
+    return stored.marks.get(_READ_FILES, [])
+
+
+def unread_exports(stored: Snapshot, folder: str) -> list[str]:
+    """The files in a folder that a store has not read. A file is known by its name."""
+    return sorted(set(export_names(stored.spark, folder)) - set(read_export_names(stored)))

@@ -9,7 +9,7 @@ from cartpath import schema
 from cartpath.functions.steps import CART, PURCHASE, is_step
 from cartpath.operators import dimensions, rollups, sessions
 from cartpath.operators.facts import fact_events, normalized, with_derived_columns
-from cartpath.operators.joins import KeyFilter
+from cartpath.operators.joins import Keys
 from cartpath.operators.measures import funnel_by, funnel_measures, traffic_by, traffic_measures
 from cartpath.plans.concurrency import together
 from cartpath.sources.inputs import STORE_EVENTS, read_input
@@ -89,12 +89,10 @@ class Tables:
     @cached_property
     def visits(self) -> DataFrame:
         """Each user with each of their sessions. A stored summary knows these, except for the few shared ones."""
-        visits = self.events.select("user_id", "user_session")
-        if not self.is_stored(schema.SESSION_SUMMARY):
-            return visits.distinct()
-        summary = self[schema.SESSION_SUMMARY]
-        shared = KeyFilter(summary.where("not is_valid_session"), ["user_session"])
-        return shared.others(summary.select(*visits.columns)).unionByName(shared.passing(visits).distinct())
+        visit = schema.SHARED_VISITS.columns
+        if not self.is_stored(schema.SHARED_VISITS):
+            return self.events.select(*visit).distinct()
+        return self[schema.SESSION_SUMMARY].where("is_valid_session").select(*visit).union(self[schema.SHARED_VISITS])
 
     @cached_property
     def traffic(self) -> DataFrame:
@@ -104,11 +102,21 @@ class Tables:
     def funnel(self) -> DataFrame:
         return funnel_measures(self.pairs)
 
+    @cached_property
+    def product_traffic(self) -> DataFrame:
+        """Traffic that is good for grouping by product, category, brand and price band."""
+        return self[schema.PRODUCT_TRAFFIC] if self.is_stored(schema.PRODUCT_TRAFFIC) else self.traffic
+
+    @cached_property
+    def product_funnel(self) -> DataFrame:
+        """A funnel that is good for grouping by product, category, brand and price band."""
+        return self[schema.PRODUCT_FUNNEL] if self.is_stored(schema.PRODUCT_FUNNEL) else self.funnel
+
     @cached_property
     def checkout_funnel(self) -> DataFrame:
         """A funnel that is good only for carts and their purchases. Over a raw log it skips all other events."""
         if self.is_stored(schema.SESSION_PRODUCT_FUNNEL):
-            return self.funnel
+            return self.product_funnel
         return funnel_measures(sessions.session_product_funnel(self.events.where(is_step(CART) | is_step(PURCHASE))))
 
     def preaggregated(self, *, traffic: Sequence[str] = (), funnel: Sequence[str] = ()) -> "Tables":
@@ -139,24 +147,32 @@ def require_finished(stored: Snapshot) -> None:
 
 
 def _product_metrics(tables: Tables) -> DataFrame:
-    if tables.is_stored(schema.DIM_PRODUCT):
-        attributes = tables[schema.DIM_PRODUCT].select("product_id", "category_code", "brand", "avg_price")
-        products = attributes.join(traffic_by(tables.traffic, "product_id"), "product_id")
-    else:
-        products = dimensions.product_profile(tables.traffic)
-    return rollups.product_metrics(products, tables.funnel)
+    return rollups.product_metrics(dimensions.product_profile(tables.product_traffic), tables.product_funnel)
+
+
+def _by_attribute(rollup: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[[Tables], DataFrame]:
+    return lambda tables: rollup(tables.product_traffic, tables.product_funnel)
+
+
+def _shared_visits(tables: Tables) -> DataFrame:
+    """Spark moves the join below the deduplication only if it is a broadcast, so no crawler is shuffled whole."""
+    shared = Keys(tables[schema.SESSION_SUMMARY].where("not is_valid_session").select("user_session"), ["user_session"])
+    return shared.matching(tables.events.select(*schema.SHARED_VISITS.columns).distinct())
 
 
 _DERIVATIONS: dict[schema.Table, Callable[[Tables], DataFrame]] = {
     schema.FACT_EVENTS: lambda tables: fact_events(tables.raw),
-    schema.DIM_PRODUCT: lambda tables: dimensions.dim_product(tables.traffic),
+    schema.DIM_PRODUCT: lambda tables: dimensions.dim_product(tables.product_traffic),
     schema.DIM_CATEGORY: lambda tables: dimensions.dim_category(tables[schema.DIM_PRODUCT]),
     schema.SESSION_SUMMARY: lambda tables: sessions.session_summary(tables.facts),
     schema.SESSION_PRODUCT_FUNNEL: lambda tables: sessions.session_product_funnel(tables.events),
     schema.DAILY_FUNNEL: lambda tables: rollups.daily_funnel(tables.traffic, tables.events),
     schema.PRODUCT_METRICS: _product_metrics,
-    schema.CATEGORY_METRICS: lambda tables: rollups.category_metrics(tables.traffic, tables.funnel),
-    schema.BRAND_METRICS: lambda tables: rollups.brand_metrics(tables.traffic, tables.funnel),
-    schema.PRICE_BAND_METRICS: lambda tables: rollups.price_band_metrics(tables.traffic, tables.funnel),
+    schema.CATEGORY_METRICS: _by_attribute(rollups.category_metrics),
+    schema.BRAND_METRICS: _by_attribute(rollups.brand_metrics),
+    schema.PRICE_BAND_METRICS: _by_attribute(rollups.price_band_metrics),
     schema.USER_METRICS: lambda tables: rollups.user_metrics(tables.traffic, tables.events, tables.visits),
+    schema.PRODUCT_TRAFFIC: lambda tables: traffic_by(tables.traffic, *schema.PRODUCT_TRAFFIC.key),
+    schema.PRODUCT_FUNNEL: lambda tables: funnel_by(tables.funnel, *schema.PRODUCT_FUNNEL.key),
+    schema.SHARED_VISITS: _shared_visits,
 }

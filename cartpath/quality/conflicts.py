@@ -7,7 +7,7 @@ from cartpath.functions.numbers import total
 from cartpath.functions.steps import PURCHASE, is_step
 from cartpath.operators.components import connected_components
 from cartpath.operators.dimensions import VARIANT, product_variants, variant_preference
-from cartpath.operators.joins import KeyFilter
+from cartpath.operators.joins import Keys
 from cartpath.operators.measures import traffic_by
 from cartpath.plans.tables import Tables
 from cartpath.sources.scratch import materialize
@@ -15,7 +15,8 @@ from cartpath.sources.scratch import materialize
 
 def product_attribute_conflicts(tables: Tables) -> DataFrame:
     """Every variant of the products logged under more than one category or brand, and which one won."""
-    variants = product_variants(tables.traffic).select("product_id", *VARIANT, "n_events", "first_seen", "last_seen")
+    variants = product_variants(tables.product_traffic)
+    variants = variants.select("product_id", *VARIANT, "n_events", "first_seen", "last_seen")
     variants = materialize(variants)
     products = variants.groupBy("product_id").agg(
         F.count("*").alias("n_variants"), F.min(variant_preference()).alias("canonical")
@@ -33,8 +34,8 @@ def linked_user_groups(tables: Tables) -> DataFrame:
     """
     visits = tables.events.where(F.col("user_session").isNotNull()).select("user_session", "user_id")
     extremes = visits.groupBy("user_session").agg(F.min("user_id").alias("hub"), F.max("user_id").alias("largest"))
-    shared = materialize(extremes.where(F.col("hub") != F.col("largest")).drop("largest"))
-    sharers = KeyFilter(shared, ["user_session"]).passing(visits).distinct()
+    tokens = Keys(extremes.where(F.col("hub") != F.col("largest")).drop("largest"), ["user_session"])
+    shared, sharers = tokens.rows, tokens.matching(visits.distinct())
     links = sharers.join(shared, "user_session").select("user_id", "hub")
     members = connected_components(links).toDF("user_id", "group_id")
 

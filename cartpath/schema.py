@@ -188,6 +188,7 @@ SESSION_SUMMARY = Table(
         n_events n_views n_carts n_purchases has_view has_cart has_purchase revenue session_date"""
     ),
     key=("user_session",),
+    day_column="session_date",
 )
 SESSION_PRODUCT_FUNNEL = Table(
     "session_product_funnel",
@@ -249,8 +250,36 @@ USER_METRICS = Table(
         total_views total_carts total_purchases total_revenue is_purchaser is_repeat_purchaser activity_segment"""
     ),
     key=("user_id",),
+    day_column="last_seen_date",
 )
 
+# Partial results beside the eleven tables. The rollups share them instead of each reading all events and pairs,
+# and a merge adds to them instead of starting over.
+_ATTRIBUTION = ("product_id", "category_code", "brand", "price_band")
+PRODUCT_TRAFFIC = Table(
+    "partial_product_traffic",
+    (
+        *fields(f"{' '.join(_ATTRIBUTION)} category_id n_events view_events cart_events purchase_events"),
+        *fields("min_price max_price"),
+        Field("revenue_cents", "double", "Summed prices of purchase events, in cents"),
+        Field("price_cents", "double", "Summed prices of all events, in cents"),
+        Field("first_seen", "timestamp_ntz", "Time of the earliest event"),
+        Field("last_seen", "timestamp_ntz", "Time of the latest event"),
+    ),
+    key=(*_ATTRIBUTION, "category_id"),
+)
+PRODUCT_FUNNEL = Table(
+    "partial_product_funnel",
+    (
+        *fields(f"{' '.join(_ATTRIBUTION)} viewing_sessions carting_sessions purchasing_sessions"),
+        *fields("view_to_cart_sessions cart_to_purchase_sessions view_to_purchase_sessions"),
+        Field("n_pairs", "bigint", "Pairs of any kind"),
+    ),
+    key=_ATTRIBUTION,
+)
+# The users of the sessions that have several. Every other session names its user in the summary.
+SHARED_VISITS = Table("partial_shared_visits", fields("user_id user_session"), key=("user_id", "user_session"))
+
 BASE_TABLES = (FACT_EVENTS, DIM_PRODUCT, DIM_CATEGORY, SESSION_SUMMARY, SESSION_PRODUCT_FUNNEL)
 ROLLUP_TABLES = (DAILY_FUNNEL, PRODUCT_METRICS, CATEGORY_METRICS, BRAND_METRICS, PRICE_BAND_METRICS, USER_METRICS)
 WAREHOUSE_TABLES = BASE_TABLES + ROLLUP_TABLES

@@ -4,6 +4,9 @@ Spark's CSV reader assigns columns by position, so it cannot read such files tog
 text instead, split across tasks like any other file, and each line is typed by its own file's header.
 """
 
+from collections.abc import Sequence
+from urllib.parse import unquote, unquote_plus
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +27,25 @@ LINES_PER_PART = 500_000
 MAX_BROADCAST_FILES = 200_000
 
 
-def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Every non-empty line of the exports in a folder, with its `verdict` and the nine typed columns.
+def export_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the exports in a folder, without opening any."""
+    if unpacked := files.matching_names(spark, f"{folder}/export=*"):
+        encoded = (name.removeprefix("export=").removeprefix("__HIVE_DEFAULT_PARTITION__") for name in unpacked)
+        return sorted(unquote_plus(unquote(name)) for name in encoded)
+    # Spark reads no file whose name marks it as hidden.
+    return [name for name in files.matching_names(spark, f"{folder}/{EXPORT_FILES}") if not name.startswith(("_", "."))]
+
+
+def read_exports(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Every non-empty line of the exports in a folder, or of those `names`, with its `verdict` and nine typed columns.
 
     Columns match by exact name: unknown ones are ignored, absent ones are null. A line has the wrong shape
     if a quote is left open or it has not as many fields as its header, and a bad value if a required
     column is missing or is not of its type. A header is never accepted, as its time is no time.
     """
     lines = _read_lines(spark, folder)
+    if names is not None:
+        lines = lines.where(F.url_decode("encoded_name").isin(list(names)))
     lines = lines.select("path", "line_text").where(F.col("line_text") != "").join(_layouts(lines), "path")
     fields = F.col("fields")
     lines = lines.withColumn("fields", split_fields(F.col("line_text")))

@@ -26,6 +26,35 @@ FUNNEL_FILTERS = Table(
     key=("filter_id",),
 )
 
+# The A/B tests. A null or empty category means the whole shop, and a null end that the test is still running.
+EXPERIMENTS = Table(
+    "experiments",
+    (
+        Field("experiment_id", "bigint"),
+        Field("kind", "string"),
+        *fields("category_code"),
+        Field("starts_at", "timestamp_ntz"),
+        Field("ends_at", "timestamp_ntz"),
+        Field("control_share", "double"),
+    ),
+    key=("experiment_id",),
+)
+
+# The log of which user was put into which arm, with repeats and contradictions.
+EXPERIMENT_ASSIGNMENTS = Table(
+    "experiment_assignments",
+    (
+        Field("assignment_id", "bigint"),
+        Field("experiment_id", "bigint"),
+        *fields("user_id"),
+        Field("arm", "string"),
+        Field("assigned_at", "timestamp_ntz"),
+    ),
+    key=("assignment_id",),
+)
+
+INPUTS = (STORE_EVENTS, EVENT_FEED, EXPORT_LINES, FUNNEL_FILTERS, EXPERIMENTS, EXPERIMENT_ASSIGNMENTS)
+
 
 def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read under the declared schema, which saves the job that would infer it."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -69,6 +70,11 @@ class Workspace(ExitStack):
             self._scopes.pop(table).close()
 
 
+def reopened(table: DataFrame, spark: SparkSession) -> DataFrame:
+    """A written table in another session. That of a stateful stream has few partitions and no adaptive execution."""
+    return spark.read.schema(table.schema).parquet(*{unquote(path.rpartition("/")[0]) for path in table.inputFiles()})
+
+
 def _observed(rows: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     return rows.observe(observation, *(total.alias(name) for name, total in totals.items())), observation

@@ -44,6 +44,10 @@ class Snapshot:
         self._opened: dict[tuple[str, ...], DataFrame] = {}
         self._opening = threading.Lock()
 
+    def copy(self) -> "Snapshot":
+        """The tables as they are now, whatever is written to a draft afterwards."""
+        return Snapshot(self.spark, self.root, self.entries, self.marks)
+
     def has(self, table: Table | str) -> bool:
         return _name(table) in self.entries
 
@@ -108,9 +112,9 @@ class Draft(Snapshot):
         """Leave a table without rows."""
         self.entries[table.name] = _entry_for(table, {})
 
-    def clear(self) -> None:
-        """Start over from a store without tables."""
-        self.entries.clear()
+    def drop(self, table: Table) -> None:
+        """Take a table out of the store, if it is there."""
+        self.entries.pop(table.name, None)
 
     def replace(self, table: Table, rows: DataFrame, **counters: Column) -> Load:
         """Make `rows` the whole table. `counters` are aggregates to evaluate over them while writing."""
@@ -126,12 +130,14 @@ class Draft(Snapshot):
         return self._write(table, rows, kept, counters)
 
     def split_off(self, table: Table, rows: DataFrame, belongs: Column) -> DataFrame:
-        """Make the rows that belong the whole table, and return all of them, having computed `rows` only once."""
+        """Append the rows that belong to the table, and return all of them, having computed `rows` only once."""
+        self.ensure(table)
         load, path = self._new_load(table)
         rows = rows.withColumn("kept", belongs.cast("int"))
         rows.write.partitionBy("kept").parquet(path)
+        earlier = self._entry(table)["folders"].get(_ALL_DAYS, [])
         kept = [f"{load}/{name}" for name in files.matching_names(self.spark, f"{path}/kept=1")]
-        self.entries[table.name] = _entry_for(table, {_ALL_DAYS: kept})
+        self.entries[table.name] = _entry_for(table, {_ALL_DAYS: earlier + kept})
         return self.spark.read.schema(rows.schema).parquet(path).drop("kept")
 
     def _write(self, table: Table, rows: DataFrame, kept: dict, counters: Mapping[str, Column]) -> Load:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current from the live feed.
 
 An event may be resent, or arrive, weeks after it happened, and client clocks run ahead. A watermark would
-drop or double such events depending on where the batches end, so none is used. The session summary is a
-plain streaming aggregate. The other jobs take back what they published earlier, or must know rows that a
-batch load stored, so they look the keys and days that a batch touches up in their stored tables.
+drop or double such events depending on where the batches end, so none is used. Instead the jobs keep their
+tables by day, and a batch reads only the days that it touches. Where a row lies on the day on which its session
+or pair began, Spark's state store remembers that day, in one small row per key.
 """

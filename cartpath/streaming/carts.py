@@ -7,18 +7,17 @@ or withdraw it. Late deliveries and those without a session token are ignored.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpath.functions.calendar import day_of, epoch_seconds
 from cartpath.functions.steps import CART, PURCHASE, is_step
-from cartpath.operators.joins import KeyFilter, join_on_key, stacked
+from cartpath.operators.joins import Keys, join_on_key, stacked
 from cartpath.plans.concurrency import together
 from cartpath.schema import PAIR_KEY, Field, Table, fields
-from cartpath.sources.scratch import materialized
-from cartpath.sources.store import Draft, Snapshot, TableStore
+from cartpath.sources.store import Draft, Load, Snapshot, TableStore
 from cartpath.streaming.keyed import KeyedTable
-from cartpath.streaming.runner import FeedJob, is_late
+from cartpath.streaming.runner import Batch, FeedJob, FirstDays, is_late
 
 WAIT = timedelta(minutes=60)
 
@@ -37,44 +36,48 @@ CART_SIGNALS = Table(
 )
 OPEN_CARTS = Table("open_carts", _CART_FIELDS, key=PAIR_KEY)
 CART_ALERTS = KeyedTable(
-    "cart_alerts", (*_CART_FIELDS, Field("stands", "boolean", "False once the alert is withdrawn")), key=PAIR_KEY
+    "cart_alerts",
+    (*_CART_FIELDS, Field("stands", "boolean", "False once the alert is withdrawn"), Field("cart_date", "date")),
+    PAIR_KEY,
+    day_column="cart_date",
 )
 
 
 def abandoned_carts(stored: Snapshot) -> DataFrame:
     """The alerts that stand: one per abandoned cart."""
-    return CART_ALERTS.current(stored).where("stands").drop("stands")
+    return CART_ALERTS.current(stored).where("stands").drop("stands", "cart_date")
 
 
-def watch_batch(draft: Draft, batch: DataFrame) -> dict[str, int]:
-    """Look again at the carts that the batch touches and those still open."""
-    is_ignored = F.isnull("user_session") | is_late()
-    heeded = batch.where(~is_ignored & (is_step(CART) | is_step(PURCHASE)))
+def watch_batch(draft: Draft, batch: Batch) -> dict[str, int]:
+    """Look again at the carts that the batch touches and those still open, on just the days that they wait."""
     latest = F.greatest(F.max(epoch_seconds("received_at")), F.lit(draft.marks.get(_CLOCK_MARK)))
-    signals, (ignored, clock) = together(
+    heeded = _heeded(batch.rows)
+    waiting = stacked((heeded, draft.read(OPEN_CARTS))).groupBy(*PAIR_KEY).agg(F.min("cart_time").alias("cart_time"))
+    watched, _, (ignored, clock) = together(
         draft.spark,
+        lambda: Keys(waiting, PAIR_KEY, batch.workspace, open_days=F.collect_set(day_of("cart_time"))),
         lambda: draft.append(CART_SIGNALS, heeded.withColumn("event_date", day_of("event_time"))),
-        lambda: batch.agg(F.count_if(is_ignored), latest).first(),
+        lambda: batch.rows.agg(F.count_if(_is_ignored()), latest).first(),
     )
     draft.marks[_CLOCK_MARK] = clock
 
-    watched = KeyFilter(stacked((signals.rows, draft.read(OPEN_CARTS))), PAIR_KEY)
-    standing = CART_ALERTS.current(draft, among=watched).where("stands")
+    cart_days = {*batch.first_days, *watched.totals["open_days"]}
+    signals = draft.read(CART_SIGNALS, cart_days | {day + timedelta(days=1) for day in cart_days})
+    carts = batch.workspace.write(cart_outcomes(watched.matching(signals)))
+    standing = CART_ALERTS.current(draft, watched, cart_days).where("stands")
     is_unbought, is_due = ~F.col("purchased"), epoch_seconds("deadline") < F.lit(clock)
-    with materialized(cart_outcomes(watched.passing(draft.read(CART_SIGNALS)))) as carts:
-        changed, still_open = together(
-            draft.spark,
-            lambda: CART_ALERTS.upsert(draft, _changes(standing, carts.withColumn("stands", is_unbought & is_due))),
-            lambda: draft.replace(OPEN_CARTS, carts.where(is_unbought & ~is_due)),
-        )
+    changed, still_open = together(
+        draft.spark,
+        lambda: _store_alerts(draft, _changes(standing, carts.withColumn("stands", is_unbought & is_due))),
+        lambda: draft.replace(OPEN_CARTS, carts.where(is_unbought & ~is_due)),
+    )
     return {"ignored_rows": ignored, "alerts_changed": changed.n_rows, "carts_left_open": still_open.n_rows}
 
 
 def settle_open_carts(store: TableStore) -> None:
     """At the end of the stream no purchase can come any more, so every open cart becomes an alert."""
     with store.change() as draft:
-        alerts = abandoned_carts(draft).unionByName(draft.read(OPEN_CARTS))
-        CART_ALERTS.replace(draft, alerts.withColumn("stands", F.lit(True)))
+        _store_alerts(draft, draft.read(OPEN_CARTS).withColumn("stands", F.lit(True)))
         draft.empty(OPEN_CARTS)
 
 
@@ -108,4 +111,23 @@ def _changes(standing: DataFrame, verdicts: DataFrame) -> DataFrame:
     return compared.where(~alert.eqNullSafe(F.col("previous")))
 
 
-ABANDONED_CARTS = FeedJob("abandoned_carts", watch_batch, (CART_SIGNALS, OPEN_CARTS, CART_ALERTS.table))
+def _store_alerts(draft: Draft, alerts: DataFrame) -> Load:
+    return CART_ALERTS.upsert(draft, alerts.withColumn("cart_date", day_of("cart_time")))
+
+
+def _is_ignored() -> Column:
+    return F.isnull("user_session") | is_late()
+
+
+def _heeded(deliveries: DataFrame) -> DataFrame:
+    return deliveries.where(~_is_ignored() & (is_step(CART) | is_step(PURCHASE)))
+
+
+def _cart_times(deliveries: DataFrame) -> DataFrame:
+    """A purchase touches its pair, but only a cart gives it its day."""
+    return _heeded(deliveries).withColumn("event_time", F.when(is_step(CART), F.col("event_time")))
+
+
+ABANDONED_CARTS = FeedJob(
+    "abandoned_carts", watch_batch, (CART_SIGNALS, OPEN_CARTS, CART_ALERTS.table), FirstDays(PAIR_KEY, _cart_times)
+)

@@ -1,16 +1,14 @@
 """Keep the fact table current, storing each event exactly once however late or often it arrives."""
 
-from pyspark.sql import DataFrame
-
 from cartpath.plans.incremental import merge_deliveries
 from cartpath.schema import FACT_EVENTS
 from cartpath.sources.store import Draft
-from cartpath.streaming.runner import FeedJob
+from cartpath.streaming.runner import Batch, FeedJob
 
 
-def ingest_batch(draft: Draft, batch: DataFrame) -> dict[str, int]:
+def ingest_batch(draft: Draft, batch: Batch) -> dict[str, int]:
     """If the store is a built warehouse, its other tables follow the new events in the same change."""
-    return {"rows_read": batch.count(), "rows_written": merge_deliveries(draft, batch).n_rows}
+    return {"rows_read": batch.rows.count(), "rows_written": merge_deliveries(draft, batch.rows).n_rows}
 
 
 FACT_INGEST = FeedJob("fact_ingest", ingest_batch, (FACT_EVENTS,))

@@ -8,38 +8,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.functions.numbers import total
-from cartpath.operators.joins import KeyFilter, stacked
+from cartpath.operators.joins import Keys, stacked
 from cartpath.operators.measures import PAIR_COUNTS
 from cartpath.operators.sessions import FIRST_TIMES, pair_times, with_pair_flags
+from cartpath.plans.concurrency import together
 from cartpath.schema import PAIR_KEY, Field, Table, fields
-from cartpath.sources.scratch import materialized
 from cartpath.sources.store import Draft
 from cartpath.streaming.keyed import KeyedTable
-from cartpath.streaming.runner import FeedJob
+from cartpath.streaming.runner import Batch, FeedJob, FirstDays
 
 _STATE = (*FIRST_TIMES, "event_date")
 _COUNTS = ("n_pairs", *(f"{flag}_pairs" for flag in PAIR_COUNTS))
 
-LIVE_PAIRS = KeyedTable("live_pairs", fields(" ".join((*PAIR_KEY, *_STATE))), key=PAIR_KEY)
+LIVE_PAIRS = KeyedTable("live_pairs", fields(" ".join((*PAIR_KEY, *_STATE))), PAIR_KEY, day_column="event_date")
 LIVE_DAILY_FUNNEL = Table(
     "live_daily_funnel", (*fields("event_date"), *(Field(name, "bigint") for name in _COUNTS)), key=("event_date",)
 )
 
 
-def advance_funnel(draft: Draft, batch: DataFrame) -> dict[str, int]:
-    with materialized(_changed_pairs(draft, batch)) as changes:
-        written = LIVE_PAIRS.upsert(draft, changes.select(*PAIR_KEY, "after.*"))
-        corrections = _as_counts(changes, "before", sign=-1), _as_counts(changes, "after", sign=1)
-        days = stacked((draft.read(LIVE_DAILY_FUNNEL), *corrections)).groupBy("event_date")
-        days = days.agg(*(total(name).alias(name) for name in _COUNTS))
-        draft.replace(LIVE_DAILY_FUNNEL, days.where(F.col("n_pairs") > 0))
+def advance_funnel(draft: Draft, batch: Batch) -> dict[str, int]:
+    changes = batch.workspace.write(_changed_pairs(draft, batch))
+    corrections = _as_counts(changes, "before", sign=-1), _as_counts(changes, "after", sign=1)
+    days = stacked((draft.read(LIVE_DAILY_FUNNEL), *corrections)).groupBy("event_date")
+    days = days.agg(*(total(name).alias(name) for name in _COUNTS))
+    written, _ = together(
+        draft.spark,
+        lambda: LIVE_PAIRS.upsert(draft, changes.select(*PAIR_KEY, "after.*")),
+        lambda: draft.replace(LIVE_DAILY_FUNNEL, days.where(F.col("n_pairs") > 0)),
+    )
     return {"pairs_changed": written.n_rows}
 
 
-def _changed_pairs(draft: Draft, batch: DataFrame) -> DataFrame:
+def _changed_pairs(draft: Draft, batch: Batch) -> DataFrame:
     """The state of each changed pair `before` and `after` the batch. It consists of minima, so repeats are harmless."""
-    previous = LIVE_PAIRS.current(draft, among=KeyFilter(batch, PAIR_KEY)).withColumn("was_stored", F.lit(True))
-    pairs = stacked((previous, batch.groupBy(*PAIR_KEY).agg(*pair_times()))).groupBy(*PAIR_KEY)
+    offered = Keys(batch.rows.groupBy(*PAIR_KEY).agg(*pair_times()), PAIR_KEY, batch.workspace)
+    previous = LIVE_PAIRS.current(draft, offered, batch.first_days).withColumn("was_stored", F.lit(True))
+    pairs = stacked((previous, offered.rows)).groupBy(*PAIR_KEY)
     states = pairs.agg(
         F.struct(*(F.min(F.when(F.col("was_stored"), F.col(name))).alias(name) for name in _STATE)).alias("before"),
         F.struct(*(F.min(name).alias(name) for name in _STATE)).alias("after"),
@@ -53,4 +57,4 @@ def _as_counts(changes: DataFrame, state: str, sign: int) -> DataFrame:
     return pairs.select("event_date", F.lit(sign).alias("n_pairs"), *flagged)
 
 
-PRODUCT_FUNNEL = FeedJob("product_funnel", advance_funnel, (LIVE_PAIRS.table, LIVE_DAILY_FUNNEL))
+PRODUCT_FUNNEL = FeedJob("product_funnel", advance_funnel, (LIVE_PAIRS.table, LIVE_DAILY_FUNNEL), FirstDays(PAIR_KEY))

@@ -5,7 +5,6 @@ Late deliveries are set aside instead of counted, so an hour's figures are final
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.functions.calendar import day_of, hour_of
@@ -18,7 +17,7 @@ from cartpath.plans.incremental import insert_new_events
 from cartpath.schema import FACT_EVENTS, Field, Table, fields
 from cartpath.sources.inputs import EVENT_FEED
 from cartpath.sources.store import Draft
-from cartpath.streaming.runner import FeedJob, is_late
+from cartpath.streaming.runner import Batch, FeedJob, is_late
 
 _COUNTS = ("views", "carts", "purchases")
 
@@ -43,13 +42,13 @@ LATE_DELIVERIES = Table(
 COUNTED_EVENTS = replace(FACT_EVENTS, name="hourly_counted_events", file_columns=(), sort_columns=())
 
 
-def count_batch(draft: Draft, batch: DataFrame) -> dict[str, int]:
+def count_batch(draft: Draft, batch: Batch) -> dict[str, int]:
     """Add the events that have not been counted yet, and the number of late rows, to their hours."""
-    batch = batch.withColumn("received_date", day_of("received_at"))
+    deliveries = batch.rows.withColumn("received_date", day_of("received_at"))
     late, new = together(
         draft.spark,
-        lambda: draft.append(LATE_DELIVERIES, batch.where(is_late())),
-        lambda: insert_new_events(draft, COUNTED_EVENTS, batch.where(~is_late())),
+        lambda: draft.append(LATE_DELIVERIES, deliveries.where(is_late())),
+        lambda: insert_new_events(draft, COUNTED_EVENTS, deliveries.where(~is_late())),
     )
     hour = hour_of("event_time").alias("hour_start")
     increments = (

@@ -1,42 +1,51 @@
 """Stored tables that a stream upserts into."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartpath.operators.joins import KeyFilter
+from cartpath.operators.joins import Keys
+from cartpath.plans.compaction import MAX_FOLDERS_PER_DAY
 from cartpath.schema import Field, Table
 from cartpath.sources.store import Draft, Load, Snapshot
 
-MAX_REVISIONS = 24
-
 
 class KeyedTable:
-    """A table with one current row per key.
+    """A table with one current row per key, stored by day.
 
-    Late events touch rows of every day, so rewriting the touched files would rewrite the table on each
-    batch. An upsert therefore appends its rows under a new revision, and readers take each key's latest.
-    After `max_revisions` upserts the revisions are folded into one, which also bounds the rows per key.
+    A batch changes few rows of a day, so an upsert appends its rows under a new revision, and readers take each
+    key's latest. A day that has gathered `max_revisions` is folded into one, which also bounds the rows per key.
     """
 
-    def __init__(self, name: str, fields: tuple[Field, ...], key: tuple[str, ...], max_revisions: int = MAX_REVISIONS):
+    def __init__(
+        self,
+        name: str,
+        fields: tuple[Field, ...],
+        key: tuple[str, ...],
+        day_column: str,
+        max_revisions: int = MAX_FOLDERS_PER_DAY,
+    ):
         self.key = key
-        self.table = Table(name, (*fields, Field("revision", "int", "The highest one of a key is its current row")))
+        revision = Field("revision", "int", "The highest one of a key is its current row")
+        self.table = Table(name, (*fields, revision), day_column=day_column)
         self.max_revisions = max_revisions
 
-    def current(self, stored: Snapshot, among: KeyFilter | None = None) -> DataFrame:
-        """The current rows, or only those whose key passes a filter."""
-        rows = stored.read(self.table)
-        if among:
-            rows = among.passing(rows)
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("revision")))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "revision")
-
-    def replace(self, draft: Draft, rows: DataFrame) -> Load:
-        """Make `rows`, at most one per key, the whole table."""
-        return draft.replace(self.table, rows.withColumn("revision", F.lit(0)))
+    def current(self, stored: Snapshot, among: Keys | None = None, days: Collection[date] | None = None) -> DataFrame:
+        """The current rows, or only those of some keys, whose current rows are known to lie on `days`."""
+        rows = stored.read(self.table, days)
+        return self._latest(among.matching(rows) if among else rows).drop("revision")
 
     def upsert(self, draft: Draft, rows: DataFrame) -> Load:
         """Insert or replace rows, at most one per key."""
-        if len(draft.folders(self.table)) >= self.max_revisions:
-            self.replace(draft, self.current(draft))
-        return draft.append(self.table, rows.withColumn("revision", F.lit(len(draft.folders(self.table)))))
+        counter = f"revision:{self.table.name}"
+        draft.marks[counter] = draft.marks.get(counter, 0) + 1
+        load = draft.append(self.table, rows.withColumn("revision", F.lit(draft.marks[counter])))
+        if crowded := [day for day in load.days if len(draft.folders(self.table, [day])) >= self.max_revisions]:
+            draft.replace_days(self.table, self._latest(draft.read(self.table, crowded)), crowded)
+        return load
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("revision")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

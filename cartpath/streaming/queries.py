@@ -22,7 +22,7 @@ def stream_hourly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of every session."""
-    return sessions.LIVE_SESSIONS.current(_replayed(spark, data_dir, sessions.SESSION_SUMMARIES).snapshot())
+    return sessions.live_sessions(_replayed(spark, data_dir, sessions.SESSION_SUMMARIES).snapshot())
 
 
 def stream_product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,21 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartpath.functions.calendar import day_of, days_covered
+from cartpath.operators.joins import stacked
 from cartpath.plans.compaction import compact_days
 from cartpath.schema import Table
-from cartpath.sources.inputs import EVENT_FEED
+from cartpath.session import STATE_ON_DISK, changed_settings
+from cartpath.sources.inputs import EVENT_FEED, stream_parquet
+from cartpath.sources.scratch import Workspace, reopened
 from cartpath.sources.store import Draft, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
@@ -23,16 +26,41 @@ MAX_DELAY = timedelta(hours=24)
 
 
 @dataclass(frozen=True)
-class FeedJob:
-    """`apply` makes one batch's changes to the job's `tables` in a draft, and returns counts of what it did.
+class FirstDays:
+    """Has the state store remember, per `key`, the day of the earliest `event_time` among `rows` of the feed."""
 
-    The batches are those of the feed itself, or of the stateful stream that `prepare` makes of it.
-    """
+    key: tuple[str, ...]
+    rows: Callable[[DataFrame], DataFrame] = lambda feed: feed
+
+    def of(self, feed: DataFrame) -> DataFrame:
+        """For each key that a batch touches, the days between which its first day lies, before and after the batch.
+
+        That is a single day, unless the batch itself brought the earliest one.
+        """
+        day, this_batch = day_of("event_time"), F.current_timestamp()
+        earliest = F.when(day.isNotNull(), F.struct(day.alias("day"), this_batch.alias("batch")))
+        keys = self.rows(feed).groupBy(*self.key).agg(F.min(earliest).alias("earliest"), F.max(day).alias("latest"))
+        until = F.when(F.col("earliest.batch") == this_batch, F.col("latest")).otherwise(F.col("earliest.day"))
+        return keys.select(F.col("earliest.day").alias("from_day"), until.alias("until_day"))
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Some deliveries, and for a job with `first_days`, the days on which their keys began or had begun."""
+
+    rows: DataFrame
+    first_days: list[date]
+    workspace: Workspace
+
+
+@dataclass(frozen=True)
+class FeedJob:
+    """`apply` makes one batch's changes to the job's `tables` in a draft, and returns counts of what it did."""
 
     name: str
-    apply: Callable[[Draft, DataFrame], Mapping[str, int]]
+    apply: Callable[[Draft, Batch], Mapping[str, int]]
     tables: tuple[Table, ...]
-    prepare: Callable[[DataFrame], DataFrame] | None = None
+    first_days: FirstDays | None = None
 
     def totals(self, stored: Snapshot) -> Counter[str]:
         """The number of `batches` applied so far, and the sums of their counts."""
@@ -62,49 +90,36 @@ def start_job(
     """
     with store.change() as draft:
         draft.ensure(*job.tables)
-    reader = store.spark.readStream.schema(EVENT_FEED.ddl)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    feed = reader.parquet(inbox)
-    stream = job.prepare(feed) if job.prepare else feed
+    feed = stream_parquet(store.spark, inbox, EVENT_FEED.ddl, max_files_per_batch)
+    stream = stacked((feed.withColumn("is_delivery", F.lit(True)), job.first_days.of(feed))) if job.first_days else feed
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda batch, batch_id: _apply_once(job, store, batch, batch_id))
         .option("checkpointLocation", checkpoint or f"{store.root}/_checkpoints/{job.name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    if not job.prepare:
+    partitions = {"spark.sql.shuffle.partitions": state_partitions or store.spark.sparkContext.defaultParallelism}
+    with changed_settings(store.spark, STATE_ON_DISK | partitions if job.first_days else {}):
         return writer.start()
-    with _shuffle_partitions(store.spark, state_partitions or store.spark.sparkContext.defaultParallelism):
-        return writer.start()
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so the change need not outlast that."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
 
 
 def _apply_once(job: FeedJob, store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Publish a batch's changes together with its id, so that the batch is skipped if Spark repeats it."""
     stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
     last_batch = f"last_batch:{job.name}"
-    with store.change() as draft:
+    with Workspace() as workspace, store.change() as draft:
         last_stream_id, last_batch_id = draft.marks.get(last_batch, (stream_id, None))
-        if job.prepare and last_stream_id != stream_id:
+        if last_stream_id != stream_id:
             raise RuntimeError(f"{job.name} needs the checkpoint that its tables in {store.root} were made with")
-        if (last_stream_id, last_batch_id) == (stream_id, batch_id):
-            # Spark's own state advances only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
+        first_days = []
+        if job.first_days:
+            # Spark's own state advances only if the batch is computed, so this comes before the test for a repeat.
+            batch, totals = workspace.write_with_totals(batch, days=days_covered("from_day", "until_day"))
+            batch, first_days = EVENT_FEED.select(reopened(batch, store.spark).where("is_delivery")), totals["days"]
+        if last_batch_id == batch_id:
             log.info("%s: batch %d was already applied", job.name, batch_id)
             return
-        counts = job.apply(draft, batch)
+        counts = job.apply(draft, Batch(batch, first_days, workspace))
         for table in job.tables:
             compact_days(draft, table)
         draft.marks[last_batch] = [stream_id, batch_id]

@@ -1,65 +1,55 @@
-"""A live summary of every session, kept in Spark's state store.
+"""A live summary of every session.
 
-Events may arrive in any order and no pause ends a session, so there is no watermark: the state holds one
-key per event and one row per session, and a batch touches only its own. Use the RocksDB state store.
+Events may arrive in any order and no pause ends a session. A delivery is new if the events of its day lack it,
+and the new events are merged into the stored summaries of their sessions.
 """
 
-from collections.abc import Iterator
+from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartpath.functions.calendar import seconds_between
-from cartpath.functions.steps import STEP_COUNTS, revenue, step_counts
-from cartpath.operators.facts import normalized
-from cartpath.schema import EVENT_COLUMNS, fields
-from cartpath.sources.store import Draft
+from cartpath.functions.calendar import day_of
+from cartpath.operators.joins import Keys, stacked
+from cartpath.operators.sessions import merged_session_parts, session_visits
+from cartpath.plans.incremental import insert_new_events
+from cartpath.schema import FACT_EVENTS, fields
+from cartpath.sources.store import Draft, Snapshot
 from cartpath.streaming.keyed import KeyedTable
-from cartpath.streaming.runner import FeedJob
+from cartpath.streaming.runner import Batch, FeedJob, FirstDays
+
+_KEY = ("user_session",)
 
 LIVE_SESSIONS = KeyedTable(
     "live_sessions",
     fields(
         """user_session user_id is_valid_session session_start session_end session_duration_s
-        n_events n_views n_carts n_purchases revenue"""
+        n_events n_views n_carts n_purchases revenue session_date"""
     ),
-    key=("user_session",),
+    _KEY,
+    day_column="session_date",
 )
+SUMMARISED_EVENTS = replace(FACT_EVENTS, name="summarised_events", file_columns=(), sort_columns=())
 
 
-def running_summaries(feed: DataFrame) -> DataFrame:
-    """The stream of session summaries; each batch holds those that it changed."""
-    return (
-        _first_deliveries(feed)
-        .groupBy("user_session")
-        .agg(
-            F.expr("max(struct(event_time, user_id)).user_id as user_id"),
-            F.expr("min(user_id) = max(user_id) as is_valid_session"),
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("session_end"),
-            F.count("*").alias("n_events"),
-            *step_counts(STEP_COUNTS),
-            revenue().alias("revenue"),
-        )
-        .withColumn("session_duration_s", seconds_between("session_start", "session_end"))
-    )
-
+def live_sessions(stored: Snapshot) -> DataFrame:
+    """The current summary of every session."""
+    return LIVE_SESSIONS.current(stored).drop("session_date")
 
-def store_summaries(draft: Draft, changed: DataFrame) -> dict[str, int]:
-    return {"sessions_changed": LIVE_SESSIONS.upsert(draft, changed).n_rows}
 
+def summarise_batch(draft: Draft, batch: Batch) -> dict[str, int]:
+    new = insert_new_events(draft, SUMMARISED_EVENTS, batch.rows)
+    added = Keys(_merged(session_visits(new.rows).withColumn("is_valid_session", F.lit(True))), _KEY, batch.workspace)
+    sessions = _merged(stacked((LIVE_SESSIONS.current(draft, added, batch.first_days), added.rows)))
+    changed = LIVE_SESSIONS.upsert(draft, sessions.withColumn("session_date", day_of("session_start")))
+    return {"sessions_changed": changed.n_rows}
 
-def _first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each event once. On a stream Spark shuffles every copy, so a flood of them is thinned out beforehand."""
 
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+def _merged(parts: DataFrame) -> DataFrame:
+    has_one_user = F.expr("bool_and(is_valid_session) and min(user_id) = max(user_id) as is_valid_session")
+    return parts.groupBy(*_KEY).agg(has_one_user, *merged_session_parts())
 
-    # State keys are compared as bytes; adding zero turns a price of -0.0 into 0.0.
-    events = normalized(feed).withColumn("price", F.col("price") + 0.0).select(*EVENT_COLUMNS)
-    return events.mapInArrow(without_copies, events.schema).dropDuplicates()
 
-
-SESSION_SUMMARIES = FeedJob("session_summary", store_summaries, (LIVE_SESSIONS.table,), prepare=running_summaries)
+SESSION_SUMMARIES = FeedJob(
+    "session_summary", summarise_batch, (LIVE_SESSIONS.table, SUMMARISED_EVENTS), FirstDays(_KEY)
+)

@@ -6,14 +6,14 @@ from collections.abc import Iterable, Sequence
 import duckdb
 from pyspark.sql import DataFrame
 
-from cartpath.sources.inputs import EVENT_FEED, EXPORT_LINES, FUNNEL_FILTERS, STORE_EVENTS
+from cartpath.sources.inputs import INPUTS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def duckdb_on(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in (STORE_EVENTS, EVENT_FEED, EXPORT_LINES, FUNNEL_FILTERS):
+    for table in INPUTS:
         connection.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
     return connection
 

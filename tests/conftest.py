@@ -1,4 +1,5 @@
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pytest
@@ -8,14 +9,18 @@ from cartpath.plans.build import build_warehouse
 from cartpath.plans.tables import Tables
 from cartpath.session import start_session
 from cartpath.sources.inputs import STORE_EVENTS, read_input
-from cartpath.sources.store import TableStore
+from cartpath.sources.scratch import CHECKPOINT_SETTING
+from cartpath.sources.store import Snapshot, TableStore
 from tests import shops
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
+        # Tests are short, so compiling further than the first tier costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": "8",
         # This zone skipped the first hour of 6 October 2019, which shows up any use of local time.
         "spark.sql.session.timeZone": "America/Asuncion",
@@ -47,8 +52,24 @@ def as_on_a_cluster(settings) -> None:
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def days_read(monkeypatch) -> dict[str, set]:
+    """Gathers which days of each stored table are opened."""
+    opened, read = defaultdict(set), Snapshot.read
+
+    def recorded(stored, table, days=None):
+        if getattr(table, "day_column", None):
+            opened[table.name] |= stored.days(table) if days is None else stored.days(table) & set(days)
+        return read(stored, table, days)
+
+    monkeypatch.setattr(Snapshot, "read", recorded)
+    return opened
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of samples")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cartpath.schema import Table
-from cartpath.sources.inputs import EVENT_FEED, EXPORT_LINES, FUNNEL_FILTERS, STORE_EVENTS
+from cartpath.sources.inputs import INPUTS, STORE_EVENTS
 from cartpath.sources.literals import literal_table
 
 _ARROW_TYPES = {
@@ -63,10 +63,10 @@ def write_parquet(path: Path, table: Table, rows: Iterable[Sequence]) -> None:
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
 
 
-def write_shop(folder: Path, log=(), feed=(), lines=(), filters=()) -> str:
-    """A data folder with the four inputs. Deliveries, lines and filters are numbered here."""
+def write_shop(folder: Path, log=(), feed=(), lines=(), filters=(), experiments=(), assignments=()) -> str:
+    """A data folder with all inputs. The rows of all but the log are numbered here."""
     write_parquet(folder / f"{STORE_EVENTS.name}.parquet", STORE_EVENTS, log)
-    for table, rows in ((EVENT_FEED, feed), (EXPORT_LINES, lines), (FUNNEL_FILTERS, filters)):
+    for table, rows in zip(INPUTS[1:], (feed, lines, filters, experiments, assignments), strict=True):
         write_parquet(folder / f"{table.name}.parquet", table, ((number, *row) for number, row in enumerate(rows)))
     return str(folder)
 
@@ -76,7 +76,8 @@ def write_messy_shop(folder: Path) -> str:
     chance = random.Random(1)
     log = random_events(chance, n_visits=8500)
     log += [_twin(original) for original in log if original.product_id < 24 and original.user_session]
-    return write_shop(folder, log, random_deliveries(chance, log, 300), _export_lines(chance), _filters(chance))
+    others = random_deliveries(chance, log, 300), _export_lines(chance), _filters(chance), *_experiments(chance, log)
+    return write_shop(folder, log, *others)
 
 
 def random_events(chance: random.Random, n_visits: int) -> list[Event]:
@@ -172,3 +173,21 @@ def _filters(chance: random.Random) -> list[tuple]:
         days,
     )
     return [tuple(map(chance.choice, choices)) for _ in range(300)]
+
+
+def _experiments(chance: random.Random, log: list[Event]) -> tuple[list[tuple], list[tuple]]:
+    """Experiments and their assignments, some of which name none of them, lie on a bound or contradict each other."""
+    experiments = [
+        ("ranking", None, DAYS[0], None, 0.5),
+        ("checkout", "", DAYS[2], DAYS[9], 0.3),
+        ("ranking", _code(1), DAYS[1], DAYS[-1], 1.0),
+        ("checkout", "nowhere", DAYS[1], None, 0.0),
+        ("banner", None, DAYS[1], None, 0.5),
+        ("ranking", None, datetime(2030, 1, 1), None, 0.5),
+    ]
+    arms = ["control", "treatment"] * 20 + [None, "", "Control"]
+    assignments = [
+        (chance.randrange(7), seen.user_id, chance.choice(arms), chance.choice([seen.event_time, chance.choice(DAYS)]))
+        for seen in chance.choices(log, k=3000)
+    ]
+    return experiments, assignments + assignments[::7]

@@ -1,5 +1,6 @@
 """Building a warehouse, stopping, and keeping it current. However it came about, it equals a plain build."""
 
+import logging
 import random
 from datetime import date, datetime
 
@@ -9,13 +10,16 @@ import pytest
 from cartpath import definitions
 from cartpath.operators.sessions import ATTRIBUTE_TIMES
 from cartpath.plans import backfill
+from cartpath.plans.append import append_exports
 from cartpath.plans.build import RUN_LOG, build_warehouse, write_table
 from cartpath.plans.funnel_upsert import upsert_pairs
 from cartpath.plans.incremental import apply_deliveries
+from cartpath.plans.ingest import REJECTED_LINES
 from cartpath.plans.tables import Tables
 from cartpath.schema import BASE_TABLES, DAILY_FUNNEL, FACT_EVENTS, SESSION_PRODUCT_FUNNEL, WAREHOUSE_TABLES
+from cartpath.sources import files
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
-from tests.shops import event, log_of, random_events, write_shop
+from tests.shops import Event, csv_line, event, log_of, random_events, write_shop
 
 EVENTS = random_events(random.Random(2), n_visits=300)
 NOVEMBER = date(2019, 11, 1)
@@ -48,14 +52,14 @@ def test_large_tables_are_stored_by_day_and_sorted_for_lookups(sample_warehouse,
 
 
 def test_a_stopped_build_is_finished_without_touching_finished_work(store, tmp_path, monkeypatch):
-    def fail_in_november(events, days):
+    def fail_in_november(events, days, overnight):
         if NOVEMBER in days:
             raise InterruptedError
-        return pairs_begun_on(events, days)
+        return pairs_within(events, days, overnight)
 
-    raw, pairs_begun_on = log_of(store.spark, EVENTS), backfill.pairs_begun_on
+    raw, pairs_within = log_of(store.spark, EVENTS), backfill.pairs_within
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(backfill, "pairs_begun_on", fail_in_november)
+        patch.setattr(backfill, "pairs_within", fail_in_november)
         build_warehouse(store, raw, months_per_pass=2)
     stopped = store.snapshot()
     assert max(stopped.days(SESSION_PRODUCT_FUNNEL)) == date(2019, 10, 31)
@@ -100,6 +104,63 @@ def test_merging_equals_a_full_build_and_merging_again_changes_nothing(store, tm
     assert apply_deliveries(store, deliveries).after.entries == merge.after.entries
 
 
+def test_merging_one_event_reads_and_rewrites_only_the_days_that_it_touches(store, days_read):
+    def visit(day: int, step: str):
+        return event(f"10-{day:02} 09:00", step, user_id=day, user_session=f"s{day}")
+
+    build_warehouse(store, log_of(store.spark, [visit(day, "view") for day in range(1, 11)]))
+    days_read.clear()
+
+    merge = apply_deliveries(store, log_of(store.spark, [visit(4, "purchase")]))
+
+    touched = {date(2019, 10, 4)}
+    assert days_read[FACT_EVENTS.name] == days_read[SESSION_PRODUCT_FUNNEL.name] == touched
+    for table in (table for table in WAREHOUSE_TABLES if table.day_column):
+        others = merge.before.days(table) - touched
+        assert len(others) == 9 and merge.after.folders(table, others) == merge.before.folders(table, others)
+        assert merge.after.folders(table, touched) != merge.before.folders(table, touched)
+
+
+def test_further_exports_are_found_credited_and_added_once(store, tmp_path, monkeypatch, caplog):
+    def arrive(name: str, events, *more_lines: str) -> None:
+        (inbox / name).write_text("\n".join([*map(csv_line, [Event._fields, *events]), *more_lines]))
+
+    def crash(*manifest):
+        raise InterruptedError
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    october = [event("10-31 23:50", "view"), event("10-30 10:00", "purchase", user_session=None)]
+    late, next_day = event("10-31 23:55", "cart", user_id=7), event("11-01 00:05", "purchase")
+    stranger = event("11-02 08:00", "view", product_id=2, user_id=8, user_session="b")
+    arrive("z oct+.csv", october)
+    append_exports(store, str(inbox))
+    arrive("z oct+.csv", [event("10-01 00:00", "view", brand="a loaded file is not read again")])
+    arrive("nov 1%.csv", [october[0], late, next_day, next_day], "broken")
+    arrive("nov2.csv", [next_day, stranger])
+    (inbox / "empty.csv").touch()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "create_text", crash)
+        append_exports(store, str(inbox))
+
+    assert_same_rows(
+        append_exports(store, str(inbox)),
+        [
+            ("z oct+.csv", 1, 2, 0, 2, 0, 0),
+            ("nov 1%.csv", 2, 4, 1, 2, 1, 1),
+            ("nov2.csv", 2, 2, 0, 1, 0, 0),
+            ("empty.csv", 2, 0, 0, 0, 0, 0),
+        ],
+    )
+    assert_same_rows(store.read(REJECTED_LINES), [("nov 1%.csv", "broken", "wrong_shape", 1)])
+    assert_is_warehouse_of(store, [*october, late, next_day, stranger], tmp_path)
+    complete = store.snapshot()
+    with caplog.at_level(logging.INFO, logger="cartpath.plans.append"):
+        append_exports(store, str(inbox))
+    assert store.snapshot().entries == complete.entries
+    assert [message.rpartition(": ")[2] for message in caplog.messages[-4:]] == ["skipped"] * 4
+
+
 def upsert(store, events):
     with store.change() as draft:
         draft.ensure(SESSION_PRODUCT_FUNNEL)

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cartpath.operators import joins
 from cartpath.operators.components import connected_components
-from cartpath.operators.joins import KeyFilter, absent_from
+from cartpath.operators.joins import Keys, salted_join
 from cartpath.operators.ranking import Distribution, numbered, ranked
 from cartpath.operators.timeline import with_neighbour_minima
 from cartpath.sources.literals import literal_table
@@ -66,22 +67,30 @@ def test_neighbours_are_found_across_hours(spark):
     )
 
 
-@pytest.mark.parametrize("n_words", [1, 8, 4096])
-def test_a_key_filter_splits_a_table_and_passes_every_key(spark, n_words):
-    rows = spark.range(2000).select(F.nullif("id", F.lit(0)).alias("key"))
-    keys = rows.where("key is null or key % 20 = 1")
-    key_filter = KeyFilter(keys, ["key"], n_words)
-    passing = key_filter.passing(rows).collect()
-    assert set(keys.collect()) <= set(passing)
-    assert_same_rows(passing + key_filter.others(rows).collect(), rows)
-    assert len(passing) < 110 or n_words < 4096
+@pytest.mark.parametrize("max_bytes", [100, 100_000])
+def test_keys_split_a_table_exactly_and_are_broadcast_only_if_they_fit(spark, monkeypatch, capsys, max_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    rows, is_wanted = spark.range(2000).select(F.nullif("id", F.lit(0)).alias("key")), "(key is null or key % 20 = 1)"
+    keys = Keys(rows.where(is_wanted), ["key"])
+    assert_same_rows(keys.matching(rows), rows.where(is_wanted))
+    assert_same_rows(keys.others(rows), rows.where(f"not {is_wanted}"))
+    keys.matching(rows).explain()
+    assert ("Broadcast" in capsys.readouterr().out) == (max_bytes > 100)
+
+
+def test_a_salted_join_equals_a_plain_one_and_spreads_a_hot_key(spark):
+    rows = scores(spark, 600).withColumn("a", F.nullif("a", F.lit(7)))
+    joined = salted_join(rows, rows.groupBy("a").count(), ["a"], "key").withColumn("task", F.spark_partition_id())
+    joined = joined.collect()
+    assert_same_rows((row[:-1] for row in joined), rows.select("*", F.count("*").over(Window.partitionBy("a"))))
+    assert len({row.task for row in joined if row.a is None}) > 4
 
 
 def test_absent_rows_are_found_exactly(spark):
     ddl = "name string, price double"
     large = literal_table(spark, [(None, 1.0), ("a", 0.0)], ddl)
     offered = literal_table(spark, [(None, 1.0), ("a", -0.0), ("", 1.0), ("a", None)], ddl)
-    assert_same_rows(absent_from(offered, large, ["name", "price"]), [("", 1.0), ("a", None)])
+    assert_same_rows(Keys(offered, ["name", "price"]).absent_from(large), [("", 1.0), ("a", None)])
 
 
 @pytest.mark.parametrize(("chain_length", "edges_per_chunk"), [(12, 1), (3000, 100_000)])

@@ -1,4 +1,3 @@
-import tempfile
 from datetime import date
 from pathlib import Path
 
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 from cartpath.plans.compaction import compact_days
 from cartpath.schema import Field, Table
 from cartpath.sources.literals import literal_table
-from cartpath.sources.scratch import CHECKPOINT_SETTING, materialize, materialized
+from cartpath.sources.scratch import CHECKPOINT_SETTING, Workspace, materialize, materialized
 from tests.compare import assert_same_rows
 
 MONDAY, TUESDAY = date(2019, 10, 7), date(2019, 10, 8)
@@ -73,7 +72,7 @@ def test_compaction_rewrites_only_scattered_days(stocked):
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
-    folder = spark.conf.get(CHECKPOINT_SETTING, tempfile.gettempdir())
+    folder = spark.conf.get(CHECKPOINT_SETTING)
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
@@ -82,3 +81,12 @@ def test_a_result_kept_for_a_block_is_gone_after_it(spark):
         paths = [Path(path.removeprefix("file://")) for path in rows.inputFiles()]
         assert paths and all(path.exists() for path in paths)
     assert not any(path.exists() for path in paths)
+
+
+def test_a_workspace_removes_a_table_when_it_is_released_or_the_block_ends(spark):
+    with Workspace() as workspace:
+        first, (second, totals) = workspace.write(spark.range(3)), workspace.write_with_totals(spark.range(4), n=F.sum("id"))
+        paths = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (first, second)]
+        workspace.release(first)
+        assert ([path.exists() for path in paths], totals) == ([False, True], {"n": 6})
+    assert not paths[1].exists()

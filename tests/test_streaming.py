@@ -1,6 +1,8 @@
+import os
 import random
+import time
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import count
 
 import pytest
@@ -39,7 +41,7 @@ JOBS = {
     ),
     "stream_session_summary": (
         sessions.SESSION_SUMMARIES,
-        lambda store: sessions.LIVE_SESSIONS.current(store.snapshot()),
+        lambda store: sessions.live_sessions(store.snapshot()),
         {},
     ),
     "stream_product_funnel": (funnel.PRODUCT_FUNNEL, lambda store: store.read(funnel.LIVE_DAILY_FUNNEL), {}),
@@ -49,12 +51,17 @@ JOBS = {
 
 @pytest.fixture
 def deliver(store, tmp_path):
-    """Puts deliveries into a job's inbox, and runs the job until it has caught up."""
-    inbox, numbers = tmp_path / "inbox", count()
+    """Puts deliveries into a job's inbox, and runs the job until it has caught up.
+
+    Each file is dated 45 days before the one before it, which must not keep it from being read.
+    """
+    inbox, numbers, dates = tmp_path / "inbox", count(), count(int(time.time()), -45 * 24 * 3600)
     inbox.mkdir()
 
     def run(job, deliveries):
-        write_parquet(inbox / f"{next(numbers)}.parquet", EVENT_FEED, [(next(numbers), *row) for row in deliveries])
+        path = inbox / f"{next(numbers)}.parquet"
+        write_parquet(path, EVENT_FEED, [(next(numbers), *row) for row in deliveries])
+        os.utime(path, (next(dates),) * 2)
         start_job(job, store, str(inbox)).awaitTermination()
 
     return run
@@ -90,11 +97,23 @@ def test_shuffled_batches_and_crashes_change_nothing(name, store, deliver, tmp_p
     assert Counter(counts, batches=3).items() <= job.totals(store.snapshot()).items()
 
 
-def test_summaries_are_not_overwritten_by_a_stream_that_lacks_their_state(store, deliver, tmp_path):
-    deliver(sessions.SESSION_SUMMARIES, DELIVERIES[:5])
-    forgetful = start_job(sessions.SESSION_SUMMARIES, store, f"{tmp_path}/inbox", checkpoint=f"{tmp_path}/another")
+@pytest.mark.parametrize("name", JOBS)
+def test_a_batch_reads_only_its_own_days_and_a_new_checkpoint_doubles_nothing(name, store, deliver, tmp_path, days_read):
+    def cart(day: int, session: str, minute: int = 0):
+        return arrived(f"12-{day:02} 12:00", event(f"12-{day:02} 09:0{minute}", "cart", user_session=session))
+
+    job, *_ = JOBS[name]
+    deliver(job, [cart(day, session) for day in range(1, 21) for session in (f"s{day}", "crawler")])
+    days_read.clear()
+
+    deliver(job, [cart(10, "s10", minute=5), cart(21, "crawler")])
+
+    # The crawler's rows lie on its first day, and a cart may wait into the day after its own.
+    assert set().union(*days_read.values()) <= {date(2019, 12, day) for day in (1, 2, 10, 11, 21)}
+    current = store.snapshot()
     with pytest.raises(StreamingQueryException, match="needs the checkpoint"):
-        forgetful.awaitTermination()
+        start_job(job, store, f"{tmp_path}/inbox", checkpoint=f"{tmp_path}/another").awaitTermination()
+    assert store.snapshot().entries == current.entries
 
 
 def test_late_deliveries_go_to_the_side_table(store, deliver):
@@ -128,12 +147,14 @@ def test_the_feed_adds_to_a_built_warehouse_only_what_it_lacks(store, deliver):
 
 
 def test_a_keyed_table_keeps_its_latest_rows_through_folding(store):
-    stock = KeyedTable("stock", (Field("item", "string"), Field("units", "int")), key=("item",), max_revisions=3)
+    columns = (Field("item", "string"), Field("units", "int"), Field("day", "date"))
+    stock = KeyedTable("stock", columns, key=("item",), day_column="day", max_revisions=3)
     expected = {}
     with store.change() as draft:
         draft.ensure(stock.table)
         for changes in ({"a": 1, None: 1, "c": 1}, {"a": 2}, {}, {None: 3}, {"a": 4, "b": 4}, {"b": 5}):
-            stock.upsert(draft, literal_table(store.spark, changes.items(), "item string, units int"))
+            rows = literal_table(store.spark, changes.items(), "item string, units int")
+            stock.upsert(draft, rows.selectExpr("*", "date '2019-12-01' as day"))
             expected |= changes
-    assert_same_rows(stock.current(store.snapshot()), expected.items())
+    assert_same_rows(stock.current(store.snapshot()).drop("day"), expected.items())
     assert len(store.snapshot().folders(stock.table)) <= 3
