@@ -37,7 +37,10 @@ CATEGORICAL_FEATURES = (
 )
 NUMERIC_FEATURES = ("log_price", "log_deliberation")
 N_WEIGHTS = 2**16
-MAX_ITERATIONS = 25
+
+# The fit ends when it no longer improves by this share. If it runs out of iterations first, that is reported.
+TOLERANCE = 1e-6
+MAX_ITERATIONS = 1000
 
 # The precision of the normal prior on each weight: an id needs about 4 times this many carts to count half.
 PRIOR_PRECISION = 5.0
@@ -51,12 +54,14 @@ class ScoredCarts:
     """The carts after the training period, and how well they were predicted; figures are None without any.
 
     `baseline_log_loss` is that of always predicting the share of abandoned carts in training.
+    `converged` is false if the fit was cut off.
     """
 
     carts: DataFrame
     area_under_roc: float | None
     log_loss: float | None
     baseline_log_loss: float | None
+    converged: bool
 
 
 def cart_abandonment_model(tables: Tables, *, train_before: date = date(2019, 11, 1)) -> DataFrame:
@@ -64,7 +69,7 @@ def cart_abandonment_model(tables: Tables, *, train_before: date = date(2019, 11
     return score_carts(tables, train_before).carts
 
 
-def score_carts(tables: Tables, train_before: date) -> ScoredCarts:
+def score_carts(tables: Tables, train_before: date, max_iterations: int = MAX_ITERATIONS) -> ScoredCarts:
     """Learn from the events before a day, and score every pair that is first carted on or after it."""
     is_training = day_of("first_cart_time") < train_before
     # Training must not see a purchase that happens after its period.
@@ -75,10 +80,13 @@ def score_carts(tables: Tables, train_before: date) -> ScoredCarts:
         n_abandoned=F.count_if(is_training & looked_abandoned),
     )
     share = _clamped(F.lit(known["n_abandoned"] / known["n_carts"] if known["n_carts"] else 0.5))
+    training, later = carts.where(is_training), carts.where(~is_training)
     if 0 < known["n_abandoned"] < known["n_carts"]:
-        scored = _fit_and_predict(carts.where(is_training), carts.where(~is_training), known["n_carts"])
+        scored, converged = _fit_and_predict(training, later, known["n_carts"], max_iterations)
     else:
-        scored = carts.where(~is_training).withColumn("abandon_probability", share)
+        scored, converged = later.withColumn("abandon_probability", share), True
+    if not converged:
+        log.warning("the fit had not converged after %d iterations", max_iterations)
 
     scored, losses = materialize_with_totals(
         scored.select(*PAIR_KEY, "first_cart_time", is_abandoned().alias("abandoned"), "abandon_probability"),
@@ -87,7 +95,7 @@ def score_carts(tables: Tables, train_before: date) -> ScoredCarts:
     )
     area = None if losses["model"] is None else _area_under_roc(scored)
     log.info("area under ROC %s; log loss %s, against a baseline of %s", area, losses["model"], losses["baseline"])
-    return ScoredCarts(scored, area, losses["model"], losses["baseline"])
+    return ScoredCarts(scored, area, losses["model"], losses["baseline"], converged)
 
 
 def cart_features(events: DataFrame) -> DataFrame:
@@ -107,19 +115,26 @@ def cart_features(events: DataFrame) -> DataFrame:
     return carts.select("user_session", *CATEGORICAL_FEATURES, *NUMERIC_FEATURES, *outcome)
 
 
-def _fit_and_predict(training: DataFrame, later: DataFrame, n_training: int) -> DataFrame:
+def _fit_and_predict(
+    training: DataFrame, later: DataFrame, n_training: int, max_iterations: int
+) -> tuple[DataFrame, bool]:
+    """The later carts with their predictions, and whether the fit converged."""
     hasher = FeatureHasher(
         inputCols=[*CATEGORICAL_FEATURES, *NUMERIC_FEATURES],
         categoricalCols=list(CATEGORICAL_FEATURES),
         outputCol="features",
         numFeatures=N_WEIGHTS,
     )
-    learner = LogisticRegression(regParam=PRIOR_PRECISION / n_training, standardization=False, maxIter=MAX_ITERATIONS)
+    learner = LogisticRegression(
+        regParam=PRIOR_PRECISION / n_training, standardization=False, maxIter=max_iterations, tol=TOLERANCE
+    )
+    model = learner.fit(hasher.transform(training))
     # A saved model leaves its training summary behind, which holds the session and cannot be sent to executors.
     saved = f"{scratch_folder(training.sparkSession, 'model')}/abandonment"
-    learner.fit(hasher.transform(training)).save(saved)
+    model.save(saved)
     predictions = LogisticRegressionModel.load(saved).transform(hasher.transform(later))
-    return predictions.withColumn("abandon_probability", _clamped(vector_to_array(F.col("probability"))[1]))
+    probability = _clamped(vector_to_array(F.col("probability"))[1])
+    return predictions.withColumn("abandon_probability", probability), model.summary.totalIterations < max_iterations
 
 
 def _clamped(probability: Column) -> Column:

@@ -3,42 +3,39 @@
 A category that rarely sells may still lead shoppers to one that does; the chain gives it credit for that.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.functions.labels import category_label
 from cartpath.functions.numbers import ratio, total
 from cartpath.functions.steps import PURCHASE, VIEW, is_step
-from cartpath.operators.joins import stacked
+from cartpath.operators.elimination import solve_chain
 from cartpath.operators.timeline import with_neighbour_minima
 from cartpath.plans.tables import Tables
-from cartpath.sources.literals import literal_table
-from cartpath.sources.scratch import materialize, materialize_with_totals
+from cartpath.sources.scratch import materialize
 
-# Up to this many states the chain's equations, at most 8 MB, are solved directly; beyond it by iteration.
-MAX_DIRECT_STATES = 1000
 
-# Iteration ends when a journey from any state is still under way with no more than this probability.
-TOLERANCE = 1e-13
-
-
-def category_journey_conversion(tables: Tables, *, max_direct_states: int = MAX_DIRECT_STATES) -> DataFrame:
+def category_journey_conversion(tables: Tables) -> DataFrame:
     """Per category: the chance that a view in it leads to a purchase, at once or later, and in how many moves."""
-    moves = materialize(journey_moves(tables.facts))
-    states = moves.groupBy("category_code").agg(
+    moves = materialize(journey_moves(tables.facts).withColumnRenamed("category_code", "state"))
+    states = moves.groupBy("state").agg(
         F.sum("n_views").alias("n_moves"),
         F.sum("n_bought").alias("n_bought"),
-        total(F.when(~F.col("target").eqNullSafe(F.col("category_code")), F.col("n_onward"))).alias("n_exits"),
+        total(F.when(~F.col("target").eqNullSafe(F.col("state")), F.col("n_onward"))).alias("n_exits"),
+    )
+    # A whole stay in a category counts as one step of the chain, which gains all its moves.
+    switches = moves.where(F.col("target") != F.col("state")).join(states.select("state", "n_exits"), "state")
+    steps = switches.select("state", "target", ratio("n_onward", "n_exits").alias("chance"))
+    gains = states.select(
+        "state",
+        ratio("n_bought", "n_exits").alias("purchase_probability"),
+        ratio("n_moves", "n_exits").alias("expected_moves"),
     )
-    states, totals = materialize_with_totals(states, n_states=F.count("*"))
-    switches = moves.where(F.col("target") != F.col("category_code")).select("category_code", "target", "n_onward")
-    solve = _solve_directly if totals["n_states"] <= max_direct_states else _solve_by_iteration
-    return states.join(solve(states, switches), "category_code").select(
-        "category_code",
+    return states.join(solve_chain(steps, gains), "state").select(
+        F.col("state").alias("category_code"),
         "n_moves",
         ratio("n_bought", "n_moves").alias("direct_purchase_rate"),
-        "purchase_probability",
+        F.least("purchase_probability", F.lit(1.0)).alias("purchase_probability"),
         "expected_moves",
     )
 
@@ -66,38 +63,3 @@ def journey_moves(facts: DataFrame) -> DataFrame:
         F.count("*").alias("n_onward"),
         F.count_if("next.is_purchase").alias("n_bought"),
     )
-
-
-def _solve_directly(states: DataFrame, switches: DataFrame) -> DataFrame:
-    """Solve `exits * x = b + switches @ x`, where `b` is first the purchases and then the moves."""
-    known = states.orderBy("category_code").collect()
-    index = {state.category_code: number for number, state in enumerate(known)}
-    equations = np.diag([float(state.n_exits) for state in known])
-    for source, target, count in switches.collect():
-        equations[index[source], index[target]] = -count
-    constants = np.array([(state.n_bought, state.n_moves) for state in known], dtype=float).reshape(-1, 2)
-    solution = np.linalg.solve(equations, constants)
-    rows = zip(index, solution[:, 0].clip(0, 1).tolist(), solution[:, 1].tolist(), strict=True)
-    ddl = "category_code string, purchase_probability double, expected_moves double"
-    return literal_table(states.sparkSession, rows, ddl)
-
-
-def _solve_by_iteration(states: DataFrame, switches: DataFrame) -> DataFrame:
-    """The same equations by Jacobi iteration, as joins. Each pass follows journeys through one more switch."""
-    chance = ratio("n_onward", "n_exits").alias("chance")
-    chances = materialize(switches.join(states, "category_code").select("category_code", "target", chance))
-    at_once = states.select(
-        "category_code",
-        ratio("n_bought", "n_exits").alias("purchase_probability"),
-        ratio("n_moves", "n_exits").alias("expected_moves"),
-        F.lit(0.0).alias("under_way"),
-    )
-    unknowns = at_once.columns[1:]
-    values, under_way = at_once.withColumn("under_way", F.lit(1.0)), 1.0
-    while under_way > TOLERANCE:
-        onward = chances.join(values.withColumnRenamed("category_code", "target"), "target")
-        onward = onward.select("category_code", *((F.col("chance") * F.col(name)).alias(name) for name in unknowns))
-        values = stacked((at_once, onward)).groupBy("category_code").sum(*unknowns).toDF(*at_once.columns)
-        values, totals = materialize_with_totals(values, under_way=F.max("under_way"))
-        under_way = totals["under_way"]
-    return values.drop("under_way")

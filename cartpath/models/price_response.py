@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartpath.functions.labels import category_label
 from cartpath.operators.measures import funnel_by
 from cartpath.plans.tables import Tables
-from cartpath.sources.scratch import materialize, materialize_with_totals
+from cartpath.sources.scratch import Workspace, materialize
 
 MAX_PASSES = 100
 
@@ -33,14 +33,17 @@ def price_conversion_model(tables: Tables, *, min_pairs: int = 200) -> DataFrame
         "viewing_sessions as trials",
         "view_to_purchase_sessions as successes",
     )
-    cells = materialize(cells)
-    fits = _flat_fits(cells).where(F.col("n_pairs") >= min_pairs)
-    for _ in range(MAX_PASSES):
-        fits, totals = materialize_with_totals(fits, n_open=F.count_if("is_open"))
-        if not totals["n_open"]:
-            intercept = "level - slope * centre as intercept"
-            return fits.selectExpr("category_code", "n_pairs", "n_converted", intercept, "slope")
-        fits = _stepped(_with_proposals(fits.where("is_open"), cells)).unionByName(fits.where("not is_open"))
+    with Workspace() as workspace:
+        cells = workspace.write(cells)
+        fits, previous = _flat_fits(cells).where(F.col("n_pairs") >= min_pairs), ()
+        for _ in range(MAX_PASSES):
+            fits, totals = workspace.write_with_totals(fits, n_open=F.count_if("is_open"))
+            workspace.release(*previous)
+            if not totals["n_open"]:
+                intercept = "level - slope * centre as intercept"
+                return materialize(fits.selectExpr("category_code", "n_pairs", "n_converted", intercept, "slope"))
+            previous = (fits,)
+            fits = _stepped(_with_proposals(fits.where("is_open"), cells)).unionByName(fits.where("not is_open"))
     raise ArithmeticError(f"{totals['n_open']} categories have not converged after {MAX_PASSES} passes")
 
 

@@ -1,8 +1,9 @@
 """The models against plain NumPy versions, the laws that they state, and held-out accuracy."""
 
+import logging
 import random
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +15,7 @@ from cartpath.models.abandonment import score_carts
 from cartpath.models.clusters import COUNTS, user_behavior_clusters
 from cartpath.models.journeys import category_journey_conversion
 from cartpath.models.price_response import price_conversion_model
+from cartpath.operators.elimination import solve_chain
 from cartpath.plans.tables import Tables
 from tests.compare import assert_same_rows, sql_rows
 from tests.shops import Event, event, log_of, random_events
@@ -49,16 +51,25 @@ def test_journeys_equal_a_plain_chain(spark, data_dir):
     assert_same_rows(queries.category_journey_conversion(spark, data_dir), plain_chain(events))
 
 
-def test_journeys_over_many_categories_are_solved_by_iteration(spark):
-    paths = ["abc", "ba", "aab"] + ["a", "b"] * 40
+def test_a_long_journey_through_many_categories_takes_few_passes(spark, caplog):
+    first = event("10-01 00:00", "view")
     events = [
-        event(f"10-01 0{hour}:00", "view", category_code=code, user_session=str(session))
-        for session, path in enumerate(paths)
-        for hour, code in enumerate(path)
+        first._replace(event_time=first.event_time + timedelta(seconds=step), category_code=f"c{step % 1001}")
+        for step in range(5005)
     ]
-    events += [event("10-01 02:00", "purchase", user_session=str(session)) for session in range(0, len(paths), 5)]
-    found = category_journey_conversion(Tables(log_of(spark, events)), max_direct_states=0)
-    assert_same_rows(found, plain_chain(events))
+    events.append(event("10-02 00:00", "purchase"))
+    with caplog.at_level(logging.INFO, logger="cartpath.operators.elimination"):
+        assert_same_rows(category_journey_conversion(Tables(log_of(spark, events))), plain_chain(events))
+    assert caplog.records[-1].args[0] <= 5
+
+
+def test_a_dense_chain_is_solved_block_by_block(spark):
+    chances = np.random.default_rng(0).dirichlet(np.ones(10), size=9)[:, :9]
+    steps = [(state, target, chance) for (state, target), chance in np.ndenumerate(chances)]
+    steps = literal_table(spark, steps, "state int, target int, chance double")
+    gains = literal_table(spark, ((state, state**2) for state in range(9)), "state int, gain double")
+    expected = np.linalg.solve(np.eye(9) - chances, np.arange(9) ** 2)
+    assert_same_rows(solve_chain(steps, gains, states_per_block=4), enumerate(expected.tolist()))
 
 
 def assert_maximises_likelihood(fit, prices: list[float], converted: list[bool]) -> None:
@@ -181,3 +192,10 @@ def test_without_training_carts_every_cart_is_a_toss_up(spark):
 )
 def test_no_events_give_no_rows(spark, empty_dir, model):
     assert model(spark, empty_dir).collect() == []
+
+
+def test_a_fit_says_whether_it_converged(spark, caplog):
+    tables = Tables(log_of(spark, random_events(random.Random(5), n_visits=60)))
+    assert score_carts(tables, NOVEMBER).converged and not caplog.records
+    assert not score_carts(tables, NOVEMBER, max_iterations=2).converged
+    assert "had not converged" in caplog.text
