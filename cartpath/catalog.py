@@ -18,6 +18,7 @@ from cartpath.reports import (
     products,
     recovery,
     retention,
+    rivals,
     taxonomy,
     trends,
     users,
@@ -44,6 +45,7 @@ _REPORTS = (
     products.product_quadrants,
     products.product_revenue_pareto,
     products.product_lifecycle,
+    rivals.product_lost_sales,
     categories.category_metrics,
     categories.category_performance,
     categories.category_scorecard,

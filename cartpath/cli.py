@@ -1,30 +1,35 @@
 """Build, update, check, publish and query a clickstream warehouse."""
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 import typing
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartpath.catalog import REPORTS
+from cartpath.plans.append import append_exports
 from cartpath.plans.backfill import backfill_missing_days
 from cartpath.plans.build import build_from_exports, build_warehouse
 from cartpath.plans.incremental import apply_deliveries
 from cartpath.plans.ingest import FILE_AUDIT, RAW_EVENTS, ingest_exports
-from cartpath.plans.marts import RESULTS, Marts, export_marts
-from cartpath.plans.metrics import run_metrics, run_sql
+from cartpath.plans.marts import RESULTS, Marts, export_marts, published_folder, superseded_folders
+from cartpath.plans.metrics import DASHBOARD_METRICS, run_metrics, run_sql
 from cartpath.plans.tables import Tables
 from cartpath.quality.inspection import inspect_log
 from cartpath.quality.reconciliation import reconcile_rollups
+from cartpath.reports import trials
 from cartpath.session import start_session
 from cartpath.sources import files
 from cartpath.sources.exports import EXPORT_FILES
-from cartpath.sources.inputs import EVENT_FEED, STORE_EVENTS, read_parquet
+from cartpath.sources.inputs import EVENT_FEED, EXPERIMENT_ASSIGNMENTS, EXPERIMENTS, STORE_EVENTS, read_parquet
 from cartpath.sources.store import TableStore
-from cartpath.streaming.carts import ABANDONED_CARTS
+from cartpath.streaming.carts import ABANDONED_CARTS, settle_open_carts
 from cartpath.streaming.facts import FACT_INGEST
 from cartpath.streaming.funnel import PRODUCT_FUNNEL
 from cartpath.streaming.hourly import HOURLY_COUNTS
@@ -36,6 +41,13 @@ STREAM_JOBS = {
 }
 SHOWN_ROWS = 100
 
+# The kinds of value that a query's parameter can be given, each with how it is read.
+PARAMETER_KINDS: dict[str, Callable[[str], object]] = {
+    "text": str,
+    "number": lambda text: int(text) if text.lstrip("+-").isdecimal() else float(text),
+    "date": date.fromisoformat,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -76,6 +88,11 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return build_from_exports(store, _exports(spark, options), options.months_per_pass)
 
 
+def _append(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add the CSV exports of a folder that the warehouse lacks."""
+    return append_exports(TableStore(spark, options.warehouse), _exports(spark, options)).orderBy("file_name")
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Add the days that the funnel table lacks."""
     return backfill_missing_days(_existing_store(spark, options))
@@ -89,15 +106,20 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from the feed files that arrive in a folder."""
+    if options.end_of_feed and (options.every or options.job != ABANDONED_CARTS.name):
+        raise SystemExit(f"--end-of-feed goes with {ABANDONED_CARTS.name}, and not with --every")
+    store = TableStore(spark, options.warehouse)
     query = start_job(
         STREAM_JOBS[options.job],
-        TableStore(spark, options.warehouse),
+        store,
         options.inbox,
         every=options.every,
         max_files_per_batch=options.max_files_per_batch,
         state_partitions=options.state_partitions,
     )
     query.awaitTermination()
+    if options.end_of_feed:
+        settle_open_carts(store)
 
 
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -106,13 +128,37 @@ def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _metrics(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run the dashboard's metrics, as the check after a build."""
-    return run_metrics(_existing_store(spark, options).snapshot())
+    """Run the dashboard's metrics, as the check after a build, and print or store their whole results."""
+    settings = {metric.name: [] for metric in DASHBOARD_METRICS}
+    for name, _, setting in (text.partition(".") for text in options.set):
+        if name not in settings:
+            raise SystemExit(f"the metrics are {', '.join(settings)}, not {name}")
+        settings[name].append(setting)
+    metrics = [
+        replace(metric, parameters={**metric.parameters, **_keywords(metric.report, settings[metric.name])})
+        for metric in DASHBOARD_METRICS
+    ]
+    results = TableStore(spark, options.results) if options.results else TableStore.temporary(spark)
+    listing = run_metrics(_existing_store(spark, options).snapshot(), results, metrics)
+    for name in () if options.results else settings:
+        print(f"\n{name}")
+        _print_whole(results.read(name))
+    return listing
+
+
+def _experiments(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store what each enrolled user did, and compare the arms of each experiment."""
+    store = TableStore(spark, options.warehouse)
+    raw = read_parquet(spark, options.log, STORE_EVENTS) if options.log else None
+    experiments = read_parquet(spark, options.experiments, EXPERIMENTS)
+    assignments = read_parquet(spark, options.assignments, EXPERIMENT_ASSIGNMENTS)
+    outcomes = trials.store_user_outcomes(store, Tables(raw, store.snapshot()).facts, experiments, assignments)
+    return trials.experiment_readout(outcomes, experiments).orderBy("experiment_id", "metric", "arm")
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish a small copy of the warehouse that names no user or session."""
-    return export_marts(_existing_store(spark, options), TableStore(spark, options.to))
+    return export_marts(_existing_store(spark, options), options.to)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -128,19 +174,36 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return report(source, **_keywords(report, options.set))
 
 
-def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run a Spark SQL statement over the stored tables."""
-    return run_sql(_existing_store(spark, options).snapshot(), options.statement)
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    """Run a Spark SQL query over the stored tables, with values for its :parameters, and print all rows as CSV."""
+    try:
+        parameters = dict.fromkeys(options.null)
+        for kind, read in PARAMETER_KINDS.items():
+            for name, has_value, text in (setting.partition("=") for setting in getattr(options, kind)):
+                if not has_value:
+                    raise ValueError(f"the parameter :{name} has no value")
+                parameters[name] = read(text)
+        result = run_sql(_existing_store(spark, options).snapshot(), options.statement, **parameters)
+    except ValueError as error:
+        raise SystemExit(str(error)) from None
+    return result if options.output else _print_whole(result)
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the files and folders that the stored tables no longer need."""
-    for path in _existing_store(spark, options).unused_paths():
+    """List the files and folders that the stored tables, or the published export, no longer need."""
+    for path in (*_existing_store(spark, options).unused_paths(), *superseded_folders(spark, options.warehouse)):
         print(path)
 
 
+def _print_whole(rows: DataFrame) -> None:
+    """Print a result as CSV, fetching one partition at a time."""
+    lines = csv.writer(sys.stdout, lineterminator="\n")
+    lines.writerow(rows.columns)
+    lines.writerows(rows.toLocalIterator())
+
+
 def _existing_store(spark: SparkSession, options: argparse.Namespace) -> TableStore:
-    store = TableStore(spark, options.warehouse)
+    store = TableStore(spark, published_folder(spark, options.warehouse) or options.warehouse)
     if not store.snapshot().entries:
         raise SystemExit(f"{options.warehouse} holds no tables")
     return store
@@ -195,6 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     build = with_raw_input(command("build", _build, "--warehouse"))
     build.add_argument("--months-per-pass", type=int, help="publish the funnel table in parts of this many months")
 
+    command("append", _append, "--exports", "--warehouse")
     command("backfill", _backfill, "--warehouse")
     command("merge", _merge, "--feed", "--warehouse")
 
@@ -203,9 +267,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="such as '5 minutes'; by default the job stops once it has caught up")
     stream.add_argument("--max-files-per-batch", type=int)
     stream.add_argument("--state-partitions", type=int, help="fixed at the first start; by default the number of cores")
+    stream.add_argument("--end-of-feed", action="store_true", help="once caught up, turn the open carts into alerts")
 
     command("reconcile", _reconcile, "--warehouse")
-    command("metrics", _metrics, "--warehouse")
+    metrics = command("metrics", _metrics, "--warehouse")
+    metrics.add_argument("--results", metavar="PATH", help="store the results there instead of printing them")
+    metrics.add_argument("--set", action="append", default=[], metavar="METRIC.NAME=VALUE", help="a parameter")
+
+    experiments = command("experiments", _experiments, "--experiments", "--assignments", "--warehouse")
+    experiments.add_argument("--log", metavar="PATH", help="raw events as Parquet, if the warehouse has none")
+
     command("export", _export, "--warehouse", "--to")
 
     report = command("report", _report)
@@ -214,6 +285,11 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--log", metavar="PATH", help="raw events as Parquet")
     report.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report")
 
-    command("sql", _sql, "--warehouse").add_argument("statement")
+    sql = command("sql", _sql, "--warehouse")
+    sql.add_argument("statement")
+    for kind in PARAMETER_KINDS:
+        sql.add_argument(f"--{kind}", action="append", default=[], metavar="NAME=VALUE", help=f"a {kind} parameter")
+    sql.add_argument("--null", action="append", default=[], metavar="NAME", help="a parameter that is null")
+
     command("unused", _unused, "--warehouse")
     return parser

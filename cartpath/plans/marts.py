@@ -2,6 +2,9 @@
 
 It holds the rollups that name no user or session, and the results of the reports that would otherwise need
 the events, sessions, pairs or users.
+
+Each export is written whole to a numbered folder of its own, and takes the place of the one before it at the moment
+its manifest appears. The published folder thus holds exactly one export, also for a plain Parquet reader.
 """
 
 import logging
@@ -24,6 +27,8 @@ log = logging.getLogger(__name__)
 
 PERSONAL_COLUMNS = {"user_id", "user_session"}
 
+EXPORTED_MOVERS = 60
+
 COPIED_TABLES = (
     schema.DIM_PRODUCT,
     schema.DIM_CATEGORY,
@@ -38,7 +43,7 @@ COPIED_TABLES = (
 RESULTS: dict[str, Callable[[Tables], DataFrame]] = {
     "cloud_overview_kpis": funnel.overview_kpis,
     "cloud_macro_funnel_stages": funnel.funnel_stages,
-    "cloud_category_movers": partial(trends.category_movers, limit=60),
+    "cloud_category_movers": partial(trends.category_movers, limit=EXPORTED_MOVERS, place_column="place"),
     "cloud_new_vs_returning_weekly": retention.new_vs_returning,
     "cloud_user_segments": users.user_segments,
     "cloud_repeat_purchase_summary": users.repeat_purchase,
@@ -47,10 +52,25 @@ RESULTS: dict[str, Callable[[Tables], DataFrame]] = {
 }
 
 
-def export_marts(warehouse: TableStore, export: TableStore) -> DataFrame:
+def published_folder(spark: SparkSession, location: str) -> str | None:
+    """The folder of the latest finished export at a location, if there is one."""
+    folders = (f"{location}/{name}" for name in reversed(_versions(spark, location)))
+    return next((folder for folder in folders if TableStore(spark, folder).snapshot().entries), None)
+
+
+def superseded_folders(spark: SparkSession, location: str) -> list[str]:
+    """The earlier and the unfinished exports at a location, for a retention job to clear."""
+    published = published_folder(spark, location)
+    return [folder for name in _versions(spark, location) if (folder := f"{location}/{name}") != published]
+
+
+def export_marts(warehouse: TableStore, location: str) -> DataFrame:
     """Publish the export in place of an earlier one. Returns each table's kind, rows and bytes as read back."""
-    if export.root == warehouse.root or export.snapshot().has(schema.FACT_EVENTS):
-        raise ValueError(f"{export.root} is a warehouse; the export needs a location of its own")
+    spark = warehouse.spark
+    if TableStore(spark, location).snapshot().entries:
+        raise ValueError(f"{location} holds other tables; the export needs a location of its own")
+    number = max((int(name.removeprefix("export-")) for name in _versions(spark, location)), default=0) + 1
+    export = TableStore(spark, f"{location}/export-{number:08}")
     stored = warehouse.snapshot()
     tables = Tables(stored=stored)
     copies = {table.name: table for table in COPIED_TABLES}
@@ -64,7 +84,6 @@ def export_marts(warehouse: TableStore, export: TableStore) -> DataFrame:
         return name, "copy" if name in copies else "result", written.count(), n_bytes
 
     with export.change() as draft:
-        draft.clear()
         listing = concurrently(export.spark, write, [*copies, *RESULTS])
     log.info("exported %d tables of %d bytes to %s", len(listing), sum(entry[-1] for entry in listing), export.root)
     return literal_table(export.spark, listing, "table_name string, kind string, n_rows bigint, n_bytes bigint")
@@ -74,7 +93,7 @@ class Marts:
     """Reads an export. Reports over the copied rollups run on `tables`; the methods answer the others."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._stored = TableStore(spark, location).snapshot()
+        self._stored = TableStore(spark, published_folder(spark, location) or location).snapshot()
         self.tables = Tables(stored=self._stored)
 
     def overview_kpis(self) -> DataFrame:
@@ -94,15 +113,16 @@ class Marts:
         return self._stored.read("cloud_repeat_purchase_summary")
 
     def category_movers(self, *, limit: int = 20) -> DataFrame:
-        movers = self._stored.read("cloud_category_movers")
-        return movers.orderBy(F.abs("conversion_pct_change").desc(), "category_code").limit(limit)
+        if limit > EXPORTED_MOVERS:
+            raise ValueError(f"the export holds only the first {EXPORTED_MOVERS} movers; ask the warehouse for more")
+        return self._stored.read("cloud_category_movers").orderBy("place").limit(limit).drop("place")
 
     def cart_abandonment_by_category(self, *, limit: int = 20) -> DataFrame:
         return self._stored.read("cloud_category_abandonment").orderBy("abandonment_rank", "category_code").limit(limit)
 
     def price_conversion_for_category(self, *, category_code: str) -> DataFrame:
         cells = self._stored.read("cloud_category_price_band").where(F.col("category_code") == category_code)
-        return cells.drop("category_code").orderBy(band_order())
+        return cells.orderBy(band_order())
 
     def insights_report(self) -> DataFrame:
         worst_abandonment = self.cart_abandonment_by_category(limit=insights.CATEGORIES_PER_KIND)
@@ -110,3 +130,7 @@ class Marts:
 
     def analyst_findings(self) -> DataFrame:
         return insights.analyst_findings_from(self.tables, self.funnel_stages(), self.category_movers(limit=1))
+
+
+def _versions(spark: SparkSession, location: str) -> list[str]:
+    return files.matching_names(spark, f"{location}/export-{'[0-9]' * 8}")

@@ -4,15 +4,15 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartpath.plans.concurrency import concurrently
 from cartpath.plans.tables import Tables
 from cartpath.reports import brands, categories, funnel, prices, products, trends, users
+from cartpath.schema import FACT_EVENTS, Table
 from cartpath.sources.literals import literal_table
-from cartpath.sources.scratch import materialize_with_totals
-from cartpath.sources.store import Snapshot
+from cartpath.sources.store import Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -41,23 +41,35 @@ DASHBOARD_METRICS = (
 )
 
 
-def run_metrics(stored: Snapshot, metrics: Sequence[Metric] = DASHBOARD_METRICS) -> DataFrame:
-    """Compute every column of each metric from the stored tables, log how it begins, and list the row counts."""
+def run_metrics(stored: Snapshot, results: TableStore, metrics: Sequence[Metric] = DASHBOARD_METRICS) -> DataFrame:
+    """Compute each metric from the stored tables, publish its whole result in `results`, and list the row counts."""
+    if results.root == stored.root or results.snapshot().has(FACT_EVENTS):
+        raise ValueError(f"{results.root} is a warehouse; the results need a location of their own")
     tables = Tables(stored=stored)
 
     def run(metric: Metric) -> int:
-        result, totals = materialize_with_totals(metric.report(tables, **metric.parameters), n_rows=F.count("*"))
-        if log.isEnabledFor(logging.INFO):
-            log.info("%s: %d rows, such as %s", metric.name, totals["n_rows"], result.take(3))
-        return totals["n_rows"]
+        result = metric.report(tables, **metric.parameters)
+        n_rows = draft.replace(Table.shaped_like(metric.name, result), result).n_rows
+        log.info("%s: %d rows in %s", metric.name, n_rows, results.root)
+        return n_rows
 
-    sizes = concurrently(stored.spark, run, metrics)
+    with results.change() as draft:
+        sizes = concurrently(stored.spark, run, metrics)
     rows = ((order, metric.name, size) for order, (metric, size) in enumerate(zip(metrics, sizes), start=1))
     return literal_table(stored.spark, rows, "run_order int, metric string, n_rows bigint")
 
 
-def run_sql(stored: Snapshot, statement: str, **parameters: object) -> DataFrame:
-    """Run Spark SQL with the stored tables as temporary views. `:name` in the statement is a parameter."""
+def run_sql(stored: Snapshot, statement: str, /, **parameters: object) -> DataFrame:
+    """Run a Spark SQL query with the stored tables as temporary views. `:name` in it is a parameter.
+
+    Values are bound after the query is parsed, so nothing in them can change it. Anything but a query is refused.
+    """
     for name in stored.entries:
         stored.read(name).createOrReplaceTempView(name)
-    return stored.spark.sql(statement, args=parameters)
+    try:
+        # Only a query can stand in parentheses, so no statement can write to the tables.
+        return stored.spark.sql(f"(\n{statement.strip().removesuffix(';')}\n)", args=parameters)
+    except AnalysisException as error:
+        if error.getCondition() != "UNBOUND_SQL_PARAMETER":
+            raise
+        raise ValueError(f"the parameter :{error.getMessageParameters()['name']} has no value") from None

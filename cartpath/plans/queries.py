@@ -1,15 +1,18 @@
 """Each warehouse job run from start to end on the inputs in a data folder, into a temporary store."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartpath import schema
+from cartpath.operators.joins import stacked
 from cartpath.operators.sessions import ATTRIBUTE_TIMES
 from cartpath.plans.build import build_from_exports, build_warehouse, write_table
 from cartpath.plans.funnel_upsert import upsert_pairs
 from cartpath.plans.incremental import Merge, apply_deliveries
 from cartpath.plans.ingest import RAW_EVENTS, REJECTED_LINES, ingest_exports
 from cartpath.plans.marts import export_marts
-from cartpath.plans.metrics import run_metrics
+from cartpath.plans.metrics import run_metrics, run_sql
 from cartpath.plans.tables import Tables
 from cartpath.quality.reconciliation import reconcile_rollups, table_totals
 from cartpath.sources.exports import file_audit, read_exports, unpack_exports
@@ -17,6 +20,29 @@ from cartpath.sources.inputs import EVENT_FEED, EXPORT_LINES, STORE_EVENTS, read
 from cartpath.sources.scratch import scratch_folder
 from cartpath.sources.store import TableStore
 
+PRODUCT_INVESTIGATION = """
+select
+    product_id,
+    count(*) as n_pairs,
+    count_if(viewed) as viewed_pairs,
+    count_if(view_to_purchase) as converted_pairs,
+    min(price) as min_price,
+    max(price) as max_price
+from session_product_funnel
+where (:category is null or category_code = :category)
+    and (:first_day is null or event_date >= :first_day)
+    and (:last_day is null or event_date <= :last_day)
+group by product_id
+"""
+
+# A category and a range of days, where None sets no condition. The last category only looks like SQL.
+INVESTIGATIONS = (
+    ("gadgets.handsets", date(2019, 10, 1), date(2019, 10, 31)),
+    ("gadgets.handsets", date(2019, 11, 1), None),
+    (None, None, None),
+    ("x' OR '1'='1", None, None),
+)
+
 
 def fact_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned events, without repeats."""
@@ -121,12 +147,22 @@ def user_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, publish its public copy, and return the rows of each published table."""
-    return export_marts(_warehouse(spark, data_dir), TableStore.temporary(spark)).drop("n_bytes")
+    return export_marts(_warehouse(spark, data_dir), scratch_folder(spark, "public")).drop("n_bytes")
 
 
 def metric_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse, run the dashboard's metrics on it, and return the rows of each."""
-    return run_metrics(_warehouse(spark, data_dir).snapshot())
+    """Build the warehouse, store the dashboard's metrics of it, and return the rows of each."""
+    return run_metrics(_warehouse(spark, data_dir).snapshot(), TableStore.temporary(spark))
+
+
+def warehouse_sql_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, and run an analyst's query on it once for each of `INVESTIGATIONS`."""
+    stored = _warehouse(spark, data_dir).snapshot()
+    results = (
+        run_sql(stored, PRODUCT_INVESTIGATION, category=category, first_day=first_day, last_day=last_day)
+        for category, first_day, last_day in INVESTIGATIONS
+    )
+    return stacked(result.selectExpr(f"{number} as run_no", "*") for number, result in enumerate(results, start=1))
 
 
 def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from cartpath.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-# The page lists this many event types; the stored table has all of them.
+# The page lists this many event types and sums up the rest; the stored table has all of them.
 LISTED_EVENT_TYPES = 50
 
 
@@ -46,8 +46,12 @@ def inspect_log(raw: DataFrame, report: TableStore) -> DataFrame:
 
 def _page(summary: DataFrame, columns: DataFrame, types: DataFrame, sample: DataFrame) -> str:
     commonest = types.orderBy(F.desc("n_rows"), "event_type").take(LISTED_EVENT_TYPES)
+    figures = summary.first()
+    if n_unlisted := figures.total_rows - sum(kind.n_rows for kind in commonest):
+        others = f"{types.count() - len(commonest)} others, listed in the table event_types"
+        commonest.append((others, n_unlisted, round(100 * n_unlisted / figures.total_rows, 3), ""))
     sections = {
-        "Summary": _markdown_table(("figure", "value"), summary.first().asDict().items()),
+        "Summary": _markdown_table(("figure", "value"), figures.asDict().items()),
         "Columns": _markdown_table(columns.columns, sorted(columns.collect(), key=lambda column: column.ordinal)),
         "Most frequent event types": _markdown_table(types.columns, commonest),
         "Some category codes": _markdown_table(sample.columns, sorted(sample.collect())),

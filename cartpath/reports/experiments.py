@@ -80,7 +80,8 @@ def experiment_sample_sizes(
 
     Users are assigned to arms, but conversion is counted in pairs, and one user's pairs resemble each other.
     The variance therefore comes from the delta method over users; `design_effect` is its ratio to the
-    variance that independent pairs would have. Events without a session token are left out.
+    variance that independent pairs would have. Events without a session token are left out. Every category and
+    metric with a pair has a row; `is_reliable` says that at least `min_users` stand behind its figures.
     """
     normal = NormalDist()
     z = normal.inv_cdf(1 - significance / 2) + normal.inv_cdf(power)
@@ -105,6 +106,6 @@ def experiment_sample_sizes(
             F.sqrt(variance).alias("standard_error"),
             ratio(variance * F.sum(trials), rate * (1 - rate)).alias("design_effect"),
             F.ceil(ratio(2 * z**2 * variance * n_users, (lift * rate) ** 2)).alias("users_per_arm"),
+            (n_users >= min_users).alias("is_reliable"),
         )
-        .where(F.col("n_users") >= min_users)
     )

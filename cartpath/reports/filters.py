@@ -75,7 +75,8 @@ def dimension_funnel(tables: Tables, *, dimension: str, value: str) -> DataFrame
 
 def saved_dimension_funnels(tables: Tables, filters: DataFrame) -> DataFrame:
     """`dimension_funnel` for every category, brand and price band that some saved filter names."""
-    tables = tables.preaggregated(funnel=("product_id", *DIMENSIONS))
+    grain = ("product_id", *DIMENSIONS)
+    tables = tables.preaggregated(traffic=grain, funnel=grain)
     named = filters.unpivot([], list(DIMENSIONS), "dimension", "dimension_value")
     wanted = named.where(F.col("dimension_value") != "").distinct()
     return _look_up(wanted, stacked(_rollup_rates(tables, dimension) for dimension in DIMENSIONS))

@@ -86,7 +86,7 @@ def funnel_stages(tables: Tables) -> DataFrame:
 def product_funnel(tables: Tables) -> DataFrame:
     """The product funnel over the whole log, in one row."""
     counted = ("viewing", "view_to_cart", "cart_to_purchase", "view_to_purchase")
-    return funnel_by(tables.funnel).select(
+    return funnel_by(tables.product_funnel).select(
         *(F.col(f"{name}_sessions").alias(f"{name}_session_products") for name in counted),
         *(rounded(share).alias(name) for name, share in conversion_percents().items()),
     )
@@ -99,13 +99,14 @@ def cart_abandonment(tables: Tables) -> DataFrame:
 
 def cart_abandonment_by_price_band(tables: Tables) -> DataFrame:
     """Cart abandonment by the band of the price that a pair was first seen with."""
-    return _abandonment_by(tables.funnel, "price_band").orderBy(band_order()).transform(_round_abandonment)
+    return _abandonment_by(tables.product_funnel, "price_band").orderBy(band_order()).transform(_round_abandonment)
 
 
 def cart_abandonment_by_category(tables: Tables, *, min_carts: int = 500, limit: int | None = 20) -> DataFrame:
     """The categories that lose the largest share of their carts, among those with enough carts to tell."""
     worst_first = F.desc("cart_abandonment_pct")
-    categories = _abandonment_by(tables.funnel, category_label()).where(F.col("carting_session_products") >= min_carts)
+    categories = _abandonment_by(tables.product_funnel, category_label())
+    categories = categories.where(F.col("carting_session_products") >= min_carts)
     if limit is None:
         worst = ranked(materialize(categories), "cart_abandonment_pct", descending=True, name="abandonment_rank")
     else:

@@ -61,7 +61,7 @@ def price_band_browsing(tables: Tables) -> DataFrame:
 
 def category_price_band(tables: Tables, *, min_sessions: int = 200) -> DataFrame:
     """Conversion by price band within every category, which compares like with like."""
-    return _band_conversion(tables.funnel, min_sessions).orderBy("category_code", band_order())
+    return _band_conversion(tables.product_funnel, min_sessions).orderBy("category_code", band_order())
 
 
 def price_conversion_for_category(
@@ -77,7 +77,7 @@ def price_conversion_for_category(
     wanted = F.col("category_code") == category_code
     if category_code == NO_CATEGORY:
         wanted |= F.col("category_code").isNull()
-    return _band_conversion(tables.funnel.where(wanted), min_sessions).drop("category_code").orderBy(band_order())
+    return _band_conversion(tables.product_funnel.where(wanted), min_sessions).orderBy(band_order())
 
 
 def price_deciles(tables: Tables, *, min_sessions: int = 50) -> DataFrame:
@@ -103,7 +103,7 @@ def price_adjusted_category_conversion(tables: Tables) -> DataFrame:
 
     An index near 1 says that the price mix explains the category; far below 1, something else holds it back.
     """
-    cells = funnel_by(tables.funnel, category_label(), "price_band").where(F.col("viewing_sessions") > 0)
+    cells = funnel_by(tables.product_funnel, category_label(), "price_band").where(F.col("viewing_sessions") > 0)
     cells = materialize(cells.select("category_code", "price_band", "viewing_sessions", "view_to_purchase_sessions"))
     viewed, converted = F.sum("viewing_sessions"), F.sum("view_to_purchase_sessions")
     bands = cells.groupBy("price_band").agg(ratio(converted, viewed).alias("band_rate"))

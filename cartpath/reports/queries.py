@@ -14,11 +14,14 @@ from cartpath.reports import (
     products,
     recovery,
     retention,
+    rivals,
     taxonomy,
     trends,
+    trials,
     users,
 )
-from cartpath.sources.inputs import FUNNEL_FILTERS, read_input
+from cartpath.sources.inputs import EXPERIMENT_ASSIGNMENTS, EXPERIMENTS, FUNNEL_FILTERS, read_input
+from cartpath.sources.store import TableStore
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +71,7 @@ def filtered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel of each single category, brand and price band that a saved filter names."""
-    grain = ("product_id", *filters.DIMENSIONS)
-    tables = Tables.of_log(spark, data_dir).preaggregated(traffic=grain, funnel=grain)
-    return filters.saved_dimension_funnels(tables, read_input(spark, data_dir, FUNNEL_FILTERS))
+    return filters.saved_dimension_funnels(Tables.of_log(spark, data_dir), read_input(spark, data_dir, FUNNEL_FILTERS))
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,6 +299,28 @@ def experiment_sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.experiment_sample_sizes(Tables.of_log(spark, data_dir))
 
 
+def experiment_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment, its enrolled and conflicted users, and whether the split between the arms follows the plan."""
+    return trials.experiment_enrollment(*_experiment_inputs(spark, data_dir))
+
+
+def experiment_user_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each enrolled user viewed, carted and bought during their experiment."""
+    facts = Tables.of_log(spark, data_dir).facts
+    return trials.store_user_outcomes(TableStore.temporary(spark), facts, *_experiment_inputs(spark, data_dir))
+
+
+def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arm's metrics, and their differences from the control arm with 95% intervals."""
+    outcomes = experiment_user_outcomes(spark, data_dir)
+    return trials.experiment_readout(outcomes, read_input(spark, data_dir, EXPERIMENTS))
+
+
+def product_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product's viewers buy another of its category instead, which one, and at what price."""
+    return rivals.product_lost_sales(Tables.of_log(spark, data_dir))
+
+
 def order_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean value and size of the orders that contain each category."""
     return experiments.order_values(Tables.of_log(spark, data_dir))
@@ -305,13 +328,13 @@ def order_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered findings about categories, price bands and products."""
-    grain = ("product_id", "category_code", "price_band")
-    tables = Tables.of_log(spark, data_dir).preaggregated(traffic=(*grain, "category_id", "brand"), funnel=grain)
-    return insights.insights_report(tables)
+    return insights.insights_report(Tables.of_log(spark, data_dir))
 
 
 def analyst_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that answer the five standing questions."""
-    grain = ("category_code", "brand")
-    tables = Tables.of_log(spark, data_dir).preaggregated(traffic=(*grain, "event_date"), funnel=(*grain, "product_id"))
-    return insights.analyst_findings(tables)
+    return insights.analyst_findings(Tables.of_log(spark, data_dir))
+
+
+def _experiment_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_input(spark, data_dir, table) for table in (EXPERIMENTS, EXPERIMENT_ASSIGNMENTS)]

@@ -25,7 +25,7 @@ select
     rate as baseline_rate,
     stddev_samp(successes - rate * trials) / avg(trials) / sqrt(n_users) as standard_error,
     standard_error ** 2 / nullif(rate * (1 - rate) / sum(trials), 0) as design_effect,
-    ceil(2 * n_users * (2.801585218112968 * standard_error / nullif(0.05 * rate, 0)) ** 2)::bigint as users_per_arm
+    ceil(2 * n_users * (2.801585218112968 * standard_error / nullif(0.05 * rate, 0)) ** 2)::bigint as users_per_arm,
+    n_users >= 100 as is_reliable
 from per_user
 group by category_code, metric, rate
-having n_users >= 100

@@ -20,7 +20,7 @@ def taxonomy_rollup(tables: Tables) -> DataFrame:
     Events without a category form a department of their own, so each level accounts for all traffic.
     """
     traffic = _rolled_up(
-        traffic_by(tables.traffic, "category_code", "product_id"),
+        traffic_by(tables.product_traffic, "category_code", "product_id"),
         *(F.sum(events).alias(name) for events, name in zip(STEP_EVENTS, STEP_COUNTS, strict=True)),
         (F.sum("revenue_cents") / 100).alias("revenue"),
         F.count_distinct("product_id").alias("n_products"),

@@ -12,7 +12,7 @@ from cartpath.functions.money import cents, money_mean, money_sum
 from cartpath.functions.numbers import percent, rounded
 from cartpath.functions.steps import STEP_COUNTS
 from cartpath.operators.measures import traffic_by
-from cartpath.operators.ranking import first_rows
+from cartpath.operators.ranking import leaderboard
 from cartpath.plans.tables import Tables
 from cartpath.schema import DAILY_FUNNEL
 
@@ -103,10 +103,12 @@ def category_movers(
     second_month: date = date(2019, 11, 1),
     min_views: int = 500,
     limit: int = 20,
+    place_column: str | None = None,
 ) -> DataFrame:
     """The categories whose purchases per view moved most, up or down, between two months.
 
-    The two rates are named after their months, as in `oct_conversion_pct`.
+    The two rates are named after their months, as in `oct_conversion_pct`. The order is that of the unrounded
+    change; `place_column` adds a column that numbers it, for a result that will be stored.
     """
     months = [day.replace(day=1) for day in (first_month, second_month)]
     if months[0] == months[1]:
@@ -116,10 +118,11 @@ def category_movers(
     in_month = (F.max(F.when(F.col("month") == month, F.col("conversion_pct"))) for month in months)
     categories = rates.groupBy("category_code").agg(*in_month).toDF("category_code", *names)
     change = F.col(names[1]) - F.col(names[0])
-    return first_rows(categories.where(change.isNotNull()), (F.abs(change).desc(), "category_code"), limit).select(
+    return leaderboard(categories.where(change.isNotNull()), (F.abs(change).desc(), "category_code"), limit).select(
         "category_code",
         *(rounded(name, RATE_DIGITS).alias(name) for name in names),
         rounded(change, RATE_DIGITS).alias("conversion_pct_change"),
+        *([F.col("place").alias(place_column)] if place_column else []),
     )
 
 

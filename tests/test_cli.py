@@ -1,8 +1,11 @@
 import pytest
 
 from cartpath.cli import main
+from cartpath.definitions import statement
+from cartpath.quality import inspection
 from cartpath.sources.inputs import EVENT_FEED
-from tests.compare import assert_same_rows
+from cartpath.streaming.carts import abandoned_carts
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.shops import Event, csv_line, event, write_parquet
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -28,11 +31,43 @@ def test_from_exports_to_a_report(spark, exports, tmp_path, capsys):
     main(["report", "filtered_funnel", warehouse, *conditions, f"--output={tmp_path}/funnel"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/funnel"), [(1, 1, 1, 100.0, 100.0, 100.0)])
 
+    query = "select :label as label, count(*) as n from fact_events where price > :least and event_date >= :day and :x is null"
+    values = ["--text", "label=it's -- data", "--number", "least=19.5", "--date", "day=2019-11-01", "--null", "x"]
+    main(["sql", query, warehouse, *values])
+    assert capsys.readouterr().out == "label,n\nit's -- data,3\n"
+    with pytest.raises(SystemExit, match=":x has no value"):
+        main(["sql", query, warehouse, *values[:-2]])
+
+    main(["metrics", warehouse, "--set", "agg_brand_metrics.min_views=1"])
+    assert "\nlumo,1,1,1,1," in capsys.readouterr().out
+
     main(["export", warehouse, f"--to={tmp_path}/public"])
     main(["report", "user_segments", f"--warehouse={tmp_path}/public"])
     assert "One-time buyer" in capsys.readouterr().out
 
 
+def test_the_end_of_the_feed_settles_open_carts(store, tmp_path):
+    cart = event("12-01 09:00", "cart")
+    write_parquet(tmp_path / "feed.parquet", EVENT_FEED, [(1, cart.event_time, *cart)])
+    main(["stream", "abandoned_carts", f"--inbox={tmp_path}/*.parquet", f"--warehouse={store.root}", "--end-of-feed"])
+    assert [alert.cart_time for alert in abandoned_carts(store.snapshot()).collect()] == [cart.event_time]
+
+
+def test_experiments_are_read_out_from_a_raw_log(messy_dir, store, tmp_path):
+    inputs = {"log": "store_events", "experiments": "experiments", "assignments": "experiment_assignments"}
+    paths = (f"--{option}={messy_dir}/{name}.parquet" for option, name in inputs.items())
+    main(["experiments", *paths, f"--warehouse={store.root}", f"--output={tmp_path}/readout"])
+    assert_matches_sql(store.spark.read.parquet(f"{tmp_path}/readout"), messy_dir, statement("experiment_readout"))
+    assert store.snapshot().has("experiment_user_outcomes")
+
+
+def test_the_inspection_page_sums_up_the_types_that_it_does_not_list(exports, tmp_path, monkeypatch):
+    monkeypatch.setattr(inspection, "LISTED_EVENT_TYPES", 1)
+    main(["inspect", exports, f"--report={tmp_path}/report"])
+    (page,) = tmp_path.glob("report/*.md")
+    assert "| 2 others, listed in the table event_types | 2 | 66.667 |  |" in page.read_text().splitlines()
+
+
 def test_the_inspection_page_shows_figures_columns_types_and_codes(exports, tmp_path):
     main(["inspect", exports, f"--report={tmp_path}/report"])
     (page,) = tmp_path.glob("report/*.md")

@@ -5,11 +5,12 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from cartpath import schema
-from cartpath.plans.marts import COPIED_TABLES, PERSONAL_COLUMNS, RESULTS, Marts, export_marts
-from cartpath.plans.metrics import Metric, run_metrics, run_sql
+from cartpath.plans.marts import COPIED_TABLES, PERSONAL_COLUMNS, RESULTS, Marts, export_marts, published_folder
+from cartpath.plans.metrics import DASHBOARD_METRICS, Metric, run_metrics, run_sql
 from cartpath.quality.reconciliation import ReconciliationError, reconcile_rollups
 from cartpath.reports import brands, filters, funnel, insights, prices, products, retention, trends, users
 from cartpath.sources.store import TableStore
@@ -40,21 +41,26 @@ def test_reconciliation_reads_the_schema_from_the_files(warehouse):
         reconcile_rollups(warehouse.snapshot())
 
 
-def test_the_export_answers_like_the_warehouse_and_without_it(spark, warehouse, sample_tables, store, tmp_path):
-    with store.change() as draft:
-        draft.ensure(schema.Table("left_from_an_earlier_export", schema.fields("brand")))
-    warehouse_files = set(Path(warehouse.root).rglob("*"))
+def test_the_export_answers_like_the_warehouse_and_without_it(spark, warehouse, sample_warehouse, sample_tables, tmp_path):
+    with warehouse.change() as draft:
+        draft.replace(schema.DIM_PRODUCT, draft.read(schema.DIM_PRODUCT).withColumn("brand", F.lit("outdated")))
+    export_marts(warehouse, f"{tmp_path}/public")
+    (tmp_path / "public/export-00000007/left_by_a_crash").mkdir(parents=True)
+    assert published_folder(spark, f"{tmp_path}/public").endswith("export-00000001")
+    warehouse_files = set(Path(sample_warehouse.root).rglob("*"))
 
-    listing = export_marts(warehouse, store).collect()
+    listing = export_marts(sample_warehouse, f"{tmp_path}/public").collect()
 
-    assert set(Path(warehouse.root).rglob("*")) == warehouse_files
+    store = TableStore(spark, published_folder(spark, f"{tmp_path}/public"))
+    assert_same_rows(spark.read.parquet(f"{store.root}/dim_product").drop("load"), sample_tables[schema.DIM_PRODUCT])
+    assert set(Path(sample_warehouse.root).rglob("*")) == warehouse_files
     assert store.snapshot().entries.keys() == {table.name for table in COPIED_TABLES} | RESULTS.keys()
     for table in listing:
         assert (table.n_bytes > 0) == (table.n_rows > 0)
         assert PERSONAL_COLUMNS.isdisjoint(store.read(table.table_name).columns)
         assert all(store.root in path for path in store.read(table.table_name).inputFiles())
 
-    marts = Marts(spark, shutil.copytree(store.root, tmp_path / "elsewhere"))
+    marts = Marts(spark, shutil.copytree(tmp_path / "public", tmp_path / "elsewhere"))
     precomputed = (
         funnel.overview_kpis,
         funnel.funnel_stages,
@@ -74,21 +80,37 @@ def test_the_export_answers_like_the_warehouse_and_without_it(spark, warehouse,
         marts.price_conversion_for_category(category_code="Uncategorized"),
         prices.price_conversion_for_category(sample_tables, category_code="Uncategorized"),
     )
+    with pytest.raises(ValueError, match="only the first 60"):
+        marts.category_movers(limit=61)
 
 
 def test_the_export_refuses_to_replace_a_warehouse(sample_warehouse, warehouse):
     with pytest.raises(ValueError, match="location of its own"):
-        export_marts(sample_warehouse, warehouse)
+        export_marts(sample_warehouse, warehouse.root)
 
 
-def test_metrics_take_parameters_and_may_be_empty(sample_warehouse):
+def test_metrics_take_parameters_and_may_be_empty(sample_warehouse, store):
     metrics = (
         Metric("best sellers", products.top_products, {"by": "revenue", "limit": 3}),
         Metric("huge brands", brands.brand_metrics, {"min_views": 10**9}),
     )
-    assert_same_rows(run_metrics(sample_warehouse.snapshot(), metrics), [(1, "best sellers", 3), (2, "huge brands", 0)])
+    listing = run_metrics(sample_warehouse.snapshot(), store, metrics)
+    assert_same_rows(listing, [(1, "best sellers", 3), (2, "huge brands", 0)])
+
+
+def test_the_whole_result_of_every_metric_can_be_read_back(sample_warehouse, sample_tables, store):
+    run_metrics(sample_warehouse.snapshot(), store)
+    for metric in DASHBOARD_METRICS:
+        assert_same_rows(store.read(metric.name), metric.report(sample_tables, **metric.parameters))
 
 
 def test_sql_sees_the_stored_tables_and_takes_parameters(sample_warehouse):
     statement = "select price_band from agg_price_band_metrics where band_order = :place"
     assert_same_rows(run_sql(sample_warehouse.snapshot(), statement, place=2), [("$25-50",)])
+    with pytest.raises(ValueError, match=":place has no value"):
+        run_sql(sample_warehouse.snapshot(), statement)
+
+
+def test_sql_cannot_change_the_tables(sample_warehouse):
+    with pytest.raises(ParseException):
+        run_sql(sample_warehouse.snapshot(), "insert overwrite dim_category select * from dim_category")
