@@ -17,7 +17,7 @@ from cartpath.operators.joins import join_on_key, lookup_table, salted_join, sta
 from cartpath.session import STATE_ON_DISK, changed_settings
 from cartpath.sources import files
 from cartpath.sources.inputs import stream_parquet
-from cartpath.sources.scratch import Workspace, scratch_folder
+from cartpath.sources.scratch import Workspace, reopened, scratch_folder
 
 # Where a document's content lies: the number of its delivery, and its slot within that.
 _PLACE = ("delivery", "slot")
@@ -145,8 +145,7 @@ class CopyIndex:
             recorded = f"{self.folder}/classes/batch-{batch_id}"
             if files.matching_names(self.spark, recorded):
                 return
-            # A stream's own session has adaptive execution switched off.
-            batch = self.spark.read.schema(batch.schema).parquet(*batch.inputFiles())
+            batch = reopened(batch, self.spark)
             arrivals = batch.where(F.col("first").isNull()).drop("first", "n_seen")
             entries = batch.where(F.col("first").isNotNull()).select(
                 "digest", *(F.col(f"first.{name}").alias(f"first_{name}") for name in (*_PLACE, "file"))

@@ -21,8 +21,9 @@ from cartpath.llm.lines import Lines, lines_of, shape_features
 MAX_TRAINING_DOCUMENTS = 2_000
 MAX_TRAINING_LINES = 200_000
 
-# Training cuts long texts into chains of this many lines. Decoding always takes a text as one chain.
-_TRAINING_CHAIN = 50
+# Training cuts texts into runs of this many lines, and joins this many runs to a chain. Decoding takes whole texts.
+_LINES_PER_RUN = 5
+_RUNS_PER_CHAIN = 6
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -96,17 +97,18 @@ def fit_line_field(
     """Learn the field from verdicts on whole documents: `labels` has `doc_id` and `quality`, 0 or 1.
 
     All lines of a bad document count as boilerplate, and so do those that recur within a good one, as running
-    headers and footers do. The sample has at most `max_documents` documents and `max_lines` lines. Without any
-    label the field is indifferent and marks everything as content. For hand-labelled lines, use `fit_chains`.
+    headers and footers do. Such labels hardly ever change within a text, so runs of lines from different documents
+    are spliced into the chains to learn from. The sample has at most `max_documents` documents and `max_lines` lines.
+    Without any label the field marks everything as content. For hand-labelled lines, use `fit_chains`.
     """
 
-    def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             lines = lines_of(batch["text"])
             features, text = line_features(lines), owners(lines.offsets)
             is_content = (batch["label"].to_numpy() > 0)[text] & ~lines.counts["n_recurring_lines"]
             position = np.arange(len(text)) - lines.offsets[text]
-            starts = np.flatnonzero(position % _TRAINING_CHAIN == 0)
+            starts = np.flatnonzero(position % _LINES_PER_RUN == 0)
             offsets = np.append(starts, len(text))
             yield pa.record_batch(
                 {
@@ -119,13 +121,14 @@ def fit_line_field(
 
     sample = labelled_sample(docs, labels, "quality", max_documents)
     sample = sample.select(F.col("doc_id").cast("bigint"), F.col("label").cast("int"), "text")
-    rows = sample.mapInArrow(chains, "doc_id bigint, position bigint, features array<double>, labels array<bigint>")
-    rows = rows.orderBy(F.xxhash64("doc_id", "position")).limit(max_lines // _TRAINING_CHAIN).toArrow()
+    rows = sample.mapInArrow(runs, "doc_id bigint, position bigint, features array<double>, labels array<bigint>")
+    rows = rows.orderBy(F.xxhash64("doc_id", "position")).limit(max_lines // _LINES_PER_RUN).toArrow()
     n_features = line_features(lines_of(pa.array([""]))).shape[1]
     if not len(rows):
         return LineField(np.zeros(n_features), np.zeros((2, 2)))
     features = unlisted(rows["features"].combine_chunks())[0].reshape(-1, n_features)
-    return fit_chains(features, *unlisted(rows["labels"].combine_chunks()))
+    is_content, offsets = unlisted(rows["labels"].combine_chunks())
+    return fit_chains(features, is_content, np.append(offsets[:-1:_RUNS_PER_CHAIN], offsets[-1]))
 
 
 def label_lines(

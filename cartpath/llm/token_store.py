@@ -72,7 +72,7 @@ def write_tokens(
     def serialised(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
         encode = None
         for batch in slices(batches, size=2**22):
-            encode = encode or _text_encoder(definition.value)
+            encode = encode or text_encoder(definition.value)
             ids, offsets = encode(batch["text"])
             data = np.insert(ids.astype(id_type), offsets[1:], end_id).tobytes()
             ends = (offsets + np.arange(len(offsets))) * id_type.itemsize
@@ -116,7 +116,7 @@ def read_tokens(spark: SparkSession, folder: str, doc_ids: Collection[int] | Non
     return shards.one_per_task(manifest).mapInArrow(read, "doc_id bigint, start bigint, ids array<int>")
 
 
-def _text_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+def text_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to their ids and offsets, as the tokenizer gives them.
 
     A plain byte-level tokenizer always starts a new pre-token at a space that stands next to a visible character.
