@@ -37,9 +37,11 @@ class FirstDays:
 
         That is a single day, unless the batch itself brought the earliest one.
         """
-        day, this_batch = day_of("event_time"), F.current_timestamp()
-        earliest = F.when(day.isNotNull(), F.struct(day.alias("day"), this_batch.alias("batch")))
-        keys = self.rows(feed).groupBy(*self.key).agg(F.min(earliest).alias("earliest"), F.max(day).alias("latest"))
+        this_batch = F.current_timestamp()
+        stamped = self.rows(feed).select(*self.key, day_of("event_time").alias("day"), this_batch.alias("batch"))
+        keys = stamped.groupBy(*self.key).agg(
+            F.expr("min(if(day is null, null, struct(day, batch))) as earliest"), F.max("day").alias("latest")
+        )
         until = F.when(F.col("earliest.batch") == this_batch, F.col("latest")).otherwise(F.col("earliest.day"))
         return keys.select(F.col("earliest.day").alias("from_day"), until.alias("until_day"))
 
