@@ -13,11 +13,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartpath.llm.survivors import kept_once
 from cartpath.operators.joins import join_on_key, lookup_table, salted_join, stacked
 from cartpath.session import STATE_ON_DISK, changed_settings
 from cartpath.sources import files
 from cartpath.sources.inputs import stream_parquet
-from cartpath.sources.scratch import Workspace, reopened, scratch_folder
+from cartpath.sources.scratch import Workspace, reopened, scratch_folder, shared_folder
 
 # Where a document's content lies: the number of its delivery, and its slot within that.
 _PLACE = ("delivery", "slot")
@@ -37,6 +38,23 @@ def normalised(text: Column) -> Column:
     return remaining.cast("binary")
 
 
+def without_copies(docs: DataFrame) -> DataFrame:
+    """The rows of one table that stay by the rules of `CopyIndex`, with all their columns. The index is not kept."""
+    spark = docs.sparkSession
+    with files.temporary_folder(spark, shared_folder(spark), "cartpath-copies") as folder:
+        index = CopyIndex(spark, folder)
+        index.add(docs.select("doc_id", "text"))
+        return kept_once(docs, index.verdicts(), doc_id=F.col("doc_id"), n_chars=_n_chars(), text_sha256=_sha256())
+
+
+def _n_chars() -> Column:
+    return F.coalesce(F.length("text"), F.lit(0))
+
+
+def _sha256() -> Column:
+    return F.sha2(normalised(F.col("text")), 256)
+
+
 class CopyIndex:
     """All documents delivered so far and their classes of equal texts, kept in `folder` across restarts.
 
@@ -65,8 +83,8 @@ class CopyIndex:
             F.lit(number).alias("delivery"),
             F.monotonically_increasing_id().alias("slot"),
             "doc_id",
-            F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
-            F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("sha256"),
+            _n_chars().alias("n_chars"),
+            F.unhex(_sha256()).alias("sha256"),
             F.struct("*").alias("row"),
         )
         unfinished = f"{self.folder}/content/unfinished-{uuid.uuid4().hex}"
@@ -108,6 +126,7 @@ class CopyIndex:
           group_size      the number of rows with this text
           text_sha256     of the normalised text
           class_id        the id of the first of them to arrive; unlike `keep_id`, no later delivery changes it
+          n_chars         the code points of the original text
         """
         return self._verdicts().drop(*_PLACE)
 
@@ -134,6 +153,7 @@ class CopyIndex:
             ((F.col("keeper.delivery") == F.col("delivery")) & (F.col("keeper.slot") == F.col("slot"))).alias("kept"),
             F.lower(F.hex("sha256")).alias("text_sha256"),
             "class_id",
+            "n_chars",
             *_PLACE,
         )
 

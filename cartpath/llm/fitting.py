@@ -77,7 +77,7 @@ class TextClassifier:
 def fit_classifier(
     sample: DataFrame, features: Callable[[pa.Array], np.ndarray], penalty: float = 0.1
 ) -> TextClassifier:
-    """Fit on a `labelled_sample`. Tasks turn the texts into features, so that only those reach the driver."""
+    """Fit on a `labelled_sample`. Tasks turn the texts into features, so that only those are collected."""
     n_features = features(pa.array([""])).shape[1]
 
     def featured(batches):

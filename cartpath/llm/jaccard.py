@@ -37,6 +37,7 @@ from cartpath.llm.batches import (
     words_of,
 )
 from cartpath.llm.count_tree import CountTree, count_vectors
+from cartpath.llm.survivors import kept_once
 from cartpath.operators.components import connected_components
 from cartpath.operators.joins import lookup_table, salted_join
 from cartpath.session import changed_settings
@@ -106,15 +107,8 @@ class JaccardJoin:
 
         Of several rows with that id, one with the smallest text stays.
         """
-        ids = self.classes(docs).dropna().groupBy("doc_id", "component_id").count()
-        is_first = F.col("doc_id") == F.col("component_id")
-        special = lookup_table(ids.where(~is_first | (F.col("count") > 1)).select("doc_id", is_first.alias("stays")))
-        rows = docs.select(F.struct("*").alias("row"), "doc_id")
-        kept = rows.join(special, "doc_id", "left_anti")
-        if not (repeated := special.where("stays")).isEmpty():
-            versions = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
-            kept = kept.unionByName(versions.agg(F.min_by("row", F.struct("row.text")).alias("row")))
-        return kept.select("row.*")
+        verdicts = self.classes(docs).dropna().withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        return kept_once(docs, verdicts, doc_id=F.col("doc_id"))
 
     def _shingled(self, docs: DataFrame, column: str, summarise) -> DataFrame:
         """Each row's `doc_id` and `n_shingles`, and a `column` that `summarise` makes of a batch of sets."""

@@ -7,7 +7,7 @@ r[i] * n[i] * p[i, d] to the expected total of d. The rates minimise
 
 by accelerated projected gradient descent (Beck and Teboulle, 2009), in which distances between rates are
 weighted by tokens. With these weights a step of 1 is always safe. The rates stay in a table: a pass updates
-them all, and only one sum per domain reaches the driver.
+them all, and only one sum per domain is collected.
 """
 
 import logging

@@ -112,7 +112,8 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays among those whose texts differ only in white space."""
-    return CopyIndex.of(read_table(spark, data_dir, "documents").select("doc_id", "text")).verdicts().drop("class_id")
+    index = CopyIndex.of(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return index.verdicts().drop("class_id", "n_chars")
 
 
 def line_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from cartpath import definitions
 from cartpath.llm import queries
-from cartpath.llm.exact_copies import CopyIndex
+from cartpath.llm.exact_copies import CopyIndex, without_copies
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, words
 
@@ -33,10 +33,10 @@ def plain_verdicts(rows) -> list[tuple]:
 def test_one_row_of_each_text_stays(spark, rows):
     docs = documents(spark, rows)
     index = CopyIndex.of(docs)
-    assert_same_rows(index.verdicts().drop("class_id"), plain_verdicts(rows))
-    kept = index.kept()
-    assert kept.dtypes == docs.dtypes
-    assert_same_rows(kept.select("doc_id", "text"), (group[0] for group in plain_groups(rows)))
+    assert_same_rows(index.verdicts().drop("class_id", "n_chars"), plain_verdicts(rows))
+    for kept in (index.kept(), without_copies(docs)):
+        assert kept.dtypes == docs.dtypes
+        assert_same_rows(kept.select("doc_id", "text"), (group[0] for group in plain_groups(rows)))
 
 
 def test_the_state_outlives_restarts_and_crashes_and_colliding_digests_merge_nothing(spark, tmp_path, monkeypatch):
