@@ -7,7 +7,7 @@ return rows of `docs` with all their columns, whatever further ones they have. N
 from pyspark.sql import DataFrame, SparkSession
 
 from cartpath.llm import byte_pairs, mixing, queries, site_quality
-from cartpath.llm.exact_copies import CopyIndex
+from cartpath.llm.exact_copies import without_copies
 from cartpath.llm.jaccard import JaccardJoin
 from cartpath.sources.scratch import Workspace, materialize
 
@@ -19,7 +19,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of rows whose texts differ only in white space, null being empty, keep the longest, then the smallest id."""
-    return CopyIndex.of(docs).kept()
+    return without_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
