@@ -71,10 +71,12 @@ def _record_run(draft: Draft, names: Sequence[str], raw: DataFrame, is_build: bo
         offered = Keys(credited, EVENT_COLUMNS, workspace, days=F.collect_set(day_of("event_time")))
         added = offered.absent_from(draft.read(FACT_EVENTS, stored_days.intersection(offered.totals["days"])))
         is_late = day_of("event_time").isin(sorted(stored_days))
-        extended = added.select("file_name", "user_session").distinct().join(stored_sessions, "user_session", "left_semi")
+        counts = F.count("*").alias("events_added"), F.count_if(is_late).alias("late_events")
+        sessions = added.select("file_name", "user_session").distinct()
+        extended = sessions.join(stored_sessions, "user_session", "left_semi")
         figures = side_by_side(
             draft.read(FILE_AUDIT).selectExpr("file_name", "n_accepted", "n_lines - n_accepted as n_rejected"),
-            added.groupBy("file_name").agg(F.count("*").alias("events_added"), F.count_if(is_late).alias("late_events")),
+            added.groupBy("file_name").agg(*counts),
             extended.groupBy("file_name").agg(F.count("*").alias("sessions_extended")),
             literal_table(draft.spark, ((name, run) for name in names), "file_name string, load_run int"),
             key=["file_name"],

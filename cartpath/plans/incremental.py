@@ -155,7 +155,8 @@ class _TouchedSessions:
 
 def _merge_sessions(draft: Draft, touched: _TouchedSessions, workspace: Workspace) -> None:
     parts = stacked((touched.stored, touched.visits.withColumn("n_distinct_users", F.col("is_new").cast("int"))))
-    changed = replace_rows(draft, SESSION_SUMMARY, merged_sessions(parts, F.max("previous").alias("previous")), workspace)
+    sessions = merged_sessions(parts, F.max("previous").alias("previous"))
+    changed = replace_rows(draft, SESSION_SUMMARY, sessions, workspace)
 
     unlisted = touched.sole_users.union(SHARED_VISITS.select(touched.visits.where("is_new")))
     shared = changed.where("not is_valid_session").select("user_session")

@@ -13,7 +13,7 @@ _SHELF = ["user_session", "category_code"]
 
 
 def product_lost_sales(tables: Tables) -> DataFrame:
-    """Per viewed product: how often the session then bought another of its category, which most often, and at what price.
+    """Per viewed product: how often the session then bought another of its category, which, and at what price.
 
     Pairs without a session token or a category are left out. Only purchases are joined to views, so a crawler's
     session, however long, adds no more than its views.

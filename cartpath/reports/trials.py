@@ -11,7 +11,7 @@ from cartpath.functions.calendar import seconds_between
 from cartpath.functions.money import money_sum
 from cartpath.functions.numbers import ratio, total
 from cartpath.functions.steps import CONVERSIONS, revenue
-from cartpath.operators.joins import lookup_table, stacked
+from cartpath.operators.joins import lookup_table
 from cartpath.operators.sessions import first_known, pair_times, with_pair_flags
 from cartpath.schema import PAIR_KEY, Field, Table, fields
 from cartpath.sources.scratch import materialize
@@ -88,7 +88,7 @@ def experiment_enrollment(experiments: DataFrame, assignments: DataFrame) -> Dat
 
 
 def experiment_user_outcomes(facts: DataFrame, experiments: DataFrame, assignments: DataFrame) -> DataFrame:
-    """What each enrolled user did from their assignment to the experiment's end. Events without a token are left out."""
+    """What each enrolled user did from their assignment to the experiment's end, in sessions with a token."""
     enrolled = _subjects(experiments, assignments).where("arm = last_arm").join(experiments, "experiment_id")
     enrolled = enrolled.selectExpr(*_SUBJECT, "arm", "enrolled_at", "ends_at", "nullif(category_code, '') as scope")
     # Written out, so that the join is either a broadcast or a plain shuffle that can split a crawler.
@@ -116,7 +116,9 @@ def experiment_user_outcomes(facts: DataFrame, experiments: DataFrame, assignmen
     return USER_OUTCOMES.select(enrolled.join(active, list(_SUBJECT), "left").fillna(0))
 
 
-def store_user_outcomes(store: TableStore, facts: DataFrame, experiments: DataFrame, assignments: DataFrame) -> DataFrame:
+def store_user_outcomes(
+    store: TableStore, facts: DataFrame, experiments: DataFrame, assignments: DataFrame
+) -> DataFrame:
     """Publish `experiment_user_outcomes` in place of an earlier table, and return its rows."""
     with store.change() as draft:
         return draft.replace(USER_OUTCOMES, experiment_user_outcomes(facts, experiments, assignments)).rows
@@ -152,7 +154,7 @@ def experiment_readout(outcomes: DataFrame, experiments: DataFrame) -> DataFrame
 
 
 def _subjects(experiments: DataFrame, assignments: DataFrame) -> DataFrame:
-    """One row per experiment and assigned user, who is enrolled if the `arm` and `last_arm` of their usable rows agree."""
+    """One row per experiment and user, who is enrolled if the `arm` and `last_arm` of their usable rows agree."""
     is_usable = (_is_within("assigned_at", "starts_at") & (F.col("arm") != "")).eqNullSafe(True)
     arm = F.when(is_usable, F.col("arm"))
     return (

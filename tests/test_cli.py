@@ -31,7 +31,10 @@ def test_from_exports_to_a_report(spark, exports, tmp_path, capsys):
     main(["report", "filtered_funnel", warehouse, *conditions, f"--output={tmp_path}/funnel"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/funnel"), [(1, 1, 1, 100.0, 100.0, 100.0)])
 
-    query = "select :label as label, count(*) as n from fact_events where price > :least and event_date >= :day and :x is null"
+    query = """
+        select :label as label, count(*) as n from fact_events
+        where price > :least and event_date >= :day and :x is null;
+    """
     values = ["--text", "label=it's -- data", "--number", "least=19.5", "--date", "day=2019-11-01", "--null", "x"]
     main(["sql", query, warehouse, *values])
     assert capsys.readouterr().out == "label,n\nit's -- data,3\n"

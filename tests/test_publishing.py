@@ -41,7 +41,9 @@ def test_reconciliation_reads_the_schema_from_the_files(warehouse):
         reconcile_rollups(warehouse.snapshot())
 
 
-def test_the_export_answers_like_the_warehouse_and_without_it(spark, warehouse, sample_warehouse, sample_tables, tmp_path):
+def test_the_export_answers_like_the_warehouse_and_without_it(
+    spark, warehouse, sample_warehouse, sample_tables, tmp_path
+):
     with warehouse.change() as draft:
         draft.replace(schema.DIM_PRODUCT, draft.read(schema.DIM_PRODUCT).withColumn("brand", F.lit("outdated")))
     export_marts(warehouse, f"{tmp_path}/public")

@@ -85,7 +85,8 @@ def test_a_result_kept_for_a_block_is_gone_after_it(spark):
 
 def test_a_workspace_removes_a_table_when_it_is_released_or_the_block_ends(spark):
     with Workspace() as workspace:
-        first, (second, totals) = workspace.write(spark.range(3)), workspace.write_with_totals(spark.range(4), n=F.sum("id"))
+        first = workspace.write(spark.range(3))
+        second, totals = workspace.write_with_totals(spark.range(4), n=F.sum("id"))
         paths = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (first, second)]
         workspace.release(first)
         assert ([path.exists() for path in paths], totals) == ([False, True], {"n": 6})

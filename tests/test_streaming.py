@@ -98,7 +98,7 @@ def test_shuffled_batches_and_crashes_change_nothing(name, store, deliver, tmp_p
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_batch_reads_only_its_own_days_and_a_new_checkpoint_doubles_nothing(name, store, deliver, tmp_path, days_read):
+def test_a_batch_reads_only_its_days_and_a_new_checkpoint_doubles_nothing(name, store, deliver, tmp_path, days_read):
     def cart(day: int, session: str, minute: int = 0):
         return arrived(f"12-{day:02} 12:00", event(f"12-{day:02} 09:0{minute}", "cart", user_session=session))
 

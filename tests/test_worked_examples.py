@@ -26,7 +26,7 @@ def test_busy_products_that_tie_at_the_edge_of_the_weakest_share(spark):
 
 def test_brands_that_tie_share_a_place_and_one_without_a_rate_comes_last(spark):
     shapes = {"half": (2, 1), "also half": (4, 2), "third": (3, 1), "none": (2, 0), "too small": (1, 1)}
-    log = [each for n, (brand, shape) in enumerate(shapes.items()) for each in viewers(*shape, product_id=n, brand=brand)]
+    log = [each for n, brand in enumerate(shapes) for each in viewers(*shapes[brand], product_id=n, brand=brand)]
     # These views come second in their pairs, so their brand has traffic but no rate.
     log += viewers(2, 0, day="10-02", product_id=3, brand="unrated")
     assert_same_rows(
@@ -64,7 +64,8 @@ def test_browsing_by_band_at_a_bound_without_carts_and_without_views(spark):
 
 
 def test_sample_sizes_cover_every_category_and_flag_the_small_ones(spark):
-    log = viewers(4, 1) + viewers(3, 0, product_id=2, category_code="toys") + viewers(1, 1, product_id=3, category_code="")
+    log = viewers(4, 1) + viewers(3, 0, product_id=2, category_code="toys")
+    log += viewers(1, 1, product_id=3, category_code="")
     # One buyer in four gives a variance of 1/4 between users, so 2 * 2.8016^2 * (1/4) / (0.05 / 4)^2 are needed.
     assert_same_rows(
         experiments.experiment_sample_sizes(Tables(log_of(spark, log)), min_users=4),
@@ -105,5 +106,6 @@ def test_an_experiment_with_two_users_in_each_arm(spark, store):
     assert_same_rows(trials.experiment_enrollment(planned, assigned), [(1, 7, 1, 1, 4, 2, 1.5)])
 
     outcomes = trials.store_user_outcomes(store, Tables(log_of(spark, log)).facts, planned, assigned)
-    primary = {row.arm: row[4:] for row in trials.experiment_readout(outcomes, planned).where("role = 'primary'").collect()}
+    readout = trials.experiment_readout(outcomes, planned).collect()
+    primary = {row.arm: row[4:] for row in readout if row.role == "primary"}
     assert primary == {"control": (2, 0.5, 0.5, None, None, None), "new": pytest.approx((2, 1, 0, 0.5, -0.48, 1.48))}
