@@ -42,11 +42,11 @@ def ingest_exports(store: TableStore, folder: str) -> None:
         for table in (RAW_EVENTS, REJECTED_LINES, FILE_AUDIT):
             draft.empty(table)
         draft.marks[_READ_FILES] = []
-        add_exports(draft, folder, export_names(store.spark, folder))
+        add_exports(draft, folder)
 
 
-def add_exports(draft: Draft, folder: str, names: Sequence[str]) -> DataFrame:
-    """Parse the named exports, and no others, into the three tables of `ingest_exports`. Returns their events."""
+def add_exports(draft: Draft, folder: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Parse all exports, or only those named, into the three tables of `ingest_exports`. Returns their events."""
     draft.ensure(FILE_AUDIT)
     is_accepted = F.col("verdict") == ACCEPTED
     lines = draft.split_off(RAW_EVENTS, read_exports(draft.spark, folder, names), is_accepted)
@@ -58,6 +58,7 @@ def add_exports(draft: Draft, folder: str, names: Sequence[str]) -> DataFrame:
         lambda: draft.append(REJECTED_LINES, rejected_lines(lines)),
         lambda: draft.replace(FILE_AUDIT, audit, lines=F.max("n_lines"), accepted=F.max("n_accepted")),
     )
+    names = export_names(draft.spark, folder) if names is None else names
     draft.marks[_READ_FILES] = sorted([*read_export_names(draft), *names])
     log.info("%s: accepted %d of %d lines so far", folder, audit.counters["accepted"], audit.counters["lines"])
     return RAW_EVENTS.select(lines.where(is_accepted))

@@ -13,6 +13,7 @@ keep working during a change. One application at a time may write to a store.
 import json
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -73,8 +74,13 @@ class Snapshot:
             return self._opened[folders]
 
     def file_schemas(self, table: Table | str) -> list[list[tuple[str, str]]]:
-        """The columns and types that the files of each folder really have, whatever the manifest says."""
-        return [self.spark.read.option("mergeSchema", True).parquet(folder).dtypes for folder in self.folders(table)]
+        """The columns and types that the files of each write really have, whatever the manifest says."""
+        by_load = defaultdict(list)
+        for folder in self.folders(table):
+            parent, marker, below = folder.rpartition("/load=")
+            by_load[parent + marker + below.partition("/")[0]].append(folder)
+        reader = self.spark.read.option("mergeSchema", True)
+        return [reader.option("basePath", load).parquet(*folders).dtypes for load, folders in by_load.items()]
 
     def _entry(self, table: Table | str) -> dict:
         if not self.has(table):
