@@ -80,10 +80,8 @@ def row_counts(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))
 
 
-def taken_rows(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The elements of the given rows, one row after another, and their offsets."""
-    starts = offsets[rows]
-    lengths = offsets[rows + 1] - starts
+def taken_spans(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of the given spans, one span after another, and their offsets."""
     taken = offsets_of(lengths)
     return values[np.repeat(starts - taken[:-1], lengths) + np.arange(taken[-1])], taken
 
@@ -92,6 +90,12 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def binary_array(data: np.ndarray, byte_offsets: np.ndarray) -> pa.BinaryArray:
+    """The inverse of `bytes_of`."""
+    buffers = [None, pa.py_buffer(byte_offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(byte_offsets) - 1, buffers)
+
+
 def unlisted(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of `list_array`, for lists of numbers."""
     offsets = lists.offsets.to_numpy().astype(np.int64)

@@ -57,7 +57,7 @@ class BytePairs:
     def piece_encoder(self) -> PieceEncoder:
         ranks = {token: rank for rank, token in enumerate(self.tokens.value) if token is not None}
         whole = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
-        return PieceEncoder(lambda pieces: map(whole.encode_ordinary, pieces))
+        return PieceEncoder(whole.encode_ordinary)
 
 
 def encode(

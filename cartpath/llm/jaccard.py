@@ -31,7 +31,7 @@ from cartpath.llm.batches import (
     offsets_of,
     row_sums,
     slices,
-    taken_rows,
+    taken_spans,
     text_of,
     unlisted,
     words_of,
@@ -286,7 +286,7 @@ def _search(members: pa.Table, within_block: bool, min_percent: int, every_pair:
         for others in (candidates[:1], candidates[1:]):
             if not len(others := others[is_open(point, others)]):
                 continue
-            theirs, their_offsets = taken_rows(tokens, offsets, others)
+            theirs, their_offsets = taken_spans(tokens, offsets[others], sizes[others])
             n_shared = row_sums(holder[theirs] == point, their_offsets)
             n_union = sizes[others] + sizes[point] - n_shared
             for other, *counts in np.column_stack([others, n_shared, n_union])[100 * n_shared >= min_percent * n_union]:

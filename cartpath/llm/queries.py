@@ -4,15 +4,10 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 and `pages` (page_id, url, html). Tokenizer files come from the folder that TOKENIZER_DIR names.
 """
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartpath.llm import byte_pairs, lattice, line_labels, main_text, mixing, site_quality, token_store, warc
-from cartpath.llm.batches import unlisted
 from cartpath.llm.exact_copies import CopyIndex
 from cartpath.llm.fitting import TextClassifier
 from cartpath.llm.jaccard import JaccardJoin
@@ -96,17 +91,10 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ids of all documents, and give each one's place, length and checksum as read back."""
-
-    @F.arrow_udf("bigint")
-    def checksums(lists: pa.Array) -> pa.Array:
-        ids, offsets = unlisted(lists)
-        spans = pairwise(offsets.tolist())
-        return pa.array([zlib.crc32(ids[start:end].astype("<u4")) for start, end in spans], pa.int64())
-
     folder, docs = scratch_folder(spark, "tokens"), read_table(spark, data_dir, "documents")
     token_store.write_tokens(docs, folder, tokenizer_file("byte_bpe_50k.json"), END_OF_DOCUMENT)
-    return token_store.read_tokens(spark, folder).select(
-        "doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), checksums("ids").alias("ids_crc32")
+    return token_store.read_tokens(spark, folder, packed=True).selectExpr(
+        "doc_id", "start", "length(ids) div 4 as n_tokens", "crc32(ids) as ids_crc32"
     )
 
 

@@ -12,7 +12,9 @@ A shard is `_HEADER`, the frames, one `_ENTRY` per document, and the number of d
 holds the SHA-256 of the dictionary and the width of an id, two bytes or four. All numbers are little-endian.
 """
 
+import codecs
 import hashlib
+import re
 import struct
 from collections.abc import Callable, Collection, Iterable, Iterator
 from itertools import chain, pairwise
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from cartpath.llm import shards
-from cartpath.llm.batches import bytes_of, list_array, offsets_of, slices, text_of
+from cartpath.llm.batches import binary_array, bytes_of, list_array, offsets_of, slices, text_of
 from cartpath.llm.vocabularies import PieceEncoder, cut_at
 from cartpath.sources import files
 from cartpath.sources.literals import literal_table
@@ -42,6 +44,13 @@ _ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("offset", "<i8"), ("n_by
 _FOOTER = "<q"
 _SHARDS = "name string, first_id bigint, last_id bigint, n_docs bigint, n_tokens bigint"
 
+# A byte-level vocabulary spells each byte that is no visible Latin-1 character by the next one from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLINGS = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+
+# Latin or Cyrillic letters, on which all versions of Unicode agree.
+_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
+
 # About this many ids are handed back to Spark at a time.
 _IDS_PER_BATCH = 2**20
 
@@ -64,16 +73,18 @@ def write_tokens(
     """
     spark = docs.sparkSession
     folder = files.qualified(spark, folder)
-    definition = spark.sparkContext.broadcast(files.read_text(spark, tokenizer_path))
-    largest_id = max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values())
+    definition = files.read_text(spark, tokenizer_path)
+    largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+    # A worker keeps its copy of a broadcast from task to task, and with it the encoder and the words that it has met.
+    shared = spark.sparkContext.broadcast({"definition": definition})
     id_type = np.dtype("<u2" if largest_id < 2**16 else "<u4")
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of())
 
     def serialised(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
-        encode = None
-        for batch in slices(batches, size=2**22):
-            encode = encode or text_encoder(definition.value)
-            ids, offsets = encode(batch["text"])
+        for batch in slices(batches):
+            if "encode" not in shared.value:
+                shared.value["encode"] = text_encoder(shared.value["definition"])
+            ids, offsets = shared.value["encode"](batch["text"])
             data = np.insert(ids.astype(id_type), offsets[1:], end_id).tobytes()
             ends = (offsets + np.arange(len(offsets))) * id_type.itemsize
             yield from zip(batch["doc_id"].to_pylist(), (data[start:end] for start, end in pairwise(ends.tolist())))
@@ -95,11 +106,13 @@ def write_tokens(
     return shards.write_manifest(manifest.coalesce(1), folder)
 
 
-def read_tokens(spark: SparkSession, folder: str, doc_ids: Collection[int] | None = None) -> DataFrame:
+def read_tokens(
+    spark: SparkSession, folder: str, doc_ids: Collection[int] | None = None, *, packed: bool = False
+) -> DataFrame:
     """The `doc_id`, `start` (the number of ids before it) and `ids` of each stored document.
 
-    With `doc_ids`, only the shards whose range holds one are opened, and only those documents' frames are read.
-    A wrong dictionary or a damaged frame fails the job.
+    `ids` is an array or, if `packed`, the bytes of little-endian 32-bit numbers. With `doc_ids`, only the shards whose
+    range holds one are opened, and only those documents' frames are read. A wrong dictionary or a damaged frame fails.
     """
     folder = files.qualified(spark, folder)
     dictionary = files.read_bytes(spark, f"{folder}/dictionary.zstd")
@@ -111,16 +124,18 @@ def read_tokens(spark: SparkSession, folder: str, doc_ids: Collection[int] | Non
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from _read_shard(f"{folder}/{shard['name']}", shard["start"], dictionary, wanted)
+            yield from _read_shard(f"{folder}/{shard['name']}", shard["start"], dictionary, wanted, packed)
 
-    return shards.one_per_task(manifest).mapInArrow(read, "doc_id bigint, start bigint, ids array<int>")
+    id_type = "binary" if packed else "array<int>"
+    return shards.one_per_task(manifest).mapInArrow(read, f"doc_id bigint, start bigint, ids {id_type}")
 
 
 def text_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to their ids and offsets, as the tokenizer gives them.
 
-    A plain byte-level tokenizer always starts a new pre-token at a space that stands next to a visible character.
-    Its texts are cut there, so that it sees each distinct word once rather than at every occurrence.
+    A plain byte-level tokenizer always starts a new pre-token at a space next to a visible character, after a line feed
+    between two, and where an ASCII letter is followed by other ASCII. Its texts are cut there, so that it need not see
+    a word twice. A piece that is just a word is a whole pre-token, and goes straight to the tokenizer's model.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
@@ -134,16 +149,25 @@ def text_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.n
         and tokenizer.normalizer is None
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
-    encoder = PieceEncoder(lambda pieces: (tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces))
+    tokenize = tokenizer.model.tokenize
+
+    def piece_ids(piece: str) -> list[int]:
+        if splits_at_spaces and _WORD.fullmatch(piece):
+            return [token.id for token in tokenize(codecs.charmap_decode(piece.encode(), "strict", _SPELLINGS)[0])]
+        return tokenizer.encode(piece, add_special_tokens=False).ids
+
+    encoder = PieceEncoder(piece_ids)
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = bytes_of(texts)
         is_start = np.zeros(len(data), bool)
         if splits_at_spaces:
-            visible = (data > 0x20) & (data < 0x7F)
+            visible, letter = (data > 0x20) & (data < 0x7F), (data | 0x20) - ord("a") < 26
             # The first byte of a text must not vouch for the last space of the text before it.
             visible[offsets[offsets < len(data)]] = False
             is_start[1:-1] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
+            is_start[1:] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+            is_start[2:] |= visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
         return encoder(*cut_at(data, offsets, is_start))
 
     return encode
@@ -184,7 +208,9 @@ def _write_shard(
     return pa.record_batch({"name": [name], **{key: pa.array([value], pa.int64()) for key, value in figures.items()}})
 
 
-def _read_shard(path: str, start: int, dictionary: bytes, wanted: list[int] | None) -> Iterator[pa.RecordBatch]:
+def _read_shard(
+    path: str, start: int, dictionary: bytes, wanted: list[int] | None, packed: bool
+) -> Iterator[pa.RecordBatch]:
     decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
     with shards.opened(path) as file:
         magic, dictionary_hash, id_bytes = struct.unpack(_HEADER, file.read_at(struct.calcsize(_HEADER), 0))
@@ -201,10 +227,11 @@ def _read_shard(path: str, start: int, dictionary: bytes, wanted: list[int] | No
         for entries, their_starts in zip(np.split(index, cuts), np.split(starts, cuts)):
             frames = map(file.read_at, entries["n_bytes"].tolist(), entries["offset"].tolist())
             ids = np.frombuffer(b"".join(map(decompressor.decompress, frames)), f"<u{id_bytes}")
+            ids, offsets = ids.astype("<i4"), offsets_of(entries["n_tokens"])
             yield pa.record_batch(
                 {
                     "doc_id": pa.array(entries["doc_id"].copy(), mask=~entries["has_id"]),
                     "start": their_starts,
-                    "ids": list_array(ids.astype(np.int32), offsets_of(entries["n_tokens"])),
+                    "ids": binary_array(ids, 4 * offsets) if packed else list_array(ids, offsets),
                 }
             )

@@ -2,16 +2,17 @@
 
 import os
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 
-from cartpath.llm.batches import bytes_of, numbered
+from cartpath.llm.batches import binary_array, bytes_of, numbered, taken_spans
 
-# A task remembers the ids of this many pieces of at most this length. Others are encoded anew when they recur.
-REMEMBERED_PIECES = 400_000
-_REMEMBERED_LENGTH = 64
+# An encoder has 2 ** _SLOT_BITS slots for pieces of up to _KEY_BYTES, and starts afresh once it holds _MAX_IDS ids.
+_SLOT_BITS = 21
+_KEY_BYTES = 15
+_MAX_IDS = 2**24
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,29 +24,54 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece, calling `encode` only for the distinct pieces that it has not met before."""
+    """Encodes texts piece by piece, calling `encode` only for the pieces that it does not remember.
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]):
+    A slot holds the bytes of the latest piece that hashed to it, and the span of that piece's ids.
+    """
+
+    def __init__(self, encode: Callable[[str], list[int]]):
         self._encode = encode
-        self._known: dict[str, bytes] = {}
+        self._forget()
 
     def __call__(self, pieces: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets, given all their pieces and theirs."""
-        numbers, distinct = numbered(pieces)
-        distinct = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        missing = [number for number, ids in enumerate(packed) if ids is None]
-        for number, ids in zip(missing, self._encode([distinct[number] for number in missing]), strict=True):
-            packed[number] = array("i", ids).tobytes()
-            if len(self._known) < REMEMBERED_PIECES and len(distinct[number]) <= _REMEMBERED_LENGTH:
-                self._known[distinct[number]] = packed[number]
-        data, byte_offsets = bytes_of(pa.array(packed, pa.binary()).take(numbers))
-        return data.view(np.int32), byte_offsets[offsets] // 4
+        if len(self._ids) > _MAX_IDS:
+            self._forget()
+        head, tail, fits = _keys(pieces)
+        slots = (head * 0x2545F4914F6CDD1D + tail * 0x5851F42D4C957F2D) >> (64 - _SLOT_BITS)
+        known_head, known_tail, spans = self._slots.take(slots, axis=0).T
+        missing = np.flatnonzero((known_head != head) | (known_tail != tail))
+
+        numbers, distinct = numbered(pieces.take(missing))
+        spans[missing] = np.fromiter(map(self._new_span, distinct.to_numpy(zero_copy_only=False)), np.int64)[numbers]
+        kept = missing[fits[missing]]
+        self._slots[slots[kept]] = np.column_stack([head[kept], tail[kept], spans[kept]])
+
+        ids, id_offsets = taken_spans(np.frombuffer(self._ids, np.int32), spans >> 32, spans & 0xFFFFFFFF)
+        return ids, id_offsets[offsets]
+
+    def _new_span(self, piece: str) -> int:
+        start, ids = len(self._ids), self._encode(piece)
+        self._ids.fromlist(ids)
+        return start << 32 | len(ids)
+
+    def _forget(self) -> None:
+        self._slots, self._ids = np.zeros((2**_SLOT_BITS, 3), np.int64), array("i")
 
 
 def cut_at(data: np.ndarray, offsets: np.ndarray, is_start: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The pieces of texts, without a copy, and their offsets. One begins with each text and at each marked byte."""
     is_start[offsets[offsets < len(data)]] = True
     starts = np.append(np.flatnonzero(is_start), len(data))
-    pieces = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data))
-    return pieces, np.searchsorted(starts, offsets)
+    return binary_array(data, starts).view(pa.string()), np.searchsorted(starts, offsets)
+
+
+def _keys(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two numbers that hold each piece's first bytes and its length, and whether that is all of it."""
+    data, offsets = bytes_of(pieces)
+    starts, lengths = offsets[:-1], np.minimum(np.diff(offsets), _KEY_BYTES + 1)
+    eight_bytes_from = np.ndarray(len(data) + 9, "<i8", data.tobytes() + bytes(16), strides=1)
+    first_bytes = np.array([*((1 << 8 * n_bytes) - 1 for n_bytes in range(8)), -1])
+    head = eight_bytes_from[starts] & first_bytes[np.minimum(lengths, 8)]
+    tail = eight_bytes_from[starts + 8] & first_bytes[np.clip(lengths - 8, 0, 7)] | lengths << 56
+    return head, tail, lengths <= _KEY_BYTES

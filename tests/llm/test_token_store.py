@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from cartpath.llm import queries
+from cartpath.llm import queries, vocabularies
 from cartpath.llm.batches import list_array
 from cartpath.llm.token_store import read_tokens, text_encoder, write_tokens
 from tests.compare import assert_same_rows
@@ -35,8 +35,8 @@ def test_texts_get_the_ids_that_the_tokenizer_gives_them_whole(tokenizer_dir, na
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/{name}")
     encode = text_encoder(tokenizer.to_str())
 
-    @settings(deadline=None, database=None, derandomize=True)
-    @given(st.lists(st.text(" \n\t 　aé's7!"), min_size=1))
+    @settings(deadline=None, database=None, derandomize=True, max_examples=300)
+    @given(st.lists(st.text(" \n\t 　aZéíª漢's7!@["), min_size=1))
     def check(texts):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert list_array(*encode(pa.array(texts))).to_pylist() == expected
@@ -44,6 +44,16 @@ def test_texts_get_the_ids_that_the_tokenizer_gives_them_whole(tokenizer_dir, na
     check()
 
 
+def test_a_piece_encoder_is_exact_when_slots_collide_and_when_it_starts_afresh(monkeypatch):
+    monkeypatch.setattr(vocabularies, "_SLOT_BITS", 2)
+    monkeypatch.setattr(vocabularies, "_MAX_IDS", 3000)
+    pieces = ["a" * length + end for length in range(20) for end in ("b", "c", "\x00", "é")]
+    encode = vocabularies.PieceEncoder(lambda piece: list(piece.encode()))
+    for order in (np.random.default_rng(seed).permutation(len(pieces)) for seed in range(8)):
+        ids, offsets = encode(pa.array(pieces).take(order), np.arange(len(pieces) + 1))
+        assert list_array(ids, offsets).to_pylist() == [list(pieces[number].encode()) for number in order]
+
+
 def test_odd_rows_come_back_in_order_with_wide_ids(spark, path, plain_ids, tmp_path):
     folder, end = f"{tmp_path}/a store 100%", 70_000
     write_tokens(documents(spark, ODD_ROWS), folder, path, end)
@@ -62,7 +72,7 @@ def test_the_dictionary_pays_single_documents_are_found_and_another_dictionary_i
     wanted = read_tokens(spark, str(tmp_path), [399, 7, 5000]).select("doc_id", "ids")
     assert_same_rows(wanted, [(n, [*plain_ids(texts[n]), 2]) for n in (7, 399)])
 
-    (tmp_path / ".dictionary.zstd.crc").unlink()
+    (tmp_path / ".dictionary.zstd.crc").unlink(missing_ok=True)
     (tmp_path / "dictionary.zstd").write_bytes(bytes(100))
     with pytest.raises(PythonException, match="with this dictionary"):
         read_tokens(spark, str(tmp_path)).collect()
