@@ -167,7 +167,8 @@ def _stitched(scanned: DataFrame, vocabulary: BytePairs, chunk_chars: int) -> Da
         for batch in slices(batches):
             keys = zip(*(batch[name].to_pylist() for name in ("doc_id", "digest", "n_rows")))
             lengths, offsets = unlisted(batch["lengths"])
-            yield from zip(keys, batch["start"].to_pylist(), np.split(lengths, offsets[1:-1]), batch["text"].to_pylist())
+            scans = np.split(lengths, offsets[1:-1])
+            yield from zip(keys, batch["start"].to_pylist(), scans, batch["text"].to_pylist())
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, encoder = regex.compile(vocabulary.pattern), None

@@ -22,7 +22,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     labels of one id the smallest counts, and of several texts the smallest.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna()
-    present = known.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("label").alias("label"))
+    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    present = present.groupBy("doc_id").agg(F.min("label").alias("label"))
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     sample = docs.select("doc_id", text_of()).join(F.broadcast(chosen), "doc_id")
     return sample.groupBy("doc_id", "label").agg(F.min("text").alias("text"))

@@ -14,7 +14,7 @@ Words are lower-cased from A to Z. A text with fewer words than a shingle has th
 Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -110,7 +110,7 @@ class JaccardJoin:
         verdicts = self.classes(docs).dropna().withColumn("kept", F.col("doc_id") == F.col("component_id"))
         return kept_once(docs, verdicts, doc_id=F.col("doc_id"))
 
-    def _shingled(self, docs: DataFrame, column: str, summarise) -> DataFrame:
+    def _shingled(self, docs: DataFrame, column: str, summarise: Callable[..., pa.Array]) -> DataFrame:
         """Each row's `doc_id` and `n_shingles`, and a `column` that `summarise` makes of a batch of sets."""
         n_words, name = self.shingle_words, column.split()[0]
 
@@ -129,8 +129,9 @@ class JaccardJoin:
             return pa.array([xxhash.xxh3_128_digest(members) for members in sets], pa.binary())
 
         rows = workspace.write(self._shingled(docs, "digest binary", digests))
-        firsts = rows.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*"))
-        rows = salted_join(rows, firsts.where(F.col("count(1)") > 1), ["digest"], "doc_id", "left")
+        firsts = rows.where(F.col("n_shingles") > 0).groupBy("digest")
+        firsts = firsts.agg(F.min("doc_id").alias("first"), F.count("*").alias("n_rows"))
+        rows = salted_join(rows, firsts.where(F.col("n_rows") > 1), ["digest"], "doc_id", "left")
         set_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id"))
         return materialize(rows.select("doc_id", "n_shingles", set_id.alias("set_id")))
 
@@ -147,9 +148,8 @@ class JaccardJoin:
             return list_array(shingles[chosen], np.searchsorted(chosen, offsets))
 
         stands_for_set = (F.col("doc_id") == F.col("set_id")) & (F.col("n_shingles") > 0)
-        ids = membership.dropna().groupBy("doc_id")
-        ids = ids.agg(F.sum("n_shingles").alias("total"), F.min(F.when(stands_for_set, F.col("n_shingles"))).alias("least"))
-        ids = workspace.write(ids)
+        sizes = F.sum("n_shingles").alias("total"), F.min(F.when(stands_for_set, F.col("n_shingles"))).alias("least")
+        ids = workspace.write(membership.dropna().groupBy("doc_id").agg(*sizes))
         texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
         stand_ins = lookup_table(ids.where(F.col("least").isNull()).select("doc_id"), workspace)
         probed = self._shingled(texts.join(stand_ins, "doc_id", "left_anti"), "probes array<bigint>", probes)
@@ -164,7 +164,7 @@ class JaccardJoin:
         return workspace.write(sets.withColumn("node", F.monotonically_increasing_id()))
 
     def _cell_members(self, sets: DataFrame, workspace: Workspace) -> tuple[DataFrame, dict]:
-        """The sets of each `cell` that has several, with its `first_node` and `n_blocks`, and the most blocks of any."""
+        """The sets of each `cell` that has several, with its `first_node` and `n_blocks`, and the most of those."""
         postings = sets.select("node", F.explode("shingles").alias("shingle"))
         holders = postings.groupBy("shingle").agg(F.count("*").alias("n_holders"), F.min("node").alias("cell"))
         # Written out, so that the join is a plain shuffle, in which Spark splits the most common shingles.
@@ -192,7 +192,8 @@ class JaccardJoin:
     def _block_pairs(self, members: DataFrame) -> DataFrame:
         """Send each member to one task for each block that it must meet. Members `in_core` need not meet each other."""
         in_core = F.col("in_core")
-        cells = members.groupBy("cell").agg(self._n_blocks(~in_core).alias("n_out"), self._n_blocks(in_core).alias("n_in"))
+        n_blocks = self._n_blocks(~in_core).alias("n_out"), self._n_blocks(in_core).alias("n_in")
+        cells = members.groupBy("cell").agg(*n_blocks)
         members = salted_join(members, cells.where(F.col("n_out") > 0), ["cell"], "node")
         n_out, n_in, dice = F.col("n_out"), F.col("n_in"), F.xxhash64("node")
         block = F.when(in_core, n_out + F.pmod(dice, n_in)).otherwise(F.pmod(dice, n_out))
@@ -256,7 +257,7 @@ def _within_blocks(members: DataFrame) -> DataFrame:
 
 
 def _with_cores(members: DataFrame, components: DataFrame, workspace: Workspace) -> DataFrame:
-    """The members of the cells with several blocks, with their `component` so far and whether it is the cell's largest."""
+    """The members of cells of several blocks, their `component` so far, and whether it is their cell's largest."""
     known = components.withColumnRenamed("node", "doc_id")
     members = members.where(F.col("n_blocks") > 1).join(known, "doc_id", "left")
     members = workspace.write(members.withColumn("component", F.coalesce("component", "doc_id")))

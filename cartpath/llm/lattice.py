@@ -146,7 +146,8 @@ def fit_piece_scores(word_counts: DataFrame, n_ends: int, path: str) -> UnigramM
     used = word_counts.where(F.col("count") > 0).select("word", "count")
     tokenizer = SentencePieceProcessor(model_proto=definition.value)
     counts = np.full(len(tokenizer), SMOOTHING)
-    for piece, count in used.mapInArrow(piece_counts, "piece bigint, count bigint").groupBy("piece").sum("count").collect():
+    partial = used.mapInArrow(piece_counts, "piece bigint, count bigint")
+    for piece, count in partial.groupBy("piece").sum("count").collect():
         counts[piece] += count
     total = counts.sum() + n_ends + SMOOTHING
     scores = np.log(counts / total).tolist()

@@ -45,7 +45,8 @@ class LineField:
             outside, inside, came_from = 0.0, scores[first], []
             for score in scores[first + 1 : end]:
                 came_from.append((inside + leave >= outside + stay_out, inside + stay_in >= outside + enter))
-                outside, inside = max(inside + leave, outside + stay_out), max(inside + stay_in, outside + enter) + score
+                outside, inside = max(inside + leave, outside + stay_out), max(inside + stay_in, outside + enter)
+                inside += score
             labels[end - 1] = inside >= outside
             for line in range(end - 1, first, -1):
                 labels[line - 1] = came_from[line - first - 1][labels[line]]

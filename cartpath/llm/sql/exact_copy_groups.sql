@@ -1,5 +1,8 @@
 with squeezed as (
-    select doc_id, length(ifnull(text, '')) as n_chars, regexp_replace(ifnull(text, ''), '[ \x09-\x0D]', '', 'g') as rest
+    select
+        doc_id,
+        length(ifnull(text, '')) as n_chars,
+        regexp_replace(ifnull(text, ''), '[ \x09-\x0D]', '', 'g') as rest
     from documents
 )
 select

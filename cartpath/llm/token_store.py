@@ -102,8 +102,8 @@ def write_tokens(
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     written = sorted(ordered.mapInArrow(write, _SHARDS).collect())
     starts = offsets_of([shard.n_tokens for shard in written]).tolist()
-    manifest = literal_table(spark, ((*shard, start) for shard, start in zip(written, starts)), f"{_SHARDS}, start bigint")
-    return shards.write_manifest(manifest.coalesce(1), folder)
+    rows = ((*shard, start) for shard, start in zip(written, starts))
+    return shards.write_manifest(literal_table(spark, rows, f"{_SHARDS}, start bigint").coalesce(1), folder)
 
 
 def read_tokens(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartpath.sources.literals import literal_table
 
 # Names that the operators use for columns of their own.
-CLASHING = "row rate kept count word ids digest node slot n_tokens score host fingerprint blocks payload _salt a.b".split()
+CLASHING = "row rate kept count word ids node slot n_tokens host fingerprint blocks payload _salt a.b".split()
 
 _SYLLABLES = {"north": "ka ri tu mo sek lan vi ost".split(), "south": "bé zu ña pho gle ay wh ç".split()}
 

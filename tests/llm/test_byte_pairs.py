@@ -63,4 +63,5 @@ def test_the_sample_round_trips(spark, sample_dir, in_one_go):
         texts = (" ".join(map(str, ids)), row["text"])
         return row["doc_id"], len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in texts)
 
-    assert_same_rows(queries.byte_pair_round_trip(spark, sample_dir), map(digests, sample_rows(sample_dir, "documents")))
+    expected = map(digests, sample_rows(sample_dir, "documents"))
+    assert_same_rows(queries.byte_pair_round_trip(spark, sample_dir), expected)

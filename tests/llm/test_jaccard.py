@@ -80,7 +80,8 @@ def test_the_tree_misses_no_similar_pair_and_skips_most_boxes():
 
 @pytest.mark.parametrize("sets_per_block", [512, 6])
 def test_classes_equal_those_of_all_pairs(spark, sets_per_block):
-    rows = [*ROWS, *ODD_ROWS, (950, edited(ODD_TEXTS[-1], 0, 300)), (None, TEXTS[0]), (951, edited(prose(96, 70), 0, 1))]
+    rows = [*ROWS, *ODD_ROWS, (None, TEXTS[0])]
+    rows += [(950, edited(ODD_TEXTS[-1], 0, 300)), (951, edited(prose(96, 70), 0, 1))]
     assert_same_rows(JaccardJoin(sets_per_block=sets_per_block).classes(documents(spark, rows)), plain_classes(rows))
 
 

@@ -32,7 +32,8 @@ def plain_base(doc_id: int | None, text: str | None) -> tuple:
 
 
 def score(field: LineField, features: np.ndarray, labels) -> float:
-    return np.dot(labels, features @ field.weights) + sum(field.transitions[int(a), int(b)] for a, b in pairwise(labels))
+    steps = sum(field.transitions[int(a), int(b)] for a, b in pairwise(labels))
+    return np.dot(labels, features @ field.weights) + steps
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -47,7 +48,7 @@ def test_viterbi_finds_the_best_of_all_labellings():
     for _ in range(20):
         field, features = LineField(chance.normal(size=3), chance.normal(size=(2, 2))), chance.normal(size=(10, 3))
         best = [
-            max(product([False, True], repeat=end - first), key=lambda labels: score(field, features[first:end], labels))
+            max(product([False, True], repeat=end - first), key=lambda path: score(field, features[first:end], path))
             for first, end in pairwise(offsets)
         ]
         assert tuple(field.decode(features, offsets)) == sum(best, ())
@@ -71,7 +72,8 @@ def test_training_maximises_the_likelihood():
 
 def test_the_sample_gets_exact_counts_and_its_held_out_verdicts(spark, sample_dir):
     docs, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
-    rows = {row.doc_id: row for row in label_lines(docs, fit_line_field(docs, labels.where("doc_id % 2 = 0"))).collect()}
+    field = fit_line_field(docs, labels.where("doc_id % 2 = 0"))
+    rows = {row.doc_id: row for row in label_lines(docs, field).collect()}
     expected = [plain_base(row["doc_id"], row["text"]) for row in sample_rows(sample_dir, "documents")]
     assert_same_rows((row[:7] for row in rows.values()), expected)
     judged = [(rows[label["doc_id"]], label) for label in sample_rows(sample_dir, "labels") if label["doc_id"] % 2]

@@ -15,6 +15,7 @@ from tests.llm.corpora import prose, sample_rows, with_clashing_columns
 FIRST, SECOND, NOISE = (" ".join(prose(seed, 40).split()) for seed in range(3))
 LINKS = "".join(f'<div><a href="/{n}">Section {n}</a></div>' for n in range(3))
 STORY = f"<h1>A title</h1><p>{FIRST}<p>Yes.<p>{SECOND}</p>"
+FRAGMENTS = [*"< > </ <! -- <p> </p> <a </a> <div> </div> <br> <li> <script = \" ' & # x".split(), " "]
 
 # Made-up layouts that the tree was not fitted on. All have the same story.
 LAYOUTS = (
@@ -54,7 +55,7 @@ def test_blocks_have_clean_text(page, texts):
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <! -- <p> </p> <a </a> <div> </div> <br> <li> <script = \" ' & # x".split() + [" "])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_is_accepted(fragments):
     assert all(block.n_words and 0 <= block.link_density <= 1 for block in blocks_of("".join(fragments)))
 

@@ -44,7 +44,8 @@ def test_blends_and_odd_rows_are_weighed_and_resampled(spark, classifier):
     assert Counter((row.doc_id, row.n_tokens) for row in rates) == Counter((i, len(words(text))) for i, text in rows)
     n_tokens = sum(row.n_tokens for row in rates)
     assert mixture.meets_targets
-    assert expected_tokens(rates) == pytest.approx({"north": 0.9 * n_tokens, "south": 0.1 * n_tokens}, abs=n_tokens / 1e3)
+    wanted = {"north": 0.9 * n_tokens, "south": 0.1 * n_tokens}
+    assert expected_tokens(rates) == pytest.approx(wanted, abs=n_tokens / 1e3)
     assert any(0.1 < row.posteriors["south"] < 0.9 for row in rates if 100 <= (row.doc_id or 0) < 200)
     assert all(row.rate >= 0 and abs(row.n_copies - row.rate) < 1 for row in rates)
     assert {row.rate for row in rates if not row.n_tokens} == {1.0}

@@ -12,7 +12,7 @@ DIALECTS = ["north"] * 40 + ["south"] * 20
 
 
 def write_corpus(spark, folder, rows, labels) -> str:
-    rows = [(doc_id, text, lang, None if doc_id is None else "web", text and len(text) or None) for doc_id, text, lang in rows]
+    rows = [(n, text, lang, None if n is None else "web", len(text) if text else None) for n, text, lang in rows]
     documents(spark, rows, ", lang string, source string, n_chars bigint").write.parquet(f"{folder}/documents.parquet")
     literal_table(spark, labels, "doc_id bigint, quality int").coalesce(1).write.parquet(f"{folder}/labels.parquet")
     return str(folder)

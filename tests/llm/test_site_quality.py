@@ -1,7 +1,6 @@
 from collections import Counter
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from cartpath.llm import queries
@@ -23,10 +22,10 @@ def test_held_out_labels_of_the_sample_are_predicted(spark, sample_dir):
 
 
 def test_large_sites_decide_doubtful_texts_and_small_ones_are_shrunk(spark):
-    # This classifier reads a text as its own log odds of being good.
-    literal = TextClassifier(
-        lambda texts: np.array(texts.to_pylist(), float)[:, None], (False, True), (1, 1), np.array([[0, 1]]), np.zeros(2)
-    )
+    def as_log_odds(texts):
+        return np.array(texts.to_pylist(), float)[:, None]
+
+    literal = TextClassifier(as_log_odds, (False, True), (1, 1), np.array([[0, 1]]), np.zeros(2))
     sites = {
         "good.example/news": ["6"] * 80,
         "good.example/blog": ["6"] * 80,
@@ -36,7 +35,8 @@ def test_large_sites_decide_doubtful_texts_and_small_ones_are_shrunk(spark):
         "tiny.example/a": ["-6"],
     }
     rows = [(None, text, f"https://{site}/page") for site, texts in sites.items() for text in texts]
-    probes = [("-1", "good.example/news"), ("1", "good.example/spam"), ("1", "BAD.example/new"), ("14", "bad.example/a")]
+    probes = [("-1", "good.example/news"), ("1", "good.example/spam")]
+    probes += [("1", "BAD.example/new"), ("14", "bad.example/a")]
     rows += [(doc_id, text, f"http://{site}/x?y") for doc_id, (text, site) in enumerate(probes)]
 
     scored = score_quality(documents(spark, rows, ", url string"), literal, **url_site()).collect()
@@ -49,7 +49,8 @@ def test_large_sites_decide_doubtful_texts_and_small_ones_are_shrunk(spark):
 def test_odd_rows_get_a_verdict_that_the_filter_follows(spark):
     labelled = [(n, prose(n, 10 + 4 * n) if n % 3 else junk(n, 10 + 4 * n)) for n in range(60)]
     rows = [*labelled, *ODD_ROWS, (2001, junk(1, 80)), (None, junk(2, 80))]
-    docs = documents(spark, [(*row, [None, "not a url", "http://a.example/"][n % 3]) for n, row in enumerate(rows)], ", url string")
+    urls = (None, "not a url", "http://a.example/")
+    docs = documents(spark, [(*row, urls[n % 3]) for n, row in enumerate(rows)], ", url string")
     labels = literal_table(spark, [*((n, int(n % 3 > 0)) for n in range(60)), (None, 1), (1, None), (1, 1)], LABELS)
     classifier = fit_quality_classifier(docs, labels)
 

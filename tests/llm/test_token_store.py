@@ -58,12 +58,13 @@ def test_odd_rows_come_back_in_order_with_wide_ids(spark, path, plain_ids, tmp_p
     folder, end = f"{tmp_path}/a store 100%", 70_000
     write_tokens(documents(spark, ODD_ROWS), folder, path, end)
     stored = sorted(read_tokens(spark, folder).collect(), key=lambda row: row.start)
-    assert Counter((row.doc_id, *row.ids) for row in stored) == Counter((n, *plain_ids(text), end) for n, text in ODD_ROWS)
+    expected = Counter((doc_id, *plain_ids(text), end) for doc_id, text in ODD_ROWS)
+    assert Counter((row.doc_id, *row.ids) for row in stored) == expected
     assert [row.doc_id for row in stored] == [None, None, *sorted(n for n, _ in ODD_ROWS if n is not None)]
     assert [row.start for row in stored] == list(accumulate((len(row.ids) for row in stored[:-1]), initial=0))
 
 
-def test_the_dictionary_pays_single_documents_are_found_and_another_dictionary_is_refused(spark, path, plain_ids, tmp_path):
+def test_short_documents_shrink_are_found_singly_and_need_their_dictionary(spark, path, plain_ids, tmp_path):
     texts = [prose(n, 30) for n in range(400)]
     write_tokens(documents(spark, enumerate(texts)), str(tmp_path), path, 2, dictionary_bytes=4096)
     alone = sum(len(zstandard.compress(np.array([*plain_ids(text), 2], "<u2").tobytes())) for text in texts)

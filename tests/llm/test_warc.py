@@ -30,7 +30,8 @@ def plain_catalogue(rows, min_revisit_bytes: int = 0) -> list[tuple]:
     first, records = {}, []
     for page_id, _, html in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
         payload = (html or "").encode()
-        kind = ("revisit", first[payload]) if payload in first and len(payload) >= min_revisit_bytes else ("response", None)
+        is_revisit = payload in first and len(payload) >= min_revisit_bytes
+        kind = ("revisit", first[payload]) if is_revisit else ("response", None)
         records.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
         first.setdefault(payload, page_id)
     return records
@@ -56,9 +57,10 @@ def test_a_large_record_travels_in_chunks_and_is_one_standard_member(spark, tmp_
 
     (tmp_path / "left-by-a-lost-task.warc.gz").write_bytes(archive.read_bytes())
     read, payload = warc.read_archives(spark, str(tmp_path), chunk_bytes=4096), html.encode()
+    digests = [hashlib.sha1(payload[: 4096 * n]).hexdigest() for n in (1, 2, 3)]
     assert_same_rows(
         read.select("chunk_no", "chunk", "running_sha1", "is_last"),
-        [(n, payload[4096 * n :][:4096], hashlib.sha1(payload[: 4096 * (n + 1)]).hexdigest(), n == 2) for n in range(3)],
+        [(n, payload[4096 * n :][:4096], digests[n], n == 2) for n in range(3)],
     )
     with pytest.raises(PythonException, match="chunk 1 .* is missing"):
         warc.write_archives(read.where("chunk_no != 1"), f"{tmp_path}/copy")
@@ -66,8 +68,8 @@ def test_a_large_record_travels_in_chunks_and_is_one_standard_member(spark, tmp_
 
 def test_foreign_archives_are_read_and_damaged_ones_refused(spark, tmp_path):
     # Made-up archives, two of them damaged on purpose.
-    digest = hashlib.sha1(b"hello").hexdigest().encode()
-    record = b"WARC/1.0\r\nwarc-type:\r\n resource\r\nWARC-Payload-Digest: sha1:%s\r\ncontent-length: 5\r\n\r\n" % digest
+    digest = b"WARC-Payload-Digest: sha1:" + hashlib.sha1(b"hello").hexdigest().encode()
+    record = b"WARC/1.0\r\nwarc-type:\r\n resource\r\n%s\r\ncontent-length: 5\r\n\r\n" % digest
     (tmp_path / "plain.warc").write_bytes((record + b"hello\r\n\r\n") * 2)
     (tmp_path / "altered.warc.gz").write_bytes(gzip.compress(record + b"jello\r\n\r\n"))
     (tmp_path / "cut.warc").write_bytes(record + b"he")
