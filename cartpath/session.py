@@ -25,6 +25,8 @@ SETTINGS = {
     # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     **STATE_ON_DISK,
+    # Parquet has checksums of its own, so a local file needs no second file that holds them.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     # Recording the Python call site of every expression takes longer than a report on a rollup does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

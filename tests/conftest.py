@@ -18,9 +18,6 @@ from tests import shops
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
-        # The tests write thousands of tiny tables, each of whose files would otherwise get a checksum file beside it.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": "8",
         # This zone skipped the first hour of 6 October 2019, which shows up any use of local time.
