@@ -47,19 +47,19 @@ class BytePairs:
     tokens: Broadcast
     pattern: str = SPLIT_PATTERN
 
-    @classmethod
-    def read(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> "BytePairs":
-        """Read a rank file: a token in base64 and its rank on each line."""
-        fields = files.read_bytes(spark, path).split()
-        by_rank = {int(rank): base64.b64decode(token) for token, rank in zip(fields[::2], fields[1::2], strict=True)}
-        return cls(spark.sparkContext.broadcast([by_rank.get(rank) for rank in range(max(by_rank) + 1)]), pattern)
-
     def piece_encoder(self) -> PieceEncoder:
         ranks = {token: rank for rank, token in enumerate(self.tokens.value) if token is not None}
         whole = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
         return PieceEncoder(whole.encode_ordinary)
 
 
+def read_ranks(spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> BytePairs:
+    """Read a rank file: a token in base64 and its rank on each line."""
+    fields = files.read_bytes(spark, path).split()
+    by_rank = {int(rank): base64.b64decode(token) for token, rank in zip(fields[::2], fields[1::2], strict=True)}
+    return BytePairs(spark.sparkContext.broadcast([by_rank.get(rank) for rank in range(max(by_rank) + 1)]), pattern)
+
+
 def encode(
     docs: DataFrame, vocabulary: BytePairs, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
 ) -> DataFrame:

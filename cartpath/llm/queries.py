@@ -42,7 +42,7 @@ def language_classifier(spark: SparkSession, data_dir: str) -> TextClassifier:
 
 
 def byte_pair_vocabulary(spark: SparkSession) -> byte_pairs.BytePairs:
-    return byte_pairs.BytePairs.read(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return byte_pairs.read_ranks(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
