@@ -12,7 +12,8 @@ from cartpath.llm.exact_copies import CopyIndex
 from cartpath.llm.fitting import TextClassifier
 from cartpath.llm.jaccard import JaccardJoin
 from cartpath.llm.vocabularies import tokenizer_file
-from cartpath.sources.scratch import scratch_folder
+from cartpath.session import changed_settings
+from cartpath.sources.scratch import materialize, scratch_folder
 
 # The share of training tokens wanted from each language.
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
@@ -68,12 +69,15 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's ids, written in decimal with spaces between, and of the bytes that they decode to."""
     vocabulary = byte_pair_vocabulary(spark)
     encoded = byte_pairs.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return byte_pairs.decode(encoded, vocabulary).select(
+    digests = byte_pairs.decode(encoded, vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    # A task runs an encoding and a decoding worker at once, and each holds several copies of a batch.
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}):
+        return materialize(digests)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
