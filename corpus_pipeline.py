@@ -2,6 +2,9 @@
 
 A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder that its model learns from. All but the last
 return rows of `docs` with all their columns, whatever further ones they have. No rows give no rows.
+
+Each stage applies `SMALL_BATCHES` to the session and leaves them in force, since its result is computed later.
+`run` restores the settings that it found.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,32 +12,41 @@ from pyspark.sql import DataFrame, SparkSession
 from cartpath.llm import byte_pairs, mixing, queries, site_quality
 from cartpath.llm.exact_copies import without_copies
 from cartpath.llm.jaccard import JaccardJoin
+from cartpath.session import changed_settings
 from cartpath.sources.scratch import Workspace, materialize
 
+# Spark's batches are sized for narrow rows. Of whole texts, JVM and Python would each hold several copies of 30 MB.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m", "spark.sql.parquet.columnarReaderBatchSize": "128"}
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, including null and blank texts. Repeated rows share their fate."""
+    _use_small_batches(spark)
     return site_quality.keep_good(docs, queries.quality_classifier(spark, sf_dir), **queries.document_sites())
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of rows whose texts differ only in white space, null being empty, keep the longest, then the smallest id."""
+    _use_small_batches(spark)
     return without_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row with the smallest id of each group of near copies. Texts without words and null ids have none."""
+    _use_small_batches(spark)
     return JaccardJoin().keep_one_of_each(docs)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat rows so that as many tokens as before have the wanted shares. Texts without words stay as is."""
+    _use_small_batches(spark)
     mixture = mixing.fit_mixture(docs, queries.language_classifier(spark, sf_dir), queries.LANGUAGE_WEIGHTS)
     return mixing.resample(docs, mixture)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The `doc_id`, `ids` and `n_tokens` of every row, repeated or not. A null or empty text has no ids."""
+    _use_small_batches(spark)
     return byte_pairs.encode(docs, queries.byte_pair_vocabulary(spark)).selectExpr("*", "bigint(size(ids)) as n_tokens")
 
 
@@ -51,9 +63,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet, and read by the next stage."""
     *cleaning, (_, last_stage) = STAGES
     docs, previous = queries.read_table(spark, sf_dir, "documents"), ()
-    with Workspace() as workspace:
+    with changed_settings(spark, SMALL_BATCHES), Workspace() as workspace:
         for _, stage in cleaning:
             docs = workspace.write(stage(spark, docs, sf_dir))
             workspace.release(*previous)
             previous = (docs,)
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, value)
