@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartpath.sources.scratch import Workspace, materialize
 
-EDGES_PER_CHUNK = 2_000_000
+EDGES_PER_CHUNK = 500_000
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -27,9 +27,11 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = links.where(F.col("node") != F.col("parent"))
     with Workspace() as workspace:
-        previous: tuple[DataFrame, ...] = ()
+        links, totals = workspace.write_with_totals(links, n_edges=F.count("*"))
+        # The fuller its chunks, the more a pass collapses. No step adds edges, so this number of tasks stays enough.
+        n_tasks, previous = totals["n_edges"] // edges_per_chunk + 1, (links,)
         while True:
-            links = workspace.write(_collapse_locally(links.distinct(), edges_per_chunk))
+            links = workspace.write(_collapse_locally(links.distinct().coalesce(n_tasks), edges_per_chunk))
             workspace.release(*previous)
             if _are_stars(links):
                 break
@@ -38,7 +40,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
             lifted = workspace.write(_large_star(links, grandparents))
             parents = workspace.write(_smallest_parents(lifted))
             previous, links = (links, grandparents, lifted, parents), _small_star(lifted, parents)
-        centres = links.select(F.col("parent").alias("node"), "parent").distinct()
+        centres = links.select(F.col("parent").alias("node"), "parent").distinct().coalesce(n_tasks)
         return materialize(links.unionByName(centres).withColumnRenamed("parent", "component"))
 
 
