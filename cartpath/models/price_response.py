@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.functions.labels import category_label
+from cartpath.operators.joins import Lookup
 from cartpath.operators.measures import funnel_by
 from cartpath.plans.tables import Tables
 from cartpath.sources.scratch import Workspace, materialize
@@ -37,14 +38,16 @@ def price_conversion_model(tables: Tables, *, min_pairs: int = 200) -> DataFrame
         cells = workspace.write(cells)
         fits, previous = _flat_fits(cells).where(F.col("n_pairs") >= min_pairs), ()
         for _ in range(MAX_PASSES):
-            fits, totals = workspace.write_with_totals(fits, n_open=F.count_if("is_open"))
+            lookup = Lookup(fits, ["category_code"], workspace, n_open=F.count_if("is_open"))
+            fits, n_open = lookup.rows, lookup.totals["n_open"]
             workspace.release(*previous)
-            if not totals["n_open"]:
+            if not n_open:
                 intercept = "level - slope * centre as intercept"
                 return materialize(fits.selectExpr("category_code", "n_pairs", "n_converted", intercept, "slope"))
             previous = (fits,)
-            fits = _stepped(_with_proposals(fits.where("is_open"), cells)).unionByName(fits.where("not is_open"))
-    raise ArithmeticError(f"{totals['n_open']} categories have not converged after {MAX_PASSES} passes")
+            open_cells = lookup.joined_to(cells, spread="log_price").where("is_open")
+            fits = _stepped(_with_proposals(open_cells, fits.columns)).unionByName(fits.where("not is_open"))
+    raise ArithmeticError(f"{n_open} categories have not converged after {MAX_PASSES} passes")
 
 
 def _flat_fits(cells: DataFrame) -> DataFrame:
@@ -68,9 +71,9 @@ def _flat_fits(cells: DataFrame) -> DataFrame:
     )
 
 
-def _with_proposals(fits: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add the loss of each fit and the Newton step from there, which is null if the curvature has vanished."""
-    terms = cells.join(fits, "category_code").selectExpr(
+def _with_proposals(cells: DataFrame, fit_columns: list[str]) -> DataFrame:
+    """Each fit of the cells with its loss and its Newton step, which is null if the curvature has vanished."""
+    terms = cells.selectExpr(
         "*",
         "log_price - centre as x",
         "level + slope * x as log_odds",
@@ -78,7 +81,7 @@ def _with_proposals(fits: DataFrame, cells: DataFrame) -> DataFrame:
         "successes - trials * if(log_odds > 0, 1, tail) / (1 + tail) as residual",
         "trials * tail / pow(1 + tail, 2) as weight",
     )
-    sums = terms.groupBy(*fits.columns).agg(
+    sums = terms.groupBy(*fit_columns).agg(
         F.expr("sum(trials * (greatest(log_odds, 0) + log1p(tail)) - successes * log_odds) as loss"),
         F.expr("sum(residual) as r"),
         F.expr("sum(residual * x) as rx"),

@@ -37,6 +37,22 @@ class Keys:
         return join_on_key(self.rows, self.matching(large.select(*self._key)), self._key, "left_anti")
 
 
+class Lookup:
+    """Written `rows`, one per key, for a much larger table in which a single key may hold most rows.
+
+    Like `Keys`, they are measured as they are written and broadcast if they fit. Otherwise the join is salted.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], workspace: Workspace | None = None, **totals: Column):
+        self._key = key
+        self.rows, self.totals, self._fits = _measured(rows, rows.columns, workspace, totals)
+
+    def joined_to(self, rows: DataFrame, spread: ColumnOrName) -> DataFrame:
+        if self._fits:
+            return join_on_key(rows, F.broadcast(self.rows), self._key, "inner")
+        return salted_join(rows, self.rows, self._key, spread)
+
+
 def lookup_table(rows: DataFrame, workspace: Workspace | None = None) -> DataFrame:
     """Write flat rows that a much larger table will be joined with. Like `Keys`, they are broadcast if they fit."""
     table, _, fits = _measured(rows, rows.columns, workspace, {})

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartpath.functions.numbers import ColumnOrName
+from cartpath.operators.joins import salted_join
 from cartpath.sources.literals import literal_table
 from cartpath.sources.scratch import materialize
 
@@ -50,7 +51,7 @@ def ranked(rows: DataFrame, measure: str, *, descending: bool, name: str, **summ
     """Rank all rows by one column. Ties share a rank and leave gaps; nulls come last.
 
     Each further keyword adds the sum of an expression over all rows of the same or a better rank.
-    `rows` is read more than once, so it should be a written table.
+    Tied rows are spread over all tasks. `rows` is read more than once, so it should be a written table.
     """
     order = F.desc_nulls_last("_level") if descending else F.asc_nulls_last("_level")
     sums = {"_reached": F.lit(1), **summed}
@@ -68,7 +69,7 @@ def ranked(rows: DataFrame, measure: str, *, descending: bool, name: str, **summ
         {total: F.sum(total).over(so_far) + F.coalesce(f"_carried_{total}", F.lit(0)) for total in sums}
     )
     rank = F.col("_reached") - F.col("_tied") + 1
-    joined = rows.join(running, F.col(measure).eqNullSafe(F.col("_level")))
+    joined = salted_join(rows.withColumn("_level", F.col(measure)), running, ["_level"], F.struct(*rows.columns))
     return joined.select(*rows.columns, rank.alias(name), *summed)
 
 

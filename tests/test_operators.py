@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartpath.operators import joins
 from cartpath.operators.components import connected_components
-from cartpath.operators.joins import Keys, salted_join
+from cartpath.operators.joins import Keys, Lookup, salted_join
 from cartpath.operators.ranking import Distribution, numbered, ranked
 from cartpath.operators.timeline import with_neighbour_minima
 from cartpath.sources.literals import literal_table
@@ -42,6 +42,11 @@ def test_ranks_and_running_sums_equal_a_global_window(spark, descending):
     )
 
 
+def test_tied_rows_are_ranked_in_many_tasks(spark):
+    ranks = ranked(scores(spark, 600), "a", descending=True, name="rank").withColumn("task", F.spark_partition_id())
+    assert len({row.task for row in ranks.collect() if row.a == 7}) > 4
+
+
 @pytest.mark.parametrize("n_rows", [0, 3, 503])
 def test_tiles_equal_ntile(spark, n_rows):
     rows = scores(spark, n_rows)
@@ -86,6 +91,16 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_a_hot_key(spark):
     assert len({row.task for row in joined if row.a is None}) > 4
 
 
+@pytest.mark.parametrize("max_bytes", [100, 100_000])
+def test_a_lookup_is_broadcast_only_if_it_fits(spark, monkeypatch, capsys, max_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    rows = scores(spark, 600).withColumn("a", F.nullif("a", F.lit(7)))
+    joined = Lookup(rows.groupBy("a").count(), ["a"]).joined_to(rows, spread="key")
+    joined.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == (max_bytes > 100)
+    assert_same_rows(joined, rows.select("*", F.count("*").over(Window.partitionBy("a"))))
+
+
 def test_absent_rows_are_found_exactly(spark):
     ddl = "name string, price double"
     large = literal_table(spark, [(None, 1.0), ("a", 0.0)], ddl)
