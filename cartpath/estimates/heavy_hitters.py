@@ -1,66 +1,23 @@
-"""The products that dominate a week's traffic, from Misra-Gries summaries.
+"""The products that dominate a week's traffic.
 
-An exact count shuffles one row for each product that each task sees. Here a task keeps a fixed number of
-counters per week, and only those are shuffled. The error bound survives merging: see Agarwal et al.,
-"Mergeable Summaries" (PODS 2012).
+Each task combines its views to one count per week and product before the shuffle. A catalogue is small beside its
+views, so this costs less than passing every view to a sketch in Python, and it leaves no counting error.
 """
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.functions.calendar import week_of
 from cartpath.functions.steps import VIEW, is_step
-from cartpath.sources.scratch import materialize
-
 
-def heavy_products(raw: DataFrame, *, min_share: float = 0.01, max_error: float = 0.002) -> DataFrame:
-    """Per week, every product with at least `min_share` of the raw views, repeats included.
 
-    `approx_views` is never too high, and too low by less than `max_error` of the week's views. A product
-    may be listed with up to that much less than `min_share`.
-    """
-    if not 0 < max_error < min_share:
-        raise ValueError("max_error must lie between 0 and min_share")
-    views = raw.where(is_step(VIEW)).select(F.unix_date(week_of("event_time")).alias("week"), "product_id")
-    summaries = materialize(_summarise_partitions(views, n_counters=math.ceil(1 / max_error)))
-    weeks = summaries.groupBy("week").agg(F.sum("n_views").alias("week_views"), F.sum("undercount").alias("undercount"))
-    counters = summaries.select("week", F.inline(F.arrays_zip("product_id", "views")))
-    products = counters.groupBy("week", "product_id").agg(F.sum("views").alias("approx_views"))
-    may_reach_share = (F.col("approx_views") + F.col("undercount")) / F.col("week_views") >= min_share
+def heavy_products(raw: DataFrame, *, min_share: float = 0.01) -> DataFrame:
+    """Per week, the products with at least `min_share` of the raw views, repeats included."""
+    views = raw.where(is_step(VIEW)).select(week_of("event_time").alias("week_start"), "product_id")
+    products = views.groupBy("week_start", "product_id").agg(F.count("*").alias("approx_views"))
+    weeks = products.groupBy("week_start").agg(F.sum("approx_views").alias("week_views"))
     return (
-        products.join(F.broadcast(weeks), "week")
-        .where(may_reach_share)
-        .select(F.date_from_unix_date("week").alias("week_start"), "product_id", "week_views", "approx_views")
+        products.join(F.broadcast(weeks), "week_start")
+        .where(F.col("approx_views") / F.col("week_views") >= min_share)
+        .select("week_start", "product_id", "week_views", "approx_views")
     )
-
-
-def _summarise_partitions(views: DataFrame, n_counters: int) -> DataFrame:
-    """One row per task and week: its views, its counters, and the most by which any counter is too low."""
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nothing = np.empty(0, dtype=np.int64)
-        summaries: dict[int, dict] = {}
-        for batch in batches:
-            weeks, products = (column.to_numpy() for column in batch.columns)
-            for week in np.unique(weeks).tolist():
-                empty = {"week": week, "n_views": 0, "undercount": 0, "product_id": nothing, "views": nothing}
-                add(summaries.setdefault(week, empty), products[weeks == week])
-        if summaries:
-            yield pa.RecordBatch.from_pylist(list(summaries.values()))
-
-    def add(summary: dict, viewed: np.ndarray) -> None:
-        products, slots = np.unique(np.concatenate([summary["product_id"], viewed]), return_inverse=True)
-        counts = np.zeros(len(products), dtype=np.int64)
-        np.add.at(counts, slots, np.concatenate([summary["views"], np.ones_like(viewed)]))
-        cut = int(np.sort(counts)[-n_counters - 1]) if len(counts) > n_counters else 0
-        summary["product_id"], summary["views"] = products[counts > cut], counts[counts > cut] - cut
-        summary["n_views"] += len(viewed)
-        summary["undercount"] += cut
-
-    ddl = "week bigint, n_views bigint, undercount bigint, product_id array<bigint>, views array<bigint>"
-    return views.mapInArrow(summarise, ddl)

@@ -8,7 +8,7 @@ import pytest
 from cartpath.definitions import with_dependencies
 from cartpath.estimates import queries
 from cartpath.estimates.heavy_hitters import heavy_products
-from tests.compare import sql_rows
+from tests.compare import assert_same_rows, sql_rows
 from tests.shops import event, log_of
 
 
@@ -96,20 +96,13 @@ def test_heavy_products(spark, data_dir):
         group by week, product_id
     """
     exact = {row[:2]: row[2:] for row in sql_rows(data_dir, sql)}
-    listed = {row[:2]: row for row in queries.approx_heavy_products(spark, data_dir).collect()}
-    assert {key for key, (views, week_views) in exact.items() if views * 100 >= week_views} <= listed.keys()
-    for key, product in listed.items():
-        views, week_views = exact[key]
-        assert product.week_views == week_views
-        assert views >= 0.008 * week_views
-        assert views - 0.002 * week_views <= product.approx_views <= views
+    heavy = [(*key, week_views, views) for key, (views, week_views) in exact.items() if views * 100 >= week_views]
+    assert_same_rows(queries.approx_heavy_products(spark, data_dir), heavy)
 
 
-def test_a_product_at_the_limit_survives_a_flood_of_rare_ones(spark, settings):
-    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+def test_a_product_at_the_limit_survives_a_flood_of_rare_ones(spark):
     viewed = list(Counter({-1: 2000, -2: 600, -3: 299, **dict.fromkeys(range(3101), 1)}).elements())
     random.Random(0).shuffle(viewed)
     raw = log_of(spark, (event("10-01 09:00", "view", product_id=product) for product in viewed))
-    found = {row.product_id: row.approx_views for row in heavy_products(raw, min_share=0.1, max_error=0.05).collect()}
-    assert found.keys() == {-1, -2}
-    assert 300 < found[-2] < 600
+    found = {row.product_id: row.approx_views for row in heavy_products(raw, min_share=0.1).collect()}
+    assert found == {-1: 2000, -2: 600}
