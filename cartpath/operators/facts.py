@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from cartpath.functions.calendar import day_of
 from cartpath.functions.labels import null_if_empty, price_band, taxonomy_levels
+from cartpath.operators.joins import Keys
 from cartpath.schema import EVENT_COLUMNS, FACT_EVENTS
+from cartpath.sources.scratch import Workspace
+
+# A row is a flood if a sample of this share of the log holds it this often, which takes about 20,000 copies.
+_FLOOD_SAMPLE = 0.001
+_FLOOD_SIGHTINGS = 20
 
 
 def normalized(raw: DataFrame) -> DataFrame:
@@ -34,5 +40,20 @@ def fact_events(raw: DataFrame) -> DataFrame:
     return with_derived_columns(normalized(raw).select(*EVENT_COLUMNS).distinct())
 
 
+def arranged_fact_events(raw: DataFrame, workspace: Workspace) -> DataFrame:
+    """`fact_events` in the ranges that the files of the fact table hold. Copies share one, so one shuffle does both.
+
+    Nothing collapses before a range shuffle, so floods of one row are taken out first and put back once. The sample
+    that finds them bears on the balance of tasks only, never on the result.
+    """
+    events = normalized(raw).select(*EVENT_COLUMNS)
+    sightings = events.sample(_FLOOD_SAMPLE, seed=0).groupBy(*EVENT_COLUMNS).count()
+    floods = Keys(sightings.where(F.col("count") >= _FLOOD_SIGHTINGS), EVENT_COLUMNS, workspace, n_rows=F.count("*"))
+    if floods.totals["n_rows"]:
+        events = floods.others(events).unionByName(floods.rows.drop("count"))
+    dated = events.withColumn(FACT_EVENTS.day_column, day_of("event_time"))
+    return with_derived_columns(dated.repartitionByRange(FACT_EVENTS.day_column, *FACT_EVENTS.file_columns).distinct())
+
+
 def days_with_events(events: DataFrame) -> set[date]:
     return {day for (day,) in events.select(day_of("event_time")).distinct().collect()}

@@ -14,6 +14,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartpath.operators.facts import arranged_fact_events
 from cartpath.plans.backfill import backfill_pairs
 from cartpath.plans.concurrency import concurrently, together
 from cartpath.plans.ingest import RAW_EVENTS, ingest_exports, unread_exports
@@ -33,6 +34,7 @@ from cartpath.schema import (
     Table,
 )
 from cartpath.sources.literals import literal_table
+from cartpath.sources.scratch import Workspace
 from cartpath.sources.store import Load, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
@@ -123,15 +125,23 @@ def write_table(store: TableStore, tables: Tables, table: Table) -> Load:
         SESSION_SUMMARY: {"invalid_sessions": F.count_if(~F.col("is_valid_session"))},
         SESSION_PRODUCT_FUNNEL: {"purchased_without_cart": F.count_if("purchased_without_cart")},
     }
-    with store.change() as draft:
-        load = draft.replace(table, tables.derive(table), **counters.get(table, {}))
     if table == FACT_EVENTS:
-        rows_read = tables.raw.count()
-        load.counters |= {"rows_read": rows_read, "repeats_removed": rows_read - load.n_rows}
+        load = _write_facts(store, tables.raw)
+    else:
+        with store.change() as draft:
+            load = draft.replace(table, tables.derive(table), **counters.get(table, {}))
     log.info("%s: wrote %d rows %s", table.name, load.n_rows, load.counters or "")
     return load
 
 
+def _write_facts(store: TableStore, raw: DataFrame) -> Load:
+    with Workspace() as workspace, store.change() as draft:
+        load = draft.replace(FACT_EVENTS, arranged_fact_events(raw, workspace), arranged=True)
+    rows_read = raw.count()
+    load.counters |= {"rows_read": rows_read, "repeats_removed": rows_read - load.n_rows}
+    return load
+
+
 def _run_stage(
     store: TableStore, stored: Snapshot, raw: DataFrame, table: Table, months_per_pass: int | None
 ) -> StageReport:

@@ -122,9 +122,12 @@ class Draft(Snapshot):
         """Take a table out of the store, if it is there."""
         self.entries.pop(table.name, None)
 
-    def replace(self, table: Table, rows: DataFrame, **counters: Column) -> Load:
-        """Make `rows` the whole table. `counters` are aggregates to evaluate over them while writing."""
-        return self._write(table, rows, {}, counters)
+    def replace(self, table: Table, rows: DataFrame, *, arranged: bool = False, **counters: Column) -> Load:
+        """Make `rows` the whole table. `counters` are aggregates to evaluate over them while writing.
+
+        Rows that come `arranged` in the partitions that the table's files should hold are not shuffled again.
+        """
+        return self._write(table, table.select(rows) if arranged else _arranged(table, rows), {}, counters)
 
     def append(self, table: Table, rows: DataFrame, **counters: Column) -> Load:
         return self.replace_days(table, rows, (), **counters)
@@ -133,7 +136,7 @@ class Draft(Snapshot):
         """Empty the given days, then add `rows`. The files of all other days stay as they are."""
         self.ensure(table)
         kept = self._entry(table)["folders"] | {day.isoformat(): [] for day in days}
-        return self._write(table, rows, kept, counters)
+        return self._write(table, _arranged(table, rows), kept, counters)
 
     def split_off(self, table: Table, rows: DataFrame, belongs: Column) -> DataFrame:
         """Append the rows that belong to the table, and return all of them, having computed `rows` only once."""
@@ -224,17 +227,20 @@ class TableStore:
         return number, Snapshot(self.spark, self.root, manifest["tables"], manifest["marks"])
 
 
-def _write_parquet(table: Table, rows: DataFrame, path: str, counters: Mapping[str, Column]) -> dict:
-    """Write `rows` in the table's layout and return the observed counters."""
+def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+    """The table's columns of `rows`, in the partitions that its files should hold."""
     rows = table.select(rows)
+    if table.file_columns:
+        return rows.repartitionByRange(table.day_column, *table.file_columns)
+    # Rebalancing gathers small days into few files and splits a large day over many tasks.
+    return rows.hint("rebalance", table.day_column) if table.day_column else rows
+
+
+def _write_parquet(table: Table, rows: DataFrame, path: str, counters: Mapping[str, Column]) -> dict:
+    """Write arranged `rows` in the table's folders and order, and return the observed counters."""
     if rows.dtypes != table.dtypes:
         raise TypeError(f"{table.name} is declared as {table.dtypes}, not {rows.dtypes}")
     partition_columns = [table.day_column] if table.day_column else []
-    if table.file_columns:
-        rows = rows.repartitionByRange(*partition_columns, *table.file_columns)
-    elif partition_columns:
-        # Rebalancing gathers small days into few files and splits a large day over many tasks.
-        rows = rows.hint("rebalance", *partition_columns)
     # Observed in the last stage, where Spark counts a task once however often it is retried.
     observation = Observation()
     rows = rows.observe(observation, *(counter.alias(name) for name, counter in counters.items()))

@@ -1,12 +1,17 @@
 """The rules of the warehouse tables, on logs small enough to work out by hand."""
 
+import random
 from datetime import date
 
+import pytest
+
 from cartpath import schema
+from cartpath.operators.facts import arranged_fact_events, fact_events
 from cartpath.plans.tables import Tables
 from cartpath.reports import funnel
+from cartpath.sources.scratch import Workspace
 from tests.compare import assert_same_rows
-from tests.shops import event, log_of
+from tests.shops import event, log_of, random_events
 
 
 def tables_of(spark, *events) -> Tables:
@@ -19,6 +24,20 @@ def test_an_empty_code_repeats_a_missing_one_but_other_text_is_exact(spark):
     assert_same_rows(tables.facts.select("category_code"), [(None,), ("toys",), ("Toys",), ("toys ",)])
 
 
+@pytest.mark.parametrize("n_copies", [2, 100_000])
+def test_facts_are_arranged_in_one_shuffle_that_no_flood_reaches(spark, capsys, n_copies):
+    copied = log_of(spark, [event("10-01 09:00", "view", brand="", price=-0.0, user_session=None)])
+    copies = copied.selectExpr("*", f"explode(sequence(1, {n_copies})) as copy").drop("copy")
+    with Workspace() as workspace:
+        raw = workspace.write(log_of(spark, random_events(random.Random(3), n_visits=100)).union(copies))
+        facts = arranged_fact_events(raw, workspace)
+        facts.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("- Exchange ") == 1
+        assert ("LeftAnti" in plan) == (n_copies > 2)
+        assert_same_rows(facts, fact_events(raw))
+
+
 def test_conversion_compares_first_times(spark):
     timelines = {
         "in order": {"view": [0], "cart": [1], "purchase": [2]},
