@@ -23,7 +23,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # This zone skipped the first hour of 6 October 2019, which shows up any use of local time.
         "spark.sql.session.timeZone": "America/Asuncion",
     }
-    session = start_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = start_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
