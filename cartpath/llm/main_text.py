@@ -57,15 +57,17 @@ def fit_block_tree(
 ) -> Split | bool:
     """Grow a tree by Gini impurity on at most `max_blocks` blocks of pages with `html` and their `main_text`.
 
-    Without any block the tree keeps everything.
+    The blocks are chosen by a hash of their text and place. Without any block the tree keeps everything.
     """
     pages = _with_blocks(labelled.select(text_of("main_text"), text_of("html")))
 
     def example(block: Column, place: Column) -> Column:
         features = (value.cast("double").alias(name) for name, value in _features(block, place).items())
-        return F.struct(F.array_contains(F.split("main_text", BLOCK_SEPARATOR), block.text).alias("is_main"), *features)
+        is_main = F.array_contains(F.split("main_text", BLOCK_SEPARATOR), block.text)
+        return F.struct(F.xxhash64(block.text, place).alias("dice"), is_main.alias("is_main"), *features)
 
-    examples = pages.select(F.inline(F.transform("blocks", example))).limit(max_blocks).toArrow()
+    examples = pages.select(F.inline(F.transform("blocks", example)))
+    examples = examples.orderBy(*examples.columns).limit(max_blocks).drop("dice").toArrow()
     columns = {name: examples[name].to_numpy() for name in examples.column_names}
     return _grow(columns.pop("is_main"), columns, max_depth, min_leaf)
 

@@ -77,6 +77,13 @@ def test_the_tree_learns_from_neighbours(spark):
     assert fit_block_tree(labelled.limit(0)) is True
 
 
+def test_a_bounded_training_sample_reaches_the_last_pages(spark):
+    menus = [(f"<nav>menu {n}</nav>", "") for n in range(100)]
+    stories = [(f"<article>story {n}</article>", f"story {n}") for n in range(100)]
+    labelled = literal_table(spark, menus + stories, "html string, main_text string").coalesce(1)
+    assert fit_block_tree(labelled, max_blocks=40) == Split("zone", 1.5, False, True)
+
+
 def test_the_sample_gives_exactly_its_articles(spark, sample_dir):
     def article(row: dict) -> tuple:
         parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", row["html"], re.DOTALL)[1])
