@@ -32,9 +32,10 @@ WORD_START = "\u2581"
 # Added to every count, of words and of pieces.
 SMOOTHING = 0.1
 
-# The scores of this many frequent words, of up to this many bytes, are broadcast. All others are joined.
+# The scores of this many frequent words are broadcast, and all others are joined. A long word counts once for every
+# so many bytes, which bounds the broadcast's size.
 FREQUENT_WORDS = 2**18
-_FREQUENT_WORD_BYTES = 64
+_BYTES_PER_WORD = 64
 
 _SUMS = ("n_known", "base_score", "score")
 
@@ -186,12 +187,12 @@ def _with_marginals(words: DataFrame, model: UnigramModel) -> DataFrame:
 
 
 def _most_frequent(words: DataFrame, limit: int) -> pa.Table:
-    """At most `limit` words: all that are used more often than some bound, found from a histogram of the uses."""
-    short = words.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
-    level = F.floor(F.log2("uses") * 8)
-    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+    """The words with the most uses for their size that fit the room of `limit` short ones, found from a histogram."""
+    room = F.ceil(F.octet_length("word") / _BYTES_PER_WORD)
+    level = F.floor(F.log2(F.col("uses") / room) * 8)
+    histogram = sorted(words.groupBy(level).agg(F.sum(room)).collect(), reverse=True)
     n_levels = np.searchsorted(np.cumsum([n_words for _, n_words in histogram]), limit, "right")
-    return short.where(level.isin([value for value, _ in histogram[:n_levels]])).select("word", *_SUMS).toArrow()
+    return words.where(level.isin([value for value, _ in histogram[:n_levels]])).select("word", *_SUMS).toArrow()
 
 
 def _frequent_sums(texts: DataFrame, frequent: pa.Table) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartpath.llm import queries
-from cartpath.llm.lattice import WORD_START, Lattice, UnigramModel, fit_piece_scores, score_texts
+from cartpath.llm.lattice import WORD_START, Lattice, UnigramModel, _most_frequent, fit_piece_scores, score_texts
 from cartpath.sources.literals import literal_table
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, lowered, prose, sample_rows, words
@@ -62,6 +62,15 @@ def test_odd_rows_get_plain_scores_however_many_words_are_broadcast(spark, frequ
     )
 
 
+def test_a_long_word_that_many_texts_share_is_broadcast_if_it_fits(spark):
+    shared_link = "https://example.org/" + "a" * 100
+    uses = [("the", 900), (shared_link, 600), ("x" * 10_000, 600), ("rare", 2)]
+    table = literal_table(spark, uses, "word string, uses bigint")
+    table = table.selectExpr("*", "1 as n_known", "0d as base_score", "0d as score")
+    assert set(_most_frequent(table, limit=3)["word"].to_pylist()) == {"the", shared_link}
+    assert _most_frequent(table, limit=2)["word"].to_pylist() == ["the"]
+
+
 def test_fitted_pieces_form_a_distribution_that_follows_the_counts(spark, tokenizer_dir):
     counts = literal_table(spark, [("the", 9000), ("cat", 900), ("dog", 0)], "word string, count bigint").coalesce(1)
     model = fit_piece_scores(counts, 100, f"{tokenizer_dir}/piece_bpe_32k.model")
