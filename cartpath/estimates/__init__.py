@@ -1 +1 @@
-"""Figures from mergeable summaries of fixed size, for logs on which the exact ones cost too much."""
+"""Figures that may have a bounded error: from mergeable summaries of fixed size, or exact where that costs less."""
