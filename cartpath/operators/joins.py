@@ -1,40 +1,86 @@
 """Ways to combine tables that need neither a cross join nor a broadcast of unknown size."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.functions.numbers import ColumnOrName
-from cartpath.sources.scratch import Workspace, materialize_with_totals
+from cartpath.sources.scratch import Workspace, materialize, materialize_with_totals
 
 # The most that is broadcast here, and what is allowed for each row besides its values.
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ROW = 48
 
+# A key sets one bit in each word of one row of a sieve. With this many keys to a row, one stranger in 1,000 passes.
+_SIEVE_WORDS = 8
+_KEYS_PER_SIEVE_ROW = 32
+_BYTES_PER_SIEVE_ROW = _BYTES_PER_ROW + 8 * (1 + _SIEVE_WORDS)
+
+
+class Sieve:
+    """Splits a large table without a shuffle into the rows that may have one of some keys, and those that cannot.
+
+    `hashes` has one column, the value of `hashed` for each of the `n_keys` keys. They are broadcast as a Bloom filter
+    of at most `MAX_BROADCAST_BYTES`; beyond that, it just lets more strangers pass. Rows of one key are never parted.
+    """
+
+    def __init__(self, hashes: DataFrame, n_keys: int, hashed: Column, workspace: Workspace | None = None):
+        n_rows = max(1, min(n_keys // _KEYS_PER_SIEVE_ROW, MAX_BROADCAST_BYTES // _BYTES_PER_SIEVE_ROW))
+        place = f"pmod(xxhash64(_hash), {n_rows})"
+        bits = {f"_word_{n}": f"int(shiftright(_hash, {6 * n}) & 63)" for n in range(_SIEVE_WORDS)}
+        words = (F.expr(f"bit_or(shiftleft(1L, {bit})) as {word}") for word, bit in bits.items())
+        table = hashes.toDF("_hash").groupBy(F.expr(place).alias("_place")).agg(*words)
+        self._table = F.broadcast(workspace.write(table) if workspace else materialize(table))
+        self._hashed = hashed
+        are_set = (f"getbit({word}, {bit}) = 1" for word, bit in bits.items())
+        self._passes = F.expr(" and ".join((f"{place} = _place", *are_set)))
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        return self._joined(rows, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        return self._joined(rows, "left_anti")
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.withColumn("_hash", self._hashed).join(self._table, self._passes, how).drop("_hash")
+
 
 class Keys:
     """Written `rows` whose keys pick their part of a much larger table, exactly and with nulls being equal.
 
     The keys are measured as they are written. If they fit `MAX_BROADCAST_BYTES` they are broadcast, so the larger
-    table is not shuffled; otherwise both sides are. Further keywords are aggregates to evaluate as `totals`.
+    table is not shuffled; otherwise only those of its rows are that pass a `Sieve` of the keys. Further keywords are
+    aggregates to evaluate as `totals`.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], workspace: Workspace | None = None, **totals: Column):
-        self._key = key
-        self.rows, self.totals, fits = _measured(rows, key, workspace, totals)
-        self._keys = F.broadcast(self.rows.select(*key)) if fits else self.rows.select(*key)
+        self._key, self._workspace = key, workspace
+        self.rows, self.totals, self._fits = _measured(rows, key, workspace, totals)
+        self._keys = F.broadcast(self.rows.select(*key)) if self._fits else self.rows.select(*key)
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        return join_on_key(rows, self._keys, self._key, "left_semi")
+        return join_on_key(self._sieve.candidates(rows) if self._sieve else rows, self._keys, self._key, "left_semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
-        return join_on_key(rows, self._keys, self._key, "left_anti")
+        if not self._sieve:
+            return join_on_key(rows, self._keys, self._key, "left_anti")
+        strangers = join_on_key(self._sieve.candidates(rows), self._keys, self._key, "left_anti")
+        return self._sieve.others(rows).unionByName(strangers)
 
     def absent_from(self, large: DataFrame) -> DataFrame:
         """Those of `rows` whose key the larger table lacks."""
-        return join_on_key(self.rows, self.matching(large.select(*self._key)), self._key, "left_anti")
+        narrowed = self._sieve.candidates if self._sieve else self.matching
+        return join_on_key(self.rows, narrowed(large.select(*self._key)), self._key, "left_anti")
+
+    @cached_property
+    def _sieve(self) -> Sieve | None:
+        if self._fits or MAX_BROADCAST_BYTES < _BYTES_PER_SIEVE_ROW:
+            return None
+        # Equal numbers hash alike only within one type.
+        hashed = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in self._keys.dtypes))
+        return Sieve(self.rows.select(hashed), self.rows.count(), hashed, self._workspace)
 
 
 class Lookup:

@@ -30,6 +30,10 @@ from cartpath.sources.scratch import scratch_folder
 # The manifest lists a table's folders per day. A table without a day column has this one entry.
 _ALL_DAYS = "all"
 
+# The tables stored by day are the large ones, and session tokens are much of their bytes. Snappy cannot shorten a
+# random token, and Parquet's usual dictionary of 1 MB is too small to hold each token of a file just once.
+_DAY_FILE_OPTIONS = {"compression": "zstd", "parquet.dictionary.page.size": 16 * 2**20}
+
 
 class Snapshot:
     """The tables of a store as one manifest describes them.
@@ -127,16 +131,18 @@ class Draft(Snapshot):
 
         Rows that come `arranged` in the partitions that the table's files should hold are not shuffled again.
         """
-        return self._write(table, table.select(rows) if arranged else _arranged(table, rows), {}, counters)
+        return self._write(table, table.select(rows) if arranged else arrange(table, rows), {}, counters)
 
     def append(self, table: Table, rows: DataFrame, **counters: Column) -> Load:
         return self.replace_days(table, rows, (), **counters)
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Collection[date], **counters: Column) -> Load:
+    def replace_days(
+        self, table: Table, rows: DataFrame, days: Collection[date], *, arranged: bool = False, **counters: Column
+    ) -> Load:
         """Empty the given days, then add `rows`. The files of all other days stay as they are."""
         self.ensure(table)
         kept = self._entry(table)["folders"] | {day.isoformat(): [] for day in days}
-        return self._write(table, _arranged(table, rows), kept, counters)
+        return self._write(table, table.select(rows) if arranged else arrange(table, rows), kept, counters)
 
     def split_off(self, table: Table, rows: DataFrame, belongs: Column) -> DataFrame:
         """Append the rows that belong to the table, and return all of them, having computed `rows` only once."""
@@ -227,7 +233,7 @@ class TableStore:
         return number, Snapshot(self.spark, self.root, manifest["tables"], manifest["marks"])
 
 
-def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+def arrange(table: Table, rows: DataFrame) -> DataFrame:
     """The table's columns of `rows`, in the partitions that its files should hold."""
     rows = table.select(rows)
     if table.file_columns:
@@ -246,7 +252,8 @@ def _write_parquet(table: Table, rows: DataFrame, path: str, counters: Mapping[s
     rows = rows.observe(observation, *(counter.alias(name) for name, counter in counters.items()))
     if table.sort_columns:
         rows = rows.sortWithinPartitions(*partition_columns, *table.sort_columns)
-    rows.write.partitionBy(*partition_columns).parquet(path)
+    options = _DAY_FILE_OPTIONS if table.day_column else {}
+    rows.write.options(**options).partitionBy(*partition_columns).parquet(path)
     return dict(observation.get)
 
 
