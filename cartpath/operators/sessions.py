@@ -3,8 +3,13 @@
 A session is a token as the client sent it: it is never split at a pause or at midnight. Crawlers and the
 null token make sessions of any size, so everything here is an aggregate that tasks combine before the
 shuffle. No session is ever gathered or sorted in one place.
+
+`within` names columns that are constant in each session. Rows that are already partitioned by these and the
+token are aggregated where they are.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,10 +59,10 @@ def session_visits(facts: DataFrame) -> DataFrame:
     )
 
 
-def merged_sessions(parts: DataFrame, *more_aggregates: Column) -> DataFrame:
+def merged_sessions(parts: DataFrame, *more_aggregates: Column, within: Sequence[str] = ()) -> DataFrame:
     """The summaries of sessions from those of disjoint parts, whose `n_distinct_users` count each user once."""
     n_users = F.sum("n_distinct_users").alias("n_distinct_users")
-    sessions = parts.groupBy("user_session").agg(*merged_session_parts(), n_users, *more_aggregates)
+    sessions = parts.groupBy(*within, "user_session").agg(*merged_session_parts(), n_users, *more_aggregates)
     derived = {
         "is_valid_session": F.expr("n_distinct_users = 1"),
         "session_date": day_of("session_start"),
@@ -78,12 +83,12 @@ def merged_session_parts() -> list[Column]:
     ]
 
 
-def session_product_funnel(events: DataFrame) -> DataFrame:
+def session_product_funnel(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per pair: when it first reached each step, and the attributes it was first seen with.
 
     All aggregates are minima, so repeated events change nothing.
     """
-    pairs = events.groupBy(*PAIR_KEY).agg(
+    pairs = events.groupBy(*within, *PAIR_KEY).agg(
         *(first_known(name) for name in PAIR_ATTRIBUTES),
         *pair_times(),
         F.expr("min(event_time) as first_event_time"),

@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartpath.functions.calendar import day_of
+from cartpath.operators.brief_sessions import brief_pairs, long_sessions, summarised_long_sessions
 from cartpath.operators.facts import days_with_events
-from cartpath.operators.joins import Keys
+from cartpath.operators.joins import Sieve
 from cartpath.operators.sessions import session_product_funnel
 from cartpath.plans.tables import Tables
 from cartpath.schema import FACT_EVENTS, PRODUCT_FUNNEL, SESSION_PRODUCT_FUNNEL, SESSION_SUMMARY
 from cartpath.sources.scratch import Workspace
-from cartpath.sources.store import Load, Snapshot, TableStore
+from cartpath.sources.store import Load, Snapshot, TableStore, arrange
 
 log = logging.getLogger(__name__)
 
@@ -43,36 +43,34 @@ def backfill_pairs(
     """
     stored = store.snapshot()
     passes = list(_passes(set(event_days) - stored.days(SESSION_PRODUCT_FUNNEL), months_per_pass))
-    if [len(days) for days in passes] in ([], [len(event_days)]):
-        return [_publish(store, session_product_funnel(events), days) for days in passes]
+    if not passes:
+        return []
 
     with Workspace() as workspace:
-        # Only the few sessions that cross a midnight need events of other days. Their pairs are built once.
-        # Spark moves these joins below the aggregate only as broadcasts, so no crawler is shuffled whole.
+        # Only the few sessions that cross a midnight need events of other days. Their pairs are built once,
+        # together with those of crawlers, which must not be shuffled whole.
         missing = [day for days in passes for day in days]
-        overnight = Keys(_overnight_sessions(stored, events, missing), ["user_session"], workspace)
-        lasting = workspace.write(_begun_on(overnight.matching(session_product_funnel(events)), missing))
-        return [
-            _publish(store, pairs_within(events, days, overnight).unionByName(_begun_on(lasting, days)), days)
-            for days in passes
-        ]
+        long = _long_sessions(stored, events, workspace)
+        lasting = _begun_on(session_product_funnel(long.candidates(events)), missing)
+        if len(passes) > 1:
+            lasting = workspace.write(lasting)
 
+        def pairs_of(days: list[date]) -> DataFrame:
+            others = arrange(SESSION_PRODUCT_FUNNEL, _begun_on(lasting, days))
+            return pairs_within(events, days, long).unionByName(others)
 
-def pairs_within(events: DataFrame, days: list[date], overnight: Keys) -> DataFrame:
-    """The pairs of the sessions that begin and end on one of `days`."""
-    return overnight.others(session_product_funnel(_begun_on(events, days)))
+        return [_publish(store, pairs_of(days), days) for days in passes]
 
 
-def _overnight_sessions(stored: Snapshot, events: DataFrame, days: list[date]) -> DataFrame:
-    """The tokens of the sessions that span several days, one of `days` among them."""
-    if stored.has(SESSION_SUMMARY):
-        sessions = stored.read(SESSION_SUMMARY)
-    else:
-        span = F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end")
-        sessions = events.groupBy("user_session").agg(*span)
-    first, last = day_of("session_start"), day_of("session_end")
-    spans_one = F.exists(F.lit(days), lambda day: day.between(first, last))
-    return sessions.where((first < last) & spans_one).select("user_session")
+def pairs_within(events: DataFrame, days: list[date], long: Sieve) -> DataFrame:
+    """The pairs of the brief sessions on one of `days`, in the partitions that their files should hold."""
+    return brief_pairs(_begun_on(events, days), long)
+
+
+def _long_sessions(stored: Snapshot, events: DataFrame, workspace: Workspace) -> Sieve:
+    if stored.has(FACT_EVENTS) and stored.has(SESSION_SUMMARY):
+        return summarised_long_sessions(stored.read(SESSION_SUMMARY), workspace)
+    return long_sessions(events, workspace)
 
 
 def _begun_on(rows: DataFrame, days: list[date]) -> DataFrame:
@@ -82,7 +80,7 @@ def _begun_on(rows: DataFrame, days: list[date]) -> DataFrame:
 def _publish(store: TableStore, pairs: DataFrame, days: list[date]) -> Load:
     with store.change() as draft:
         without_cart = F.count_if("purchased_without_cart")
-        load = draft.replace_days(SESSION_PRODUCT_FUNNEL, pairs, days, purchased_without_cart=without_cart)
+        load = draft.replace_days(SESSION_PRODUCT_FUNNEL, pairs, days, arranged=True, purchased_without_cart=without_cart)
         # Its counts lack these pairs. The next build or merge derives it anew.
         draft.drop(PRODUCT_FUNNEL)
     log.info("added %d pairs on %d days from %s to %s", load.n_rows, len(days), days[0], days[-1])

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartpath.operators import joins
+from cartpath.operators import combining, joins
 from cartpath.operators.joins import Keys, Sieve
+from cartpath.plans.backfill import backfill_missing_days
 from cartpath.plans.build import write_table
 from cartpath.plans.tables import Tables
-from cartpath.schema import FACT_EVENTS
+from cartpath.schema import FACT_EVENTS, SESSION_PRODUCT_FUNNEL
 from cartpath.sources import store as storage
 from cartpath.sources.scratch import materialize
 from tests.compare import assert_same_rows
@@ -30,6 +31,12 @@ def shuffles_of_most_rows(rows: DataFrame) -> int:
     return plan_of(rows).partition("Scan")[0].count("- Exchange ")
 
 
+@pytest.fixture(autouse=True)
+def small_tasks(monkeypatch) -> None:
+    """Spreads even these logs over several tasks."""
+    monkeypatch.setattr(combining, "ROWS_PER_TASK", 200)
+
+
 @pytest.fixture(scope="module")
 def raw(spark) -> DataFrame:
     return materialize(log_of(spark, EVENTS).coalesce(1))
@@ -68,3 +75,18 @@ def test_keys_that_do_not_fit_sift_a_table_before_they_split_it_exactly(spark, m
 def test_tables_by_day_are_compressed_with_zstd(store, raw):
     path, *_ = write_table(store, Tables(raw), FACT_EVENTS).rows.inputFiles()
     assert pq.read_metadata(path.removeprefix("file://")).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_rows_combined_in_tasks_keep_their_totals(spark, monkeypatch, settings):
+    monkeypatch.setattr(combining, "ROWS_PER_STEP", 50)
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    rows = spark.range(0, 3000, 1, 2).selectExpr("nullif(id div 10, 3) as key", "id as least", "nullif(id % 7, 0) as n")
+    combined = combining.combined_in_tasks(rows, {"least": "min", "n": "sum"}, ["key"])
+    assert combined.count() < 320
+    assert_same_rows(*(part.groupBy("key").agg(F.min("least"), F.sum("n")) for part in (combined, rows)))
+
+
+def test_missing_pairs_are_built_and_laid_out_in_one_shuffle(store, raw, written):
+    backfill_missing_days(store, raw)
+    assert [shuffles_of_most_rows(rows) for rows in written[SESSION_PRODUCT_FUNNEL]] == [1]
+    assert_same_rows(store.read(SESSION_PRODUCT_FUNNEL), Tables(raw).pairs)
