@@ -22,7 +22,7 @@ from cartpath.plans.compaction import compact
 from cartpath.plans.concurrency import concurrently, together
 from cartpath.plans.funnel_upsert import upsert_pairs
 from cartpath.plans.tables import Tables, require_finished
-from cartpath.plans.upserts import replace_rows, stored_rows
+from cartpath.plans.upserts import FEW_FILES_PER_TASK, replace_rows, stored_rows
 from cartpath.schema import (
     DAILY_FUNNEL,
     EVENT_COLUMNS,
@@ -35,6 +35,7 @@ from cartpath.schema import (
     USER_METRICS,
     Table,
 )
+from cartpath.session import changed_settings
 from cartpath.sources.scratch import Workspace
 from cartpath.sources.store import Draft, Load, Snapshot, TableStore
 
@@ -124,7 +125,9 @@ def merge_deliveries(draft: Draft, deliveries: DataFrame) -> Load:
             DAILY_FUNNEL: lambda: _refresh_days(draft, new),
             PRODUCT_TRAFFIC: lambda: _merge_traffic(draft, new),
         }
-        together(draft.spark, *(update for table, update in updates.items() if draft.has(table)))
+        # Set here for all of them, so that no thread takes it back while another still needs it.
+        with changed_settings(draft.spark, FEW_FILES_PER_TASK):
+            together(draft.spark, *(update for table, update in updates.items() if draft.has(table)))
     _rederive(draft)
     return new
 

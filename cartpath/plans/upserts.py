@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 from cartpath.operators.joins import Keys
 from cartpath.schema import Table
+from cartpath.session import changed_settings
 from cartpath.sources.scratch import Workspace
-from cartpath.sources.store import Draft, Snapshot
+from cartpath.sources.store import Draft, Snapshot, arrange
+
+# Days are laid out anew once they have more files than this, beyond those that their rows would fill.
+MAX_FILES_PER_DAY = 8
+_ROWS_PER_FILE = 100_000
+
+# A task sorts all that it writes, so it should copy only a few stored files.
+FEW_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "32m"}
 
 
 def stored_rows(stored: Snapshot, table: Table, keys: Keys, days: Collection[date] | None = None) -> DataFrame:
@@ -25,7 +33,8 @@ def stored_rows(stored: Snapshot, table: Table, keys: Keys, days: Collection[dat
 def replace_rows(draft: Draft, table: Table, rows: DataFrame, workspace: Workspace | None) -> DataFrame:
     """Store the `rows` that differ from their `previous` version, which is null for a new key, and return them.
 
-    Only the days that gain or lose a row are rewritten. A row that moves to another day does both.
+    Only the days that gain or lose a row are rewritten. A row that moves to another day does both. The rows that
+    stay are in files by day already, and are copied without a shuffle until those exceed `MAX_FILES_PER_DAY`.
     """
     day = table.day_column
     changed = Keys(
@@ -35,5 +44,10 @@ def replace_rows(draft: Draft, table: Table, rows: DataFrame, workspace: Workspa
         days=F.array_union(F.collect_set(day), F.collect_set(f"previous.{day}")),
     )
     if days := changed.totals["days"]:
-        draft.replace_days(table, changed.others(draft.read(table, days)).unionByName(table.select(changed.rows)), days)
+        stored = draft.read(table, days)
+        is_tidy = len(stored.inputFiles()) <= MAX_FILES_PER_DAY * len(days) + stored.count() // _ROWS_PER_FILE
+        added = arrange(table, changed.rows) if is_tidy else table.select(changed.rows)
+        whole_days = changed.others(stored).unionByName(added)
+        with changed_settings(draft.spark, FEW_FILES_PER_TASK):
+            draft.replace_days(table, whole_days, days, arranged=is_tidy)
     return changed.rows

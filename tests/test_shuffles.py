@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from cartpath.operators import combining, joins
 from cartpath.operators.joins import Keys, Sieve
+from cartpath.plans import upserts
 from cartpath.plans.backfill import backfill_missing_days
 from cartpath.plans.build import write_table
+from cartpath.plans.funnel_upsert import upsert_pairs
 from cartpath.plans.tables import Tables
 from cartpath.schema import FACT_EVENTS, SESSION_PRODUCT_FUNNEL
 from cartpath.sources import store as storage
 from cartpath.sources.scratch import materialize
 from tests.compare import assert_same_rows
-from tests.shops import log_of, random_events
+from tests.shops import event, log_of, random_events
 
 EVENTS = random_events(random.Random(7), n_visits=60)
 
@@ -90,3 +92,14 @@ def test_missing_pairs_are_built_and_laid_out_in_one_shuffle(store, raw, written
     backfill_missing_days(store, raw)
     assert [shuffles_of_most_rows(rows) for rows in written[SESSION_PRODUCT_FUNNEL]] == [1]
     assert_same_rows(store.read(SESSION_PRODUCT_FUNNEL), Tables(raw).pairs)
+
+
+@pytest.mark.parametrize(("max_files", "n_shuffles"), [(8, 0), (0, 1)])
+def test_an_upsert_shuffles_unchanged_rows_only_to_tidy_their_files(store, written, monkeypatch, max_files, n_shuffles):
+    monkeypatch.setattr(upserts, "MAX_FILES_PER_DAY", max_files)
+    views, cart = [event("10-02 09:00", "view", product_id=n) for n in range(5)], event("10-02 09:05", "cart")
+    write_table(store, Tables(log_of(store.spark, views)), SESSION_PRODUCT_FUNNEL)
+    with store.change() as draft:
+        upsert_pairs(draft, log_of(store.spark, [cart]))
+    assert shuffles_of_most_rows(written[SESSION_PRODUCT_FUNNEL][-1]) == n_shuffles
+    assert_same_rows(store.read(SESSION_PRODUCT_FUNNEL), Tables(log_of(store.spark, [*views, cart])).pairs)
