@@ -128,8 +128,8 @@ def write_table(store: TableStore, tables: Tables, table: Table) -> Load:
     if table == FACT_EVENTS:
         load = _write_facts(store, tables.raw)
     else:
-        with store.change() as draft:
-            load = draft.replace(table, tables.derive(table), **counters.get(table, {}))
+        with Workspace() as workspace, store.change() as draft:
+            load = draft.replace(table, tables.arranged(table, workspace), arranged=True, **counters.get(table, {}))
     log.info("%s: wrote %d rows %s", table.name, load.n_rows, load.counters or "")
     return load
 

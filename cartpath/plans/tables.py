@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartpath import schema
 from cartpath.functions.steps import CART, PURCHASE, is_step
-from cartpath.operators import dimensions, rollups, sessions
+from cartpath.operators import brief_sessions, dimensions, rollups, sessions
 from cartpath.operators.facts import fact_events, normalized, with_derived_columns
-from cartpath.operators.joins import Keys
+from cartpath.operators.joins import Keys, Sieve
 from cartpath.operators.measures import funnel_by, funnel_measures, traffic_by, traffic_measures
 from cartpath.plans.concurrency import together
 from cartpath.sources.inputs import STORE_EVENTS, read_input
-from cartpath.sources.scratch import materialize
-from cartpath.sources.store import Snapshot, TableStore
+from cartpath.sources.scratch import Workspace, materialize
+from cartpath.sources.store import Snapshot, TableStore, arrange
 
 
 class Tables:
@@ -55,6 +55,37 @@ class Tables:
         """Compute a table from the layer below it, even if it is stored."""
         return _DERIVATIONS[table](self)
 
+    def arranged(self, table: schema.Table, workspace: Workspace) -> DataFrame:
+        """`derive`, in the partitions that the table's files should hold. Brief sessions need one shuffle for both."""
+        if table not in (schema.SESSION_SUMMARY, schema.SESSION_PRODUCT_FUNNEL):
+            return arrange(table, self.derive(table))
+        if table == schema.SESSION_SUMMARY:
+            long = brief_sessions.long_sessions(self.events, workspace)
+            brief = brief_sessions.brief_summaries(self.events, long, may_repeat=self._events_may_repeat)
+            lasting = sessions.session_summary(self._facts_among(long.candidates(self.events)))
+        else:
+            long = self.long_sessions(workspace)
+            brief = brief_sessions.brief_pairs(self.events, long)
+            lasting = sessions.session_product_funnel(long.candidates(self.events))
+        return brief.unionByName(arrange(table, lasting))
+
+    def long_sessions(self, workspace: Workspace | None = None) -> Sieve:
+        """A sieve for the sessions that cross a midnight or have too many events to be gathered in one task."""
+        if self._has_summarised_facts:
+            return brief_sessions.summarised_long_sessions(self[schema.SESSION_SUMMARY], workspace)
+        return brief_sessions.long_sessions(self.events, workspace)
+
+    def _facts_among(self, events: DataFrame) -> DataFrame:
+        return fact_events(events) if self._events_may_repeat else events
+
+    @property
+    def _events_may_repeat(self) -> bool:
+        return self.events is not self.facts
+
+    @property
+    def _has_summarised_facts(self) -> bool:
+        return self.is_stored(schema.FACT_EVENTS) and self.is_stored(schema.SESSION_SUMMARY)
+
     @property
     def raw(self) -> DataFrame:
         if self._raw is None:

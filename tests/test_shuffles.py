@@ -15,7 +15,7 @@ from cartpath.plans.backfill import backfill_missing_days
 from cartpath.plans.build import write_table
 from cartpath.plans.funnel_upsert import upsert_pairs
 from cartpath.plans.tables import Tables
-from cartpath.schema import FACT_EVENTS, SESSION_PRODUCT_FUNNEL
+from cartpath.schema import FACT_EVENTS, SESSION_PRODUCT_FUNNEL, SESSION_SUMMARY
 from cartpath.sources import store as storage
 from cartpath.sources.scratch import materialize
 from tests.compare import assert_same_rows
@@ -103,3 +103,10 @@ def test_an_upsert_shuffles_unchanged_rows_only_to_tidy_their_files(store, writt
         upsert_pairs(draft, log_of(store.spark, [cart]))
     assert shuffles_of_most_rows(written[SESSION_PRODUCT_FUNNEL][-1]) == n_shuffles
     assert_same_rows(store.read(SESSION_PRODUCT_FUNNEL), Tables(log_of(store.spark, [*views, cart])).pairs)
+
+
+def test_stored_facts_are_summarised_and_laid_out_in_one_shuffle(store, raw, written):
+    write_table(store, Tables(raw), FACT_EVENTS)
+    sessions = write_table(store, Tables(stored=store.snapshot()), SESSION_SUMMARY).rows
+    assert shuffles_of_most_rows(*written[SESSION_SUMMARY]) == 1
+    assert_same_rows(sessions, Tables(raw)[SESSION_SUMMARY])
