@@ -109,7 +109,8 @@ def merge_deliveries(draft: Draft, deliveries: DataFrame) -> Load:
         raise LookupError(f"{draft.root} holds no fact table to tell new events by")
     for table, needed in _NEEDED_BESIDE.items():
         if draft.has(table) and not draft.has(needed):
-            draft.replace(needed, Tables(stored=draft).derive(needed))
+            with Workspace() as workspace:
+                draft.replace(needed, Tables(stored=draft).arranged(needed, workspace), arranged=True)
     before = draft.copy()
     new = insert_new_events(draft, FACT_EVENTS, deliveries)
     log.info("%d new events on %d days", new.n_rows, len(new.days))

@@ -14,8 +14,9 @@ from cartpath.plans import upserts
 from cartpath.plans.backfill import backfill_missing_days
 from cartpath.plans.build import write_table
 from cartpath.plans.funnel_upsert import upsert_pairs
+from cartpath.plans.incremental import apply_deliveries
 from cartpath.plans.tables import Tables
-from cartpath.schema import FACT_EVENTS, SESSION_PRODUCT_FUNNEL, SESSION_SUMMARY
+from cartpath.schema import FACT_EVENTS, SESSION_PRODUCT_FUNNEL, SESSION_SUMMARY, USER_METRICS
 from cartpath.sources import store as storage
 from cartpath.sources.scratch import materialize
 from tests.compare import assert_same_rows
@@ -110,3 +111,12 @@ def test_stored_facts_are_summarised_and_laid_out_in_one_shuffle(store, raw, wri
     sessions = write_table(store, Tables(stored=store.snapshot()), SESSION_SUMMARY).rows
     assert shuffles_of_most_rows(*written[SESSION_SUMMARY]) == 1
     assert_same_rows(sessions, Tables(raw)[SESSION_SUMMARY])
+
+
+def test_a_first_merge_into_users_summarises_their_sessions_in_one_shuffle(store, written):
+    view, purchase = event("10-02 09:00", "view"), event("10-03 09:00", "purchase")
+    for table in (FACT_EVENTS, USER_METRICS):
+        write_table(store, Tables(log_of(store.spark, [view])), table)
+    apply_deliveries(store, log_of(store.spark, [purchase]))
+    assert shuffles_of_most_rows(written[SESSION_SUMMARY][0]) == 1
+    assert_same_rows(store.read(USER_METRICS), Tables(log_of(store.spark, [view, purchase]))[USER_METRICS])
