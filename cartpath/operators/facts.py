@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartpath.functions.calendar import day_of
 from cartpath.functions.labels import null_if_empty, price_band, taxonomy_levels
+from cartpath.operators.combining import SHUFFLED_COLUMNS, combined_in_tasks, tasks_for
 from cartpath.operators.joins import Keys
 from cartpath.schema import EVENT_COLUMNS, FACT_EVENTS
 from cartpath.sources.scratch import Workspace
@@ -41,18 +42,25 @@ def fact_events(raw: DataFrame) -> DataFrame:
 
 
 def arranged_fact_events(raw: DataFrame, workspace: Workspace) -> DataFrame:
-    """`fact_events` in the ranges that the files of the fact table hold. Copies share one, so one shuffle does both.
+    """`fact_events` in the ranges that the fact table's files hold. Copies share one, so one shuffle does both."""
+    return with_derived_columns(different_events(normalized(raw).select(*EVENT_COLUMNS), workspace))
+
+
+def different_events(events: DataFrame, workspace: Workspace | None = None) -> DataFrame:
+    """One of each set of equal rows, with its date. A task holds only its range of them, not all that it has read.
 
     Nothing collapses before a range shuffle, so floods of one row are taken out first and put back once. The sample
     that finds them bears on the balance of tasks only, never on the result.
     """
-    events = normalized(raw).select(*EVENT_COLUMNS)
-    sightings = events.sample(_FLOOD_SAMPLE, seed=0).groupBy(*EVENT_COLUMNS).count()
-    floods = Keys(sightings.where(F.col("count") >= _FLOOD_SIGHTINGS), EVENT_COLUMNS, workspace, n_rows=F.count("*"))
+    n_tasks = tasks_for(events)
+    sightings = events.sample(_FLOOD_SAMPLE, seed=0).groupBy(*events.columns).count()
+    floods = Keys(sightings.where(F.col("count") >= _FLOOD_SIGHTINGS), events.columns, workspace, n_rows=F.count("*"))
     if floods.totals["n_rows"]:
         events = floods.others(events).unionByName(floods.rows.drop("count"))
     dated = events.withColumn(FACT_EVENTS.day_column, day_of("event_time"))
-    return with_derived_columns(dated.repartitionByRange(FACT_EVENTS.day_column, *FACT_EVENTS.file_columns).distinct())
+    dated = dated.select(*(name for name in SHUFFLED_COLUMNS if name in dated.columns))
+    runs = combined_in_tasks(dated, {}, ["user_id", "event_time"])
+    return runs.repartitionByRange(n_tasks, FACT_EVENTS.day_column, *FACT_EVENTS.file_columns).distinct()
 
 
 def days_with_events(events: DataFrame) -> set[date]:

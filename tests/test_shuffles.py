@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.operators import combining, joins
+from cartpath.operators.facts import arranged_fact_events, fact_events
 from cartpath.operators.joins import Keys, Sieve
 from cartpath.plans import upserts
 from cartpath.plans.backfill import backfill_missing_days
@@ -18,7 +19,7 @@ from cartpath.plans.incremental import apply_deliveries
 from cartpath.plans.tables import Tables
 from cartpath.schema import FACT_EVENTS, SESSION_PRODUCT_FUNNEL, SESSION_SUMMARY, USER_METRICS
 from cartpath.sources import store as storage
-from cartpath.sources.scratch import materialize
+from cartpath.sources.scratch import Workspace, materialize
 from tests.compare import assert_same_rows
 from tests.shops import event, log_of, random_events
 
@@ -120,3 +121,11 @@ def test_a_first_merge_into_users_summarises_their_sessions_in_one_shuffle(store
     apply_deliveries(store, log_of(store.spark, [purchase]))
     assert shuffles_of_most_rows(written[SESSION_SUMMARY][0]) == 1
     assert_same_rows(store.read(USER_METRICS), Tables(log_of(store.spark, [view, purchase]))[USER_METRICS])
+
+
+def test_a_larger_log_is_arranged_in_more_tasks(raw, monkeypatch):
+    monkeypatch.setattr(combining, "ROWS_PER_TASK", len(EVENTS) // 10)
+    with Workspace() as workspace:
+        facts = arranged_fact_events(raw, workspace)
+        assert len({row.task for row in facts.withColumn("task", F.spark_partition_id()).collect()}) >= 10
+        assert_same_rows(facts, fact_events(raw))
