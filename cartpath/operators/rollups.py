@@ -29,12 +29,13 @@ from cartpath.schema import (
 USER_STEP_COUNTS = ("total_views", "total_carts", "total_purchases")
 
 
-def daily_funnel(traffic: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per day with events. A session that crosses midnight counts on both days."""
+def daily_funnel(traffic: DataFrame, events: DataFrame, session_days: DataFrame) -> DataFrame:
+    """One row per day with events. `session_days` has one row per session and day on which it has an event."""
+    sessions = session_days.groupBy("event_date").agg(F.count("user_session").alias("n_sessions"))
     days = (
         traffic_by(traffic, "event_date")
         .withColumnsRenamed(dict(zip(STEP_EVENTS, STEP_COUNTS, strict=True)))
-        .join(_distinct_count(events, "user_session", per="event_date", name="n_sessions"), "event_date", "left")
+        .join(sessions, "event_date", "left")
         .join(_distinct_count(events, "user_id", per="event_date", name="n_users"), "event_date", "left")
     )
     return DAILY_FUNNEL.select(days.withColumn("day_of_week", weekday_name("event_date")))

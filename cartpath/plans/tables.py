@@ -125,6 +125,16 @@ class Tables:
             return self.events.select(*visit).distinct()
         return self[schema.SESSION_SUMMARY].where("is_valid_session").select(*visit).union(self[schema.SHARED_VISITS])
 
+    @cached_property
+    def session_days(self) -> DataFrame:
+        """Each session with each day of its events. A stored summary knows these, except for the few long ones."""
+        seen = self.events.select("user_session", "event_date")
+        if not self._has_summarised_facts:
+            return seen.distinct()
+        long = self.long_sessions()
+        brief = long.others(self[schema.SESSION_SUMMARY]).select("user_session", "session_date")
+        return long.candidates(seen).distinct().union(brief)
+
     @cached_property
     def traffic(self) -> DataFrame:
         return traffic_measures(self.facts)
@@ -197,7 +207,7 @@ _DERIVATIONS: dict[schema.Table, Callable[[Tables], DataFrame]] = {
     schema.DIM_CATEGORY: lambda tables: dimensions.dim_category(tables[schema.DIM_PRODUCT]),
     schema.SESSION_SUMMARY: lambda tables: sessions.session_summary(tables.facts),
     schema.SESSION_PRODUCT_FUNNEL: lambda tables: sessions.session_product_funnel(tables.events),
-    schema.DAILY_FUNNEL: lambda tables: rollups.daily_funnel(tables.traffic, tables.events),
+    schema.DAILY_FUNNEL: lambda tables: rollups.daily_funnel(tables.traffic, tables.events, tables.session_days),
     schema.PRODUCT_METRICS: _product_metrics,
     schema.CATEGORY_METRICS: _by_attribute(rollups.category_metrics),
     schema.BRAND_METRICS: _by_attribute(rollups.brand_metrics),

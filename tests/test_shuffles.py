@@ -17,7 +17,7 @@ from cartpath.plans.build import write_table
 from cartpath.plans.funnel_upsert import upsert_pairs
 from cartpath.plans.incremental import apply_deliveries
 from cartpath.plans.tables import Tables
-from cartpath.schema import FACT_EVENTS, SESSION_PRODUCT_FUNNEL, SESSION_SUMMARY, USER_METRICS
+from cartpath.schema import DAILY_FUNNEL, FACT_EVENTS, SESSION_PRODUCT_FUNNEL, SESSION_SUMMARY, USER_METRICS
 from cartpath.sources import store as storage
 from cartpath.sources.scratch import Workspace, materialize
 from tests.compare import assert_same_rows
@@ -129,3 +129,11 @@ def test_a_larger_log_is_arranged_in_more_tasks(raw, monkeypatch):
         facts = arranged_fact_events(raw, workspace)
         assert len({row.task for row in facts.withColumn("task", F.spark_partition_id()).collect()}) >= 10
         assert_same_rows(facts, fact_events(raw))
+
+
+def test_daily_sessions_are_counted_from_a_stored_summary(store, raw):
+    for table in (FACT_EVENTS, SESSION_SUMMARY):
+        write_table(store, Tables(raw), table)
+    days = Tables(stored=store.snapshot())[DAILY_FUNNEL]
+    assert any(SESSION_SUMMARY.name in path for path in days.inputFiles())
+    assert_same_rows(days, Tables(raw)[DAILY_FUNNEL])
