@@ -86,12 +86,13 @@ def build_warehouse(store: TableStore, raw: DataFrame, months_per_pass: int | No
         return store.snapshot()
 
     def run_pairs() -> None:
-        run(SESSION_PRODUCT_FUNNEL, with_facts)
+        run(SESSION_PRODUCT_FUNNEL, store.snapshot())
         with_partial(PRODUCT_FUNNEL, anew=True)
 
     def run_sessions() -> None:
         run(SESSION_SUMMARY, with_facts)
-        with_partial(SHARED_VISITS)
+        # The pairs wait for the summary, which tells them the long sessions.
+        together(store.spark, run_pairs, lambda: with_partial(SHARED_VISITS))
 
     def run_dimensions() -> None:
         run(DIM_PRODUCT, with_partial(PRODUCT_TRAFFIC, anew=True))
@@ -100,7 +101,7 @@ def build_warehouse(store: TableStore, raw: DataFrame, months_per_pass: int | No
     try:
         run(FACT_EVENTS, store.snapshot())
         with_facts = store.snapshot()
-        together(store.spark, run_pairs, run_sessions, run_dimensions)
+        together(store.spark, run_sessions, run_dimensions)
         with_pairs = store.snapshot()
         concurrently(store.spark, lambda table: run(table, with_pairs), ROLLUP_TABLES)
     finally:

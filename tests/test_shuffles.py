@@ -13,7 +13,7 @@ from cartpath.operators.facts import arranged_fact_events, fact_events
 from cartpath.operators.joins import Keys, Sieve
 from cartpath.plans import upserts
 from cartpath.plans.backfill import backfill_missing_days
-from cartpath.plans.build import write_table
+from cartpath.plans.build import build_warehouse, write_table
 from cartpath.plans.funnel_upsert import upsert_pairs
 from cartpath.plans.incremental import apply_deliveries
 from cartpath.plans.tables import Tables
@@ -137,3 +137,10 @@ def test_daily_sessions_are_counted_from_a_stored_summary(store, raw):
     days = Tables(stored=store.snapshot())[DAILY_FUNNEL]
     assert any(SESSION_SUMMARY.name in path for path in days.inputFiles())
     assert_same_rows(days, Tables(raw)[DAILY_FUNNEL])
+
+
+def test_a_build_finds_the_long_sessions_of_its_pairs_in_the_summary(store, monkeypatch):
+    monkeypatch.delattr("cartpath.plans.backfill.long_sessions")
+    overnight = log_of(store.spark, [event("10-31 23:59", "view"), event("11-01 00:01", "cart")])
+    build_warehouse(store, overnight)
+    assert_same_rows(store.read(SESSION_PRODUCT_FUNNEL), Tables(overnight).pairs)
