@@ -17,7 +17,10 @@ from cartpath.sources.scratch import materialize
 
 def category_journey_conversion(tables: Tables) -> DataFrame:
     """Per category: the chance that a view in it leads to a purchase, at once or later, and in how many moves."""
-    moves = materialize(journey_moves(tables.facts).withColumnRenamed("category_code", "state"))
+    brief, long = tables.facts_by_session()
+    parts = journey_moves(brief, small_sessions=True).unionByName(journey_moves(long))
+    counts = (F.sum(name).alias(name) for name in ("n_views", "n_onward", "n_bought"))
+    moves = materialize(parts.groupBy(F.col("category_code").alias("state"), "target").agg(*counts))
     states = moves.groupBy("state").agg(
         F.sum("n_views").alias("n_moves"),
         F.sum("n_bought").alias("n_bought"),
@@ -40,21 +43,23 @@ def category_journey_conversion(tables: Tables) -> DataFrame:
     )
 
 
-def journey_moves(facts: DataFrame) -> DataFrame:
+def journey_moves(facts: DataFrame, *, small_sessions: bool = False) -> DataFrame:
     """Count the moves from each category to each `target`, which is null where the journey ends.
 
     A journey is a session's views up to its first purchase, ordered by time and then category. Views of one
     category at one time are handled as one step: its last view moves onward, and the others stay.
+    `small_sessions` are each followed within one task; otherwise a session may have any size.
     """
     browsing = facts.where(F.col("user_session").isNotNull() & (is_step(VIEW) | is_step(PURCHASE)))
     order = ("event_time", "is_purchase", "category_code")
     steps = browsing.groupBy("user_session", "event_time", is_step(PURCHASE).alias("is_purchase"), category_label())
     steps = with_neighbour_minima(
-        materialize(steps.count()),
+        steps.count() if small_sessions else materialize(steps.count()),
         ["user_session"],
         order,
         later={"next": F.struct(*order)},
         earlier={"bought_at": F.when(F.col("is_purchase"), F.col("event_time"))},
+        small_keys=small_sessions,
     )
     views = steps.where(~F.col("is_purchase") & F.col("bought_at").isNull())
     target = F.when(~F.col("next.is_purchase"), F.col("next.category_code")).alias("target")

@@ -15,6 +15,7 @@ def with_neighbour_minima(
     *,
     later: Mapping[str, Column] | None = None,
     earlier: Mapping[str, Column] | None = None,
+    small_keys: bool = False,
 ) -> DataFrame:
     """Give each row the minima of expressions over the `later` and over the `earlier` rows of its key.
 
@@ -23,9 +24,12 @@ def with_neighbour_minima(
 
     A window over the key alone would sort a crawler's session in one task. Here each key is cut into clock
     hours. A window looks within the hour, and the rest is carried over from one summary row per hour.
+    A caller that knows it has only `small_keys` is spared the cutting, and the shuffles that it takes.
     """
     lookups = [(name, value, F.desc) for name, value in (later or {}).items()]
     lookups += [(name, value, F.asc) for name, value in (earlier or {}).items()]
+    if small_keys:
+        return rows.withColumns({name: F.min(value).over(_passed(key, order, way)) for name, value, way in lookups})
     piece = [*key, "_hour"]
     rows = rows.withColumn("_hour", hour_of(order[0]))
 

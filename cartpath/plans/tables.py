@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartpath import schema
 from cartpath.functions.steps import CART, PURCHASE, is_step
 from cartpath.operators import brief_sessions, dimensions, rollups, sessions
+from cartpath.operators.combining import tasks_for
 from cartpath.operators.facts import fact_events, normalized, with_derived_columns
 from cartpath.operators.joins import Keys, Sieve
 from cartpath.operators.measures import funnel_by, funnel_measures, traffic_by, traffic_measures
@@ -75,6 +76,12 @@ class Tables:
             return brief_sessions.summarised_long_sessions(self[schema.SESSION_SUMMARY], workspace)
         return brief_sessions.long_sessions(self.events, workspace)
 
+    def facts_by_session(self) -> tuple[DataFrame, DataFrame]:
+        """The facts of brief sessions, which any grouping by session finds in place, and those of all others."""
+        long = self.long_sessions()
+        brief = long.others(self.events).repartition(tasks_for(self.events), "user_session")
+        return self._facts_among(brief), self._facts_among(long.candidates(self.events))
+
     def _facts_among(self, events: DataFrame) -> DataFrame:
         return fact_events(events) if self._events_may_repeat else events
 

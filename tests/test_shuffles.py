@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartpath.models import journeys
 from cartpath.operators import combining, joins
 from cartpath.operators.facts import arranged_fact_events, fact_events
 from cartpath.operators.joins import Keys, Sieve
@@ -144,3 +145,11 @@ def test_a_build_finds_the_long_sessions_of_its_pairs_in_the_summary(store, monk
     overnight = log_of(store.spark, [event("10-31 23:59", "view"), event("11-01 00:01", "cart")])
     build_warehouse(store, overnight)
     assert_same_rows(store.read(SESSION_PRODUCT_FUNNEL), Tables(overnight).pairs)
+
+
+def test_brief_journeys_are_followed_after_one_shuffle_of_their_events(raw):
+    brief, long = Tables(raw).facts_by_session()
+    moves = journeys.journey_moves(brief, small_sessions=True)
+    assert shuffles_of_most_rows(moves) == 2
+    assert_same_rows(moves, journeys.journey_moves(brief))
+    assert_same_rows(brief.union(long), fact_events(raw))
