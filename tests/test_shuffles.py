@@ -153,3 +153,12 @@ def test_brief_journeys_are_followed_after_one_shuffle_of_their_events(raw):
     assert shuffles_of_most_rows(moves) == 2
     assert_same_rows(moves, journeys.journey_moves(brief))
     assert_same_rows(brief.union(long), fact_events(raw))
+
+
+def test_a_backfill_shuffles_the_missing_day_once_and_adds_no_pair_begun_before_it(store, written):
+    next_day = event("10-05 09:00", "view", user_session="b")
+    events = [event("10-04 23:59", "view"), event("10-05 00:01", "cart"), next_day]
+    write_table(store, Tables(log_of(store.spark, events[:2])), SESSION_PRODUCT_FUNNEL)
+    ledger = backfill_missing_days(store, log_of(store.spark, events)).collect()
+    assert [(day.action, day.n_pairs) for day in ledger] == [("skipped", 1), ("built", 1)]
+    assert shuffles_of_most_rows(written[SESSION_PRODUCT_FUNNEL][-1]) == 1
