@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartpath.models import journeys
-from cartpath.operators import combining, joins
+from cartpath.operators import brief_sessions, combining, joins
 from cartpath.operators.facts import arranged_fact_events, fact_events
 from cartpath.operators.joins import Keys, Sieve
 from cartpath.plans import upserts
@@ -162,3 +162,12 @@ def test_a_backfill_shuffles_the_missing_day_once_and_adds_no_pair_begun_before_
     ledger = backfill_missing_days(store, log_of(store.spark, events)).collect()
     assert [(day.action, day.n_pairs) for day in ledger] == [("skipped", 1), ("built", 1)]
     assert shuffles_of_most_rows(written[SESSION_PRODUCT_FUNNEL][-1]) == 1
+
+
+def test_a_log_gives_its_pairs_in_one_shuffle_that_no_crawler_reaches(store, raw, written, monkeypatch):
+    monkeypatch.setattr(brief_sessions, "MAX_BRIEF_EVENTS", 8)
+    crawl = log_of(store.spark, [event(f"10-02 09:0{minute}", "view", user_session="busy") for minute in range(9)])
+    tables = Tables(raw.union(crawl))
+    assert_same_rows(write_table(store, tables, SESSION_PRODUCT_FUNNEL).rows, tables.pairs)
+    assert shuffles_of_most_rows(*written[SESSION_PRODUCT_FUNNEL]) == 1
+    assert tables.long_sessions().others(crawl).isEmpty()
