@@ -171,3 +171,8 @@ def test_a_log_gives_its_pairs_in_one_shuffle_that_no_crawler_reaches(store, raw
     assert_same_rows(write_table(store, tables, SESSION_PRODUCT_FUNNEL).rows, tables.pairs)
     assert shuffles_of_most_rows(*written[SESSION_PRODUCT_FUNNEL]) == 1
     assert tables.long_sessions().others(crawl).isEmpty()
+
+
+def test_a_log_loses_its_repeats_and_gives_its_sessions_in_one_shuffle(store, raw, written):
+    assert_same_rows(write_table(store, Tables(raw.union(raw)), SESSION_SUMMARY).rows, Tables(raw)[SESSION_SUMMARY])
+    assert shuffles_of_most_rows(*written[SESSION_SUMMARY]) == 1
