@@ -176,3 +176,11 @@ def test_a_log_gives_its_pairs_in_one_shuffle_that_no_crawler_reaches(store, raw
 def test_a_log_loses_its_repeats_and_gives_its_sessions_in_one_shuffle(store, raw, written):
     assert_same_rows(write_table(store, Tables(raw.union(raw)), SESSION_SUMMARY).rows, Tables(raw)[SESSION_SUMMARY])
     assert shuffles_of_most_rows(*written[SESSION_SUMMARY]) == 1
+
+
+def test_a_large_delivery_sifts_the_stored_facts(store, raw, written, monkeypatch):
+    write_table(store, Tables(log_of(store.spark, EVENTS[::2])), FACT_EVENTS)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2000)
+    apply_deliveries(store, raw)
+    assert "getbit" in plan_of(written[FACT_EVENTS][-1])
+    assert_same_rows(store.read(FACT_EVENTS), fact_events(raw))
