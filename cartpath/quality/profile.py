@@ -7,7 +7,7 @@ from cartpath.functions.calendar import day_of
 from cartpath.functions.money import cents
 from cartpath.functions.numbers import percent, ratio, rounded, total
 from cartpath.functions.steps import STEPS
-from cartpath.operators.facts import normalized
+from cartpath.operators.facts import different_events, normalized
 from cartpath.operators.joins import side_by_side, stacked
 from cartpath.operators.sessions import session_flags
 from cartpath.schema import EVENT_COLUMNS, EVENT_FIELDS
@@ -76,7 +76,8 @@ def row_profile(raw: DataFrame) -> DataFrame:
     Rows are told apart without `category_code`, which only names the `category_id`.
     """
     events = normalized(raw)
-    different = events.select(*EVENT_COLUMNS).drop("category_code").distinct().agg(F.count("*").alias("different_rows"))
+    compared = events.select(*EVENT_COLUMNS).drop("category_code")
+    different = different_events(compared).agg(F.count("*").alias("different_rows"))
     shared = session_flags(events).agg(F.count_if(~F.col("is_valid_session")).alias("sessions_with_multiple_users"))
     return side_by_side(_volume_and_prices(events), different, shared)
 

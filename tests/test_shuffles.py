@@ -18,6 +18,7 @@ from cartpath.plans.build import build_warehouse, write_table
 from cartpath.plans.funnel_upsert import upsert_pairs
 from cartpath.plans.incremental import apply_deliveries
 from cartpath.plans.tables import Tables
+from cartpath.quality.profile import row_profile
 from cartpath.schema import DAILY_FUNNEL, FACT_EVENTS, SESSION_PRODUCT_FUNNEL, SESSION_SUMMARY, USER_METRICS
 from cartpath.sources import store as storage
 from cartpath.sources.scratch import Workspace, materialize
@@ -184,3 +185,10 @@ def test_a_large_delivery_sifts_the_stored_facts(store, raw, written, monkeypatc
     apply_deliveries(store, raw)
     assert "getbit" in plan_of(written[FACT_EVENTS][-1])
     assert_same_rows(store.read(FACT_EVENTS), fact_events(raw))
+
+
+def test_different_rows_are_gathered_only_after_their_shuffle(raw):
+    figures = row_profile(raw)
+    _, shuffle, before = plan_of(figures).partition("Exchange rangepartitioning")
+    assert shuffle and "Aggregate" not in before.partition("Scan")[0]
+    assert figures.first().different_rows == fact_events(raw.withColumn("category_code", F.lit(""))).count()
