@@ -1,3 +1,5 @@
+import logging
+
 import pytest
 
 from cartpath.cli import main
@@ -11,6 +13,15 @@ from tests.shops import Event, csv_line, event, write_parquet
 pytestmark = pytest.mark.usefixtures("spark")
 
 
+@pytest.fixture(autouse=True)
+def restored_log_level():
+    """A command raises the package's log level for the whole process, which later tests must not inherit."""
+    logger = logging.getLogger("cartpath")
+    level = logger.level
+    yield
+    logger.setLevel(level)
+
+
 @pytest.fixture
 def exports(tmp_path) -> str:
     events = [event("10-31 23:50", "view"), event("11-01 00:05", "cart"), event("11-01 00:06", "wishlist", brand=None)]
