@@ -10,6 +10,7 @@ from cartpath.functions.labels import category_label
 from cartpath.functions.money import money_mean, money_sum
 from cartpath.functions.numbers import percent, ratio
 from cartpath.functions.steps import CONVERSIONS, PURCHASE, is_step, revenue
+from cartpath.operators.joins import stacked
 from cartpath.operators.measures import funnel_by, traffic_by
 from cartpath.operators.sessions import first_known, pair_times, with_pair_flags
 from cartpath.plans.tables import Tables
@@ -24,8 +25,22 @@ def experiment_baselines(tables: Tables) -> DataFrame:
     Guardrails cover the sessions that touched the category as a whole, across categories. Events without a
     session token are left out.
     """
+    visits = stacked(map(_category_visits, tables.facts_by_session()))
+    return visits.groupBy("category_code").agg(
+        ratio(F.sum("view_to_purchase"), F.sum("viewed")).alias("view_to_purchase_rate"),
+        ratio(F.sum("cart_to_purchase"), F.sum("carted")).alias("cart_to_purchase_rate"),
+        ratio(F.sum("checkout_seconds"), F.sum("cart_to_purchase")).alias("avg_seconds_to_purchase"),
+        F.count("*").alias("n_sessions"),
+        money_mean("revenue").alias("revenue_per_session"),
+        ratio(F.count_if("bounced"), F.count("*")).alias("bounce_rate"),
+        F.avg("depth").alias("avg_session_depth"),
+    )
+
+
+def _category_visits(facts: DataFrame) -> DataFrame:
+    """Per session and category, the totals of its pairs beside the depth of the whole session."""
     pairs = (
-        tables.facts.where(F.col("user_session").isNotNull())
+        facts.where(F.col("user_session").isNotNull())
         .groupBy(*PAIR_KEY)
         .agg(first_known("category_code"), *pair_times(), F.count("*").alias("n_events"), revenue().alias("revenue"))
         .transform(with_pair_flags)
@@ -40,16 +55,7 @@ def experiment_baselines(tables: Tables) -> DataFrame:
     # However long a session is, it has only one row per category here.
     session = Window.partitionBy("user_session")
     whole = {"bounced": F.sum("n_events").over(session) == 1, "depth": F.sum("viewed").over(session)}
-    visits = visits.withColumns(whole)
-    return visits.groupBy("category_code").agg(
-        ratio(F.sum("view_to_purchase"), F.sum("viewed")).alias("view_to_purchase_rate"),
-        ratio(F.sum("cart_to_purchase"), F.sum("carted")).alias("cart_to_purchase_rate"),
-        ratio(F.sum("checkout_seconds"), F.sum("cart_to_purchase")).alias("avg_seconds_to_purchase"),
-        F.count("*").alias("n_sessions"),
-        money_mean("revenue").alias("revenue_per_session"),
-        ratio(F.count_if("bounced"), F.count("*")).alias("bounce_rate"),
-        F.avg("depth").alias("avg_session_depth"),
-    )
+    return visits.withColumns(whole)
 
 
 def order_values(tables: Tables) -> DataFrame:

@@ -19,6 +19,7 @@ from cartpath.plans.funnel_upsert import upsert_pairs
 from cartpath.plans.incremental import apply_deliveries
 from cartpath.plans.tables import Tables
 from cartpath.quality.profile import row_profile
+from cartpath.reports.experiments import experiment_baselines
 from cartpath.schema import DAILY_FUNNEL, FACT_EVENTS, SESSION_PRODUCT_FUNNEL, SESSION_SUMMARY, USER_METRICS
 from cartpath.sources import store as storage
 from cartpath.sources.scratch import Workspace, materialize
@@ -192,3 +193,10 @@ def test_different_rows_are_gathered_only_after_their_shuffle(raw):
     _, shuffle, before = plan_of(figures).partition("Exchange rangepartitioning")
     assert shuffle and "Aggregate" not in before.partition("Scan")[0]
     assert figures.first().different_rows == fact_events(raw.withColumn("category_code", F.lit(""))).count()
+
+
+def test_baselines_shuffle_brief_sessions_once_before_their_totals(raw, monkeypatch):
+    baselines = experiment_baselines(Tables(raw))
+    assert shuffles_of_most_rows(baselines) == 2
+    monkeypatch.setattr(brief_sessions, "MAX_BRIEF_EVENTS", 0)
+    assert_same_rows(baselines, experiment_baselines(Tables(raw)))
