@@ -47,8 +47,8 @@ def brief_pairs(events: DataFrame, long: Sieve) -> DataFrame:
 
     Of events that differ only in their time, just the earliest bears on a pair.
     """
-    earliest = combined_in_tasks(_dated(long.others(events)), {"event_time": "min"}, ["user_id", "product_id"])
-    return session_product_funnel(_gathered(earliest, events), within=["_day"])
+    earliest = combined_in_tasks(_brief(events, long), {"event_time": "min"}, ["user_id", "product_id"])
+    return session_product_funnel(_gathered(earliest, events), within=["event_date"])
 
 
 def brief_summaries(events: DataFrame, long: Sieve, *, may_repeat: bool) -> DataFrame:
@@ -56,21 +56,21 @@ def brief_summaries(events: DataFrame, long: Sieve, *, may_repeat: bool) -> Data
 
     Events that `may_repeat` have to meet before they are counted. Others are combined ahead of the shuffle.
     """
-    brief = _dated(long.others(events))
+    brief = _brief(events, long)
     if may_repeat:
         parts = _visit_parts(_gathered(brief, events).distinct())
     else:
         parts = _gathered(combined_in_tasks(_visit_parts(brief), _VISIT_MERGES, ["user_id"]), events)
     totals = (F.expr(f"{merge}({name}) as {name}") for name, merge in _VISIT_MERGES.items())
-    visits = parts.groupBy("_day", "user_session", "user_id").agg(*totals)
+    visits = parts.groupBy("event_date", "user_session", "user_id").agg(*totals)
     visits = visits.selectExpr("*", "revenue_cents / 100 as revenue", "1 as n_distinct_users")
-    return SESSION_SUMMARY.select(merged_sessions(visits, within=["_day"]))
+    return SESSION_SUMMARY.select(merged_sessions(visits, within=["event_date"]))
 
 
 def _visit_parts(facts: DataFrame) -> DataFrame:
     """Each event as a visit of its own."""
     return facts.select(
-        "_day",
+        "event_date",
         "user_session",
         "user_id",
         F.col("event_time").alias("session_start"),
@@ -81,12 +81,12 @@ def _visit_parts(facts: DataFrame) -> DataFrame:
     )
 
 
-def _dated(events: DataFrame) -> DataFrame:
-    return events.select(*SHUFFLED_COLUMNS).withColumnRenamed("event_date", "_day")
+def _brief(events: DataFrame, long: Sieve) -> DataFrame:
+    return long.others(events).select(*SHUFFLED_COLUMNS)
 
 
 def _gathered(rows: DataFrame, events: DataFrame) -> DataFrame:
-    return rows.repartitionByRange(tasks_for(events), "_day", "user_session")
+    return rows.repartitionByRange(tasks_for(events), "event_date", "user_session")
 
 
 def _is_long(first_day: Column, last_day: Column, n_events: Column) -> Column:

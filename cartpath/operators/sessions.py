@@ -86,11 +86,14 @@ def merged_session_parts() -> list[Column]:
 def session_product_funnel(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per pair: when it first reached each step, and the attributes it was first seen with.
 
-    All aggregates are minima, so repeated events change nothing.
+    All aggregates are minima, so repeated events change nothing. If the day is among `within` it is not aggregated,
+    which lets Spark apply a condition on the pairs' days to the events, ahead of their shuffle.
     """
+    *step_times, first_day = pair_times()
     pairs = events.groupBy(*within, *PAIR_KEY).agg(
         *(first_known(name) for name in PAIR_ATTRIBUTES),
-        *pair_times(),
+        *step_times,
+        *([] if "event_date" in within else [first_day]),
         F.expr("min(event_time) as first_event_time"),
         F.expr("min(event_time) filter (where category_code is not null) as first_category_time"),
         F.expr("min(event_time) filter (where brand is not null) as first_brand_time"),

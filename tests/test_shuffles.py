@@ -38,6 +38,23 @@ def shuffles_of_most_rows(rows: DataFrame) -> int:
     return plan_of(rows).partition("Scan")[0].count("- Exchange ")
 
 
+def executed_steps(rows: DataFrame) -> list:
+    """Compute `rows`, and return the steps of the plan that did it."""
+    rows.collect()
+    steps = [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    for step in steps:
+        children = step.children()
+        steps += [step.plan()] if step.nodeName().endswith("QueryStage") else map(children.apply, range(children.size()))
+    return steps
+
+
+def rows_shuffled_with(column: str, rows: DataFrame) -> int:
+    """The rows that carry a column through a shuffle while `rows` are computed."""
+    shuffles = (step for step in executed_steps(rows) if step.nodeName() == "Exchange")
+    carrying = (step for step in shuffles if column in step.schema().fieldNames())
+    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in carrying)
+
+
 @pytest.fixture(autouse=True)
 def small_tasks(monkeypatch) -> None:
     """Spreads even these logs over several tasks."""
@@ -200,3 +217,12 @@ def test_baselines_shuffle_brief_sessions_once_before_their_totals(raw, monkeypa
     assert shuffles_of_most_rows(baselines) == 2
     monkeypatch.setattr(brief_sessions, "MAX_BRIEF_EVENTS", 0)
     assert_same_rows(baselines, experiment_baselines(Tables(raw)))
+
+
+def test_the_pairs_of_one_day_shuffle_no_brief_session_of_another(spark):
+    views = [event(f"10-0{day} 09:00", "view", user_session=f"{day}-{n}") for day in (4, 5, 6) for n in range(20)]
+    tables, on_friday = Tables(materialize(log_of(spark, views))), F.weekday("event_date") == 4
+    with Workspace() as workspace:
+        pairs = tables.arranged(SESSION_PRODUCT_FUNNEL, workspace).where(on_friday)
+        assert rows_shuffled_with("user_session", pairs) == 20
+        assert_same_rows(pairs, tables.pairs.where(on_friday))
