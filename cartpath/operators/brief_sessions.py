@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartpath.functions.calendar import day_of
 from cartpath.functions.money import cents
 from cartpath.functions.steps import PURCHASE, STEP_COUNTS, STEPS, is_step
-from cartpath.operators.combining import SHUFFLED_COLUMNS, combined_in_tasks, tasks_for
+from cartpath.operators.combining import SHUFFLED_COLUMNS, DayRanges, combined_in_tasks, day_number
 from cartpath.operators.joins import Sieve
 from cartpath.operators.sessions import merged_sessions, session_product_funnel
 from cartpath.schema import SESSION_SUMMARY
@@ -29,7 +29,7 @@ _VISIT_MERGES = {
 
 def long_sessions(events: DataFrame, workspace: Workspace | None = None) -> Sieve:
     """A sieve that all long sessions pass. Only hashes are shuffled; tokens that share one can only look longer."""
-    day = F.expr(f"ifnull(unix_date(event_date), {-(2**31)})")
+    day = day_number()
     spans = events.groupBy(_token_hash().alias("hash")).agg(
         _is_long(F.min(day), F.max(day), F.count("*")).alias("is_long")
     )
@@ -48,7 +48,7 @@ def brief_pairs(events: DataFrame, long: Sieve) -> DataFrame:
     Of events that differ only in their time, just the earliest bears on a pair.
     """
     earliest = combined_in_tasks(_brief(events, long), {"event_time": "min"}, ["user_id", "product_id"])
-    return session_product_funnel(_gathered(earliest, events), within=["event_date"])
+    return session_product_funnel(DayRanges(events).gathered(earliest), within=DayRanges.COLUMNS)
 
 
 def brief_summaries(events: DataFrame, long: Sieve, *, may_repeat: bool) -> DataFrame:
@@ -56,20 +56,21 @@ def brief_summaries(events: DataFrame, long: Sieve, *, may_repeat: bool) -> Data
 
     Events that `may_repeat` have to meet before they are counted. Others are combined ahead of the shuffle.
     """
-    brief = _brief(events, long)
+    brief, ranges = _brief(events, long), DayRanges(events)
     if may_repeat:
-        parts = _visit_parts(_gathered(brief, events).distinct())
+        parts = _visit_parts(ranges.gathered(brief).distinct(), "_task")
     else:
-        parts = _gathered(combined_in_tasks(_visit_parts(brief), _VISIT_MERGES, ["user_id"]), events)
+        parts = ranges.gathered(combined_in_tasks(_visit_parts(brief), _VISIT_MERGES, ["user_id"]))
     totals = (F.expr(f"{merge}({name}) as {name}") for name, merge in _VISIT_MERGES.items())
-    visits = parts.groupBy("event_date", "user_session", "user_id").agg(*totals)
+    visits = parts.groupBy(*DayRanges.COLUMNS, "user_session", "user_id").agg(*totals)
     visits = visits.selectExpr("*", "revenue_cents / 100 as revenue", "1 as n_distinct_users")
-    return SESSION_SUMMARY.select(merged_sessions(visits, within=["event_date"]))
+    return SESSION_SUMMARY.select(merged_sessions(visits, within=DayRanges.COLUMNS))
 
 
-def _visit_parts(facts: DataFrame) -> DataFrame:
+def _visit_parts(facts: DataFrame, *kept: str) -> DataFrame:
     """Each event as a visit of its own."""
     return facts.select(
+        *kept,
         "event_date",
         "user_session",
         "user_id",
@@ -85,10 +86,6 @@ def _brief(events: DataFrame, long: Sieve) -> DataFrame:
     return long.others(events).select(*SHUFFLED_COLUMNS)
 
 
-def _gathered(rows: DataFrame, events: DataFrame) -> DataFrame:
-    return rows.repartitionByRange(tasks_for(events), "event_date", "user_session")
-
-
 def _is_long(first_day: Column, last_day: Column, n_events: Column) -> Column:
     return (first_day < last_day) | (n_events > MAX_BRIEF_EVENTS)
 

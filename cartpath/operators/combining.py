@@ -2,9 +2,13 @@
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cartpath.sources.literals import literal_table
 
 ROWS_PER_TASK = 500_000
 MIN_ROWS_PER_TASK = 10_000
@@ -28,6 +32,37 @@ def tasks_for(stored: DataFrame) -> int:
     return max(1, math.ceil(n_rows / ROWS_PER_TASK), min(n_cores, n_rows // MIN_ROWS_PER_TASK))
 
 
+def day_number() -> Column:
+    """The `event_date` as a number. An unknown day comes before all others."""
+    return F.expr(f"ifnull(unix_date(event_date), {-(2**31)})")
+
+
+class DayRanges:
+    """Ranges of day and hashed token, each of which holds a task's share of `events`.
+
+    They follow from the number of events on each day. `repartitionByRange` would find them in a sample of the rows
+    that it is to shuffle, and compute all of those a second time to draw it.
+    """
+
+    # Gathered rows are not shuffled again by a grouping that includes these columns.
+    COLUMNS = ("event_date", "_task")
+
+    def __init__(self, events: DataFrame):
+        days = sorted(events.groupBy(day_number()).count().collect())
+        *starts, n_events = accumulate((size for _, size in days), initial=0)
+        spans = [(day, size, start) for (day, size), start in zip(days, starts, strict=True)]
+        self._spans = literal_table(events.sparkSession, spans, "_day int, _size bigint, _start bigint")
+        self.n_tasks = tasks_for(events)
+        self._task_size = max(1, math.ceil(n_events / self.n_tasks))
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows that stem from the events into their ranges, and add the number of the range as `_task`."""
+        place = "ifnull(_start + pmod(xxhash64(user_session), _size), 0)"
+        placed = rows.join(F.broadcast(self._spans), day_number() == F.col("_day"), "left")
+        numbered = placed.select(*rows.columns, F.expr(f"int({place} div {self._task_size}) as _task"))
+        return numbered.repartitionById(self.n_tasks, "_task")
+
+
 def combined_in_tasks(rows: DataFrame, merges: Mapping[str, str], order: Sequence[str]) -> DataFrame:
     """Take the "min", "max" or "sum" of each column of `merges` over nearby rows that agree in all other columns.
 

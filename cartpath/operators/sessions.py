@@ -90,7 +90,7 @@ def session_product_funnel(events: DataFrame, within: Sequence[str] = ()) -> Dat
     which lets Spark apply a condition on the pairs' days to the events, ahead of their shuffle.
     """
     *step_times, first_day = pair_times()
-    pairs = events.groupBy(*within, *PAIR_KEY).agg(
+    pairs = events.groupBy(*PAIR_KEY, *within).agg(
         *(first_known(name) for name in PAIR_ATTRIBUTES),
         *step_times,
         *([] if "event_date" in within else [first_day]),

@@ -200,7 +200,8 @@ SESSION_PRODUCT_FUNNEL = Table(
     ),
     key=PAIR_KEY,
     day_column="event_date",
-    sort_columns=("category_code", "brand"),
+    # With the pairs of a product side by side, its id, category and price take next to no room.
+    sort_columns=("category_code", "brand", "product_id", "first_event_time"),
 )
 DAILY_FUNNEL = Table(
     "agg_daily_funnel",

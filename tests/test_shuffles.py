@@ -226,3 +226,39 @@ def test_the_pairs_of_one_day_shuffle_no_brief_session_of_another(spark):
         pairs = tables.arranged(SESSION_PRODUCT_FUNNEL, workspace).where(on_friday)
         assert rows_shuffled_with("user_session", pairs) == 20
         assert_same_rows(pairs, tables.pairs.where(on_friday))
+
+
+def test_events_are_combined_only_once_on_their_way_to_pairs(store, monkeypatch):
+    n_combined = store.spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_combined.add(len(batch))
+            yield batch
+
+    def combined(rows, *others):
+        return combining.combined_in_tasks(rows.mapInArrow(counted, rows.schema), *others)
+
+    monkeypatch.setattr(brief_sessions, "combined_in_tasks", combined)
+    views = [event("10-02 09:00", "view", user_session=str(n)) for n in range(500)]
+    write_table(store, Tables(log_of(store.spark, views)), SESSION_PRODUCT_FUNNEL)
+    assert n_combined.value == 500
+
+
+def test_ranges_split_a_busy_day_and_join_quiet_ones(spark):
+    day = "if(id < 10, null, date_add(date '2019-10-01', int(least(id div 50, 4))))"
+    events = spark.range(2000).selectExpr(f"{day} as event_date", "string(nullif(id div 2, 500)) as user_session")
+    gathered = combining.DayRanges(events).gathered(events)
+    tasks = gathered.withColumn("task", F.spark_partition_id())
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 270
+    assert tasks.select("user_session", "task").distinct().count() == 1000
+    assert tasks.select("event_date", "task").distinct().count() == 5 + 9
+    assert_same_rows(gathered.drop("_task"), events)
+
+
+def test_the_pairs_of_a_product_stand_together_in_their_file(store):
+    views = [event("10-02 09:00", "view", user_session=str(n // 3), product_id=n % 3) for n in range(30)]
+    (path,) = write_table(store, Tables(log_of(store.spark, views)), SESSION_PRODUCT_FUNNEL).rows.inputFiles()
+    products = pq.ParquetFile(path.removeprefix("file://")).read()["product_id"].to_pylist()
+    assert products == [0] * 10 + [1] * 10 + [2] * 10
