@@ -1,7 +1,7 @@
 """Aggregate sessions and lay them out by day in a single shuffle.
 
 Nearly every session is *brief*: it has few events, and all on one day. Ranges of day and token keep it in one task,
-which drops its repeats, sums it up and writes it to that day's folder. The *long* ones are sifted out;
+which sums it up and writes it to that day's folder. The *long* ones are sifted out;
 `operators.sessions` aggregates them without gathering them anywhere.
 """
 
@@ -14,7 +14,7 @@ from cartpath.functions.steps import PURCHASE, STEP_COUNTS, STEPS, is_step
 from cartpath.operators.combining import SHUFFLED_COLUMNS, DayRanges, combined_in_tasks, day_number
 from cartpath.operators.joins import Sieve
 from cartpath.operators.sessions import merged_sessions, session_product_funnel
-from cartpath.schema import SESSION_SUMMARY
+from cartpath.schema import EVENT_COLUMNS, SESSION_SUMMARY
 from cartpath.sources.scratch import Workspace, materialize_with_totals
 
 MAX_BRIEF_EVENTS = 2_000
@@ -33,13 +33,13 @@ def long_sessions(events: DataFrame, workspace: Workspace | None = None) -> Siev
     spans = events.groupBy(_token_hash().alias("hash")).agg(
         _is_long(F.min(day), F.max(day), F.count("*")).alias("is_long")
     )
-    return _sieve(spans.where("is_long").select("hash"), workspace)
+    return _sieve(spans.where("is_long").select("hash"), _token_hash(), workspace)
 
 
 def summarised_long_sessions(summary: DataFrame, workspace: Workspace | None = None) -> Sieve:
     """`long_sessions` from a session summary, without a pass over the events."""
     is_long = _is_long(day_of("session_start"), day_of("session_end"), F.col("n_events"))
-    return _sieve(summary.where(is_long).select(_token_hash()), workspace)
+    return _sieve(summary.where(is_long).select(_token_hash()), _token_hash(), workspace)
 
 
 def brief_pairs(events: DataFrame, long: Sieve) -> DataFrame:
@@ -51,26 +51,36 @@ def brief_pairs(events: DataFrame, long: Sieve) -> DataFrame:
     return session_product_funnel(DayRanges(events).gathered(earliest), within=DayRanges.COLUMNS)
 
 
-def brief_summaries(events: DataFrame, long: Sieve, *, may_repeat: bool) -> DataFrame:
+def brief_summaries(
+    events: DataFrame, long: Sieve, workspace: Workspace | None = None, *, may_repeat: bool
+) -> DataFrame:
     """`session_summary` of the sessions that `long` holds back, in partitions of few days each.
 
-    Events that `may_repeat` have to meet before they are counted. Others are combined ahead of the shuffle.
+    Events are summed up ahead of the shuffle. If they `may_repeat`, they lose their copies first.
     """
     brief, ranges = _brief(events, long), DayRanges(events)
-    if may_repeat:
-        parts = _visit_parts(ranges.gathered(brief).distinct(), "_task")
-    else:
-        parts = ranges.gathered(combined_in_tasks(_visit_parts(brief), _VISIT_MERGES, ["user_id"]))
+    facts = _without_copies(brief, ranges, workspace) if may_repeat else brief
+    parts = ranges.gathered(combined_in_tasks(_visit_parts(facts), _VISIT_MERGES, ["user_id"]))
     totals = (F.expr(f"{merge}({name}) as {name}") for name, merge in _VISIT_MERGES.items())
     visits = parts.groupBy(*DayRanges.COLUMNS, "user_session", "user_id").agg(*totals)
     visits = visits.selectExpr("*", "revenue_cents / 100 as revenue", "1 as n_distinct_users")
     return SESSION_SUMMARY.select(merged_sessions(visits, within=DayRanges.COLUMNS))
 
 
-def _visit_parts(facts: DataFrame, *kept: str) -> DataFrame:
+def _without_copies(brief: DataFrame, ranges: DayRanges, workspace: Workspace | None) -> DataFrame:
+    """One of each set of equal events. An event whose hash occurs once has no copy, and stays where it is.
+
+    The others are shuffled and compared in full, so different events that share a hash are all kept.
+    """
+    hashes = brief.select(_event_hash().alias("hash")).repartition(ranges.n_tasks, "hash")
+    repeated = _sieve(hashes.groupBy("hash").count().where("count > 1").select("hash"), _event_hash(), workspace)
+    compared = ranges.gathered(repeated.candidates(brief)).distinct()
+    return repeated.others(brief).unionByName(compared.select(*brief.columns))
+
+
+def _visit_parts(facts: DataFrame) -> DataFrame:
     """Each event as a visit of its own."""
     return facts.select(
-        *kept,
         "event_date",
         "user_session",
         "user_id",
@@ -94,7 +104,11 @@ def _token_hash() -> Column:
     return F.xxhash64("user_session")
 
 
-def _sieve(hashes: DataFrame, workspace: Workspace | None) -> Sieve:
+def _event_hash() -> Column:
+    return F.xxhash64(*EVENT_COLUMNS)
+
+
+def _sieve(hashes: DataFrame, hashed: Column, workspace: Workspace | None) -> Sieve:
     write = workspace.write_with_totals if workspace else materialize_with_totals
     hashes, totals = write(hashes.toDF("hash"), n_keys=F.count("*"))
-    return Sieve(hashes, totals["n_keys"], _token_hash(), workspace)
+    return Sieve(hashes, totals["n_keys"], hashed, workspace)

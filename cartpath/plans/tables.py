@@ -62,7 +62,7 @@ class Tables:
             return arrange(table, self.derive(table))
         if table == schema.SESSION_SUMMARY:
             long = brief_sessions.long_sessions(self.events, workspace)
-            brief = brief_sessions.brief_summaries(self.events, long, may_repeat=self._events_may_repeat)
+            brief = brief_sessions.brief_summaries(self.events, long, workspace, may_repeat=self._events_may_repeat)
             lasting = sessions.session_summary(self._facts_among(long.candidates(self.events)))
         else:
             long = self.long_sessions(workspace)

@@ -262,3 +262,22 @@ def test_the_pairs_of_a_product_stand_together_in_their_file(store):
     (path,) = write_table(store, Tables(log_of(store.spark, views)), SESSION_PRODUCT_FUNNEL).rows.inputFiles()
     products = pq.ParquetFile(path.removeprefix("file://")).read()["product_id"].to_pylist()
     assert products == [0] * 10 + [1] * 10 + [2] * 10
+
+
+def test_only_repeated_events_are_shuffled_whole_for_a_summary(spark):
+    views = [event("10-02 09:00", "view", user_session=str(n // 10), product_id=n) for n in range(300)]
+    tables = Tables(materialize(log_of(spark, views + views[:5])))
+    with Workspace() as workspace:
+        sessions = tables.arranged(SESSION_SUMMARY, workspace)
+        assert rows_shuffled_with("product_id", sessions) == 10
+        assert_same_rows(sessions, tables[SESSION_SUMMARY])
+
+
+def test_different_events_that_share_a_hash_all_count_in_a_summary(store, raw, monkeypatch):
+    monkeypatch.setattr(brief_sessions, "_event_hash", lambda: F.xxhash64("event_time"))
+    assert_same_rows(write_table(store, Tables(raw), SESSION_SUMMARY).rows, Tables(raw)[SESSION_SUMMARY])
+
+
+def test_copies_that_are_spelled_differently_count_once_in_a_summary(store):
+    copies = [event("10-02 09:00", "view", price=0.0, brand=""), event("10-02 09:00", "view", price=-0.0, brand=None)]
+    assert write_table(store, Tables(log_of(store.spark, copies)), SESSION_SUMMARY).rows.first().n_events == 1
