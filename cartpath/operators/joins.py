@@ -70,9 +70,15 @@ class Keys:
         return self._sieve.others(rows).unionByName(strangers)
 
     def absent_from(self, large: DataFrame) -> DataFrame:
-        """Those of `rows` whose key the larger table lacks."""
-        narrowed = self._sieve.candidates if self._sieve else self.matching
-        return join_on_key(self.rows, narrowed(large.select(*self._key)), self._key, "left_anti")
+        """Those of `rows` whose key the larger table lacks.
+
+        If `rows` are too many to broadcast, the keys that pass their sieve sift them in turn, so that neither side is
+        shuffled whole.
+        """
+        keys = large.select(*self._key)
+        if not self._sieve:
+            return join_on_key(self.rows, self.matching(keys), self._key, "left_anti")
+        return Keys(self._sieve.candidates(keys), self._key, self._workspace).others(self.rows)
 
     @cached_property
     def _sieve(self) -> Sieve | None:

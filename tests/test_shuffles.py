@@ -281,3 +281,13 @@ def test_different_events_that_share_a_hash_all_count_in_a_summary(store, raw, m
 def test_copies_that_are_spelled_differently_count_once_in_a_summary(store):
     copies = [event("10-02 09:00", "view", price=0.0, brand=""), event("10-02 09:00", "view", price=-0.0, brand=None)]
     assert write_table(store, Tables(log_of(store.spark, copies)), SESSION_SUMMARY).rows.first().n_events == 1
+
+
+@pytest.mark.parametrize("n_resent", [5, 30])
+def test_new_events_are_not_shuffled_to_find_the_resent_ones(spark, monkeypatch, as_on_a_cluster, n_resent):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2000)
+    views = [event("10-02 09:00", "view", product_id=n, brand=None) for n in range(400)]
+    offered = Keys(log_of(spark, views[100 - n_resent :]), FACT_EVENTS.key)
+    new = offered.absent_from(materialize(log_of(spark, views[:100])))
+    assert rows_shuffled_with("product_id", new) <= n_resent + 5
+    assert_same_rows(new, log_of(spark, views[100:]))
